@@ -1,0 +1,14 @@
+"""Submitting independent Spark actions together, so that one's stragglers do not idle the cluster."""
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+def together(spark: SparkSession, *actions: Callable) -> list:
+    """Run ``actions`` at once and return their results. An error is raised only after all have ended."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in futures]
