@@ -18,13 +18,13 @@ def workable_exceptions(tieout: DataFrame) -> DataFrame:
     return tieout.where(is_exception() & has_whole_grain())
 
 
-def side_total(side: str, amount: str = "amount") -> Column:
+def side_total(side: str) -> Column:
     """Aggregate over records: the sum of one side's amounts, zero if it has none."""
-    return total_or_zero(F.when(F.col("side") == side, F.col(amount)))
+    return total_or_zero(F.when(F.col("side") == side, F.col("amount")))
 
 
 def supporting_records(tieout: DataFrame, records: DataFrame) -> DataFrame:
-    """Every event and journal line that was counted in an exception.
+    """The ``records`` that were counted in an exception, with its ``tieout_key`` and status.
 
     Records are matched by side and exact grain rather than by ``tieout_key``, which rows can share.
     """
@@ -34,9 +34,7 @@ def supporting_records(tieout: DataFrame, records: DataFrame) -> DataFrame:
         .selectExpr("tieout_key", *GRAIN, "reconciliation_status", f"{sides} AS (side, record_count)")
         .where("record_count > 0")
     )
-    return lookup(records, exception_sides, ["side", *GRAIN], "inner", match_nulls=True).select(
-        "side", "record_id", "tieout_key", *GRAIN, "reconciliation_status", "amount", "source_record_fingerprint"
-    )
+    return lookup(records, exception_sides.drop("record_count"), ["side", *GRAIN], "inner", match_nulls=True)
 
 
 def merchant_variances(tieout: DataFrame, records: DataFrame) -> DataFrame:

@@ -4,8 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiepoint.analysis import balances, exceptions, journal
+from tiepoint.analysis import balances, exceptions, journal, matching, notes, symptoms
 from tiepoint.ledger.books import Books
+from tiepoint.ledger.tieout import GRAIN
 from tiepoint.schedule import CLOSE
 from tiepoint.sources.raw import read_table
 
@@ -13,7 +14,9 @@ from tiepoint.sources.raw import read_table
 def exception_support_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every event and journal line behind each tie-out exception."""
     books = Books.read(spark, folder)
-    return exceptions.supporting_records(books.tieout, books.records)
+    return exceptions.supporting_records(books.tieout, books.records).select(
+        "side", "record_id", "tieout_key", *GRAIN, "reconciliation_status", "amount", "source_record_fingerprint"
+    )
 
 
 def variance_by_merchant(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,6 +25,22 @@ def variance_by_merchant(spark: SparkSession, folder: str) -> DataFrame:
     return exceptions.merchant_variances(books.tieout, books.records)
 
 
+def variance_item_matching(spark: SparkSession, folder: str) -> DataFrame:
+    """Each exception's events matched to the lines that posted them; the rest explains the variance."""
+    books = Books.read(spark, folder)
+    return matching.match_items(exceptions.supporting_records(books.tieout, books.records))
+
+
+def exception_symptoms(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each exception looks like double postings, fees, accruals, a wrong day or entity."""
+    return symptoms.diagnose(Books.read(spark, folder))
+
+
+def assisted_investigation_notes(spark: SparkSession, folder: str) -> DataFrame:
+    """A draft note on each exception, from its records and from how similar ones were resolved."""
+    return notes.draft_notes(exception_symptoms(spark, folder), read_table(spark, folder, "exception_resolutions"))
+
+
 def open_exception_aging(spark: SparkSession, folder: str, *, as_of: date = CLOSE.date()) -> DataFrame:
     """The size and age of the backlog of exceptions without a documented resolution."""
     resolutions = read_table(spark, folder, "exception_resolutions")

@@ -165,7 +165,7 @@ def both_sides(events: DataFrame, entries: DataFrame) -> DataFrame:
         F.col("signed_net_amount").alias("amount"),
         F.col("source_updated_at").alias("written_at"),
         "source_record_fingerprint",
-        "gross_amount",
+        "fee_amount",
     )
     postings = entries.select(
         F.lit(GL_SIDE).alias("side"),

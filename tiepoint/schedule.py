@@ -3,7 +3,7 @@
 Pinning these makes a query's result depend on its input alone. The command line uses the real clock.
 """
 
-from datetime import datetime
+from datetime import date, datetime
 
 # The close of April 2025, and the build a week earlier that incremental runs start from.
 CLOSE = datetime(2025, 5, 1, 8)
@@ -13,3 +13,7 @@ JANUARY_CLOSE = datetime(2025, 2, 1, 8)
 EARLIER_DAILY_RUNS = (datetime(2025, 4, 29, 8), datetime(2025, 4, 30, 8))
 MERCHANT_SNAPSHOTS = (datetime(2025, 1, 1, 8), datetime(2025, 3, 1, 8))
 FRESHNESS_CHECKS = (CLOSE, datetime(2025, 7, 30))
+
+# Models learn from the time before these days, and are applied from them on.
+CLOSING_MONTH, CLOSING_MONTH_DAYS = date(2025, 4, 1), 30
+PREVIOUS_MONTH = date(2025, 3, 1)
