@@ -123,5 +123,5 @@ def _offset(records: DataFrame, scope: Sequence[str], bundle: Column, across: Co
     queued = with_position(bundles, [*scope, "size", "flag"], hour_and_lot, ["least_record"], "turn")
     pair = Window.partitionBy(*scope, "size", "turn")
     match_id = F.when(F.count("*").over(pair) == 2, F.min("least_record").over(pair))
-    paired = queued.select(*scope, "bundle", match_id.alias("match_id"))
+    paired = queued.select(*scope, "bundle", match_id.alias("match_id")).where(F.isnotnull("match_id"))
     return lookup(bundled, paired, [*scope, "bundle"], match_nulls=True).drop("bundle")

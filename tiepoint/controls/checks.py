@@ -122,23 +122,31 @@ def violations(rows: DataFrame, check: Check) -> DataFrame:
 
 
 def failing_records(rows: DataFrame, key: str, checks: Sequence[Check]) -> DataFrame:
-    """Which records, by ``key``, fail those ``checks`` that a single row can fail, and with what value."""
+    """What is behind the failures of all ``checks`` at once: the records, by ``key``, and their bad values.
+
+    A repeated value belongs to no single record and is listed without one. A check on the share of all
+    rows has no records to blame.
+    """
     cases = (
         F.struct(
             F.lit(check.name).alias("check_name"),
             F.lit(check.column).alias("column_name"),
-            F.lit(check.tally is Tally.DISTINCT_VALUES).alias("shows_value"),
+            F.lit(check.tally.value).alias("tally"),
             F.expr(check.finding).alias("finding"),
         )
         for check in checks
-        if check.tally in (Tally.ROWS, Tally.DISTINCT_VALUES)
+        if check.tally is not Tally.EXCESS_SHARE
     )
-    bad_value = F.when(F.col("shows_value"), F.col("finding")).alias("bad_value")
+    per_record = F.col("tally") != Tally.REPEATED_VALUES.value
+    record_id = F.when(per_record, F.col("record_id")).alias("record_id")
+    bad_value = F.when(F.col("tally") != Tally.ROWS.value, F.col("finding")).alias("bad_value")
     return (
         rows.select(F.col(key).alias("record_id"), F.inline(F.array(*cases)))
         .where(F.isnotnull("finding"))
-        .groupBy("check_name", "column_name", "record_id", bad_value)
+        .groupBy("check_name", "column_name", "tally", record_id, bad_value)
         .agg(F.count("*").alias("row_count"))
+        .where(per_record | (F.col("row_count") > 1))
+        .drop("tally")
     )
 
 

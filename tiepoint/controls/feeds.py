@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiepoint.controls.checks import PASS, WARN, failing_records
+from tiepoint.controls.checks import PASS, WARN, Tally, failing_records
 from tiepoint.controls.declared import SOURCE_CHECKS
 from tiepoint.functions.clock import SECONDS_PER_DAY, day_of, moment, seconds_between
 from tiepoint.ledger.staging import VERSIONS_BY_FEED
@@ -41,10 +41,10 @@ def freshness(
 
 def defective_records(sources: Sources) -> DataFrame:
     """The raw records that lack a required value or carry an unknown code, for their owners to fix."""
-    failing = {
-        feed: failing_records(rows, VERSIONS_BY_FEED[feed].key, SOURCE_CHECKS[feed])
-        for feed, rows in sources.by_name().items()
-    }
+    failing = {}
+    for feed, rows in sources.by_name().items():
+        checks = [check for check in SOURCE_CHECKS[feed] if check.tally is not Tally.REPEATED_VALUES]
+        failing[feed] = failing_records(rows, VERSIONS_BY_FEED[feed].key, checks)
     return stack_labelled(failing, "relation_name")
 
 

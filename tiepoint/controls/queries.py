@@ -6,9 +6,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tiepoint.controls import feeds, variances
-from tiepoint.controls.checks import evaluate
-from tiepoint.controls.declared import STAGING_CHECKS, declared_checks
+from tiepoint.controls.checks import evaluate, failing_records
+from tiepoint.controls.declared import FACT_CHECKS, STAGING_CHECKS, declared_checks, tieout_checks
 from tiepoint.ledger.books import Books
+from tiepoint.operators.frames import stack_labelled
 from tiepoint.schedule import FRESHNESS_CHECKS
 from tiepoint.sources.raw import Sources, read_table
 
@@ -28,6 +29,16 @@ def subledger_controls(spark: SparkSession, folder: str) -> DataFrame:
     return _results(Books.read(spark, folder).by_name("settlement_fact", "tieout"))
 
 
+def subledger_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """The events, tie-out rows and repeated keys behind each failed check on the fact and the tie-out."""
+    books = Books.read(spark, folder)
+    failing = {
+        "settlement_fact": failing_records(books.settlement_fact, "event_id", FACT_CHECKS),
+        "tieout": failing_records(books.tieout, "tieout_key", tieout_checks()),
+    }
+    return stack_labelled(failing, "relation_name")
+
+
 def source_contract_failures(spark: SparkSession, folder: str) -> DataFrame:
     """The raw records behind each failed required-value or allowed-code check."""
     return feeds.defective_records(Sources.read(spark, folder))

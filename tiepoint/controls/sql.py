@@ -68,6 +68,15 @@ def _row_checks(relation: str) -> list[tuple[str, str, str]]:
     ]
 
 
+def _failing_rows(relation: str, key: str) -> str:
+    return " UNION ALL ".join(
+        f"""SELECT '{relation}' AS relation_name, '{check}' AS check_name, '{column}' AS column_name,
+            {key} AS record_id, {column}::TEXT AS bad_value, count(*) AS row_count
+        FROM {relation} WHERE {failing} GROUP BY ALL"""
+        for check, column, failing in _row_checks(relation)
+    )
+
+
 def _column_results(*relations: str) -> str:
     results = []
     for relation in relations:
@@ -143,11 +152,29 @@ SUBLEDGER_CONTROLS = given(
     tieout=PAYABLE_TIEOUT,
 )
 
-SOURCE_CONTRACT_FAILURES = " UNION ALL ".join(
-    f"""SELECT '{feed}' AS relation_name, '{check}' AS check_name, '{column}' AS column_name, {key} AS record_id,
-        {column}::TEXT AS bad_value, count(*) AS row_count FROM {feed} WHERE {failing} GROUP BY ALL"""
-    for feed, (key, _) in _IDS_AND_STAMPS.items()
-    for check, column, failing in _row_checks(feed)
+SOURCE_CONTRACT_FAILURES = " UNION ALL ".join(_failing_rows(feed, key) for feed, (key, _) in _IDS_AND_STAMPS.items())
+
+SUBLEDGER_VIOLATIONS = given(
+    " UNION ALL ".join(
+        [
+            _failing_rows("settlement_fact", "event_id"),
+            _failing_rows("tieout", "tieout_key"),
+            *(
+                f"""SELECT '{relation}', 'unique', '{column}', NULL, {column}, count(*)
+                FROM {relation} GROUP BY {column} HAVING count({column}) > 1"""
+                for relation in ("settlement_fact", "tieout")
+                for column in _UNIQUE[relation].split()
+            ),
+            f"""SELECT 'tieout', 'unique_combination', '*', NULL,
+                '[' || list_aggr([ifnull('"' || part || '"', 'null')
+                    FOR part IN [posting_date::TEXT, legal_entity, currency]], 'string_agg', ',') || ']', count(*)
+            FROM tieout GROUP BY {GRAIN} HAVING count(*) > 1""",
+            """SELECT 'tieout', 'material_variance', '*', tieout_key, NULL, count(*)
+            FROM tieout WHERE absolute_variance > 1000 GROUP BY tieout_key""",
+        ]
+    ),
+    settlement_fact=SETTLEMENT_FACT,
+    tieout=PAYABLE_TIEOUT,
 )
 
 DUPLICATE_KEYS = " UNION ALL ".join(

@@ -41,9 +41,13 @@ def ownership_ranges(raw_merchants: DataFrame) -> DataFrame:
         .where(is_first | ~F.equal_null("legal_entity", "previous.legal_entity"))
         .select("merchant_id", "legal_entity", opens_at.alias("valid_from"))
     )
+    return with_next(openings, "merchant_id", "valid_from", F.col("valid_from"), "valid_to")
+
+
+def number_ranges(ranges: DataFrame) -> DataFrame:
+    """:func:`ownership_ranges` as a published history, numbered from 1 per merchant."""
     hour = period_number("valid_from", SECONDS_PER_HOUR)
-    numbered = with_position(openings, ["merchant_id"], hour, ["valid_from"], "version_no")
-    return with_next(numbered, "merchant_id", "valid_from", F.col("valid_from"), "valid_to").select(
+    return with_position(ranges, ["merchant_id"], hour, ["valid_from"], "version_no").select(
         "merchant_id",
         F.col("version_no").cast("int"),
         "legal_entity",

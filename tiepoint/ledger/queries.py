@@ -135,7 +135,7 @@ def entity_history_current(spark: SparkSession, folder: str) -> DataFrame:
 
 def entity_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
     """When each legal entity owned each merchant, from all merchant versions."""
-    return history.ownership_ranges(read_table(spark, folder, "merchants"))
+    return history.number_ranges(history.ownership_ranges(read_table(spark, folder, "merchants")))
 
 
 def point_in_time_entity(spark: SparkSession, folder: str) -> DataFrame:

@@ -123,13 +123,19 @@ def total_postings(entries: DataFrame) -> DataFrame:
 
 
 def align(settlement_totals: DataFrame, gl_totals: DataFrame) -> DataFrame:
-    """Both sides' totals side by side, with zero for the net and count of an absent side.
+    """Both sides' totals side by side, including the grains that only one side has.
 
     A grain that holds a null pairs with nothing: two unknown entities are not known to be the same one.
+    """
+    return with_activity_flags(settlement_totals.join(gl_totals, list(GRAIN), "full"))
+
+
+def with_activity_flags(paired: DataFrame) -> DataFrame:
+    """Say which sides are present, and give an absent side, whose count is null, a net and count of zero.
+
     A side has activity when it has dated records, even if they net to zero.
     """
     measures = ("settlement_net", "gl_net", "settlement_event_count", "gl_entry_count")
-    paired = settlement_totals.join(gl_totals, list(GRAIN), "full")
     dated = F.isnotnull("posting_date")
     return paired.select(
         *GRAIN,

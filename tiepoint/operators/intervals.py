@@ -16,7 +16,7 @@ def lookup_valid_at(rows: DataFrame, ranges: DataFrame, key: str, timestamp: str
     ``ranges`` holds ``key``, ``valid_from`` and an exclusive ``valid_to``. A key's ranges follow each
     other without gaps or overlaps, and the last one is open.
 
-    Most rows fall into their key's open range or before its first, and are settled by one join on the key.
+    Most rows fall into their key's open range or before its first, which an outline of the key tells.
     The others are matched on a time grid. Every closed range is filed on the finest grid whose cells are
     longer than it is, so it covers at most two cells, and a cell holds a constant number of ranges.
     A row probes one cell on each grid that its key uses, however many ranges the key has.
@@ -31,19 +31,20 @@ def lookup_valid_at(rows: DataFrame, ranges: DataFrame, key: str, timestamp: str
         F.max_by(name, start).alias("_open"),
         F.collect_set("_grid").alias("_grids"),
     )
-    outlined = lookup(rows, outline, [key])
-    at = F.col(timestamp)
-    in_open_range = at >= F.col("_open.valid_from")
-    in_closed_range = ((at >= F.col("_known_from")) & ~in_open_range).eqNullSafe(True)
-
     cell_seconds = F.pow(2, "_grid") / 1_000_000
     covered_cells = F.sequence(period_number(start, cell_seconds), period_number(end, cell_seconds))
     cells = filed.where(end.isNotNull()).withColumn("_cell", F.explode(covered_cells))
+
+    at = F.col(timestamp)
+    in_open_range = at >= F.col("_open.valid_from")
+    in_closed_range = (at >= F.col("_known_from")) & ~in_open_range
     probes = (
-        outlined.where(in_closed_range)
-        .select(*rows.columns, F.explode("_grids").alias("_grid"))
+        lookup(rows, outline, [key])
+        .withColumn("_grid", F.explode_outer(F.when(in_closed_range, F.col("_grids"))))
         .withColumn("_cell", period_number(at, cell_seconds))
     )
-    probed = lookup(probes, cells, [key, "_grid", "_cell"], "inner", condition=(at >= start) & (at < end))
-    settled = outlined.where(~in_closed_range).withColumn(name, F.when(in_open_range, F.col("_open")))
-    return settled.select(*rows.columns, name).unionByName(probed.select(*rows.columns, name))
+    return (
+        lookup(probes, cells, [key, "_grid", "_cell"], condition=(at >= start) & (at < end))
+        .where(F.isnull("_grid") | F.isnotnull(name))
+        .select(*rows.columns, F.when(in_open_range, F.col("_open")).otherwise(F.col(name)).alias(name))
+    )

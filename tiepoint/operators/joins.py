@@ -1,11 +1,12 @@
-"""Joins that survive a hot key."""
+"""Joins that survive a hot key, and that find a few records in years of history."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_KEYS = 500_000
+# The most rows that a sieve can have, each with one 64-bit word, however many keys went into it.
+SIEVE_WORDS = 1 << 22
 
 
 def lookup(
@@ -38,6 +39,17 @@ def lookup(
     return joined.drop(*probes.values())
 
 
-def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
-    """Mark a list of ids for broadcast if its measured ``count`` allows; else leave it to a shuffle join."""
-    return F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys
+def pick(history: DataFrame, keys: DataFrame, sieve_words: int = SIEVE_WORDS) -> DataFrame:
+    """The rows of a large ``history`` that are listed in ``keys``, which holds just the key columns.
+
+    A day's keys can be too many to broadcast, and a plain semi-join would then shuffle all history. So the
+    keys are first folded into a sieve, a blocked Bloom filter of bounded size, which is broadcast. It stops
+    most unlisted rows at the scan, and an exact join removes the rest. Null is a key like any other.
+    """
+    digest = f"xxhash64({', '.join(f'`{key}`' for key in keys.columns)})"
+    word = F.expr(f"pmod({digest}, {sieve_words})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({digest}, {at}) & 63))" for at in (40, 46, 52)))
+    sieve = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    likely = history.join(F.broadcast(sieve), passes, "left_semi")
+    return lookup(likely, keys.distinct(), keys.columns, "left_semi", match_nulls=True)

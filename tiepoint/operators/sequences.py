@@ -28,20 +28,11 @@ def with_position(
     rows: DataFrame, keys: Sequence[str], slice_of: Column, order: Sequence[str], name: str
 ) -> DataFrame:
     """Number the rows of each group from 1, ordered by ``slice_of`` and then by ``order``."""
-    sliced = rows.withColumn("_slice", slice_of)
-    slice_keys = [*keys, "_slice"]
-    through_slice = F.sum("count").over(Window.partitionBy(*keys).orderBy("_slice"))
-    offsets = (
-        sliced.groupBy(*slice_keys)
-        .count()
-        .select(*slice_keys, (through_slice - F.col("count")).alias("_offset"))
-    )
-    within_slice = F.row_number().over(Window.partitionBy(*slice_keys).orderBy(*order))
-    return (
-        lookup(sliced, offsets, slice_keys, "inner", match_nulls=True)
-        .withColumn(name, F.col("_offset") + within_slice)
-        .drop("_slice", "_offset")
-    )
+    sliced = rows.withColumn("_slice", F.struct(F.struct(*keys).alias("group"), slice_of.alias("place")))
+    through_slice = F.sum("count").over(Window.partitionBy("_slice.group").orderBy("_slice.place"))
+    offsets = sliced.groupBy("_slice").count().select("_slice", (through_slice - F.col("count")).alias("_offset"))
+    within_slice = F.row_number().over(Window.partitionBy("_slice").orderBy(*order))
+    return sliced.join(offsets, "_slice").withColumn(name, F.col("_offset") + within_slice).drop("_slice", "_offset")
 
 
 def _with_neighbour(rows: DataFrame, key: str, stamp: str, order: Column, value: Column, name: str) -> DataFrame:

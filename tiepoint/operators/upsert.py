@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tiepoint.functions.clock import Dates, on_dates
 from tiepoint.operators.frames import distinct_dates
-from tiepoint.operators.joins import lookup
+from tiepoint.operators.joins import lookup, pick
 from tiepoint.sources.tables import DatedTable
 
 
@@ -31,11 +31,8 @@ def upsert(table: DatedTable, rows: DataFrame, keys: DataFrame) -> set[str | Non
     found are read in full, and of those only the ones on which a row really differs are written.
     ``rows`` and ``keys`` are read several times; pass them materialized.
     """
-
-    def listed(stored: DataFrame) -> DataFrame:
-        return lookup(stored, keys, keys.columns, "left_semi", match_nulls=True)
-
-    leaving = listed(table.read_dates(distinct_dates(listed(table.read()), table.date_column)))
+    stored_on = distinct_dates(pick(table.read(), keys), table.date_column)
+    leaving = pick(table.read_dates(stored_on), keys)
     differing = (
         leaving.withColumn("_copies", F.lit(-1))
         .unionByName(rows.withColumn("_copies", F.lit(1)))

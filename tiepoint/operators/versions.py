@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiepoint.operators.joins import broadcast_if_few, lookup
+from tiepoint.operators.joins import pick
 
 
 @dataclass(frozen=True)
@@ -58,8 +58,7 @@ class Precedence:
 
     def replacements(self, history: DataFrame, changes: DataFrame) -> DataFrame:
         """The changes that beat ``history`` (``is_new``), and the versions that they displace."""
-        known = lookup(history, changes.select(self.key).distinct(), [self.key], "left_semi", match_nulls=True)
-        standing = self.latest(known).withColumn("is_new", F.lit(False))
+        standing = self.latest(pick(history, changes.select(self.key))).withColumn("is_new", F.lit(False))
         challenging = self.latest(changes).withColumn("is_new", F.lit(True))
         duel = Window.partitionBy(self.key).orderBy(*self.best_first(), "is_new")
         both = standing.unionByName(challenging).withColumn("_replaced", F.first("is_new").over(duel))
@@ -72,23 +71,13 @@ class Precedence:
         days need not shuffle years of history. Nothing stamped before the oldest wanted version can beat
         any of them, unless the wanted one has no stamp; those few records keep all their versions.
         """
-        oldest, unstamped_count = (
-            versions.where(wanted)
-            .agg(F.min(self.stamp).cast("string"), F.count_if(F.isnull(self.stamp)))
-            .first()
-        )
+        stamps = versions.where(wanted).agg(F.min(self.stamp).cast("string"), F.bool_or(F.isnull(self.stamp)))
+        oldest, any_unstamped = stamps.first()
         recent = wanted | (F.col(self.stamp) >= F.lit(oldest).cast("timestamp_ntz"))
-        if not unstamped_count:
+        if not any_unstamped:
             return versions.where(recent)
-        unstamped = versions.where(wanted & F.isnull(self.stamp)).select(self.key).distinct()
-        rivals = lookup(
-            versions.where(~recent.eqNullSafe(True)),
-            broadcast_if_few(unstamped, unstamped_count),
-            [self.key],
-            "left_semi",
-            match_nulls=True,
-        )
-        return versions.where(recent).unionByName(rivals)
+        unstamped = versions.where(wanted & F.isnull(self.stamp)).select(self.key)
+        return versions.where(recent).unionByName(pick(versions.where(~recent.eqNullSafe(True)), unstamped))
 
     def _descends(self, name: str) -> bool:
         return name == self.stamp or name in self.latest_wins

@@ -8,12 +8,13 @@ from tiepoint.ledger.books import Books
 from tiepoint.ledger.subledger import to_fact
 from tiepoint.ledger.tieout import tie_out
 from tiepoint.plans.certify import keep_certified
-from tiepoint.plans.concurrency import together
+from tiepoint.concurrency import together
 from tiepoint.plans.evidence import log_run
 from tiepoint.plans.incremental import merge_recent_events, merge_recent_grains
 from tiepoint.plans.warehouse import Run, Warehouse
 from tiepoint.policy import STANDARD, Policy
 from tiepoint.sources.files import Location
+from tiepoint.sources.scratch import checkpoint
 
 
 def run_close(
@@ -22,37 +23,37 @@ def run_close(
     output_folder: str,
     run: Run,
     *,
-    full_refresh: bool = False,
     policy: Policy = STANDARD,
+    **options: bool,
 ) -> Warehouse:
-    """Run :func:`close` from a folder of landed Parquet tables into an output folder."""
+    """Run :func:`close`, with its ``options``, from a folder of landed Parquet tables into an output folder."""
     warehouse = Warehouse(Location(spark, output_folder))
-    close(Books.read(spark, source_folder, policy), warehouse, run, full_refresh=full_refresh)
+    close(Books.read(spark, source_folder, policy), warehouse, run, **options)
     return warehouse
 
 
-def close(books: Books, warehouse: Warehouse, run: Run, *, full_refresh: bool = False) -> None:
+def close(books: Books, warehouse: Warehouse, run: Run, *, full_refresh: bool = False, controls: bool = True) -> None:
     """Build both tables in full if they are absent or ``full_refresh`` is set, else update them.
 
-    Failed controls are recorded but stop nothing; :mod:`tiepoint.plans.gated` is the blocking form. The run
-    is logged only once its tie-out is stored. A run that stopped is recovered by starting it again.
+    The run is logged only once its tie-out is stored. A run that stopped is recovered by starting it again.
+
+    Failed controls are recorded but stop nothing; :mod:`tiepoint.plans.gated` is the blocking form. They
+    read the whole history, so with years of it, turn ``controls`` off and schedule :func:`check_close`.
     """
 
     def store_and_log() -> None:
-        if full_refresh or not (warehouse.fact.exists() and warehouse.tieout.exists()):
+        if full_refresh or not warehouse.is_built():
             rebuild(books, warehouse, run)
         else:
             merge_recent_events(books, warehouse.fact)
             merge_recent_grains(books, warehouse, run)
-        together(
-            warehouse.spark,
-            lambda: log_run(warehouse, run),
-            lambda: record_controls(_outputs(warehouse), warehouse, run, books.policy),
-        )
+        log_run(warehouse, run)
 
-    together(
-        warehouse.spark, store_and_log, lambda: record_controls(_inputs(books), warehouse, run, books.policy)
-    )
+    if controls:
+        together(warehouse.spark, store_and_log, lambda: record_controls(_inputs(books), warehouse, run, books.policy))
+        record_controls(_outputs(warehouse), warehouse, run, books.policy)
+    else:
+        store_and_log()
 
 
 def rebuild(books: Books, warehouse: Warehouse, run: Run) -> None:
@@ -72,14 +73,20 @@ def build_tieout(books: Books, warehouse: Warehouse, run: Run) -> None:
     warehouse.tieout.replace(keep_certified(warehouse, rows, run))
 
 
-def check_close(books: Books, warehouse: Warehouse, run: Run) -> None:
-    """Evaluate and record every declared control against the sources and the stored tables."""
-    record_controls(_inputs(books) | _outputs(warehouse), warehouse, run, books.policy)
+def check_close(books: Books, warehouse: Warehouse, run: Run) -> DataFrame:
+    """Evaluate, record and return every declared control.
+
+    The stored fact and tie-out are checked if there are any, and otherwise those that a build would store.
+    """
+    outputs = _outputs(warehouse) if warehouse.is_built() else books.by_name("settlement_fact", "tieout")
+    return record_controls(_inputs(books) | outputs, warehouse, run, books.policy)
 
 
-def record_controls(relations: dict[str, DataFrame], warehouse: Warehouse, run: Run, policy: Policy) -> None:
-    """Evaluate the controls declared for ``relations`` and append their results."""
-    warehouse.control_results.append(run.stamp(evaluate(relations, declared_checks(policy))))
+def record_controls(relations: dict[str, DataFrame], warehouse: Warehouse, run: Run, policy: Policy) -> DataFrame:
+    """Evaluate the controls declared for ``relations``, append their results, and return them."""
+    results = checkpoint(evaluate(relations, declared_checks(policy)))
+    warehouse.control_results.append(run.stamp(results))
+    return results
 
 
 def _inputs(books: Books) -> dict[str, DataFrame]:

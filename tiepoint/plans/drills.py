@@ -31,7 +31,7 @@ def close_and_stop(books: Books, warehouse: Warehouse, run: Run) -> None:
     tieout = warehouse.tieout
     doomed.tieout = _StoppingTable(tieout.location, tieout.date_column, tieout.sort_columns)
     with suppress(_Stopped):
-        close(books, doomed, run)
+        close(books, doomed, run, controls=False)
 
 
 def stored_state(warehouse: Warehouse) -> DataFrame:

@@ -1,18 +1,18 @@
 """The full build with blocking controls: nothing is built on top of a relation that has errors."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiepoint.controls.checks import ERROR, evaluate
-from tiepoint.controls.declared import STAGING_CHECKS, declared_checks
+from tiepoint.controls.checks import ERROR
+from tiepoint.controls.declared import STAGING_CHECKS
 from tiepoint.ledger.books import Books
 from tiepoint.operators.frames import literal_rows
-from tiepoint.plans.close import build_fact, build_tieout
+from tiepoint.plans.close import build_fact, build_tieout, record_controls
 from tiepoint.plans.evidence import log_run
 from tiepoint.plans.warehouse import Run, Warehouse
-from tiepoint.sources.scratch import checkpoint
 from tiepoint.sources.tables import Table
 
 PASSED, FAILED, SKIPPED = "PASSED", "FAILED", "SKIPPED"
@@ -41,25 +41,22 @@ def gated_close(books: Books, warehouse: Warehouse, run: Run) -> list[Outcome]:
     """
 
     def check(**relations: DataFrame) -> list[Outcome]:
-        results = checkpoint(evaluate(relations, declared_checks(books.policy)))
-        warehouse.control_results.append(run.stamp(results))
-        return _outcomes(results, list(relations))
+        return _outcomes(record_controls(relations, warehouse, run, books.policy), list(relations))
 
-    def derive(name: str, *parents: Outcome) -> Outcome:
-        if all(parent.passed for parent in parents):
-            return Outcome(name, PASSED, 0, getattr(books, name).count())
-        return Outcome(name, SKIPPED)
+    def view(name: str, is_built: bool, count: Callable[[], int]) -> Outcome:
+        return Outcome(name, PASSED, 0, count()) if is_built else Outcome(name, SKIPPED)
 
     events, journal, merchants = check(**books.by_name(*STAGING_CHECKS))
-    signed = derive("signed_events", events, merchants)
-    payable = derive("payable_entries", journal)
-    history = derive("entity_history_current", merchants)
+    payable = view("payable_entries", journal.passed, books.payable_entries.count)
+    history = view("entity_history_current", merchants.passed, books.entity_history_current.count)
 
-    if signed.passed:
+    if events.passed and merchants.passed:
         build_fact(books, warehouse)
         (fact,) = check(settlement_fact=warehouse.fact.read())
     else:
         fact = _left_as_stored("settlement_fact", warehouse.fact)
+    # The fact has one row per signed event, which saves deduplicating the events just to count them.
+    signed = view("signed_events", fact.outcome != SKIPPED, lambda: fact.row_count)
 
     if fact.passed and payable.passed:
         build_tieout(books, warehouse, run)

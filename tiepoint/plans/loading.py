@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tiepoint.ledger.history import merge_snapshot, open_records
-from tiepoint.plans.concurrency import together
+from tiepoint.concurrency import together
 from tiepoint.plans.warehouse import Warehouse
 from tiepoint.sources.extracts import loaded_records, parse_feed, rejected_lines
 from tiepoint.sources.raw import Sources

@@ -14,14 +14,13 @@ from pyspark.sql import functions as F
 from tiepoint.audit.comparison import fact_drift
 from tiepoint.audit.summary import replay_fingerprint
 from tiepoint.controls.checks import summarize_results
-from tiepoint.controls.declared import STAGING_CHECKS
 from tiepoint.ledger.books import Books
 from tiepoint.ledger.tieout import GRAIN
 from tiepoint.operators.frames import stack, stack_labelled
 from tiepoint.operators.upsert import merge_rows
 from tiepoint.plans import incremental
 from tiepoint.plans.certify import certify, keep_certified
-from tiepoint.plans.close import build_fact, close, record_controls, rebuild, run_close
+from tiepoint.plans.close import build_fact, check_close, close, rebuild, run_close
 from tiepoint.plans.drills import close_and_stop, stored_state
 from tiepoint.plans.evidence import read_extract, write_extract
 from tiepoint.plans.gated import gated_close
@@ -71,7 +70,7 @@ def replay_proof(spark: SparkSession, folder: str, *, now: datetime = CLOSE) ->
     books, warehouse, run = Books.read(spark, folder), _new_warehouse(spark), Run.daily(now)
     fingerprints = []
     for run_no in (1, 2):
-        close(books, warehouse, replace(run, invocation_id=f"{run.invocation_id}-{run_no}"))
+        close(books, warehouse, replace(run, invocation_id=f"{run.invocation_id}-{run_no}"), controls=False)
         fingerprints.append(replay_fingerprint(warehouse.tieout.read()).select(F.lit(run_no).alias("run_no"), "*"))
     return stack(fingerprints)
 
@@ -82,12 +81,12 @@ def restart_after_stop(
     """What is stored after a first close, after a daily one that was cut off, and after its retry."""
     sources, warehouse, run = Sources.read(spark, folder), _new_warehouse(spark), Run.daily(now)
     stages = {}
-    close(Books(sources.landed_before(earlier)), warehouse, Run.daily(earlier))
+    close(Books(sources.landed_before(earlier)), warehouse, Run.daily(earlier), controls=False)
     stages["AFTER_FIRST"] = checkpoint(stored_state(warehouse))
     close_and_stop(Books(sources), warehouse, run)
     stages["AFTER_STOP"] = checkpoint(stored_state(warehouse))
     retry = replace(run, invocation_id=f"{run.invocation_id}-retry")
-    stages["AFTER_RETRY"] = stored_state(run_close(spark, folder, warehouse.root.path, retry))
+    stages["AFTER_RETRY"] = stored_state(run_close(spark, folder, warehouse.root.path, retry, controls=False))
     return stack_labelled(stages, "stage")
 
 
@@ -104,9 +103,8 @@ def gated_build(
 
 def control_suite(spark: SparkSession, folder: str, *, now: datetime = CLOSE) -> DataFrame:
     """Record the result of every declared control, and summarize the results per relation."""
-    books, warehouse = Books.read(spark, folder), _new_warehouse(spark)
-    relations = books.sources.by_name() | books.by_name(*STAGING_CHECKS, "settlement_fact", "tieout")
-    record_controls(relations, warehouse, Run.daily(now), books.policy)
+    warehouse = _new_warehouse(spark)
+    check_close(Books.read(spark, folder), warehouse, Run.daily(now))
     return summarize_results(warehouse.control_results.read())
 
 

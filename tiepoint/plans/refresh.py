@@ -16,7 +16,7 @@ from tiepoint.operators.frames import distinct_dates, stack
 from tiepoint.operators.joins import lookup
 from tiepoint.operators.upsert import upsert
 from tiepoint.plans.certify import keep_certified
-from tiepoint.plans.concurrency import together
+from tiepoint.concurrency import together
 from tiepoint.plans.incremental import payable_entries_where
 from tiepoint.plans.warehouse import Run, Warehouse
 from tiepoint.policy import STANDARD, Policy
@@ -29,8 +29,8 @@ def apply_changes(
 ) -> set[str | None]:
     """Bring tables that were built from ``history`` up to date with ``changes``.
 
-    The dates to recompute, which are returned, follow from the sources and not from what the fact's
-    upsert happened to change. A retry after a stop between the two tables therefore finds them again.
+    The dates to recompute, which are returned, follow from the sources and not only from what the
+    fact's upsert changed. A retry after a stop between the two tables therefore finds them again.
     """
     books = Books(history.plus(changes), policy)
     with Scratch(warehouse.spark) as scratch:
@@ -46,14 +46,14 @@ def apply_changes(
             lambda: replacements("merchants"),
         )
         rows = scratch.hold(_new_fact_rows(events, merchants, books, warehouse.fact.read()))
-        upsert(warehouse.fact, rows, events.select("event_id").unionByName(rows.select("event_id")))
+        rewritten = upsert(warehouse.fact, rows, events.select("event_id").unionByName(rows.select("event_id")))
 
         counted = [
             rows.select(F.col("accounting_date").alias("posting_date")),
             events.where("status = 'FINAL'").select(day_of("event_ts").alias("posting_date")),
             lines.where(F.col("account") == policy.payable_account).select("posting_date"),
         ]
-        dates = distinct_dates(stack(counted), "posting_date")
+        dates = rewritten | distinct_dates(stack(counted), "posting_date")
 
     if dates:
         affected = on_dates("posting_date", dates)

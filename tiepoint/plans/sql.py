@@ -50,6 +50,7 @@ def _recent_grains(fact: str, entries: str, run_date: str) -> str:
 
 _EARLIER_FACT = landed_before(SETTLEMENT_FACT, "2025-04-24 08:00:00")
 
+PAYABLE_TIEOUT_BUILD = PAYABLE_TIEOUT
 HIGH_WATERMARK_SLICE = _recent_events(_EARLIER_FACT, SETTLEMENT_FACT)
 REPROCESS_WINDOW_SLICE = _recent_grains(SETTLEMENT_FACT, PAYABLE_ENTRIES, "2025-05-01")
 INCREMENTAL_FACT_MERGE = _merged_fact(_EARLIER_FACT, SETTLEMENT_FACT)

@@ -30,6 +30,14 @@ class Warehouse:
         self.build_outcomes = Log(root / "build_outcomes")
         self.withheld_changes = Log(root / "withheld_changes")
 
+    def is_built(self) -> bool:
+        """Whether both the fact and the tie-out are stored."""
+        return self.fact.exists() and self.tieout.exists()
+
+    def stored(self) -> dict[str, Table | Log]:
+        """Those of the tables and logs above that have been written, by name."""
+        return {name: table for name, table in vars(self).items() if isinstance(table, Table | Log) and table.exists()}
+
     def raw(self, feed: str) -> Table:
         """The typed rows loaded from a feed's extracts."""
         return Table(self.root / f"raw/{feed}")

@@ -16,6 +16,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "200",
     # Recording the Python call site of every column expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One close compiles several hundred classes, and every stream restart would compile its own again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

@@ -12,6 +12,7 @@ writes the next version. A table has one writer at a time.
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Sequence
 from uuid import uuid4
 
@@ -24,21 +25,26 @@ from tiepoint.sources.files import Location
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Most stored bytes are hex digests, which Snappy cannot shrink and Zstandard halves.
+COMPRESSION = "zstd"
+
 
 class Table:
     """A table that is replaced as a whole."""
 
     def __init__(self, location: Location):
         self.location = location
-        self._versions = location / "_versions"
 
     def exists(self) -> bool:
         """Whether any write has been published."""
-        return bool(self.versions())
+        return self._version_file(1).exists()
 
-    def versions(self) -> list[int]:
-        """The numbers of the published versions, oldest first."""
-        return [int(name.removesuffix(".json")) for name in self._versions.names()]
+    def version(self) -> int:
+        """How many writes have been published. A stream publishes too many to list, so this bisects."""
+        beyond = 1
+        while self._version_file(beyond).exists():
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=lambda number: not self._version_file(number).exists())
 
     def read(self, version: int | None = None) -> DataFrame:
         """The current rows, or those of an earlier version. Later writes do not affect the result."""
@@ -48,23 +54,37 @@ class Table:
     def replace(self, rows: DataFrame, *, label: str | None = None) -> None:
         """Make ``rows`` the table's content. A ``label`` lets a retry see that its write already happened."""
         folder = _new_folder()
-        rows.write.parquet((self.location / folder).path)
+        rows.write.parquet((self.location / folder).path, compression=COMPRESSION)
         self._publish(rows.schema, [folder], label)
 
     def label(self) -> str | None:
         """The label of the latest write."""
         return self._listing()["label"]
 
+    def superseded(self) -> list[str]:
+        """The folders that the current version does not use, for the storage's retention rules to expire.
+
+        Ask while no write is under way, because an unpublished folder is listed too.
+        """
+        current = set(self._listing()["folders"])
+        stored = (folder for write in self.location.names() for folder in self._folders_of(write))
+        return [f"{self.location.path}/{folder}" for folder in stored if folder not in current]
+
+    def _folders_of(self, write: str) -> list[str]:
+        return [write]
+
+    def _version_file(self, version: int) -> Location:
+        return self.location / f"_versions/{version:08}.json"
+
     def _listing(self, version: int | None = None) -> dict:
-        version = version or max(self.versions(), default=None)
-        if version is None:
+        version = version or self.version()
+        if not version:
             raise FileNotFoundError(f"no table has been written at {self.location.path}")
-        return json.loads((self._versions / f"{version:08}.json").read_text())
+        return json.loads(self._version_file(version).read_text())
 
     def _publish(self, schema: StructType, folders: Iterable[str], label: str | None = None) -> None:
-        version = max(self.versions(), default=0) + 1
         listing = {"schema": schema.jsonValue(), "folders": sorted(folders), "label": label}
-        (self._versions / f"{version:08}.json").create_text(json.dumps(listing))
+        self._version_file(self.version() + 1).create_text(json.dumps(listing))
 
     def _scan(self, schema_json: dict, folders: Sequence[str]) -> DataFrame:
         spark, root = self.location.spark, self.location.path
@@ -138,9 +158,11 @@ class DatedTable(Table):
 
     def _write(self, arranged: DataFrame) -> list[str]:
         folder = _new_folder()
-        target = self.location / folder
-        arranged.write.partitionBy(self.date_column).parquet(target.path)
-        return [f"{folder}/{name}" for name in target.names()]
+        arranged.write.partitionBy(self.date_column).parquet((self.location / folder).path, compression=COMPRESSION)
+        return self._folders_of(folder)
+
+    def _folders_of(self, write: str) -> list[str]:
+        return [f"{write}/{name}" for name in (self.location / write).names()]
 
 
 class Log:

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tiepoint.sources.files import Location
 from tiepoint.sources.schemas import TABLES
+from tiepoint.sources.scratch import Scratch
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
@@ -18,6 +19,11 @@ def read_changes(spark: SparkSession, inbox: str, feed: str, max_batch_bytes: in
     return reader.parquet(f"{inbox}/{feed}")
 
 
+def fixed_entities(staged_merchants: DataFrame) -> DataFrame:
+    """Each merchant's legal entity, worked out once instead of in every batch that joins it."""
+    return Scratch(staged_merchants.sparkSession).hold(staged_merchants.select("merchant_id", "legal_entity"))
+
+
 class StreamJob:
     """A job that keeps its tables and its checkpoint together under ``root``, and resumes from them.
 

@@ -14,6 +14,7 @@ from tiepoint.sources.raw import Sources, read_table
 from tiepoint.sources.scratch import Scratch
 from tiepoint.streaming.alerts import VarianceAlerts
 from tiepoint.streaming.fact import LiveFact
+from tiepoint.streaming.job import fixed_entities
 from tiepoint.streaming.landing import RawHistory
 from tiepoint.streaming.monitors import FeedGaps, FeedHealth
 from tiepoint.streaming.replay import replay
@@ -30,7 +31,7 @@ def stream_cdc_landing(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_fact_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """An operational copy of the event fact, kept current through corrections and retractions."""
-    job, merchants = LiveFact(Scratch(spark)), Books.read(spark, folder).staged_merchants
+    job, merchants = LiveFact(Scratch(spark)), fixed_entities(Books.read(spark, folder).staged_merchants)
     for events in _event_deliveries(spark, folder):
         job.start(events, merchants).awaitTermination()
     return job.fact.read()
@@ -70,7 +71,7 @@ def stream_feed_health(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_feed_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """The stretches of more than a day in which a legal entity and currency had no events."""
-    job, merchants = FeedGaps(Scratch(spark)), Books.read(spark, folder).staged_merchants
+    job, merchants = FeedGaps(Scratch(spark)), fixed_entities(Books.read(spark, folder).staged_merchants)
     for events in _event_deliveries(spark, folder):
         job.start(events, merchants).awaitTermination()
     return job.gaps.read()

@@ -2,12 +2,13 @@
 
 from collections.abc import Iterator, Mapping
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiepoint.functions.clock import period_number
-from tiepoint.plans.concurrency import together
+from tiepoint.functions.clock import EPOCH, moment
+from tiepoint.concurrency import together
 from tiepoint.sources.files import Location
 from tiepoint.streaming.job import read_changes
 
@@ -18,18 +19,19 @@ def replay(feeds: Mapping[str, DataFrame], inbox: Location, deliveries: int = 3)
     The change streams are yielded after every delivery, for the job to be started again on them.
     """
     spark = inbox.spark
-    numbered = together(spark, *(partial(_with_delivery, rows, deliveries) for rows in feeds.values()))
+    stretches = together(spark, *(partial(_split_by_landing, rows, deliveries) for rows in feeds.values()))
 
-    def deliver(feed: str, rows: DataFrame, delivery: int) -> None:
-        due = rows.where(F.col("delivery") == delivery).drop("delivery")
-        due.write.mode("append").parquet((inbox / feed).path)
+    def deliver(feed: str, rows: DataFrame) -> None:
+        rows.write.mode("append").parquet((inbox / feed).path)
 
-    for delivery in range(deliveries):
-        together(spark, *(partial(deliver, *feed, delivery) for feed in zip(feeds, numbered, strict=True)))
+    for delivery in zip(*stretches, strict=True):
+        together(spark, *(partial(deliver, feed, rows) for feed, rows in zip(feeds, delivery, strict=True)))
         yield {feed: read_changes(spark, inbox.path, feed) for feed in feeds}
 
 
-def _with_delivery(rows: DataFrame, deliveries: int) -> DataFrame:
-    second = period_number("landed_at", 1)
-    first, last = rows.agg(F.zeroifnull(F.min(second)), F.zeroifnull(F.max(second))).first()
-    return rows.withColumn("delivery", F.floor((second - first) * deliveries / (last - first + 1)))
+def _split_by_landing(rows: DataFrame, parts: int) -> list[DataFrame]:
+    landed = F.col("landed_at")
+    first, last = (bound or EPOCH for bound in rows.agg(F.min(landed), F.max(landed)).first())
+    starts = [moment(first + (last - first) * part // parts) for part in range(parts)]
+    closed = [rows.where((landed >= start) & (landed < end)) for start, end in pairwise(starts)]
+    return [*closed, rows.where(landed >= starts[-1])]

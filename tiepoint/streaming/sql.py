@@ -1,9 +1,11 @@
 """What the drained streams leave stored, stated in plain DuckDB SQL. The tests hold the Spark code to it."""
 
-from tiepoint.ledger.sql import GRAIN, PAYABLE_TIEOUT, STAGED_MERCHANTS
+from tiepoint.ledger.sql import GRAIN, PAYABLE_TIEOUT, SETTLEMENT_FACT, STAGED_MERCHANTS
 
 STREAM_CDC_LANDING = "SELECT *, landed_at::DATE AS landed_date FROM settlement_events"
 
+STREAM_FACT_UPSERT = SETTLEMENT_FACT
+
 STREAM_VARIANCE_ALERTS = f"""
 SELECT tieout_key, {GRAIN}, settlement_event_count, variance, reconciliation_status, investigation_priority,
     evidence_hash

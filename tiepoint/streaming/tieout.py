@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tiepoint.functions.clock import day_of
 from tiepoint.functions.money import AMOUNT, TOTAL, ledger_amount, signed_amount, total_or_zero
 from tiepoint.ledger.subledger import with_current_entity
-from tiepoint.ledger.tieout import GRAIN, align, classify, triage, with_hashes
+from tiepoint.ledger.tieout import GRAIN, classify, has_whole_grain, triage, with_activity_flags, with_hashes
 from tiepoint.operators.frames import literal_rows, stack, stack_labelled
 from tiepoint.operators.joins import lookup
 from tiepoint.operators.upsert import merge_into_dates, merge_rows
@@ -133,12 +133,18 @@ class LiveTieout(StreamJob):
         def of(feed: str, column: str) -> Column:
             return F.when(F.col("feed") == feed, F.col(column))
 
-        totals = movements.groupBy(*GRAIN).agg(
-            *(total_or_zero(of(feed, "net")).alias(net) for feed, (net, _) in _MEASURES.items()),
-            *(F.sum(of(feed, "records")).alias(count) for feed, (_, count) in _MEASURES.items()),
+        # The sides of a grain that holds a null are kept apart, as in the batch tie-out.
+        unpaired_side = F.when(~has_whole_grain(), F.col("feed")).alias("unpaired_side")
+        paired = (
+            movements.groupBy(*GRAIN, unpaired_side)
+            .agg(
+                *(total_or_zero(of(feed, "net")).alias(net) for feed, (net, _) in _MEASURES.items()),
+                *(F.nullifzero(F.sum(of(feed, "records"))).alias(count) for feed, (_, count) in _MEASURES.items()),
+            )
+            .where("settlement_event_count > 0 OR gl_entry_count > 0")
+            .drop("unpaired_side")
         )
-        sides = (totals.where(F.col(count) > 0).select(*GRAIN, net, count) for net, count in _MEASURES.values())
-        triaged = triage(classify(align(*sides)), self.policy.high_priority_variance)
+        triaged = triage(classify(with_activity_flags(paired)), self.policy.high_priority_variance)
         return with_hashes(triaged, "tieout_key", "evidence_hash")
 
 
