@@ -25,7 +25,7 @@ def repeated_postings(entries: DataFrame) -> DataFrame:
     )
     return (
         lookup(lines, repeated, posting, "inner", match_nulls=True)
-        .where("je_id <> original_je_id")
+        .where(~F.equal_null("je_id", "original_je_id"))
         .select("je_id", "original_je_id", *GRAIN, "gl_net_amount", "group_size")
     )
 

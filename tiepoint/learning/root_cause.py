@@ -52,7 +52,7 @@ def _features() -> Column:
     variance = F.col("variance").cast("double")
     turnover = F.abs("settlement_net") + F.abs("gl_net")
     values = [
-        F.asinh(variance),
+        F.sign(variance) * F.log1p(F.abs(variance)),
         F.try_divide(variance, turnover),
         F.try_divide("settlement_event_count", F.col("settlement_event_count") + F.col("gl_entry_count")),
         *(F.abs(F.try_divide(name, variance)) for name in SYMPTOM_AMOUNTS),

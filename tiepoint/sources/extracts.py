@@ -33,7 +33,7 @@ def read_extract_files(spark: SparkSession, folder: str, scratch: Scratch) -> Da
     follows from the sizes of the splits before it, and no file is sorted or read by one task alone.
     """
     lines = scratch.hold(
-        spark.read.text(folder, pathGlobFilter="*.csv*").select(
+        spark.read.text(f"{folder}/*.csv*").select(
             F.monotonically_increasing_id().alias("line_id"),
             "_metadata.file_name",
             "_metadata.file_block_start",
