@@ -16,7 +16,8 @@ from tiepoint.sources.schemas import FEEDS
 DAYS = ["2025-02-03", "2025-02-04", "2025-02-06", "2025-03-09", "2025-04-14", "2025-04-15", "2025-04-22", "2025-04-29"]
 RARE_DAYS = ["0001-01-01", "1582-10-10", "1969-12-31", "2025-06-01", "9999-12-30"]
 TIMES = ["00:00:00", "02:30:00", "02:30:00.000001", "02:59:59.12", "08:00:00", "23:59:59.999999"]
-LANDINGS = ["2025-02-01 08:00", "2025-03-09 02:30", "2025-04-24 07:59", "2025-04-24 08:00", "2025-04-29 09:00", "2025-05-01"]
+LANDINGS = [f"2025-{at}" for at in ("02-01 08:00", "03-09 02:30", "04-24 07:59", "04-24 08:00", "04-29 09:00", "05-01")]
+EVENT_TYPES = ["SETTLED", "settled", "ADJUSTED", "REVERSED", "CHARGEBACK"]
 AMOUNTS = ["0", "0.004", "-0.004", "0.005", "-0.005", "50", "50", "-50", "100", "1000", "1000.005"]
 ENTITIES = ["North", "North", "South", "Öst", "NORTH", "North ", "Ａ Ltd", "\U0001d400 Ltd"]
 CURRENCIES = ["USD", "USD", "usd", "EUR", "EUR ", ""]
@@ -59,7 +60,7 @@ class _Maker:
             "event_id": self.key("evt", 400),
             "settlement_id": self.pick([self.key("stl", 60)]),
             "merchant_id": self.pick([self.key("mer", 25)]),
-            "event_type": self.pick(["SETTLED", "settled", "ADJUSTED", "REVERSED", "CHARGEBACK"], [None, "", "SETTLED "]),
+            "event_type": self.pick(EVENT_TYPES, [None, "", "SETTLED "]),
             "event_ts": self.time(),
             "gross_amount": self.amount(),
             "fee_amount": self.pick(["0", "1.5"]),
@@ -143,7 +144,7 @@ def _patterns() -> list[dict]:
     return [
         *(line(f"chain_{n}", account=4000, memo=f"corrects chain_{n + 1}", **late) for n in range(37)),
         *(line(f"loop_{n}", account=4000, memo=f"corrects loop_{(n + 1) % 3}", **late) for n in range(5)),
-        *(line(f"twice_{n}", memo="batch 7", entity=None, created_at=at, **late) for n, at in enumerate([None, *DAYS[:2]])),
+        *(line(f"twice_{at}", memo="batch 7", entity=None, created_at=at, **late) for at in [None, *DAYS[:2]]),
         *(
             line(f"swing_{offset}", net, start + timedelta(days=offset), entity="Swing", **late)
             for offset, net in [(0, 5), (2, -5), (3, 5), (4, -5), (5, -5), (21, 5), (38, -5)]

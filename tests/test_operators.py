@@ -54,15 +54,16 @@ def test_links_are_followed_to_the_end(spark):
     dice = random.Random(4)
     parents = {node: dice.randrange(310) for node in range(300)} | {node: node + 1 for node in range(1000, 1130)}
     parents |= {2000: 2000, 2001: 2002, 2002: 2001, 2003: 2001}
+    roots = dict.fromkeys([300, 301, 302, 303, 1130])
 
     def walk(node):
         passed = set()
         while node in parents and node not in passed:
             passed.add(node)
             node = parents[node]
-        return (None, None) if node in passed else (node, len(passed))
+        return (None, None, None) if node in passed else (node, node in roots, len(passed))
 
-    followed = follow_links(literal_rows(spark, list(parents.items()), "node int, parent int"))
+    followed = follow_links(literal_rows(spark, list((parents | roots).items()), "node int, parent int"))
     assert tuples(followed) == [(node, parent, *walk(node)) for node, parent in sorted(parents.items())]
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import tuples
 from tiepoint.operators.upsert import upsert
 from tiepoint.sources.scratch import Scratch, shared_folder
-from tiepoint.sources.tables import DatedTable, Log, Table
+from tiepoint.sources.tables import BatchLog, DatedTable, Table
 
 FIRST = [("a", "2025-01-01", 1), ("b", "2025-01-02", 2), ("c", "2025-01-03", 3), ("d", None, 4)]
 
@@ -62,10 +62,11 @@ def test_versions_and_labels(spark, place):
         assert (table.version(), table.label(), table.read().count()) == (number, f"batch {number}", number)
 
 
-def test_a_log_partition_is_written_once(spark, place):
-    log = Log(place / "log")
-    log.append_once(spark.range(2), "batch_id=0")
-    log.append_once(spark.range(5), "batch_id=0")
+def test_a_batch_is_recorded_once(spark, place):
+    log = BatchLog(place / "log", "id bigint")
+    assert tuples(log.read()) == []
+    log.record(0, spark.range(2))
+    assert log.record(0, spark.range(5)).count() == 2
     assert tuples(log.read()) == [(0, 0), (1, 0)]
 
 

@@ -4,14 +4,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import books_of, deliver, event, line, merchant, tuples
-from tiepoint.sources.schemas import FEEDS
-from tiepoint.sources.tables import Table
+from tiepoint.sources.files import Location
+from tiepoint.sources.schemas import EVENTS, FEEDS, JOURNAL, MERCHANTS
 from tiepoint.streaming.alerts import VarianceAlerts
 from tiepoint.streaming.fact import LiveFact
 from tiepoint.streaming.job import read_changes
 from tiepoint.streaming.landing import RawHistory
 from tiepoint.streaming.monitors import FeedGaps
-from tiepoint.streaming.tieout import EVENTS, JOURNAL, MERCHANTS
 
 LATER = {"source_updated_at": "2025-04-30"}
 
@@ -59,14 +58,15 @@ def test_alerts_survive_a_failure_after_each_write_of_a_batch(spark, place, inbo
     deliver(inbox, EVENTS, events[2:])
     deliver(inbox, MERCHANTS, [merchant()])
 
-    publish, failures = Table._publish, ["live_tieout", "counted_records", "merchant_entities", "open_alerts"]
+    publish = Location.publish
+    failures = ["movements", "live_tieout", "alert_transitions", "open_alerts"]
 
-    def publish_then_fail(table, *details):
-        publish(table, *details)
-        if failures and table.location.path.endswith(failures[0]):
+    def publish_then_fail(target, draft):
+        publish(target, draft)
+        if failures and f"/job/{failures[0]}/" in target.path:
             raise InterruptedError(failures.pop(0))
 
-    monkeypatch.setattr(Table, "_publish", publish_then_fail)
+    monkeypatch.setattr(Location, "publish", publish_then_fail)
     for name in list(failures):
         with pytest.raises(StreamingQueryException, match=f"InterruptedError: {name}"):
             drain()

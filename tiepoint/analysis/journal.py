@@ -31,15 +31,10 @@ def repeated_postings(entries: DataFrame) -> DataFrame:
 
 
 def correction_chains(staged_journal: DataFrame) -> DataFrame:
-    """Each correcting line traced back to the original (ROOTED), to a missing line (DANGLING) or in circles.
-
-    Only the correcting lines take part in the iteration. The whole journal is consulted once at the end,
-    to see which of the ids that the chains stop at exist.
-    """
-    links = staged_journal.select(F.col("je_id").alias("node"), corrected_line().alias("parent"))
-    known = staged_journal.select(F.col("je_id").alias("end"), F.lit(True).alias("exists"))
-    state = F.when(F.isnull("end"), "CIRCULAR").when(F.col("exists"), "ROOTED").otherwise("DANGLING")
-    return lookup(follow_links(links.where(F.isnotnull("parent"))), known, ["end"]).select(
+    """Each correcting line traced back to the original (ROOTED), to a missing line (DANGLING) or in circles."""
+    lines = staged_journal.select(F.col("je_id").alias("node"), corrected_line().alias("parent"))
+    state = F.when(F.isnull("end"), "CIRCULAR").when(F.col("end_exists"), "ROOTED").otherwise("DANGLING")
+    return follow_links(lines).select(
         F.col("node").alias("je_id"),
         F.col("parent").alias("corrects_je_id"),
         state.alias("chain_state"),

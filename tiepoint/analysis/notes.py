@@ -77,7 +77,8 @@ def _note() -> Column:
     always = F.lit(True)
     return F.concat_ws(
         " ",
-        sentence(always, "%s priority: %s on %s for %s in %s.", "investigation_priority", "reconciliation_status", *GRAIN),
+        sentence(always, "%s priority:", "investigation_priority"),
+        sentence(always, "%s on %s for %s in %s.", "reconciliation_status", *GRAIN),
         sentence(always, "Settlements: %s in %s event(s).", "settlement_net", "settlement_event_count"),
         sentence(always, "Ledger: %s in %s line(s). Variance: %s.", "gl_net", "gl_entry_count", "variance"),
         sentence(~has_whole_grain(), "These records lack a date, entity or currency; fix them at the source."),

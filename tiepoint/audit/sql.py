@@ -101,7 +101,8 @@ FROM (
     UNION ALL SELECT * REPLACE (next_day AS known_on), 0 FROM totals WHERE next_day IS NOT NULL)
 GROUP BY {GRAIN}, known_on HAVING net_change != 0 OR count_change != 0"""
 
-FIRST_APPROVALS = "SELECT legal_entity, period_start, min(approved_at) AS approved_at FROM period_approvals GROUP BY ALL"
+FIRST_APPROVALS = """
+SELECT legal_entity, period_start, min(approved_at) AS approved_at FROM period_approvals GROUP BY ALL"""
 
 POST_APPROVAL_ACTIVITY = f"""
 SELECT legal_entity, period_start, currency, side, approved_at, count(*) AS record_count,

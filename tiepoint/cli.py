@@ -30,7 +30,7 @@ from tiepoint.session import build_session
 from tiepoint.sources.extracts import audit_load, read_extract_files
 from tiepoint.sources.files import Location
 from tiepoint.sources.raw import Sources, read_table
-from tiepoint.sources.schemas import FEEDS
+from tiepoint.sources.schemas import EVENTS, FEEDS
 from tiepoint.sources.scratch import Scratch
 from tiepoint.sources.tables import Table
 from tiepoint.streaming.alerts import VarianceAlerts
@@ -38,7 +38,7 @@ from tiepoint.streaming.fact import LiveFact
 from tiepoint.streaming.job import fixed_entities, read_changes
 from tiepoint.streaming.landing import RawHistory
 from tiepoint.streaming.monitors import FeedGaps, FeedHealth
-from tiepoint.streaming.tieout import EVENTS, LiveTieout
+from tiepoint.streaming.tieout import LiveTieout
 
 FAILURE = 1
 

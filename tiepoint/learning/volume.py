@@ -13,9 +13,6 @@ from tiepoint.sources.scratch import checkpoint
 _SERIES = ("legal_entity", "currency")
 _MONTH_END_DAYS = 2
 
-# A day with less than this share of its weekday's median volume is an outage, and is not learned from.
-_OUTAGE_SHARE = 0.5
-
 
 def forecast_volumes(settlement_totals: DataFrame, from_date: date, days: int, history_days: int = 90) -> DataFrame:
     """Actual and expected event counts for ``days`` days from ``from_date``, learned from the days before.
@@ -25,33 +22,45 @@ def forecast_volumes(settlement_totals: DataFrame, from_date: date, days: int, h
     """
     first, last = from_date - timedelta(days=history_days), from_date + timedelta(days=days - 1)
     is_past = F.col("posting_date") < from_date
-    counts = settlement_totals.where(has_whole_grain() & F.col("posting_date").between(first, last))
-    series = counts.where(is_past).groupBy(*_SERIES).agg(F.sum("settlement_event_count").alias("past_count"))
-    calendar = checkpoint(
-        series.withColumn("posting_date", F.explode(F.sequence(F.lit(first), F.lit(last))))
+    counts = checkpoint(settlement_totals.where(has_whole_grain() & F.col("posting_date").between(first, last)))
+    calendar = (
+        counts.where(is_past)
+        .select(*_SERIES)
+        .distinct()
+        .withColumn("posting_date", F.explode(F.sequence(F.lit(first), F.lit(last))))
         .join(counts, list(GRAIN), "left")
-        .select(*GRAIN, "past_count", F.zeroifnull("settlement_event_count").alias("actual_count"))
+        .select(*_SERIES, "posting_date", F.zeroifnull("settlement_event_count").alias("actual_count"))
+    )
+    future = calendar.where(~is_past)
+    normal_days = checkpoint(_normal_days(calendar.where(is_past)))
+    (normal_total,) = normal_days.agg(F.sum("volume")).first()
+    if not normal_total:
+        return future.withColumn("expected_count", F.lit(0.0))
+
+    features = _calendar_features(from_date, history_days)
+    regression = GeneralizedLinearRegression(family="poisson", labelCol="volume", regParam=0.001, tol=1e-4)
+    predicted = regression.fit(normal_days.select("volume", features)).transform(future.select("*", features))
+    shares = (
+        calendar.join(normal_days, "posting_date", "left_semi")
+        .groupBy(*_SERIES)
+        .agg((F.sum("actual_count") / normal_total).alias("share"))
     )
+    expected = (F.col("prediction") * F.col("share")).alias("expected_count")
+    return predicted.join(shares, list(_SERIES)).select(*future.columns, expected)
 
-    def result(rows: DataFrame, expected: Column) -> DataFrame:
-        return rows.where(~is_past).select(*_SERIES, "posting_date", "actual_count", expected.alias("expected_count"))
 
-    (past_total,) = calendar.where(is_past).agg(F.sum("actual_count")).first()
-    if past_total is None:
-        return result(calendar, F.lit(0.0))
+def _normal_days(calendar: DataFrame) -> DataFrame:
+    """The total ``volume`` of each day that was neither an outage nor a flood.
 
-    features = _calendar_features(from_date, history_days)
-    normal_days = checkpoint(
-        calendar.where(is_past)
-        .groupBy("posting_date")
-        .agg(F.sum("actual_count").cast("double").alias("label"))
-        .withColumn("usual", F.median("label").over(Window.partitionBy(F.weekday("posting_date"))))
-        .where(F.col("label") >= _OUTAGE_SHARE * F.col("usual"))
-        .select("label", features)
+    A day is normal within half of its weekday's median, plus three deviations of counting noise.
+    """
+    usual = F.col("usual")
+    return (
+        calendar.groupBy("posting_date")
+        .agg(F.sum("actual_count").cast("double").alias("volume"))
+        .withColumn("usual", F.median("volume").over(Window.partitionBy(F.weekday("posting_date"))))
+        .where(F.abs(F.col("volume") - usual) <= usual / 2 + 3 * F.sqrt(usual))
     )
-    model = GeneralizedLinearRegression(family="poisson", regParam=0.001, tol=1e-4).fit(normal_days)
-    predicted = model.transform(calendar.select("*", features))
-    return result(predicted, F.col("prediction") * F.col("past_count") / past_total)
 
 
 def _calendar_features(from_date: date, history_days: int) -> Column:

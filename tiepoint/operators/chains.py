@@ -7,42 +7,42 @@ from tiepoint.operators.joins import lookup
 from tiepoint.sources.scratch import checkpoint
 
 
-def follow_links(links: DataFrame) -> DataFrame:
-    """Find where each chain of ``node`` to ``parent`` links ends. A node has one parent.
+def follow_links(nodes: DataFrame) -> DataFrame:
+    """Find where the chain ends for each ``node`` that has a ``parent``. Nodes are unique.
 
-    Adds ``end``, the first id on the way that has no link of its own, and ``depth``, the number of links
-    to it. Both are null for a node that is on a loop or leads into one.
+    Adds ``end``, the first id on the way without a parent, ``end_exists``, whether that id is a node, and
+    ``depth``, the number of links to it. All three are null on a loop and on the way into one.
 
-    Every pass doubles the distance that a node has travelled, so a chain of n links takes log2(n) passes.
-    A chain that ends has a node at every depth, so some node arrives in every pass until all have; once a
-    pass brings no arrival, those still travelling are going in circles.
+    Only the distinct parents travel, so a node that millions point to is followed once. Every pass doubles
+    the distance covered, so a chain of n links takes log2(n) passes. A chain that ends has a node at every
+    depth, so some node arrives in every pass until all have; after a pass without an arrival, those still
+    travelling are going in circles.
     """
-    trails = checkpoint(
-        links.select(
-            "node",
-            "parent",
-            F.col("parent").alias("end"),
-            F.lit(1).cast("bigint").alias("depth"),
-            F.lit(False).alias("arrived"),
-        )
+    nodes = checkpoint(nodes)
+    links = nodes.where(F.isnotnull("parent"))
+    parents = links.select(F.col("parent").alias("node")).distinct()
+    first_step = F.struct(
+        F.coalesce("parent", "node").alias("end"),
+        F.isnotnull("is_node").alias("end_exists"),
+        F.isnotnull("parent").cast("bigint").alias("depth"),
+        F.isnull("parent").alias("arrived"),
     )
-    travelling_before, travelling = None, trails.count()
-    while travelling not in (0, travelling_before):
-        trails = checkpoint(_double_distance(trails))
-        travelling_before, travelling = travelling, trails.where("NOT arrived").count()
-    arrived = F.col("arrived")
-    return trails.select(
-        "node", "parent", *(F.when(arrived, F.col(name)).alias(name) for name in ("end", "depth"))
+    known = parents.join(nodes.withColumn("is_node", F.lit(True)), "node", "left")
+    trails = checkpoint(known.select("node", first_step.alias("trail")))
+
+    travelling_before = None
+    while (travelling := trails.where("NOT trail.arrived").count()) not in (0, travelling_before):
+        trails, travelling_before = checkpoint(_double_distance(trails)), travelling
+
+    ends = trails.where("trail.arrived").withColumnRenamed("node", "parent")
+    return lookup(links, ends, ["parent"]).select(
+        "node", "parent", "trail.end", "trail.end_exists", (F.col("trail.depth") + 1).alias("depth")
     )
 
 
 def _double_distance(trails: DataFrame) -> DataFrame:
-    onward = trails.select(F.col("node").alias("end"), F.struct("end", "depth", "arrived").alias("onward"))
-    extended = lookup(trails.where("NOT arrived"), onward, ["end"]).select(
-        "node",
-        "parent",
-        F.coalesce("onward.end", "end").alias("end"),
-        (F.col("depth") + F.zeroifnull("onward.depth")).alias("depth"),
-        F.coalesce("onward.arrived", F.lit(True)).alias("arrived"),
-    )
-    return trails.where("arrived").unionByName(extended).hint("rebalance")
+    travelling = trails.where("NOT trail.arrived").withColumn("reached", F.col("trail.end"))
+    onward = trails.select(F.col("node").alias("reached"), F.col("trail").alias("onward"))
+    joined_up = F.col("onward").withField("depth", F.col("trail.depth") + F.col("onward.depth"))
+    extended = lookup(travelling, onward, ["reached"], "inner").select("node", joined_up.alias("trail"))
+    return trails.where("trail.arrived").unionByName(extended).hint("rebalance")

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiepoint.functions.clock import SECONDS_PER_HOUR, period_number
-from tiepoint.operators.joins import lookup
 
 
 def with_previous(rows: DataFrame, key: str, stamp: str, value: Column, name: str) -> DataFrame:

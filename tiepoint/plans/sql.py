@@ -37,7 +37,8 @@ def _upserted(stored: str, changes: str, key: str) -> str:
 
 
 def _merged_fact(stored: str, current: str) -> str:
-    return given(_upserted("FROM first_fact", _recent_events("FROM first_fact", current), "event_id"), first_fact=stored)
+    recent = _recent_events("FROM first_fact", current)
+    return given(_upserted("FROM first_fact", recent, "event_id"), first_fact=stored)
 
 
 def _recent_grains(fact: str, entries: str, run_date: str) -> str:
@@ -223,7 +224,9 @@ LOAD_JOURNAL_EXTRACTS = _LOADED["journal_entries"]
 LOAD_MERCHANT_EXTRACTS = _LOADED["merchants"]
 TIEOUT_FROM_EXTRACTS = given(PAYABLE_TIEOUT, **_LOADED)
 
-_DEFECTS = " UNION ALL ".join(f"SELECT line_id, ifnull(defect, 'none') AS defect FROM ({_parsed(feed)})" for feed in FEEDS)
+_DEFECTS = " UNION ALL ".join(
+    f"SELECT line_id, ifnull(defect, 'none') AS defect FROM ({_parsed(feed)})" for feed in FEEDS
+)
 
 EXTRACT_LOAD_AUDIT = f"""
 SELECT feed, file_name, count(*) AS line_count,

@@ -1,8 +1,7 @@
-"""Spark session for the command line. The library itself works with any session it is given."""
+"""Spark session for the command line. Give the same settings to a session that you start yourself."""
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -12,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Above 2,000 shuffle partitions Spark reports only average block sizes, which would hide a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Listing a few months of date folders directly is faster than starting a job for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "200",
     # Recording the Python call site of every column expression dominates the time to build a plan.
@@ -25,5 +26,5 @@ RECOMMENDED_SETTINGS = {
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings, overridden by ``settings``."""
-    conf = SparkConf().setAppName("tiepoint").setAll(list({**RECOMMENDED_SETTINGS, **(settings or {})}.items()))
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    builder = SparkSession.builder.appName("tiepoint").config(map=RECOMMENDED_SETTINGS)
+    return builder.config(map=dict(settings or {})).getOrCreate()

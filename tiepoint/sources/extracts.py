@@ -57,7 +57,10 @@ def read_extract_files(spark: SparkSession, folder: str, scratch: Scratch) -> Da
 
 
 def parse_feed(lines: DataFrame, feed: str) -> DataFrame:
-    """The lines of one feed, each with its typed columns and its ``outcome``, one of :data:`OUTCOMES`."""
+    """The lines of one feed, each with its typed columns and its ``outcome``, one of :data:`OUTCOMES`.
+
+    Only the lines that were not loaded keep their text.
+    """
     schema = FEEDS[feed]
     split = lines.where(F.col("feed") == feed).withColumn("fields", _split_fields(F.col("line_text")))
     texts = {field.name: f"{field.name}_text" for field in schema}
@@ -72,7 +75,8 @@ def parse_feed(lines: DataFrame, feed: str) -> DataFrame:
         .when(unreadable, BAD_VALUE)
         .otherwise(LOADED)
     )
-    return typed.select(*lines.columns, *schema.names, outcome.alias("outcome"))
+    judged = typed.select(*lines.columns, *schema.names, outcome.alias("outcome"))
+    return judged.withColumn("line_text", F.when(F.col("outcome") != LOADED, F.col("line_text")))
 
 
 def loaded_records(parsed: DataFrame, feed: str) -> DataFrame:

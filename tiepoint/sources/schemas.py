@@ -24,9 +24,11 @@ def _schema(**columns: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])
 
 
+EVENTS, JOURNAL, MERCHANTS = "settlement_events", "journal_entries", "merchants"
+
 # The three feeds as their systems send them, in field order.
 FEEDS = {
-    "settlement_events": _schema(
+    EVENTS: _schema(
         event_id=TEXT,
         settlement_id=TEXT,
         merchant_id=TEXT,
@@ -39,7 +41,7 @@ FEEDS = {
         status=TEXT,
         source_updated_at=STAMP,
     ),
-    "journal_entries": _schema(
+    JOURNAL: _schema(
         je_id=TEXT,
         posting_date=DATE,
         account=IntegerType(),
@@ -50,7 +52,7 @@ FEEDS = {
         memo=TEXT,
         created_at=STAMP,
     ),
-    "merchants": _schema(
+    MERCHANTS: _schema(
         merchant_id=TEXT,
         merchant_name=TEXT,
         legal_entity=TEXT,

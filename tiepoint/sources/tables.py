@@ -17,10 +17,10 @@ from collections.abc import Callable, Iterable, Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tiepoint.functions.clock import Dates
+from tiepoint.operators.frames import literal_rows
 from tiepoint.sources.files import Location
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -34,6 +34,8 @@ class Table:
 
     def __init__(self, location: Location):
         self.location = location
+        # A version never changes, so its files need to be listed only once.
+        self._last_scan: dict[int, DataFrame] = {}
 
     def exists(self) -> bool:
         """Whether any write has been published."""
@@ -48,8 +50,11 @@ class Table:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The current rows, or those of an earlier version. Later writes do not affect the result."""
-        listing = self._listing(version)
-        return self._scan(listing["schema"], listing["folders"])
+        version = version or self.version()
+        if version not in self._last_scan:
+            listing = self._listing(version)
+            self._last_scan = {version: self._scan(listing["schema"], listing["folders"])}
+        return self._last_scan[version]
 
     def replace(self, rows: DataFrame, *, label: str | None = None) -> None:
         """Make ``rows`` the table's content. A ``label`` lets a retry see that its write already happened."""
@@ -90,8 +95,7 @@ class Table:
         spark, root = self.location.spark, self.location.path
         schema = StructType.fromJson(schema_json)
         if not folders:
-            blanks = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-            return spark.range(0).select(*blanks).limit(0)
+            return literal_rows(spark, [], schema.toDDL())
         reader = spark.read.schema(schema).option("basePath", root)
         return reader.parquet(*(f"{root}/{folder}" for folder in folders)).select(*schema.names)
 
@@ -179,19 +183,35 @@ class Log:
         """Add ``rows``, creating the log if it is absent."""
         rows.hint("rebalance").write.mode("append").parquet(self.location.path)
 
-    def append_once(self, rows: DataFrame, partition: str) -> None:
-        """Add ``rows`` as the folder ``partition`` (``column=value``), unless an earlier attempt did."""
-        target = self.location / partition
-        if not target.exists():
-            draft = target.draft()
-            rows.write.parquet(draft.path)
-            target.publish(draft)
-
     def read(self) -> DataFrame:
         """Everything appended so far."""
         return self.location.spark.read.parquet(self.location.path)
 
 
+class BatchLog:
+    """What each batch of a stream added, in a Parquet folder of its own that is written exactly once."""
+
+    def __init__(self, location: Location, schema: str):
+        self.location = location
+        self.schema = schema
+
+    def record(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Store a batch's rows, unless an earlier attempt at the batch did. Returns those that are stored."""
+        folder = self.location / f"batch_id={batch_id}"
+        if not folder.exists():
+            draft = folder.draft()
+            rows.write.parquet(draft.path, compression=COMPRESSION)
+            folder.publish(draft)
+        return self.location.spark.read.schema(self.schema).parquet(folder.path)
+
+    def read(self) -> DataFrame:
+        """The rows of all batches so far, each with its ``batch_id``."""
+        spark, schema = self.location.spark, f"{self.schema}, batch_id bigint"
+        if not self.location.exists():
+            return literal_rows(spark, [], schema)
+        return spark.read.schema(schema).parquet(self.location.path)
+
+
 def _new_folder() -> str:
     return f"write=w{uuid4().hex}"
 

@@ -3,20 +3,24 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiepoint.functions.money import TOTAL
 from tiepoint.ledger.tieout import GRAIN, has_whole_grain
 from tiepoint.operators.frames import stack
-from tiepoint.sources.tables import Log, Table
+from tiepoint.sources.tables import BatchLog, Table
 from tiepoint.streaming.tieout import LiveTieout
 
-ALERT_COLUMNS = (
-    "tieout_key",
-    *GRAIN,
-    "settlement_event_count",
-    "variance",
-    "reconciliation_status",
-    "investigation_priority",
-    "evidence_hash",
-)
+ALERT_COLUMNS = {
+    "tieout_key": "string",
+    "posting_date": "date",
+    "legal_entity": "string",
+    "currency": "string",
+    "settlement_event_count": "bigint",
+    "variance": TOTAL,
+    "reconciliation_status": "string",
+    "investigation_priority": "string",
+    "evidence_hash": "string",
+}
+_TRANSITION_SCHEMA = ", ".join(["transition string", *map(" ".join, ALERT_COLUMNS.items())])
 
 
 class VarianceAlerts(LiveTieout):
@@ -28,15 +32,15 @@ class VarianceAlerts(LiveTieout):
         return Table(self.root / "open_alerts")
 
     @property
-    def transitions(self) -> Log:
+    def transitions(self) -> BatchLog:
         """Every alert that was raised, changed or cleared, under its ``batch_id``."""
-        return Log(self.root / "alert_transitions")
+        return BatchLog(self.root / "alert_transitions", _TRANSITION_SCHEMA)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         super()._apply(batch, batch_id)
         now_open = self.tieout.read().where("needs_investigation").select(*ALERT_COLUMNS)
         were_open = self.open_alerts.read() if self.open_alerts.exists() else now_open.limit(0)
-        self.transitions.append_once(alert_transitions(were_open, now_open), f"batch_id={batch_id}")
+        self.transitions.record(batch_id, alert_transitions(were_open, now_open))
         self.open_alerts.replace(now_open)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tiepoint.ledger.books import Books
 from tiepoint.ledger.tieout import GRAIN
 from tiepoint.sources.raw import Sources, read_table
+from tiepoint.sources.schemas import EVENTS
 from tiepoint.sources.scratch import Scratch
 from tiepoint.streaming.alerts import VarianceAlerts
 from tiepoint.streaming.fact import LiveFact
@@ -18,7 +19,7 @@ from tiepoint.streaming.job import fixed_entities
 from tiepoint.streaming.landing import RawHistory
 from tiepoint.streaming.monitors import FeedGaps, FeedHealth
 from tiepoint.streaming.replay import replay
-from tiepoint.streaming.tieout import EVENTS, LiveTieout
+from tiepoint.streaming.tieout import LiveTieout
 
 
 def stream_cdc_landing(spark: SparkSession, folder: str) -> DataFrame:

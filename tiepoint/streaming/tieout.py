@@ -1,4 +1,8 @@
-"""An intraday tie-out that is adjusted by each batch's differences instead of being recomputed."""
+"""An intraday tie-out that is adjusted by each batch's differences instead of being recomputed.
+
+It is kept the way a ledger is: nothing is edited. A record that changes gets one *movement* that takes its
+old amount out and one that puts the new amount in, so a batch writes only as much as it changes.
+"""
 
 from collections.abc import Mapping
 
@@ -6,53 +10,53 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tiepoint.functions.clock import day_of
-from tiepoint.functions.money import AMOUNT, TOTAL, ledger_amount, signed_amount, total_or_zero
+from tiepoint.concurrency import together
+from tiepoint.functions.clock import day_of, on_dates
+from tiepoint.functions.money import AMOUNT, ledger_amount, signed_amount, total_or_zero
 from tiepoint.ledger.subledger import with_current_entity
 from tiepoint.ledger.tieout import GRAIN, classify, has_whole_grain, triage, with_activity_flags, with_hashes
 from tiepoint.operators.frames import literal_rows, stack, stack_labelled
-from tiepoint.operators.joins import lookup
-from tiepoint.operators.upsert import merge_into_dates, merge_rows
+from tiepoint.operators.joins import lookup, pick
 from tiepoint.policy import STANDARD, Policy
 from tiepoint.sources.files import Location
+from tiepoint.sources.schemas import EVENTS, JOURNAL, MERCHANTS
 from tiepoint.sources.scratch import Scratch
-from tiepoint.sources.tables import DatedTable, Table
+from tiepoint.sources.tables import BatchLog, Table
 from tiepoint.streaming.job import StreamJob
 from tiepoint.streaming.winners import affected_dates, track_winners, winners_of
 
-EVENTS, JOURNAL, MERCHANTS = "settlement_events", "journal_entries", "merchants"
-
 # The tie-out's net and count columns for the records of each feed.
 _MEASURES = {EVENTS: ("settlement_net", "settlement_event_count"), JOURNAL: ("gl_net", "gl_entry_count")}
 
-_COUNTED_SCHEMA = (
-    "feed string, record_id string, posting_date date, merchant_id string, posted_entity string, "
-    f"currency string, amount {AMOUNT}"
-)
 _MOVEMENT_SCHEMA = (
-    f"feed string, posting_date date, legal_entity string, currency string, net {TOTAL}, records bigint"
+    "feed string, record_id string, posting_date date, merchant_id string, posted_entity string, "
+    f"currency string, amount {AMOUNT}, records bigint"
 )
+_ASSIGNMENT_SCHEMA = "merchant_id string, legal_entity string, former_entity string"
+
+# The batch id under which fixed tables are taken in, before the stream's first batch.
+_OPENING_BATCH = -1
 
 
 class LiveTieout(StreamJob):
     """Keeps a tie-out current from the change streams of the sources, in any interleaving.
 
+    A batch that is retried finds its log entries already written, and the tie-out labelled with its id
+    if it was adjusted, so nothing is applied twice.
+
     Attributes:
         tieout: Nets, counts, statuses and evidence hashes per grain.
-        counted: What each event and journal line contributes now, so that it can be taken out again.
-            Events are stored under their merchant, so a merchant's move rewrites none of them.
-        entities: Each merchant's current legal entity.
-
-    The tie-out is written first and labelled with its batch, so a retry does not adjust it twice. Writing
-    the other two tables again is harmless.
+        movements: Records entering (``records`` is 1) and leaving (-1) the totals. Events are filed under
+            their merchant rather than an entity, so they stay valid when the merchant moves.
+        assignments: Every change of a merchant's legal entity.
     """
 
     def __init__(self, root: Location, interval: str | None = None, policy: Policy = STANDARD):
         super().__init__(root, interval)
         self.policy = policy
         self.tieout = Table(root / "live_tieout")
-        self.counted = DatedTable(root / "counted_records", "posting_date")
-        self.entities = Table(root / "merchant_entities")
+        self.movements = BatchLog(root / "movements", _MOVEMENT_SCHEMA)
+        self.assignments = BatchLog(root / "entity_assignments", _ASSIGNMENT_SCHEMA)
 
     def start(
         self,
@@ -67,41 +71,51 @@ class LiveTieout(StreamJob):
         once, at the first start.
         """
         if not self.tieout.exists():
-            self._initialize(payable_entries, staged_merchants)
+            self._open(payable_entries, staged_merchants)
         return self._start(track_winners(streams).writeStream.outputMode("update").foreachBatch(self._apply))
 
-    def _initialize(self, payable_entries: DataFrame | None, staged_merchants: DataFrame | None) -> None:
-        if staged_merchants is None:
-            staged_merchants = literal_rows(self.spark, [], "merchant_id string, legal_entity string")
-        opening = literal_rows(self.spark, [], _MOVEMENT_SCHEMA)
+    def _open(self, payable_entries: DataFrame | None, staged_merchants: DataFrame | None) -> None:
+        if staged_merchants is not None:
+            self.assignments.record(_OPENING_BATCH, staged_merchants.select("merchant_id", "legal_entity"))
+        postings = literal_rows(self.spark, [], _MOVEMENT_SCHEMA).withColumnRenamed("posted_entity", "legal_entity")
         if payable_entries is not None:
-            opening = payable_entries.select(
-                F.lit(JOURNAL).alias("feed"), *GRAIN, F.col("gl_net_amount").alias("net"), F.lit(1).alias("records")
+            postings = payable_entries.withColumns(
+                {"feed": F.lit(JOURNAL), "amount": F.col("gl_net_amount"), "records": F.lit(1)}
             )
-        self.entities.replace(staged_merchants.select("merchant_id", "legal_entity"))
-        self.counted.replace(literal_rows(self.spark, [], _COUNTED_SCHEMA))
-        self.tieout.replace(self._tie_out(opening))
+        self.tieout.replace(self._tie_out(_adjustments(postings)))
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        earlier = self.movements.read().where(F.col("batch_id") < batch_id)
         with Scratch(self.spark) as scratch:
             batch = scratch.hold(batch)
-            keys, dates = batch.select("feed", "record_id"), affected_dates(batch)
-            arriving = self._contributions(batch)
-            entities, transfers = self.entities.read(), []
-            moves = scratch.hold(_merchant_moves(batch, entities)) if MERCHANTS in batch.columns else None
-            if moves is not None and not moves.isEmpty():
-                entities = merge_rows(entities, moves.drop("former_entity"), moves.select("merchant_id"))
-                transfers.append(_transfers(self.counted.read(), moves))
-
-            label = f"batch {batch_id}"
-            if self.tieout.label() != label:
-                stored = self.counted.read_dates(dates)
-                leaving = lookup(stored, keys, keys.columns, "left_semi", match_nulls=True)
-                movements = [_balances(self.tieout.read()), *transfers, _exchanges(leaving, arriving, entities)]
-                self.tieout.replace(self._tie_out(stack(movements)), label=label)
-            merge_into_dates(self.counted, arriving, keys, dates)
-            if transfers:
-                self.entities.replace(entities)
+            movements, moves = together(
+                self.spark,
+                lambda: self.movements.record(batch_id, self._new_movements(batch, earlier)),
+                lambda: self._record_merchant_moves(batch, batch_id),
+            )
+
+        label = f"batch {batch_id}"
+        if self.tieout.label() != label:
+            entity = F.coalesce("posted_entity", "legal_entity")
+            attributed = with_current_entity(movements, self._entities_of(movements)).withColumn("legal_entity", entity)
+            adjustments = [_balances(self.tieout.read()), _adjustments(attributed)]
+            if moves is not None:
+                adjustments.append(_transfers(earlier, moves))
+            self.tieout.replace(self._tie_out(stack(adjustments)), label=label)
+
+    def _new_movements(self, batch: DataFrame, earlier: DataFrame) -> DataFrame:
+        """What the batch's records should contribute, less what they have contributed so far."""
+        contributed = pick(
+            earlier.where(on_dates("posting_date", affected_dates(batch))), batch.select("feed", "record_id")
+        )
+        due = self._contributions(batch)
+        return (
+            stack([due.withColumn("records", F.lit(1)), contributed.withColumn("records", -F.col("records"))])
+            .groupBy(*due.columns)
+            .agg(F.sum("records").alias("records"))
+            .where("records <> 0")
+            .sortWithinPartitions("posting_date")
+        )
 
     def _contributions(self, batch: DataFrame) -> DataFrame:
         """The batch's winning versions that the tie-out counts."""
@@ -111,7 +125,6 @@ class LiveTieout(StreamJob):
                 F.col("event_id").alias("record_id"),
                 day_of("event_ts").alias("posting_date"),
                 "merchant_id",
-                F.lit(None).cast("string").alias("posted_entity"),
                 "currency",
                 signed_amount().alias("amount"),
             )
@@ -127,8 +140,23 @@ class LiveTieout(StreamJob):
             )
         return stack_labelled(sides, "feed")
 
-    def _tie_out(self, movements: DataFrame) -> DataFrame:
-        """Add movements up per side and grain, and classify the grains that still have records."""
+    def _record_merchant_moves(self, batch: DataFrame, batch_id: int) -> DataFrame | None:
+        """Log and return the merchants whose entity the batch changes, if any. An unknown one had none."""
+        if MERCHANTS not in batch.columns:
+            return None
+        current = winners_of(batch, MERCHANTS).select("merchant_id", "legal_entity")
+        known = self._entities_of(current).withColumnRenamed("legal_entity", "former_entity")
+        changed = lookup(current, known, ["merchant_id"]).where(~F.equal_null("legal_entity", "former_entity"))
+        moves = self.assignments.record(batch_id, changed)
+        return None if moves.isEmpty() else moves
+
+    def _entities_of(self, rows: DataFrame) -> DataFrame:
+        """The latest logged entity of each merchant that occurs in ``rows``."""
+        assignments = pick(self.assignments.read(), rows.select("merchant_id"))
+        return assignments.groupBy("merchant_id").agg(F.max_by("legal_entity", "batch_id").alias("legal_entity"))
+
+    def _tie_out(self, adjustments: DataFrame) -> DataFrame:
+        """Add adjustments up per side and grain, and classify the grains that still have records."""
 
         def of(feed: str, column: str) -> Column:
             return F.when(F.col("feed") == feed, F.col(column))
@@ -136,7 +164,7 @@ class LiveTieout(StreamJob):
         # The sides of a grain that holds a null are kept apart, as in the batch tie-out.
         unpaired_side = F.when(~has_whole_grain(), F.col("feed")).alias("unpaired_side")
         paired = (
-            movements.groupBy(*GRAIN, unpaired_side)
+            adjustments.groupBy(*GRAIN, unpaired_side)
             .agg(
                 *(total_or_zero(of(feed, "net")).alias(net) for feed, (net, _) in _MEASURES.items()),
                 *(F.nullifzero(F.sum(of(feed, "records"))).alias(count) for feed, (_, count) in _MEASURES.items()),
@@ -148,15 +176,13 @@ class LiveTieout(StreamJob):
         return with_hashes(triaged, "tieout_key", "evidence_hash")
 
 
-def _merchant_moves(batch: DataFrame, entities: DataFrame) -> DataFrame:
-    """The batch's merchants whose entity is not the stored one. An unknown merchant had none."""
-    current = winners_of(batch, MERCHANTS).select("merchant_id", "legal_entity")
-    compared = lookup(current, entities.withColumnRenamed("legal_entity", "former_entity"), ["merchant_id"])
-    return compared.where(~F.equal_null("legal_entity", "former_entity"))
+def _adjustments(movements: DataFrame) -> DataFrame:
+    """What movements, each with its legal entity, add to the net and the count of their side and grain."""
+    return movements.select("feed", *GRAIN, (F.col("amount") * F.col("records")).alias("net"), "records")
 
 
 def _balances(tieout: DataFrame) -> DataFrame:
-    """The stored totals as opening movements."""
+    """The stored totals, in the form of adjustments."""
     sides = {
         feed: tieout.select(*GRAIN, F.col(net).alias("net"), F.col(count).alias("records"))
         for feed, (net, count) in _MEASURES.items()
@@ -164,25 +190,8 @@ def _balances(tieout: DataFrame) -> DataFrame:
     return stack_labelled(sides, "feed")
 
 
-def _transfers(counted: DataFrame, moves: DataFrame) -> DataFrame:
-    """Movements that take the stored events of moved merchants from the former entity to the new one."""
-    return _movements(
-        lookup(counted, moves, ["merchant_id"], "inner").selectExpr(
-            "feed",
-            "posting_date",
-            "currency",
-            "amount",
-            "stack(2, former_entity, -1, legal_entity, 1) AS (legal_entity, records)",
-        )
-    )
-
-
-def _exchanges(leaving: DataFrame, arriving: DataFrame, entities: DataFrame) -> DataFrame:
-    """Movements that take the old versions of records out and put the new ones in."""
-    both = leaving.withColumn("records", F.lit(-1)).unionByName(arriving.withColumn("records", F.lit(1)))
-    attributed = with_current_entity(both, entities)
-    return _movements(attributed.withColumn("legal_entity", F.coalesce("posted_entity", "legal_entity")))
-
-
-def _movements(records: DataFrame) -> DataFrame:
-    return records.select("feed", *GRAIN, (F.col("amount") * F.col("records")).alias("net"), "records")
+def _transfers(movements: DataFrame, moves: DataFrame) -> DataFrame:
+    """Adjustments that take the earlier events of moved merchants from the former entity to the new one."""
+    both_entities = "stack(2, former_entity, -records, legal_entity, records) AS (legal_entity, records)"
+    moved = lookup(movements, moves, ["merchant_id"], "inner")
+    return _adjustments(moved.selectExpr("feed", "posting_date", "currency", "amount", both_entities))
