@@ -19,6 +19,10 @@ def spark():
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            # The inputs are tiny, so time goes into compiling code, clearing memory and describing plans.
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.ui.explainMode": "simple",
             # No result may depend on the zone, so the tests run in one that has daylight saving time.
             "spark.sql.session.timeZone": "America/Los_Angeles",
         }

@@ -1,5 +1,6 @@
 """Building small inputs and comparing results. All companies, merchants and amounts here are made up."""
 
+import re
 from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
@@ -98,7 +99,8 @@ def frame(spark, table: str, rows) -> DataFrame:
 
 
 def sources_of(spark, events=(), lines=(), merchants=(merchant(),)) -> Sources:
-    return Sources(*(frame(spark, feed, rows) for feed, rows in zip(FEEDS, (events, lines, merchants), strict=True)))
+    rows = dict(zip(FEEDS, map(list, (events, lines, merchants)), strict=True))
+    return Sources(lambda feed: frame(spark, feed, rows[feed]))
 
 
 def books_of(spark, *feeds, **named_feeds) -> Books:
@@ -145,3 +147,12 @@ def final_plan(rows: DataFrame) -> str:
     """Run a query and return the physical plan that adaptive execution settled on."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def collect_scalable(rows: DataFrame) -> list:
+    """The rows of a query that runs no Python code or cross join, and forces no broadcast but the sieve's."""
+    execution = rows._jdf.queryExecution()
+    assert not re.findall("Python|Pandas|Cartesian|NestedLoop", execution.executedPlan().toString())
+    forced = re.findall("Join .*strategy=broadcast", execution.optimizedPlan().toString())
+    assert all("_word#" in join for join in forced)
+    return rows.collect()

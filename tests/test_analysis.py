@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 
-from tests.support import DAY, books_of, duck, event, frame, line, merchant, multiset, ticket, tuples
+from tests.support import DAY, books_of, collect_scalable, duck, event, frame, line, merchant, multiset, ticket, tuples
 from tiepoint.analysis import queries, sql
 from tiepoint.analysis.exceptions import supporting_records, timing_pairs
 from tiepoint.analysis.matching import match_items
@@ -57,7 +57,7 @@ def test_each_matching_rule(spark):
 
 
 def test_matches_net_to_zero_and_the_rest_is_the_variance(spark, hostile):
-    rows = queries.variance_item_matching(spark, hostile).collect()
+    rows = collect_scalable(queries.variance_item_matching(spark, hostile))
     supporting = duck(hostile).sql(f"SELECT side, record_id, amount FROM ({sql.EXCEPTION_SUPPORT_RECORDS})")
     assert multiset((row.side, row.record_id, row.amount) for row in rows) == multiset(supporting.fetchall())
 
@@ -125,7 +125,7 @@ def test_notes_cite_only_earlier_similar_tickets(spark):
 
 
 def test_every_exception_gets_one_note(spark, hostile):
-    notes = queries.assisted_investigation_notes(spark, hostile).collect()
+    notes = collect_scalable(queries.assisted_investigation_notes(spark, hostile))
     exceptions = duck(hostile).sql(f"SELECT tieout_key, variance FROM ({PAYABLE_TIEOUT}) WHERE needs_investigation")
     assert multiset((row.tieout_key, row.variance) for row in notes) == multiset(exceptions.fetchall())
     assert all(f"Variance: {row.variance}." in row.note for row in notes)
@@ -143,7 +143,7 @@ def test_the_closest_days_are_paired_first(spark):
 def test_activity_estimates_are_close(spark, data_dir, hostile):
     for folder in (str(data_dir / "sf0.1"), hostile):
         exact = {row[:3]: row[3:] for row in duck(folder).sql(sql.EXACT_ACTIVE_MERCHANTS).fetchall()}
-        estimated = {row[:3]: row[3:] for row in queries.active_merchant_estimates(spark, folder).collect()}
+        estimated = {row[:3]: row[3:] for row in collect_scalable(queries.active_merchant_estimates(spark, folder))}
         assert estimated.keys() == exact.keys()
         for period, (events, *counts) in exact.items():
             assert estimated[period][0] == events

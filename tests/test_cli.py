@@ -80,7 +80,7 @@ def test_a_named_query(run, small, capsys):
 @pytest.mark.parametrize(
     ("command", "stored", "count"),
     [
-        ("stream-history", lambda root: RawHistory(root).read("settlement_events"), 2),
+        ("stream-history", lambda root: RawHistory(root).read(), 2),
         ("stream-fact --sources {}", lambda root: LiveFact(root).fact.read(), 2),
         ("stream-tieout --alerts", lambda root: VarianceAlerts(root).open_alerts.read(), 1),
         ("stream-health", lambda root: FeedHealth(root).hours.read(), 2),

@@ -5,7 +5,7 @@ from importlib.util import find_spec
 
 import pytest
 
-from tests.support import duck, multiset
+from tests.support import collect_scalable, duck, multiset
 from tiepoint.catalog import all_queries
 
 QUERIES = all_queries()
@@ -37,7 +37,7 @@ def assert_matches_definition(spark, name: str, folder: str) -> int:
     actual, expected = QUERIES[name](spark, folder), duck(folder).sql(definition(name))
     types = (_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types)
     assert actual.dtypes == list(zip(expected.columns, types, strict=True))
-    rows = actual.collect()
+    rows = collect_scalable(actual)
     assert multiset(rows) == multiset(expected.fetchall())
     return len(rows)
 

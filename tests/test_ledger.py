@@ -3,9 +3,10 @@
 from decimal import Decimal
 from hashlib import md5, sha256
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import DAY, books_of, event, frame, line, merchant, sources_of, tuples
+from tests.support import DAY, arrow_table, books_of, event, frame, line, merchant, sources_of, tuples
 from tiepoint.audit.summary import replay_fingerprint, summarize
 from tiepoint.functions.hashing import evidence_hash
 from tiepoint.ledger import history
@@ -128,7 +129,7 @@ def test_unknown_entities_do_not_pair(spark):
 
 def test_row_order_and_repeats_do_not_change_the_fingerprint(spark, hostile):
     sources = Sources.read(spark, hostile)
-    stirred = Sources(*(rows.union(rows).repartition(5) for rows in sources.by_name().values()))
+    stirred = Sources.of(*(rows.union(rows).repartition(5) for rows in sources.by_name().values()))
     assert tuples(summarize(Books(stirred).tieout)) == tuples(summarize(Books(sources).tieout))
 
 
@@ -187,6 +188,11 @@ def test_a_snapshot_applied_twice_changes_nothing(spark):
     assert tuples(history.merge_snapshot(once, first)) == tuples(once)
 
 
+def test_a_query_needs_only_the_tables_that_it_reads(spark, tmp_path):
+    pq.write_table(arrow_table("settlement_events", [event("a")]), tmp_path / "settlement_events.parquet")
+    assert Books.read(spark, str(tmp_path)).final_events.count() == 1
+
+
 def test_views_can_be_queried_in_sql(spark):
     publish_views(books_of(spark, [event("a", 7, event_type="REVERSED")]))
     assert tuples(spark.sql("SELECT legal_entity, signed_net_amount FROM signed_events")) == [("North", -7)]

@@ -108,6 +108,12 @@ def test_streams_and_batches_choose_the_same_winner(spark, hostile, feed):
     assert tuples(least.select(precedence.key, "v.*"), *columns) == tuples(precedence.latest(versions), *columns)
 
 
+def test_a_timeline_is_the_same_whichever_records_count_as_crowded(spark, hostile):
+    versions = standardize_journal(read_table(spark, hostile, "journal_entries")).drop("landed_at")
+    plain, mixed = (JOURNAL_VERSIONS.timeline(versions, F.col("memo"), limit) for limit in (10**6, 3))
+    assert tuples(mixed) == tuples(plain)
+
+
 @pytest.mark.parametrize("stamped", ["created_at > '2025-04-01'", "created_at IS NULL", "false"])
 def test_contenders_decide_like_the_whole_log(spark, hostile, stamped):
     versions = standardize_journal(read_table(spark, hostile, "journal_entries")).drop("landed_at")

@@ -45,6 +45,16 @@ def test_a_failed_write_is_never_seen(spark, table):
     assert tuples(table.read()) == FIRST
 
 
+def test_an_overtaken_write_fails_and_the_other_stays(spark, table):
+    def meanwhile(rows):
+        DatedTable(table.location, "day").replace(dated(spark, FIRST[:1]))
+        return rows
+
+    with pytest.raises(FileExistsError):
+        table.replace(dated(spark, FIRST[1:]), finish=meanwhile)
+    assert tuples(table.read()) == FIRST[:1]
+
+
 def test_replaced_rows_stay_readable_and_are_listed_for_retention(spark, table):
     table.replace_dates(dated(spark, []), {"2025-01-01"})
     assert [Path(folder).name for folder in table.superseded()] == ["day=2025-01-01"]

@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import books_of, deliver, event, line, merchant, tuples
+from tiepoint.ledger.books import Books
 from tiepoint.sources.files import Location
 from tiepoint.sources.schemas import EVENTS, FEEDS, JOURNAL, MERCHANTS
 from tiepoint.streaming.alerts import VarianceAlerts
@@ -27,7 +28,8 @@ def test_a_restart_without_new_rows_appends_nothing(spark, place, inbox):
     deliver(inbox, EVENTS, [event("a"), event("a")])
     for _ in range(2):
         job.start(read_changes(spark, str(inbox), EVENTS)).awaitTermination()
-    assert tuples(job.read(EVENTS), "event_id", "landed_date") == [("a", "2025-04-20")] * 2
+    assert tuples(job.read(), "event_id", "landed_date") == [("a", "2025-04-20")] * 2
+    assert Books.read(spark, (place / "job").path).final_events.count() == 1
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 

@@ -97,13 +97,18 @@ def pending_by_age(
     """The events that could still enter the tie-out, by whether their finalization is overdue."""
     age = F.datediff(F.lit(as_of), "accounting_date")
     band = F.when(age <= expected_days, "EXPECTED").when(age > expected_days, "OVERDUE").otherwise("UNDATED")
+    per_merchant = (
+        book_events(staged_events, "PENDING")
+        .groupBy("merchant_id", "currency", band.alias("age_band"))
+        .agg(F.count("*").alias("events"), total("signed_net_amount").alias("net"), F.min("event_ts").alias("oldest"))
+    )
     return (
-        with_current_entity(book_events(staged_events, "PENDING"), staged_merchants)
-        .groupBy("legal_entity", "currency", band.alias("age_band"))
+        with_current_entity(per_merchant, staged_merchants)
+        .groupBy("legal_entity", "currency", "age_band")
         .agg(
-            F.count("*").alias("event_count"),
-            total_or_zero("signed_net_amount").alias("pending_net"),
-            F.min("event_ts").alias("oldest_event_ts"),
+            F.sum("events").alias("event_count"),
+            total_or_zero("net").alias("pending_net"),
+            F.min("oldest").alias("oldest_event_ts"),
         )
     )
 
@@ -116,16 +121,15 @@ def merchants_without_entity(final_events: DataFrame, staged_merchants: DataFram
         .when(F.col("is_registered"), "NO_ENTITY")
         .otherwise("UNKNOWN_MERCHANT")
     )
-    return (
-        lookup(final_events, register, ["merchant_id"])
-        .where(F.isnull("legal_entity"))
-        .groupBy("merchant_id", "currency", reason.alias("reason"))
-        .agg(
-            F.count("*").alias("event_count"),
-            total_or_zero("signed_net_amount").alias("net_amount"),
-            F.min("accounting_date").alias("first_date"),
-            F.max("accounting_date").alias("last_date"),
-        )
+    activity = final_events.groupBy("merchant_id", "currency").agg(
+        F.count("*").alias("event_count"),
+        total_or_zero("signed_net_amount").alias("net_amount"),
+        F.min("accounting_date").alias("first_date"),
+        F.max("accounting_date").alias("last_date"),
+    )
+    unmapped = lookup(activity, register, ["merchant_id"]).where(F.isnull("legal_entity"))
+    return unmapped.select(
+        "merchant_id", "currency", reason.alias("reason"), "event_count", "net_amount", "first_date", "last_date"
     )
 
 

@@ -9,7 +9,6 @@ from tiepoint.ledger.staging import EVENT_VERSIONS, JOURNAL_VERSIONS, standardiz
 from tiepoint.ledger.subledger import book_events, with_current_entity
 from tiepoint.ledger.tieout import GRAIN
 from tiepoint.operators.frames import stack_labelled
-from tiepoint.operators.sequences import with_previous
 from tiepoint.operators.versions import Precedence
 from tiepoint.policy import STANDARD
 from tiepoint.sources.raw import Sources
@@ -33,10 +32,9 @@ def change_trail(raw_events: DataFrame) -> DataFrame:
     """Each event version that differs from the one before it, with the names of the columns that changed."""
     key, stamp = EVENT_VERSIONS.key, EVENT_VERSIONS.stamp
     tracked = [name for name in FEEDS["settlement_events"].names if name not in (key, stamp)]
-    versions = EVENT_VERSIONS.latest(standardize_events(raw_events).where(F.isnotnull(stamp)), stamp)
     changed = (F.when(~F.equal_null(name, f"previous.{name}"), name) for name in tracked)
     return (
-        with_previous(versions, key, stamp, F.struct(stamp, *tracked), "previous")
+        EVENT_VERSIONS.timeline(standardize_events(raw_events), F.struct(stamp, *tracked))
         .where(F.isnotnull("previous"))
         .select(
             key,

@@ -69,8 +69,7 @@ class Invocation:
     def books(self) -> Books:
         """The relations over ``--sources``."""
         if self.args.format == "loaded":
-            loaded = Warehouse(Location(self.spark, self.args.sources))
-            return Books(Sources(*(loaded.raw(feed).read() for feed in FEEDS)), self.policy)
+            return Books(Warehouse(Location(self.spark, self.args.sources)).loaded_sources(), self.policy)
         read = Sources.read_csv if self.args.format == "csv" else Sources.read
         return Books(read(self.spark, self.args.sources), self.policy)
 
@@ -195,8 +194,9 @@ def _query(call: Invocation) -> None:
 
 
 def _stream_history(call: Invocation) -> None:
-    """Append a change stream to the raw history, exactly once."""
-    RawHistory(call.output, call.args.interval).start(call.changes(call.args.feed)).awaitTermination()
+    """Append a change stream exactly once to a folder that the other commands can take as their sources."""
+    feed = call.args.feed
+    RawHistory(call.output, call.args.interval, feed).start(call.changes(feed)).awaitTermination()
 
 
 def _stream_fact(call: Invocation) -> None:

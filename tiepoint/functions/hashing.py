@@ -14,5 +14,5 @@ def evidence_hash(*columns: str) -> Column:
     Null has a lower-case marker, which no upper-cased value can equal. The hash follows the text form of
     each value, so pass amounts as two-place decimals and timestamps without a zone.
     """
-    parts = (f"coalesce(trim(upper(CAST(`{name}` AS STRING))), '{NULL_MARKER}')" for name in columns)
-    return F.sha2(F.concat_ws(SEPARATOR, *map(F.expr, parts)), 256)
+    parts = ", ".join(f"coalesce(trim(upper(CAST(`{name}` AS STRING))), '{NULL_MARKER}')" for name in columns)
+    return F.expr(f"sha2(concat_ws('{SEPARATOR}', {parts}), 256)")

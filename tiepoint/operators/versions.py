@@ -5,7 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiepoint.operators.joins import pick
+from tiepoint.operators.joins import broadcast_if_few, lookup, pick
+from tiepoint.operators.sequences import with_previous
+from tiepoint.sources.scratch import checkpoint
 
 
 @dataclass(frozen=True)
@@ -56,6 +58,31 @@ class Precedence:
         rank = F.row_number().over(Window.partitionBy(self.key, *per).orderBy(*self.best_first()))
         return versions.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
+    def timeline(self, versions: DataFrame, previous: Column, max_plain_rows: int = 2_000) -> DataFrame:
+        """The best version at each of a record's stamps, with the ``previous`` one's value of an expression.
+
+        Ordinary records take a single shuffle and a plain window. Only those with more than
+        ``max_plain_rows`` versions go the longer way that spreads a record over many tasks.
+        """
+        stamped = versions.where(F.isnotnull(self.stamp))
+        sizes = stamped.groupBy(self.key).count()
+        crowded = checkpoint(sizes.where(F.col("count") > max_plain_rows).select(self.key))
+
+        def plainly(rows: DataFrame) -> DataFrame:
+            in_order = Window.partitionBy(self.key).orderBy(self.stamp)
+            best = self.latest(rows.repartition(self.key), self.stamp)
+            return best.withColumn("previous", F.lag(previous).over(in_order))
+
+        crowded_count = crowded.count()
+        if not crowded_count:
+            return plainly(stamped)
+        ordinary, large = (
+            lookup(stamped, broadcast_if_few(crowded, crowded_count), [self.key], how, match_nulls=True)
+            for how in ("left_anti", "left_semi")
+        )
+        sliced = with_previous(self.latest(large, self.stamp), self.key, self.stamp, previous, "previous")
+        return plainly(ordinary).unionByName(sliced)
+
     def replacements(self, history: DataFrame, changes: DataFrame) -> DataFrame:
         """The changes that beat ``history`` (``is_new``), and the versions that they displace."""
         standing = self.latest(pick(history, changes.select(self.key))).withColumn("is_new", F.lit(False))

@@ -25,7 +25,8 @@ def load_feed(lines: DataFrame, feed: str, warehouse: Warehouse) -> DataFrame:
 
 def load_extracts(lines: DataFrame, warehouse: Warehouse) -> Sources:
     """Load all three feeds, and return their raw tables as the sources of a close."""
-    return Sources(*together(warehouse.spark, *(partial(load_feed, lines, feed, warehouse) for feed in FEEDS)))
+    together(warehouse.spark, *(partial(load_feed, lines, feed, warehouse) for feed in FEEDS))
+    return warehouse.loaded_sources()
 
 
 def snapshot_merchants(staged_merchants: DataFrame, warehouse: Warehouse) -> None:

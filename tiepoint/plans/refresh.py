@@ -4,6 +4,8 @@ The result equals a full build: retracted events leave, moved records leave thei
 new entity takes all its events along, and emptied grains disappear. Only affected dates are rewritten.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from tiepoint.plans.incremental import payable_entries_where
 from tiepoint.plans.warehouse import Run, Warehouse
 from tiepoint.policy import STANDARD, Policy
 from tiepoint.sources.raw import Sources
+from tiepoint.sources.schemas import FEEDS
 from tiepoint.sources.scratch import Scratch
 
 
@@ -36,15 +39,10 @@ def apply_changes(
     with Scratch(warehouse.spark) as scratch:
 
         def replacements(feed: str) -> DataFrame:
-            old, new = (STANDARDIZERS[feed](sources.by_name()[feed]) for sources in (history, changes))
+            old, new = (STANDARDIZERS[feed](sources.feed(feed)) for sources in (history, changes))
             return scratch.hold(VERSIONS_BY_FEED[feed].replacements(old, new))
 
-        events, lines, merchants = together(
-            warehouse.spark,
-            lambda: replacements("settlement_events"),
-            lambda: replacements("journal_entries"),
-            lambda: replacements("merchants"),
-        )
+        events, lines, merchants = together(warehouse.spark, *(partial(replacements, feed) for feed in FEEDS))
         rows = scratch.hold(_new_fact_rows(events, merchants, books, warehouse.fact.read()))
         rewritten = upsert(warehouse.fact, rows, events.select("event_id").unionByName(rows.select("event_id")))
 

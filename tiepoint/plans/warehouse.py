@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tiepoint.functions.clock import moment
 from tiepoint.sources.files import Location
+from tiepoint.sources.raw import Sources
 from tiepoint.sources.tables import DatedTable, Log, Table
 
 
@@ -42,6 +43,10 @@ class Warehouse:
         """The typed rows loaded from a feed's extracts."""
         return Table(self.root / f"raw/{feed}")
 
+    def loaded_sources(self) -> Sources:
+        """The raw tables of all feeds, as the sources of a close."""
+        return Sources(lambda feed: self.raw(feed).read())
+
     def rejects(self, feed: str) -> Table:
         """The lines that the latest load of a feed refused."""
         return Table(self.root / f"rejects/{feed}")

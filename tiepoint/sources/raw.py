@@ -1,19 +1,22 @@
 """The raw change logs of the payment system, the general ledger and the merchant register."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
 from datetime import datetime
+from functools import cache
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiepoint.functions.clock import moment
-from tiepoint.sources.schemas import FEEDS, TABLES
+from tiepoint.sources.schemas import EVENTS, FEEDS, JOURNAL, MERCHANTS, TABLES
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet``, a file or a folder, with the table's declared schema."""
+    """Read ``<folder>/<name>.parquet``, a file or a folder, with the table's declared schema.
+
+    The partition columns of a folder, if it has any, follow the declared ones.
+    """
     return spark.read.schema(TABLES[name]).parquet(f"{folder}/{name}.parquet")
 
 
@@ -27,40 +30,58 @@ def read_csv_feed(spark: SparkSession, folder: str, feed: str) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
 class Sources:
-    """The three change logs. Each holds every delivered version of its records."""
+    """The three change logs, each with every delivered version of its records.
+
+    A log is opened when it is first used, so a job needs access only to those that it reads.
+    """
+
+    def __init__(self, open_feed: Callable[[str], DataFrame]):
+        self.feed = cache(open_feed)
 
-    settlement_events: DataFrame
-    journal_entries: DataFrame
-    merchants: DataFrame
+    @classmethod
+    def of(cls, settlement_events: DataFrame, journal_entries: DataFrame, merchants: DataFrame) -> Self:
+        """Change logs from anywhere, with the columns of :data:`tiepoint.sources.schemas.FEEDS`."""
+        frames = {EVENTS: settlement_events, JOURNAL: journal_entries, MERCHANTS: merchants}
+        return cls(lambda feed: frames[feed])
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> Self:
         """The landed Parquet tables in ``folder``."""
-        return cls(**{feed: read_table(spark, folder, feed) for feed in FEEDS})
+        return cls(lambda feed: read_table(spark, folder, feed))
 
     @classmethod
     def read_csv(cls, spark: SparkSession, folder: str) -> Self:
         """The CSV files in ``folder``. They have no ``landed_at``, so they cannot be split by time."""
-        return cls(**{feed: read_csv_feed(spark, folder, feed) for feed in FEEDS})
+        return cls(lambda feed: read_csv_feed(spark, folder, feed))
+
+    @property
+    def settlement_events(self) -> DataFrame:
+        """The payment system's change log."""
+        return self.feed(EVENTS)
+
+    @property
+    def journal_entries(self) -> DataFrame:
+        """The general ledger's change log."""
+        return self.feed(JOURNAL)
+
+    @property
+    def merchants(self) -> DataFrame:
+        """The merchant register's change log."""
+        return self.feed(MERCHANTS)
 
     def by_name(self) -> dict[str, DataFrame]:
-        """The change logs under their feed names."""
-        return {feed: getattr(self, feed) for feed in FEEDS}
+        """All change logs under their feed names."""
+        return {feed: self.feed(feed) for feed in FEEDS}
 
-    def landed_before(self, cutoff: datetime) -> Self:
+    def landed_before(self, cutoff: datetime) -> "Sources":
         """The sources as a run that started at ``cutoff`` saw them."""
-        return self._map(lambda rows: rows.where(F.col("landed_at") < moment(cutoff)))
+        return Sources(lambda feed: self.feed(feed).where(F.col("landed_at") < moment(cutoff)))
 
-    def landed_since(self, cutoff: datetime) -> Self:
+    def landed_since(self, cutoff: datetime) -> "Sources":
         """The rows that a run that started at ``cutoff`` did not see."""
-        return self._map(lambda rows: rows.where(F.col("landed_at") >= moment(cutoff)))
+        return Sources(lambda feed: self.feed(feed).where(F.col("landed_at") >= moment(cutoff)))
 
-    def plus(self, later: "Sources") -> Self:
+    def plus(self, later: "Sources") -> "Sources":
         """These change logs followed by ``later`` ones."""
-        extra = later.by_name()
-        return type(self)(**{feed: rows.unionByName(extra[feed]) for feed, rows in self.by_name().items()})
-
-    def _map(self, change: Callable[[DataFrame], DataFrame]) -> Self:
-        return type(self)(**{feed: change(rows) for feed, rows in self.by_name().items()})
+        return Sources(lambda feed: self.feed(feed).unionByName(later.feed(feed)))

@@ -8,7 +8,8 @@ numbered file then lists the folders that make up the table::
     <table>/_versions/00000007.json
 
 Nothing is deleted, so earlier versions stay readable as evidence, and a job can read a table while it
-writes the next version. A table has one writer at a time.
+writes the next version. A table is meant to have one writer; a write that finds itself overtaken by
+another fails instead of discarding the other's rows.
 """
 
 import json
@@ -58,9 +59,9 @@ class Table:
 
     def replace(self, rows: DataFrame, *, label: str | None = None) -> None:
         """Make ``rows`` the table's content. A ``label`` lets a retry see that its write already happened."""
-        folder = _new_folder()
+        base, folder = self.version(), _new_folder()
         rows.write.parquet((self.location / folder).path, compression=COMPRESSION)
-        self._publish(rows.schema, [folder], label)
+        self._publish(base + 1, rows.schema, [folder], label)
 
     def label(self) -> str | None:
         """The label of the latest write."""
@@ -87,9 +88,9 @@ class Table:
             raise FileNotFoundError(f"no table has been written at {self.location.path}")
         return json.loads(self._version_file(version).read_text())
 
-    def _publish(self, schema: StructType, folders: Iterable[str], label: str | None = None) -> None:
+    def _publish(self, version: int, schema: StructType, folders: Iterable[str], label: str | None = None) -> None:
         listing = {"schema": schema.jsonValue(), "folders": sorted(folders), "label": label}
-        self._version_file(self.version() + 1).create_text(json.dumps(listing))
+        self._version_file(version).create_text(json.dumps(listing))
 
     def _scan(self, schema_json: dict, folders: Sequence[str]) -> DataFrame:
         spark, root = self.location.spark, self.location.path
@@ -140,18 +141,19 @@ class DatedTable(Table):
         ``finish`` is a row-by-row step that runs after the rows were shuffled to their dates, so that
         the bulky columns it adds do not cross the network.
         """
-        arranged = self._arrange(rows)
+        base, arranged = self.version(), self._arrange(rows)
         finished = finish(arranged) if finish else arranged
-        self._publish(finished.schema, self._write(finished), label)
+        self._publish(base + 1, finished.schema, self._write(finished), label)
 
     def replace_dates(self, rows: DataFrame, dates: Dates = ()) -> None:
         """Replace the dates that occur in ``rows``, empty the other ``dates``, and keep all the rest."""
-        listing = self._listing()
+        base = self.version()
+        listing = self._listing(base)
         schema = StructType.fromJson(listing["schema"])
         written = self._write(self._arrange(rows.select(*schema.names)))
         replaced = {*dates, *map(_date_of, written)}
         kept = [name for name in listing["folders"] if _date_of(name) not in replaced]
-        self._publish(schema, kept + written)
+        self._publish(base + 1, schema, kept + written)
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         if self.one_file_per_date:

@@ -5,23 +5,30 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, StructField, StructType
 
 from tiepoint.functions.clock import day_of
-from tiepoint.sources.schemas import TABLES
+from tiepoint.sources.files import Location
+from tiepoint.sources.schemas import EVENTS, TABLES
 from tiepoint.streaming.job import StreamJob
 
 
 class RawHistory(StreamJob):
-    """Appends a change stream exactly once and unchanged, laid out by the day on which rows landed.
+    """Appends one feed's change stream exactly once and unchanged, laid out by the day on which rows landed.
 
-    The file sink's own log decides which files count, so a batch that is retried is not seen twice.
+    The jobs of all three feeds can share a ``root``, which is then a sources folder for the close. The file
+    sink's own log decides which files count, so a batch that is retried is not seen twice.
     """
 
+    def __init__(self, root: Location, interval: str | None = None, feed: str = EVENTS):
+        super().__init__(root / f"landing/{feed}", interval)
+        self.feed = feed
+        self.history = root / f"{feed}.parquet"
+
     def start(self, changes: DataFrame) -> StreamingQuery:
         """Start or resume the job."""
         dated = changes.withColumn("landed_date", day_of("landed_at"))
         writer = dated.writeStream.format("parquet").partitionBy("landed_date")
-        return self._start(writer.option("path", (self.root / "history").path))
+        return self._start(writer.option("path", self.history.path))
 
-    def read(self, feed: str) -> DataFrame:
-        """The history stored so far, with the schema of ``feed``."""
-        schema = StructType([*TABLES[feed], StructField("landed_date", DateType())])
-        return self.spark.read.schema(schema).parquet((self.root / "history").path)
+    def read(self) -> DataFrame:
+        """The history stored so far."""
+        schema = StructType([*TABLES[self.feed], StructField("landed_date", DateType())])
+        return self.spark.read.schema(schema).parquet(self.history.path)

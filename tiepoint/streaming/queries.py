@@ -27,7 +27,7 @@ def stream_cdc_landing(spark: SparkSession, folder: str) -> DataFrame:
     job = RawHistory(Scratch(spark))
     for events in _event_deliveries(spark, folder):
         job.start(events).awaitTermination()
-    return job.read(EVENTS)
+    return job.read()
 
 
 def stream_fact_upsert(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Iterator, Mapping
 from functools import partial
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiepoint.concurrency import together
@@ -14,7 +14,7 @@ from tiepoint.streaming.job import read_changes
 
 
 def replay(feeds: Mapping[str, DataFrame], inbox: Location, deliveries: int = 3) -> Iterator[dict[str, DataFrame]]:
-    """Deliver all rows of each feed to ``inbox``, unchanged, in equal stretches of landing time.
+    """Deliver all rows of each feed to ``inbox``, unchanged, in landing order and in parts of similar size.
 
     The change streams are yielded after every delivery, for the job to be started again on them.
     """
@@ -30,8 +30,14 @@ def replay(feeds: Mapping[str, DataFrame], inbox: Location, deliveries: int = 3)
 
 
 def _split_by_landing(rows: DataFrame, parts: int) -> list[DataFrame]:
+    """The first and the last part are open-ended, so the parts hold every row wherever the cuts fall."""
     landed = F.col("landed_at")
-    first, last = (bound or EPOCH for bound in rows.agg(F.min(landed), F.max(landed)).first())
-    starts = [moment(first + (last - first) * part // parts) for part in range(parts)]
-    closed = [rows.where((landed >= start) & (landed < end)) for start, end in pairwise(starts)]
-    return [*closed, rows.where(landed >= starts[-1])]
+    shares = [part / parts for part in range(1, parts)]
+    (cuts,) = rows.agg(F.percentile_approx(landed, shares, 100)).first() if shares else ([],)
+    edges = [None, *map(moment, cuts or [EPOCH] * len(shares)), None]
+
+    def between(start: Column | None, end: Column | None) -> DataFrame:
+        since = rows if start is None else rows.where(landed >= start)
+        return since if end is None else since.where(landed < end)
+
+    return [between(*stretch) for stretch in pairwise(edges)]
