@@ -2,8 +2,11 @@
 
 import pytest
 
-from tests.support import approval, deliver, event, line, merchant, tuples, write_tables
+from tests.support import approval, books_of, deliver, event, line, merchant, tuples, write_tables
 from tiepoint.cli import main
+from tiepoint.plans.close import rebuild
+from tiepoint.plans.warehouse import Run
+from tiepoint.schedule import CLOSE
 from tiepoint.sources.schemas import FEEDS
 from tiepoint.streaming.alerts import VarianceAlerts
 from tiepoint.streaming.fact import LiveFact
@@ -72,6 +75,15 @@ def test_month_end(run, spark, tmp_path, warehouse):
     assert tuples(spark.read.parquet(f"{tmp_path}/answer")) == [("MATCHED", "FINAL")]
 
 
+def test_investigations_explain_the_stored_figures(run, spark, tmp_path, warehouse):
+    rebuild(books_of(spark, [event("stored", 70)]), warehouse, Run.daily(CLOSE))
+    sources = write_tables(tmp_path / "sources", settlement_events=[event("landed_later")])
+    for command, column in [("notes", "lead_merchant_id"), ("match", "merchant_id")]:
+        assert run(f"{command} --sources {sources} --output {warehouse.root.path} --save {tmp_path}/{command}") == 0
+        assert tuples(spark.read.parquet(f"{tmp_path}/{command}"), column) == [("mer_1",)]
+    assert tuples(spark.read.parquet(f"{tmp_path}/match"), "record_id", "unexplained_amount") == [("stored", 70)]
+
+
 def test_a_named_query(run, small, capsys):
     assert run(f"query exception_rate_check {small}") == 0
     assert "exception_pct" in capsys.readouterr().out

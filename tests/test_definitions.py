@@ -1,5 +1,6 @@
 """Every query that has a statement in SQL returns exactly the rows of that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -25,6 +26,11 @@ TESTED_ELSEWHERE = {
 # The jobs that are also run on four months of realistic data.
 END_TO_END = ["incremental_tieout_build", "gated_build", "tieout_from_extracts", "protected_backfill", "control_suite"]
 
+CASES = [
+    *((name, "small") for name in END_TO_END),
+    *((name, "hostile") for name in QUERIES if name not in TESTED_ELSEWHERE),
+]
+
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
@@ -33,24 +39,35 @@ def definition(name: str) -> str | None:
     return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
 
 
-def assert_matches_definition(spark, name: str, folder: str) -> int:
-    actual, expected = QUERIES[name](spark, folder), duck(folder).sql(definition(name))
-    types = (_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types)
-    assert actual.dtypes == list(zip(expected.columns, types, strict=True))
-    rows = collect_scalable(actual)
-    assert multiset(rows) == multiset(expected.fetchall())
-    return len(rows)
+@pytest.fixture(scope="module")
+def folders(small, hostile) -> dict[str, str]:
+    return {"small": small, "hostile": hostile}
 
 
-def test_every_query_is_covered():
-    assert {name for name in QUERIES if definition(name) is None} == TESTED_ELSEWHERE
+@pytest.fixture(scope="module")
+def answers(request, spark, folders):
+    """The selected cases, running a few at a time. On such small inputs, one query keeps only one core busy."""
 
+    def answer(name: str, data: str) -> tuple[list, list]:
+        result = QUERIES[name](spark, folders[data])
+        return result.dtypes, collect_scalable(result)
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in TESTED_ELSEWHERE])
-def test_on_hostile_rows(spark, hostile, name):
-    assert assert_matches_definition(spark, name, hostile) > 0
+    selected = [item.callspec.params["case"] for item in request.session.items if "answers" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        yield {case: pool.submit(answer, *case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", END_TO_END)
-def test_on_realistic_rows(spark, small, name):
-    assert assert_matches_definition(spark, name, small) > 0
+def test_every_query_is_covered():
+    assert {name for name in QUERIES if definition(name) is None} == TESTED_ELSEWHERE
+
+
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query_matches_its_sql(answers, folders, case):
+    name, data = case
+    dtypes, rows = answers[case].result()
+    expected = duck(folders[data]).sql(definition(name))
+    types = (_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types)
+    assert dtypes == list(zip(expected.columns, types, strict=True))
+    assert multiset(rows) == multiset(expected.fetchall())
+    assert rows

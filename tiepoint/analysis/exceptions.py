@@ -33,8 +33,9 @@ def supporting_records(tieout: DataFrame, records: DataFrame) -> DataFrame:
         tieout.where(is_exception())
         .selectExpr("tieout_key", *GRAIN, "reconciliation_status", f"{sides} AS (side, record_count)")
         .where("record_count > 0")
+        .drop("record_count")
     )
-    return lookup(records, exception_sides.drop("record_count"), ["side", *GRAIN], "inner", match_nulls=True)
+    return lookup(records, exception_sides, ["side", *GRAIN], "inner", match_nulls=True)
 
 
 def merchant_variances(tieout: DataFrame, records: DataFrame) -> DataFrame:

@@ -10,6 +10,10 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiepoint.analysis.exceptions import supporting_records
+from tiepoint.analysis.matching import match_items
+from tiepoint.analysis.notes import draft_notes
+from tiepoint.analysis.symptoms import diagnose
 from tiepoint.audit.comparison import fact_drift
 from tiepoint.audit.summary import replay_fingerprint
 from tiepoint.catalog import all_queries
@@ -24,6 +28,7 @@ from tiepoint.plans.evidence import log_run, write_extract
 from tiepoint.plans.gated import gated_close
 from tiepoint.plans.loading import load_extracts, snapshot_merchants
 from tiepoint.plans.refresh import apply_changes
+from tiepoint.plans.stored_books import StoredBooks
 from tiepoint.plans.warehouse import Run, Warehouse
 from tiepoint.policy import STANDARD, Policy
 from tiepoint.session import build_session
@@ -171,6 +176,18 @@ def _drift(call: Invocation) -> None:
     call.present(fact_drift(call.warehouse.fact.read(), call.books.settlement_fact))
 
 
+def _notes(call: Invocation) -> None:
+    """Draft an investigation note for each stored exception."""
+    resolutions = read_table(call.spark, call.args.sources, "exception_resolutions")
+    call.present(draft_notes(diagnose(StoredBooks(call.books, call.warehouse)), resolutions))
+
+
+def _match(call: Invocation) -> None:
+    """Match the events and journal lines of each stored exception, leaving what explains its variance."""
+    stored = StoredBooks(call.books, call.warehouse)
+    call.present(match_items(supporting_records(stored.tieout, stored.records)))
+
+
 def _superseded(call: Invocation) -> None:
     """List the folders that no current table uses, for retention rules to expire."""
     for table in call.warehouse.stored().values():
@@ -281,6 +298,8 @@ def _parser() -> ArgumentParser:
     add("report", _report, output, shown)
     add("fingerprint", _fingerprint, output, shown)
     add("drift", _drift, sources, output, policy, shown)
+    add("notes", _notes, sources, output, policy, shown)
+    add("match", _match, sources, output, policy, shown)
     add("superseded", _superseded, output)
     add("sql", _sql, sources, output, policy, shown).add_argument("statement")
     querying = add("query", _query, shown)

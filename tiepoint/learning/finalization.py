@@ -15,7 +15,7 @@ from tiepoint.sources.scratch import checkpoint
 
 # A merchant's or event type's own record counts as much as the overall rate once it has this many events.
 _PRIOR_WEIGHT = 10
-_TRACK_RECORDS = ("event_type", "merchant_id")
+_TRACK_RECORDS = ("merchant_id", "event_type")
 
 
 def pending_examples(raw_events: DataFrame, within_days: int = STANDARD.late_arrival_days) -> DataFrame:

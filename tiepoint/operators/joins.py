@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 # The most rows that a sieve can have, each with one 64-bit word, however many keys went into it.
 SIEVE_WORDS = 1 << 22
-MAX_BROADCAST_KEYS = 500_000
 
 
 def lookup(
@@ -40,11 +39,6 @@ def lookup(
     return joined.drop(*probes.values())
 
 
-def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
-    """Mark a list of ids for broadcast if its measured ``count`` allows; else leave it to a shuffle join."""
-    return F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys
-
-
 def pick(history: DataFrame, keys: DataFrame, sieve_words: int = SIEVE_WORDS) -> DataFrame:
     """The rows of a large ``history`` that are listed in ``keys``, which holds just the key columns.
 

@@ -5,9 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiepoint.operators.joins import broadcast_if_few, lookup, pick
+from tiepoint.operators.joins import lookup, pick
 from tiepoint.operators.sequences import with_previous
-from tiepoint.sources.scratch import checkpoint
+from tiepoint.sources.scratch import measured
 
 
 @dataclass(frozen=True)
@@ -34,10 +34,7 @@ class Precedence:
 
     def best_first(self) -> list[Column]:
         """Sort order that puts the winning version first."""
-        return [
-            F.desc_nulls_last(name) if self._descends(name) else F.asc_nulls_last(name)
-            for name in self.columns
-        ]
+        return [F.desc_nulls_last(name) if self._descends(name) else F.asc_nulls_last(name) for name in self.columns]
 
     def ranked_version(self) -> Column:
         """The version as one struct whose minimum is the winner, for streams, which cannot rank rows."""
@@ -66,19 +63,17 @@ class Precedence:
         """
         stamped = versions.where(F.isnotnull(self.stamp))
         sizes = stamped.groupBy(self.key).count()
-        crowded = checkpoint(sizes.where(F.col("count") > max_plain_rows).select(self.key))
+        crowded = measured(sizes.where(F.col("count") > max_plain_rows).select(self.key))
 
         def plainly(rows: DataFrame) -> DataFrame:
             in_order = Window.partitionBy(self.key).orderBy(self.stamp)
             best = self.latest(rows.repartition(self.key), self.stamp)
             return best.withColumn("previous", F.lag(previous).over(in_order))
 
-        crowded_count = crowded.count()
-        if not crowded_count:
+        if crowded.isEmpty():
             return plainly(stamped)
         ordinary, large = (
-            lookup(stamped, broadcast_if_few(crowded, crowded_count), [self.key], how, match_nulls=True)
-            for how in ("left_anti", "left_semi")
+            lookup(stamped, crowded, [self.key], how, match_nulls=True) for how in ("left_anti", "left_semi")
         )
         sliced = with_previous(self.latest(large, self.stamp), self.key, self.stamp, previous, "previous")
         return plainly(ordinary).unionByName(sliced)

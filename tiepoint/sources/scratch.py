@@ -43,3 +43,8 @@ class Scratch(TemporaryFolder):
         path = f"{self.path}/{uuid4().hex}"
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
+
+
+def measured(rows: DataFrame) -> DataFrame:
+    """``rows`` computed now and held for the rest of the application, so that joins know their size."""
+    return Scratch(rows.sparkSession).hold(rows)

@@ -2,16 +2,20 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tiepoint.sources.files import Location
 from tiepoint.sources.schemas import TABLES
-from tiepoint.sources.scratch import Scratch
+from tiepoint.sources.scratch import measured
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
+# A stream copies the session's settings as it starts, so jobs that share a session start one at a time.
+_STARTING = Lock()
+
 
 def read_changes(spark: SparkSession, inbox: str, feed: str, max_batch_bytes: int = 64 << 30) -> DataFrame:
     """The Parquet files that a connector drops into ``<inbox>/<feed>``, with the declared schema."""
@@ -21,7 +25,7 @@ def read_changes(spark: SparkSession, inbox: str, feed: str, max_batch_bytes: in
 
 def fixed_entities(staged_merchants: DataFrame) -> DataFrame:
     """Each merchant's legal entity, worked out once instead of in every batch that joins it."""
-    return Scratch(staged_merchants.sparkSession).hold(staged_merchants.select("merchant_id", "legal_entity"))
+    return measured(staged_merchants.select("merchant_id", "legal_entity"))
 
 
 class StreamJob:
@@ -45,9 +49,10 @@ class StreamJob:
                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
             ),
             f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+            f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
             "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism),
         }
-        with _unless_set(self.spark, defaults):
+        with _STARTING, _unless_set(self.spark, defaults):
             return writer.option("checkpointLocation", (self.root / "checkpoint").path).trigger(**trigger).start()
 
 

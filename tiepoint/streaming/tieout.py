@@ -106,7 +106,7 @@ class LiveTieout(StreamJob):
     def _new_movements(self, batch: DataFrame, earlier: DataFrame) -> DataFrame:
         """What the batch's records should contribute, less what they have contributed so far."""
         contributed = pick(
-            earlier.where(on_dates("posting_date", affected_dates(batch))), batch.select("feed", "record_id")
+            earlier.where(on_dates("posting_date", affected_dates(batch))), batch.select("record_id", "feed")
         )
         due = self._contributions(batch)
         return (

@@ -25,7 +25,7 @@ def track_winners(streams: Mapping[str, DataFrame]) -> DataFrame:
     versions = {feed: _ranked_versions(changes, feed) for feed, changes in streams.items()}
     return (
         stack_labelled(versions, "feed")
-        .groupBy("feed", "record_id")
+        .groupBy("record_id", "feed")
         .agg(*(F.min(feed).alias(feed) for feed in streams), F.collect_set("booking").alias("bookings"))
     )
 
