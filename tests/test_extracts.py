@@ -8,7 +8,7 @@ import pytest
 from tests.support import frame, tuples
 from tiepoint.plans.loading import load_feed
 from tiepoint.sources.extracts import parse_feed, read_extract_files
-from tiepoint.sources.raw import read_csv_feed
+from tiepoint.sources.raw import read_csv_feed, read_table
 from tiepoint.sources.schemas import FEEDS
 from tiepoint.sources.scratch import Scratch
 
@@ -78,6 +78,14 @@ def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path, configur
         ]
 
 
+def test_the_journal_survives_a_trip_through_csv(spark, medium, tmp_path):
+    journal = read_table(spark, medium, FEED).drop("landed_at")
+    assert not journal.where("memo LIKE '%\\n%'").isEmpty()
+    verbatim = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"', "header": True}
+    journal.write.options(timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS", **verbatim).csv(f"{tmp_path}/{FEED}.csv")
+    assert tuples(read_csv_feed(spark, str(tmp_path), FEED, multiline=True)) == tuples(journal)
+
+
 def test_trusted_csv_is_typed_and_fails_fast(spark, tmp_path):
     path = tmp_path / f"{FEED}.csv"
     path.write_text("\n".join([HEADER, record(debit="1.0045", memo='"a,""b"""', created_at="2025-03-09 02:30:00")]))

@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,6 +64,24 @@ def test_replaced_rows_stay_readable_and_are_listed_for_retention(spark, table):
     assert (tuples(table.read()), tuples(table.read(1))) == ([], FIRST)
 
 
+def test_a_heavy_date_is_written_by_several_tasks(spark, place, configure):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "128k"})
+    rows = spark.range(0, 90_000, 1, 8).selectExpr(
+        "xxhash64(id) AS payload", "date_add(DATE '2025-01-01', int(if(id % 3 = 0, 0, 1 + id % 40))) AS day"
+    )
+    table = DatedTable(place / "table", "day")
+    table.replace(rows)
+    assert len(table.read_dates({"2025-01-01"}).inputFiles()) >= 3
+    assert table.read().count() == 90_000
+
+
+def test_a_summary_has_one_sorted_file_per_date(spark, place):
+    table = DatedTable(place / "table", "day", ["id"], one_file_per_date=True)
+    table.replace(dated(spark, [(name, "2025-01-01", 1) for name in "cadb"]))
+    (file,) = table.read().inputFiles()
+    assert pq.ParquetFile(urlparse(file).path).read()["id"].to_pylist() == list("abcd")
+
+
 def test_versions_and_labels(spark, place):
     table = Table(place / "table")
     with pytest.raises(FileNotFoundError):

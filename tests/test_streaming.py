@@ -1,5 +1,8 @@
 """Streams reach the batch result under late rows, redeliveries, restarts and failures within a batch."""
 
+import random
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -12,6 +15,7 @@ from tiepoint.streaming.fact import LiveFact
 from tiepoint.streaming.job import read_changes
 from tiepoint.streaming.landing import RawHistory
 from tiepoint.streaming.monitors import FeedGaps
+from tiepoint.streaming.tieout import LiveTieout
 
 LATER = {"source_updated_at": "2025-04-30"}
 
@@ -46,6 +50,20 @@ def test_a_worse_version_cannot_undo_a_retraction(spark, place, inbox):
         assert tuples(job.fact.read(), "event_id", "accounting_date") == expected
 
 
+def test_any_order_and_interleaving_gives_the_batch_tieout(spark, place, inbox, hostile):
+    dice, job = random.Random(5), LiveTieout(place / "job")
+    logs = {feed: pq.read_table(f"{hostile}/{feed}.parquet").to_pylist() for feed in FEEDS}
+    waiting = {feed: dice.sample(rows + rows[::5], len(rows + rows[::5])) for feed, rows in logs.items()}
+    for shares in ({EVENTS: 0.4}, {MERCHANTS: 0.3, JOURNAL: 0.5}, {EVENTS: 1, MERCHANTS: 0.5}, dict.fromkeys(FEEDS, 1)):
+        for feed, share in shares.items():
+            count = int(len(waiting[feed]) * share)
+            deliver(inbox, feed, waiting[feed][:count])
+            del waiting[feed][:count]
+        job.start({feed: read_changes(spark, str(inbox), feed) for feed in FEEDS}).awaitTermination()
+    live = job.tieout.read()
+    assert tuples(live) == tuples(Books.read(spark, hostile).tieout, *live.columns)
+
+
 def test_alerts_survive_a_failure_after_each_write_of_a_batch(spark, place, inbox, monkeypatch):
     def drain() -> VarianceAlerts:
         job = VarianceAlerts(place / "job")

@@ -4,7 +4,7 @@ from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Sequence
 from dataclasses import asdict, replace
 from datetime import UTC, date, datetime
-from functools import cached_property
+from functools import cached_property, partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +47,13 @@ from tiepoint.streaming.tieout import LiveTieout
 
 FAILURE = 1
 
+SOURCE_FORMATS = {
+    "parquet": Sources.read,
+    "csv": Sources.read_csv,
+    "multiline-csv": partial(Sources.read_csv, multiline=True),
+    "loaded": lambda spark, folder: Warehouse(Location(spark, folder)).loaded_sources(),
+}
+
 
 class Invocation:
     """The parsed command line, and the objects that it describes."""
@@ -73,10 +80,7 @@ class Invocation:
     @cached_property
     def books(self) -> Books:
         """The relations over ``--sources``."""
-        if self.args.format == "loaded":
-            return Books(Warehouse(Location(self.spark, self.args.sources)).loaded_sources(), self.policy)
-        read = Sources.read_csv if self.args.format == "csv" else Sources.read
-        return Books(read(self.spark, self.args.sources), self.policy)
+        return Books(SOURCE_FORMATS[self.args.format](self.spark, self.args.sources), self.policy)
 
     @cached_property
     def run(self) -> Run:
@@ -260,7 +264,7 @@ def _parser() -> ArgumentParser:
     sources.add_argument("--sources", required=True, help="folder of source tables")
     sources.add_argument(
         "--format",
-        choices=("parquet", "csv", "loaded"),
+        choices=SOURCE_FORMATS,
         default="parquet",
         help="NAME.parquet, NAME.csv, or the output folder of the load command",
     )

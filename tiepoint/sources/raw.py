@@ -20,14 +20,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{folder}/{name}.parquet")
 
 
-def read_csv_feed(spark: SparkSession, folder: str, feed: str) -> DataFrame:
+def read_csv_feed(spark: SparkSession, folder: str, feed: str, multiline: bool = False) -> DataFrame:
     """Read ``<folder>/<feed>.csv``, failing on a header or a record that does not fit the schema.
 
     This is for trusted files. :mod:`tiepoint.sources.extracts` sets bad lines aside instead.
+    ``multiline`` allows line breaks within quotes, at the price that a file is read by a single task.
     """
-    return spark.read.csv(
-        f"{folder}/{feed}.csv", FEEDS[feed], header=True, enforceSchema=False, escape='"', mode="FAILFAST"
-    )
+    reader = spark.read.options(header=True, enforceSchema=False, escape='"', multiLine=multiline, mode="FAILFAST")
+    return reader.csv(f"{folder}/{feed}.csv", FEEDS[feed])
 
 
 class Sources:
@@ -51,9 +51,9 @@ class Sources:
         return cls(lambda feed: read_table(spark, folder, feed))
 
     @classmethod
-    def read_csv(cls, spark: SparkSession, folder: str) -> Self:
+    def read_csv(cls, spark: SparkSession, folder: str, multiline: bool = False) -> Self:
         """The CSV files in ``folder``. They have no ``landed_at``, so they cannot be split by time."""
-        return cls(lambda feed: read_csv_feed(spark, folder, feed))
+        return cls(lambda feed: read_csv_feed(spark, folder, feed, multiline))
 
     @property
     def settlement_events(self) -> DataFrame:
