@@ -4,9 +4,12 @@ A line names no events. The ledger's nightly run posts, per merchant and posting
 payment system wrote on the day before, so that is where the search starts. Looser rules then work on what
 is left. Every rule is an aggregation and an equi-join, so none tries pairs or subsets of records, and
 every match nets to exactly zero. The unmatched records of an exception therefore add up to its variance.
+
+The rules work on *items*. An item has an ``imbalance``, which is what it adds to the variance, and a
+``name``, which is that of its least record. A match takes the least name among its items.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,7 +18,7 @@ from pyspark.sql import functions as F
 from tiepoint.functions.clock import SECONDS_PER_HOUR, day_of, period_number
 from tiepoint.functions.money import AMOUNT
 from tiepoint.ledger.subledger import GL_SIDE
-from tiepoint.ledger.tieout import GRAIN, has_whole_grain
+from tiepoint.ledger.tieout import GRAIN, has_whole_grain, with_hashes
 from tiepoint.operators.frames import stack
 from tiepoint.operators.joins import lookup
 from tiepoint.operators.sequences import with_position
@@ -23,8 +26,14 @@ from tiepoint.sources.scratch import checkpoint
 
 UNMATCHED = "UNMATCHED"
 
+_MERCHANT = (*GRAIN, "merchant_id")
+_RUN = (*_MERCHANT, "run_day")
+
 # Equal amounts written within one hour are spread over this many tasks to be numbered.
-_SPREAD = 64
+_SPREAD = 256
+
+# A rule adds a match_id to each item, null for those that it cannot match.
+Rule = Callable[[DataFrame], DataFrame]
 
 
 def match_items(exception_records: DataFrame) -> DataFrame:
@@ -40,40 +49,40 @@ def match_items(exception_records: DataFrame) -> DataFrame:
 
     ``unexplained_amount`` is what an unmatched record adds to the variance.
     """
-    merchant = [*GRAIN, "merchant_id"]
     is_line = F.col("side") == GL_SIDE
-    is_unnamed = F.isnull("merchant_id")
-    record = F.col("record")
-    rules = {
-        "POSTING_RUN": partial(_balance, keys=[*merchant, "run_day"]),
-        "MERCHANT_TOTAL": partial(_balance, keys=merchant),
-        "BATCH_AMOUNT": partial(_offset, scope=merchant, bundle=F.struct("run_day", F.when(is_line, record))),
-        "SINGLE_AMOUNT": partial(_offset, scope=merchant, bundle=record),
-        "UNNAMED_LINE": partial(
-            _offset, scope=GRAIN, bundle=F.struct("merchant_id", F.when(is_unnamed, record)), across=is_unnamed
-        ),
-    }
-
-    remaining = exception_records.select(
-        "tieout_key",
-        *merchant,
-        "side",
-        "record_id",
-        "amount",
-        "written_at",
-        F.concat_ws(":", "side", "record_id").alias("record"),
-        F.date_sub(day_of("written_at"), is_line.cast("int")).alias("run_day"),
-        F.when(is_line, -F.col("amount")).otherwise(F.col("amount")).alias("imbalance"),
+    stored = checkpoint(exception_records.select(*_MERCHANT, "side", "record_id", "amount", "written_at"))
+    records = stored.withColumns(
+        {
+            "name": F.concat_ws(":", "side", "record_id"),
+            "run_day": F.date_sub(day_of("written_at"), is_line.cast("int")),
+            "imbalance": F.when(is_line, -F.col("amount")).otherwise(F.col("amount")),
+            "line_id": F.when(is_line, F.concat_ws(":", "side", "record_id")),
+        }
     )
-    settled = []
-    for name, rule in rules.items():
-        tried = checkpoint(rule(remaining))
-        is_matched = F.isnotnull("match_id") & _can_match()
-        settled.append(tried.where(is_matched).withColumn("match_rule", F.lit(name)))
-        remaining = tried.where(~is_matched).drop("match_id")
-    unmatched = remaining.withColumns({"match_rule": F.lit(UNMATCHED), "unexplained": F.col("imbalance")})
+    # Without a whole grain each side is an exception of its own, so there is nothing to match with.
+    matchable = F.isnotnull("amount") & has_whole_grain()
+
+    # The first rules never part the events of one run, so they work on one item for all of those.
+    batch = (*_RUN, "line_id")
+    matched_batches, _ = _apply(
+        _combine(records.where(matchable), batch),
+        {
+            "POSTING_RUN": partial(_balance, keys=_RUN),
+            "MERCHANT_TOTAL": partial(_balance, keys=_MERCHANT),
+            "BATCH_AMOUNT": _cancel,
+        },
+    )
+    verdicts = matched_batches.select(*batch, "match_rule", "match_id")
+    judged = checkpoint(lookup(records.where(matchable), verdicts, batch, match_nulls=True))
+    matched_singly, left = _apply(
+        judged.where(F.isnull("match_id")).select(*records.columns),
+        {"SINGLE_AMOUNT": _cancel, "UNNAMED_LINE": _attribute_unnamed},
+    )
+    unmatched = stack([left, records.where(~matchable)]).withColumn("match_rule", F.lit(UNMATCHED))
 
-    return stack([*settled, unmatched]).select(
+    everything = stack([judged.where(F.isnotnull("match_id")), matched_singly, unmatched])
+    unexplained = F.zeroifnull(F.when(F.isnull("match_id"), F.col("imbalance")))
+    return with_hashes(everything, "tieout_key").select(
         "tieout_key",
         *GRAIN,
         "side",
@@ -82,46 +91,57 @@ def match_items(exception_records: DataFrame) -> DataFrame:
         "amount",
         "match_rule",
         "match_id",
-        F.zeroifnull("unexplained").cast(AMOUNT).alias("unexplained_amount"),
+        unexplained.cast(AMOUNT).alias("unexplained_amount"),
     )
 
 
-def _can_match() -> Column:
-    """A record needs an amount, and a whole grain, without which each side is an exception of its own."""
-    return F.isnotnull("amount") & has_whole_grain()
+def _apply(items: DataFrame, rules: Mapping[str, Rule]) -> tuple[DataFrame, DataFrame]:
+    """Try each rule on what the ones before it left. Returns the matched items and the rest."""
+    matched = []
+    for name, rule in rules.items():
+        tried = checkpoint(rule(items))
+        matched.append(tried.where(F.isnotnull("match_id")).withColumn("match_rule", F.lit(name)))
+        items = tried.where(F.isnull("match_id")).drop("match_id")
+    return stack(matched), items
 
 
-def _balance(records: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Match each group of records that nets to zero. A match is named after its least record."""
-    balanced = (
-        records.where(_can_match())
-        .groupBy(*keys)
-        .agg(F.sum("imbalance").alias("net"), F.min("record").alias("match_id"))
-        .where("net = 0")
+def _combine(items: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One item for each group of items."""
+    return items.groupBy(*keys).agg(
+        F.sum("imbalance").alias("imbalance"), F.min("name").alias("name"), F.min("written_at").alias("written_at")
     )
-    return lookup(records, balanced.drop("net"), keys, match_nulls=True)
 
 
-def _offset(records: DataFrame, scope: Sequence[str], bundle: Column, across: Column | None = None) -> DataFrame:
-    """Match, one to one and oldest first, the bundles of a scope whose nets cancel.
+def _balance(items: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Match each group of items that nets to zero."""
+    balanced = _combine(items, keys).where("imbalance = 0").select(*keys, F.col("name").alias("match_id"))
+    return lookup(items, balanced, keys, match_nulls=True)
+
+
+def _cancel(items: DataFrame) -> DataFrame:
+    """Match two items of a merchant that cancel."""
+    return _pair(items, _MERCHANT, F.col("imbalance") > 0)
+
+
+def _attribute_unnamed(items: DataFrame) -> DataFrame:
+    """Match an item without a merchant to all the items of a merchant that it cancels."""
+    is_unnamed = F.isnull("merchant_id")
+    keys = (*_MERCHANT, "unnamed")
+    marked = items.withColumn("unnamed", F.when(is_unnamed, F.col("name")))
+    paired = _pair(_combine(marked, keys), GRAIN, is_unnamed).where(F.isnotnull("match_id"))
+    return lookup(marked, paired.select(*keys, "match_id"), keys, match_nulls=True).drop("unnamed")
+
+
+def _pair(items: DataFrame, scope: Sequence[str], is_first: Column) -> DataFrame:
+    """Within a scope, match items that meet ``is_first`` to cancelling ones that do not, one to one.
 
-    With ``across``, one bundle of each pair has to meet that condition and the other must not.
+    Both kinds queue up by size, oldest hour first, and those with the same turn form a pair.
     """
-    bundled = records.withColumn("bundle", bundle)
-    flag = F.sum("imbalance") > 0 if across is None else F.bool_or(across)
-    bundles = (
-        bundled.where(_can_match())
-        .groupBy(*scope, "bundle")
-        .agg(
-            flag.alias("flag"),
-            F.when(flag, F.sum("imbalance")).otherwise(-F.sum("imbalance")).alias("size"),
-            F.min("record").alias("least_record"),
-            F.min("written_at").alias("since"),
-        )
+    sized = items.withColumns(
+        {"queue": is_first, "size": F.when(is_first, F.col("imbalance")).otherwise(-F.col("imbalance"))}
     )
-    hour_and_lot = F.struct(period_number("since", SECONDS_PER_HOUR), F.pmod(F.hash("least_record"), _SPREAD))
-    queued = with_position(bundles, [*scope, "size", "flag"], hour_and_lot, ["least_record"], "turn")
+    hour_and_lot = F.struct(period_number("written_at", SECONDS_PER_HOUR), F.pmod(F.hash("name"), _SPREAD))
+    queued = with_position(sized, [*scope, "size", "queue"], hour_and_lot, ["name"], "turn")
     pair = Window.partitionBy(*scope, "size", "turn")
-    match_id = F.when(F.count("*").over(pair) == 2, F.min("least_record").over(pair))
-    paired = queued.select(*scope, "bundle", match_id.alias("match_id")).where(F.isnotnull("match_id"))
-    return lookup(bundled, paired, [*scope, "bundle"], match_nulls=True).drop("bundle")
+    match_id = F.when(F.count("*").over(pair) == 2, F.min("name").over(pair))
+    return queued.select(*items.columns, match_id.alias("match_id"))
