@@ -78,6 +78,11 @@ def test_freshness_boundary(spark):
     ]
 
 
+def test_a_check_time_with_a_zone_is_taken_in_utc(spark):
+    checked = feeds.freshness(sources_of(spark), [datetime.fromisoformat("2025-01-01 02:00+02:00")])
+    assert tuples(checked.where("relation_name = 'merchants'"), "age_seconds") == [(0,)]
+
+
 def test_lag_percentiles_are_within_their_rank_error(spark, data_dir, hostile):
     for folder in (str(data_dir / "sf0.1"), hostile):
         exact = {(kind, currency): lags for kind, currency, lags in duck(folder).sql(SORTED_ARRIVAL_LAGS).fetchall()}

@@ -5,7 +5,7 @@ them in the session's zone, which shifts them around daylight saving changes.
 """
 
 from collections.abc import Collection
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,7 +19,9 @@ Dates = Collection[str | None]
 
 
 def moment(value: datetime) -> Column:
-    """A zoneless timestamp literal."""
+    """A zoneless timestamp literal. A time that has a zone is converted to UTC first."""
+    if value.tzinfo:
+        value = value.astimezone(UTC).replace(tzinfo=None)
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 

@@ -28,3 +28,8 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings, overridden by ``settings``."""
     builder = SparkSession.builder.appName("tiepoint").config(map=RECOMMENDED_SETTINGS)
     return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of Spark runs in one process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -7,11 +7,19 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tiepoint.session import is_local
 from tiepoint.sources.files import Location
 from tiepoint.sources.schemas import TABLES
 from tiepoint.sources.scratch import measured
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
+# No record ever expires, so state is kept on disk and only its changes are checkpointed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 # A stream copies the session's settings as it starts, so jobs that share a session start one at a time.
 _STARTING = Lock()
@@ -31,6 +39,9 @@ def fixed_entities(staged_merchants: DataFrame) -> DataFrame:
 class StreamJob:
     """A job that keeps its tables and its checkpoint together under ``root``, and resumes from them.
 
+    Its state stays split into the ``spark.sql.shuffle.partitions`` of its first start, so on a cluster set
+    that for the size that the state will reach. A local session that sets none gets one per core.
+
     Args:
         interval: How often to look for changes, such as ``"5 minutes"``. Without one, the job works off
             what has arrived and stops.
@@ -43,15 +54,9 @@ class StreamJob:
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        # A stream fixes these at its first start. State is kept on disk, since no record ever expires.
-        defaults = {
-            f"{_STATE_STORE}.providerClass": (
-                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-            ),
-            f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-            f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-            "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism),
-        }
+        defaults = dict(_STATE_SETTINGS)
+        if is_local(self.spark):
+            defaults["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
         with _STARTING, _unless_set(self.spark, defaults):
             return writer.option("checkpointLocation", (self.root / "checkpoint").path).trigger(**trigger).start()
 
