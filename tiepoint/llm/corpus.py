@@ -18,9 +18,8 @@ TABLES = {
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
-# The columns of :func:`identity`, and the id under which a document without one sorts last.
+# The columns of :func:`identity`.
 IDENTITY = ("doc", "variant")
-NO_ID = 2**63 - 1
 
 
 def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -44,8 +43,12 @@ def words(text: Column | str) -> Column:
 
 
 def identity() -> list[Column]:
-    """A key that is never null and that tells apart different texts delivered under one ``doc_id``."""
-    return [F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("doc"), F.hash("text").alias("variant")]
+    """A key that is never null and that tells apart different texts delivered under one ``doc_id``.
+
+    It sorts like ``doc_id``, with documents that have none at the end.
+    """
+    stand_in = (2**63 - 1) - F.shiftrightunsigned(F.xxhash64("text"), 8)
+    return [F.coalesce(F.col("doc_id").cast("bigint"), stand_in).alias("doc"), F.hash("text").alias("variant")]
 
 
 def whole_row(rows: DataFrame) -> Column:

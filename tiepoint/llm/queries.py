@@ -4,10 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiepoint.llm.corpus import or_empty, read_corpus
+from tiepoint.llm.decontamination import as_completions, find_leaks
+from tiepoint.llm.extraction import extract_text, self_labelled, train_extractor
+from tiepoint.llm.jaccard import near_duplicate_classes
+from tiepoint.llm.language import train_languages
+from tiepoint.llm.lines import remove_similar_lines
 from tiepoint.llm.mixing import cycling_weights, mix_sources
 from tiepoint.llm.quality import judge_by_host
 from tiepoint.llm.sharding import assign_shards
 from tiepoint.llm.stages import settled
+from tiepoint.llm.substrings import remove_repeats
 from tiepoint.llm.urls import ALLOW, BLOCK, filter_urls, rule_table
 
 SHARDS = 24
@@ -22,6 +28,47 @@ URL_RULES = (
 )
 
 
+def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document lies in 400-byte strings that occur twice or more, and a digest of the rest."""
+    return remove_repeats(read_corpus(spark, folder, "documents"), min_length=400).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def similar_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the lines whose words have a Jaccard similarity of 0.8 with an earlier line's."""
+    return remove_similar_lines(read_corpus(spark, folder, "documents"), similarity=0.8)
+
+
+def main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each page, by a model trained on pages that mark their own."""
+    pages = read_corpus(spark, folder, "pages")
+    return extract_text(pages, train_extractor(self_labelled(pages)))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's predicted language. A third of them are ``held_out`` of training, to measure accuracy."""
+    docs = read_corpus(spark, folder, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)
+    predicted = train_languages(docs.where(~held_out)).predict(docs.select("doc_id", "text"))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds an item of the benchmark, and which."""
+    items = as_completions(read_corpus(spark, folder, "benchmark"))
+    return find_leaks(read_corpus(spark, folder, "documents"), items)
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class, where a Jaccard similarity of 0.85 between sets of four-word shingles is a link."""
+    return near_duplicate_classes(read_corpus(spark, folder, "documents"), shingle_words=4, similarity=0.85)
+
+
 def host_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality measures, and whether it is kept. Its source stands for its host."""
     return judge_by_host(read_corpus(spark, folder, "documents"), "source")
