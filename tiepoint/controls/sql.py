@@ -89,21 +89,23 @@ def _column_results(*relations: str) -> str:
     return " UNION ALL ".join(results)
 
 
-# Every combination of figures that implies a status, and the rows of a relation "checked" that have another.
+# The rows of a relation "checked" whose statuses are not those that their own figures call for.
 STATUS_CONTRADICTIONS = """
-SELECT checked.*, ifnull(variance_status != outcome, false) AS bad_variance_status,
-    ifnull(reconciliation_status != implied, false) AS bad_reconciliation_status
-FROM checked
-LEFT JOIN (VALUES (true, 'PASS'), (false, 'FAIL')) outcomes(is_zero, outcome) ON is_zero = (variance = 0)
-LEFT JOIN (VALUES ('-G', 'GL_ONLY'), ('S-', 'SETTLEMENT_ONLY'), ('SG0', 'MATCHED'), ('SG1', 'AMOUNT_VARIANCE'))
-    rules(pattern, implied)
-    ON pattern = ['-', 'S'][has_settlement_activity::INT + 1] || ['-', 'G'][has_gl_activity::INT + 1]
-        || if(has_settlement_activity AND has_gl_activity, abs(sign(variance))::TEXT, '')
-WHERE variance_status != outcome OR reconciliation_status != implied"""
+SELECT *,
+    coalesce(CASE WHEN variance = 0 THEN variance_status != 'PASS'
+        WHEN variance != 0 THEN variance_status != 'FAIL'
+    END, false) AS bad_variance_status,
+    coalesce(CASE WHEN has_gl_activity AND NOT has_settlement_activity THEN reconciliation_status != 'GL_ONLY'
+        WHEN has_settlement_activity AND NOT has_gl_activity THEN reconciliation_status != 'SETTLEMENT_ONLY'
+        WHEN has_settlement_activity AND has_gl_activity AND variance = 0 THEN reconciliation_status != 'MATCHED'
+        WHEN has_settlement_activity AND has_gl_activity AND variance != 0
+            THEN reconciliation_status != 'AMOUNT_VARIANCE'
+    END, false) AS bad_reconciliation_status
+FROM checked WHERE bad_variance_status OR bad_reconciliation_status"""
 
 MATERIAL_VARIANCES = f"""
-SELECT {GRAIN}, COLUMNS('_net$'), variance, absolute_variance FROM ({PAYABLE_TIEOUT})
-WHERE variance NOT BETWEEN -1000 AND 1000"""
+SELECT {GRAIN}, settlement_net, gl_net, variance, absolute_variance FROM ({PAYABLE_TIEOUT})
+WHERE absolute_variance > 1000"""
 
 MATERIALITY_BY_ENTITY = f"""
 SELECT posting_date, t.legal_entity, t.currency, settlement_net, gl_net, variance, absolute_variance,
@@ -115,8 +117,8 @@ FROM ({PAYABLE_TIEOUT}) t LEFT JOIN (
 WHERE absolute_variance > ifnull(m.threshold_amount, 1000)"""
 
 EXCEPTION_RATE_CHECK = f"""
-SELECT *, ((20000 * exception_rows + total_rows) // nullif(2 * total_rows, 0) * 0.01)::DECIMAL(18, 2) AS exception_pct,
-    50 AS threshold_pct, if(2 * exception_rows > total_rows, 'warn', 'pass') AS status
+SELECT *, round(100 * exception_rows / nullif(total_rows, 0), 2)::DECIMAL(18, 2) AS exception_pct, 50 AS threshold_pct,
+    CASE WHEN 100 * exception_rows / nullif(total_rows, 0) > 50 THEN 'warn' ELSE 'pass' END AS status
 FROM (SELECT count(*) AS total_rows, count(*) FILTER (needs_investigation) AS exception_rows FROM ({PAYABLE_TIEOUT}))"""
 
 ROLLING_EXCEPTION_ANOMALY = f"""

@@ -8,6 +8,7 @@ from tiepoint.audit.sql import (
     IS_OPEN,
     SUMMARY_COLUMNS,
 )
+from tiepoint.audit.summary import COUNT_COLUMNS
 from tiepoint.controls.sql import SOURCE_CONTROLS, STAGING_CONTROLS, SUBLEDGER_CONTROLS
 from tiepoint.ledger.sql import (
     GRAIN,
@@ -69,11 +70,13 @@ SELECT event_id,
     s.signed_net_amount AS stored_amount, r.signed_net_amount AS rebuilt_amount
 FROM ({INCREMENTAL_FACT_MERGE}) s FULL JOIN ({SETTLEMENT_FACT}) r USING (event_id) WHERE drift IS NOT NULL"""
 
+_LOGGED_COUNTS = ", ".join(f"{name}::INT AS {name}" for name in COUNT_COLUMNS)
+
 DAILY_RUN_LOG = given(
     " UNION ALL ".join(
         f"""SELECT sha256('close-{day}|audit_merchant_payable_tieout') AS run_log_id,
             'close-{day}' AS invocation_id, TIMESTAMP '{day} 08:00:00' AS run_started_at_utc,
-            'audit_merchant_payable_tieout' AS model_name, COLUMNS('_count$')::INT, output_fingerprint,
+            'audit_merchant_payable_tieout' AS model_name, {_LOGGED_COUNTS}, output_fingerprint,
             'SUCCESS' AS result_status
         FROM (SELECT {SUMMARY_COLUMNS} FROM tieout_{number})"""
         for number, day in enumerate(["2025-04-29", "2025-04-30", "2025-05-01"], start=1)
