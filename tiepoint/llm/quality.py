@@ -87,7 +87,8 @@ def beta_prior(hosts: DataFrame) -> tuple[float, float]:
     excess = rate_squares - total * mean**2 - mean * (1 - mean) * (count - 1)
     greatest_excess = mean * (1 - mean) * (total - size_squares / total - (count - 1))
     weakest, strongest = PRIOR_STRENGTH
-    strength = min(max(greatest_excess / excess - 1, weakest), strongest) if excess > 1e-9 else strongest
+    shows_spread = min(excess, greatest_excess) > 1e-9
+    strength = min(max(greatest_excess / excess - 1, weakest), strongest) if shows_spread else strongest
     return round(mean * strength, 6), round((1 - mean) * strength, 6)
 
 
