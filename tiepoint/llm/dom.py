@@ -33,6 +33,8 @@ FURNITURE_WORDS = frozenset(
 CONTENT_WORDS = frozenset("article content entry main post story".split())
 
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# A name such as "has-sidebar" describes what is next to the element.
+LAYOUT_NAME = re.compile(r"\b(has|no|with|without)[-_]\S+")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read a number of thousands of digits. No character has such a number.
 ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
@@ -55,7 +57,20 @@ def parse(html: str | None) -> list[Node]:
     builder.feed(ENDLESS_REFERENCE.sub("�", html or ""))
     builder.close()
     builder.end_text()
-    return builder.nodes
+    return _without_wrappers(builder.nodes)
+
+
+def _without_wrappers(nodes: list[Node]) -> list[Node]:
+    """Leave out plain elements that hold just one other element or nothing. How many there are says nothing."""
+    children, with_text = Counter(node.parent for node in nodes), {node.parent for node in nodes if node.text}
+    kept, place = nodes[:1], [0]
+    for index, node in enumerate(nodes[1:], 1):
+        parent = place[node.parent]
+        if node.text or node.hint != PLAIN or index in with_text or children[index] > 1:
+            kept.append(Node(parent, kept[parent].depth + 1, *node[2:]))
+            parent = len(kept) - 1
+        place.append(parent)
+    return kept
 
 
 class _Open(NamedTuple):
@@ -122,7 +137,7 @@ class _TreeBuilder(HTMLParser):
 
 def _hint(tag: str, attributes: dict[str, str]) -> int:
     named = " ".join(attributes[name] for name in ("class", "id", "role") if name in attributes)
-    words = {word.lower() for word in NAME_WORD.findall(named)}
+    words = {word.lower() for word in NAME_WORD.findall(LAYOUT_NAME.sub("", named))}
     if tag in FURNITURE_TAGS or words & FURNITURE_WORDS:
         return FURNITURE
     if tag in ("article", "main") or attributes.get("role") in ("article", "main"):

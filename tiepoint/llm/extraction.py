@@ -95,7 +95,7 @@ class _Layout:
         index = np.arange(len(parent))
         landmark = self.forest.max_above(np.where(self.hint == LANDMARK, index, -1))
         prose = (self.length - self.linked) * ~self.headline
-        self.furniture = (self.hint == FURNITURE) & ~self._wraps_article(prose, landmark >= 0)
+        self.furniture = (self.hint == FURNITURE) & ~self._wraps_article(prose)
         self.in_furniture = self.forest.max_above(self.furniture)
 
         # Prose outside landmarks counts for little, and for nothing on a page with a headline inside one.
@@ -138,12 +138,14 @@ class _Layout:
     def _per_page(self, values: np.ndarray) -> np.ndarray:
         return np.bincount(self.page, values)[self.page]
 
-    def _wraps_article(self, prose: np.ndarray, in_landmark: np.ndarray) -> np.ndarray:
-        """Elements such as a page-wide form or a "with-sidebar" layout, which are no furniture whatever their name."""
+    def _wraps_article(self, prose: np.ndarray) -> np.ndarray:
+        """Elements such as a page-wide form, which are no furniture whatever their name."""
         share = self.forest.sum_below(prose) / np.maximum(self._per_page(prose), 1)
-        landmarks, headlines = (self.forest.sum_below(marks) > 0 for marks in (self.hint == LANDMARK, self.headline))
-        titled = self.forest.sum_below(self.headline & in_landmark) > 0
-        return (landmarks & (titled | (share > 0.99))) | (headlines & ~in_landmark & (share > 0.5))
+        marked = (self.hint == LANDMARK) | (self.hint == NAMED_CONTENT)
+        has_mark, has_headline = (self.forest.sum_below(nodes) > 0 for nodes in (marked, self.headline))
+        has_titled_mark = self.forest.sum_below(marked & has_headline & (share > 0)) > 0
+        around_most = has_headline & ~self.forest.max_above(marked) & (share > 0.5)
+        return has_titled_mark | (has_mark & (share > 0.99)) | around_most
 
     def _densest(self, prose: np.ndarray) -> np.ndarray:
         """On each page, the element with the most prose in its own text and that of its children."""
