@@ -1,7 +1,7 @@
 """The models beat naive guesses on held-out rows, see nothing of the future, and cope with odd input."""
 
 import math
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from tiepoint.learning.root_cause import suggest_causes
 from tiepoint.learning.volume import forecast_volumes
 from tiepoint.ledger.queries import settlement_daily_totals
 from tiepoint.ledger.sql import GRAIN, PAYABLE_TIEOUT, SETTLEMENT_DAILY_TOTALS
+from tiepoint.operators.frames import literal_rows
 from tiepoint.sources.raw import read_table
 
 MARCH, APRIL = date(2025, 3, 1), date(2025, 4, 1)
@@ -94,6 +95,22 @@ def test_a_single_recent_event_is_not_taken_for_explosive_growth(spark, tmp_path
     assert sum(row.expected_count for row in queries.daily_volume_forecast(spark, folder).collect()) < 30
 
 
+@pytest.mark.parametrize("peak_days", [1, 2])
+def test_a_month_end_peak_is_learned_and_an_outage_or_a_flood_is_not(spark, peak_days):
+    def usual(day: date) -> int:
+        return 2000 if (day + timedelta(days=peak_days)).month != day.month else 1000
+
+    days = [date(2025, 1, 1) + timedelta(days=number) for number in range(90)]
+    counts = {day: usual(day) for day in days} | {days[10]: 0, days[11]: 0, days[50]: 20_000}
+    totals = literal_rows(
+        spark,
+        [(day, "North", "USD", count) for day, count in counts.items()],
+        "posting_date date, legal_entity string, currency string, settlement_event_count bigint",
+    )
+    forecast = {row.posting_date: row.expected_count for row in forecast_volumes(totals, APRIL, 30).collect()}
+    assert len(forecast) == 30 and forecast == pytest.approx({day: usual(day) for day in forecast}, rel=0.02)
+
+
 def test_later_tickets_are_not_learned_from(spark):
     symptoms = diagnose(books_of(spark, [event("old", day="2025-02-28"), event("new", day="2025-03-01")]))
     tickets = [ticket(1, "2025-03-01", root_cause="FEED_GAP"), ticket(2, "2025-02-28")]

@@ -2,23 +2,30 @@
 
 from datetime import date, timedelta
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiepoint.ledger.tieout import GRAIN, has_whole_grain
+from tiepoint.operators.frames import literal_rows
 from tiepoint.sources.scratch import checkpoint
 
 _SERIES = ("legal_entity", "currency")
 _MONTH_END_DAYS = 2
 
+# How firmly each calendar effect is drawn to zero. It matters only where there are very few events.
+_PRIOR_PRECISION = 2.0
+# A day that is this many typical residuals off counts half.
+_HALF_WEIGHT_RESIDUAL = 4.0
+_STEPS = 100
+
 
 def forecast_volumes(settlement_totals: DataFrame, from_date: date, days: int, history_days: int = 90) -> DataFrame:
     """Actual and expected event counts for ``days`` days from ``from_date``, learned from the days before.
 
     Single series are too thin to show a calendar pattern. One Poisson regression therefore learns the
     weekdays, the month end and the growth of the whole business, and each series gets its share of that.
+    Every day is learned from. Those that the calendar explains badly, such as outages and floods, count for less.
     """
     first, last = from_date - timedelta(days=history_days), from_date + timedelta(days=days - 1)
     is_past = F.col("posting_date") < from_date
@@ -31,43 +38,44 @@ def forecast_volumes(settlement_totals: DataFrame, from_date: date, days: int, h
         .join(counts, list(GRAIN), "left")
         .select(*_SERIES, "posting_date", F.zeroifnull("settlement_event_count").alias("actual_count"))
     )
-    future = calendar.where(~is_past)
-    normal_days = checkpoint(_normal_days(calendar.where(is_past)))
-    (normal_total,) = normal_days.agg(F.sum("volume")).first()
-    if not normal_total:
-        return future.withColumn("expected_count", F.lit(0.0))
+    volumes = dict(counts.where(is_past).groupBy("posting_date").sum("settlement_event_count").collect())
+    dates = [first + timedelta(days=number) for number in range(history_days + days)]
+    features = np.array([_calendar_features(day, from_date, history_days) for day in dates], float)
+    past_volumes = np.array([volumes.get(day, 0) for day in dates[:history_days]], float)
+    effects, weights = _fit_robustly(features[:history_days], past_volumes)
 
-    features = _calendar_features(from_date, history_days)
-    regression = GeneralizedLinearRegression(family="poisson", labelCol="volume", regParam=0.001, tol=1e-4)
-    predicted = regression.fit(normal_days.select("volume", features)).transform(future.select("*", features))
-    shares = (
-        calendar.join(normal_days, "posting_date", "left_semi")
-        .groupBy(*_SERIES)
-        .agg((F.sum("actual_count") / normal_total).alias("share"))
+    # A series' share is its weighted count over that of the whole business.
+    weights = [*(weights / max(weights @ past_volumes, 1e-9)).tolist(), *[0.0] * days]
+    model = zip(dates, weights, np.exp(features @ effects).tolist(), strict=True)
+    modelled = calendar.join(
+        literal_rows(counts.sparkSession, list(model), "posting_date date, weight double, volume double"), "posting_date"
     )
-    expected = (F.col("prediction") * F.col("share")).alias("expected_count")
-    return predicted.join(shares, list(_SERIES)).select(*future.columns, expected)
+    share = F.sum(F.col("weight") * F.col("actual_count")).over(Window.partitionBy(*_SERIES))
+    return modelled.select(*calendar.columns, (share * F.col("volume")).alias("expected_count")).where(~is_past)
 
 
-def _normal_days(calendar: DataFrame) -> DataFrame:
-    """The total ``volume`` of each day that was neither an outage nor a flood.
+def _fit_robustly(features: np.ndarray, volumes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The calendar's effects on the log of the volume, and each day's weight, by iteratively reweighted least squares.
 
-    A day is normal within half of its weekday's median, plus three deviations of counting noise.
+    All days count alike until the calendar has explained what it can. Only then are they weighted by their residuals.
     """
-    usual = F.col("usual")
-    return (
-        calendar.groupBy("posting_date")
-        .agg(F.sum("actual_count").cast("double").alias("volume"))
-        .withColumn("usual", F.median("volume").over(Window.partitionBy(F.weekday("posting_date"))))
-        .where(F.abs(F.col("volume") - usual) <= usual / 2 + 3 * F.sqrt(usual))
-    )
+    prior = np.diag([1e-6] + [_PRIOR_PRECISION] * (features.shape[1] - 1))
+    effects, weights = np.zeros(features.shape[1]), np.ones(len(volumes))
+    effects[0] = np.log(volumes.mean() + 1e-6)
+    for step in range(_STEPS):
+        expected = np.exp(features @ effects)
+        if step >= _STEPS // 4:
+            residuals = np.abs(volumes - expected) / np.sqrt(expected + 1)
+            weights = 1 / (1 + (residuals / (_HALF_WEIGHT_RESIDUAL * max(np.median(residuals), 1.0))) ** 2)
+        curvature = (features.T * weights * expected) @ features + prior
+        change = np.linalg.solve(curvature, features.T @ (weights * (volumes - expected)) - prior @ effects)
+        effects += change / max(np.abs(change).max(), 1.0)
+    return effects, weights
+
 
+def _calendar_features(day: date, from_date: date, history_days: int) -> list[float]:
+    def is_among_last(days: int) -> bool:
+        return (day + timedelta(days=days)).month != day.month
 
-def _calendar_features(from_date: date, history_days: int) -> Column:
-    day = F.col("posting_date")
-    values = [
-        *(F.weekday(day) == weekday for weekday in range(1, 7)),
-        F.datediff(F.last_day(day), day) < _MONTH_END_DAYS,
-        F.datediff(day, F.lit(from_date)) / history_days,
-    ]
-    return array_to_vector(F.array(*(value.cast("double") for value in values))).alias("features")
+    weekdays = (day.weekday() == weekday for weekday in range(7))
+    return [1, *weekdays, is_among_last(_MONTH_END_DAYS), is_among_last(1), (day - from_date).days / history_days]
