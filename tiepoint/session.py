@@ -25,9 +25,15 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings, overridden by ``settings``."""
+    """Start a session with the recommended settings, overridden by ``settings``.
+
+    A local session that names no number of shuffle partitions gets one per core.
+    """
     builder = SparkSession.builder.appName("tiepoint").config(map=RECOMMENDED_SETTINGS)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -17,7 +17,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tiepoint-"))
+    context.setCheckpointDir(TemporaryFolder(Location(spark, tempfile.gettempdir())).path)
     return context.getCheckpointDir()
 
 

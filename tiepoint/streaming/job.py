@@ -7,7 +7,6 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tiepoint.session import is_local
 from tiepoint.sources.files import Location
 from tiepoint.sources.schemas import TABLES
 from tiepoint.sources.scratch import measured
@@ -39,8 +38,8 @@ def fixed_entities(staged_merchants: DataFrame) -> DataFrame:
 class StreamJob:
     """A job that keeps its tables and its checkpoint together under ``root``, and resumes from them.
 
-    Its state stays split into the ``spark.sql.shuffle.partitions`` of its first start, so on a cluster set
-    that for the size that the state will reach. A local session that sets none gets one per core.
+    Its state stays split into the ``spark.sql.shuffle.partitions`` of its first start, so set that for the
+    size that the state will reach.
 
     Args:
         interval: How often to look for changes, such as ``"5 minutes"``. Without one, the job works off
@@ -54,10 +53,7 @@ class StreamJob:
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        defaults = dict(_STATE_SETTINGS)
-        if is_local(self.spark):
-            defaults["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
-        with _STARTING, _unless_set(self.spark, defaults):
+        with _STARTING, _unless_set(self.spark, _STATE_SETTINGS):
             return writer.option("checkpointLocation", (self.root / "checkpoint").path).trigger(**trigger).start()
 
 
