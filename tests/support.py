@@ -2,6 +2,8 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from functools import cache
@@ -150,9 +152,27 @@ def final_plan(rows: DataFrame) -> str:
 
 
 def collect_scalable(rows: DataFrame) -> list:
-    """The rows of a query that runs no Python code or cross join, and forces no broadcast but the sieve's."""
+    """The rows of a query that runs no Python code or cross join, and forces no broadcast but of weighed keys."""
     execution = rows._jdf.queryExecution()
     assert not re.findall("Python|Pandas|Cartesian|NestedLoop", execution.executedPlan().toString())
     forced = re.findall("Join .*strategy=broadcast", execution.optimizedPlan().toString())
-    assert all("_word#" in join for join in forced)
+    assert all("LeftSemi" in join for join in forced)
     return rows.collect()
+
+
+@contextmanager
+def work_done(spark) -> Iterator[Counter]:
+    """Count the rows that Spark ``read`` from files, ``shuffled`` and ``wrote`` within the block."""
+    context, work = spark.sparkContext._jsc.sc(), Counter()
+
+    def mark() -> int:
+        spark.range(1).collect()
+        context.listenerBus().waitUntilEmpty()
+        tracker = spark.sparkContext.statusTracker()
+        return max(tracker.getJobInfo(max(tracker.getJobIdsForGroup())).stageIds)
+
+    first = mark() + 1
+    yield work
+    for number in range(first, mark()):
+        stage = context.statusStore().lastStageAttempt(number)
+        work.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords(), wrote=stage.outputRecords())

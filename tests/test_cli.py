@@ -4,7 +4,7 @@ import pytest
 
 from tests.support import approval, books_of, deliver, event, line, merchant, tuples, write_tables
 from tiepoint.cli import main
-from tiepoint.plans.close import rebuild
+from tiepoint.plans.close import rebuild, update
 from tiepoint.plans.warehouse import Run
 from tiepoint.schedule import CLOSE
 from tiepoint.sources.schemas import FEEDS
@@ -37,7 +37,14 @@ def test_from_csv_files_to_a_report(run, tmp_path, warehouse, capsys):
     assert warehouse.run_log.read().groupBy("output_fingerprint").count().first()["count"] == 2
 
     capsys.readouterr()
-    for command, expected in [("report", "MATCHED"), ("fingerprint", "row_count"), ("superseded", "=2025-04-20")]:
+    shown = {
+        "report": "MATCHED",
+        "fingerprint": "row_count",
+        "superseded": "=2025-04-20",
+        "log": "SUCCESS",
+        "catalog": "settlement_net less gl_net",
+    }
+    for command, expected in shown.items():
         assert run(f"{command} --output {output}") == 0
         assert expected in capsys.readouterr().out
 
@@ -48,6 +55,7 @@ def test_controls_fail_on_errors_but_not_on_warnings(run, tmp_path):
             tmp_path / str(status), settlement_events=[event("a", 5000, **overrides)], merchants=[merchant()]
         )
         assert run(f"controls --sources {folder} --output {folder}/out") == status
+        assert run(f"close --strict --sources {folder} --output {folder}/out") == status
 
 
 def test_month_end(run, spark, tmp_path, warehouse):
@@ -63,7 +71,7 @@ def test_month_end(run, spark, tmp_path, warehouse):
 
     assert run(f"close --sources {before} {output} {policy} --no-controls") == 0
     assert run(f"refresh --sources {after} {output} {policy} --since 2025-04-24") == 0
-    for command in ("certify", "snapshot", "drift"):
+    for command in ("certify", "snapshot", "drift", "retain"):
         assert run(f"{command} --sources {after} {output}") == 0
     assert run(f"freshness --sources {after}") == 0
     assert run(f"evidence {output} --invocation-id april") == 0
@@ -84,6 +92,19 @@ def test_investigations_explain_the_stored_figures(run, spark, tmp_path, warehou
     assert tuples(spark.read.parquet(f"{tmp_path}/match"), "record_id", "unexplained_amount") == [("stored", 70)]
 
 
+def test_matching_adds_up_to_the_stored_variance_after_later_lines_land(run, spark, tmp_path, warehouse):
+    events = [event("recent", 20), event("old", 35, "2025-01-05")]
+    lines = [line("part", 5, "2025-01-05"), line("rest", 30, "2025-01-05", landed_at="2025-04-25")]
+    rebuild(books_of(spark, events, lines[:1]), warehouse, Run.daily(CLOSE))
+    update(books_of(spark, events, lines), warehouse, Run.daily(CLOSE))
+    sources = write_tables(tmp_path / "sources", journal_entries=[*lines, line("recent", 20, landed_at="2025-05-02")])
+
+    assert run(f"match --sources {sources} --output {warehouse.root.path} --save {tmp_path}/match") == 0
+    unmatched = spark.read.parquet(f"{tmp_path}/match").where("unexplained_amount <> 0")
+    assert tuples(unmatched, "posting_date", "unexplained_amount") == tuples(warehouse.tieout.read(), "posting_date", "variance")
+    assert tuples(unmatched, "record_id") == [("CHANGED_SINCE_CLOSE",), ("recent",)]
+
+
 def test_a_named_query(run, small, capsys):
     assert run(f"query exception_rate_check {small}") == 0
     assert "exception_pct" in capsys.readouterr().out

@@ -5,14 +5,17 @@ from datetime import UTC, date, datetime, timedelta
 import pytest
 
 from tests.support import approval, books_of, event, frame, line, merchant, sources_of, ticket, tuples
+from tiepoint.audit.dictionary import describe_tables
 from tiepoint.ledger.books import Books
 from tiepoint.plans.certify import certify
-from tiepoint.plans.close import build_fact, close, rebuild
+from tiepoint.plans.close import build_fact, close, rebuild, stored_outputs
+from tiepoint.plans.drills import close_and_stop
 from tiepoint.plans.evidence import read_extract, write_extract
 from tiepoint.plans.gated import gated_close
 from tiepoint.plans.incremental import merge_recent_events
 from tiepoint.plans.refresh import apply_changes
-from tiepoint.plans.warehouse import Run
+from tiepoint.plans.retention import archive_runs, dispose_expired
+from tiepoint.plans.warehouse import Run, Warehouse
 
 FIRST, SECOND, THIRD = (Run.daily(datetime(2025, 4, 30, 8) + timedelta(days=days)) for days in range(3))
 LATER = {"source_updated_at": "2025-04-30 12:00"}
@@ -141,11 +144,58 @@ def test_certified_periods_survive_daily_runs_and_backfills(spark, warehouse):
             ("2025-04-02", "North", 100, "FINAL"),
             ("2025-04-20", "South", 200, "PROVISIONAL"),
         ]
-    assert tuples(warehouse.withheld_changes.read(), "invocation_id", "posting_date", "change_kind") == [
-        (run.invocation_id, "2025-04-20", "ADDED") for run in (SECOND, THIRD)
+    shown = ("invocation_id", "posting_date", "legal_entity", "currency", "change_kind", "settlement_adjustment")
+    assert tuples(warehouse.withheld_changes.read(), *shown) == [
+        (SECOND.invocation_id, "2025-04-20", "North", "USD", "ADDED", 100)
     ]
 
 
+def test_withheld_changes_show_both_sides_and_go_when_they_are_undone(spark, warehouse):
+    events, lines = [event("a", day="2025-03-02"), event("b")], [line("j", day="2025-03-02"), line("k")]
+    rebuild(books_of(spark, events, lines), warehouse, FIRST)
+    approvals = frame(spark, "period_approvals", [approval("2025-03-01"), approval("2025-04-01")])
+    certify(warehouse, frame(spark, "exception_resolutions", []), approvals)
+
+    def outstanding() -> list[tuple]:
+        nets = [f"{side}_net_{when}" for side in ("settlement", "gl") for when in ("before", "after")]
+        return tuples(warehouse.withheld_changes.read(), "posting_date", *nets, "gl_entry_count_after", "needs_booking")
+
+    events, lines = [*events, event("late", 30, "2025-03-02")], [*lines, line("late", 30, "2025-03-02")]
+    rebuild(books_of(spark, events, [*lines, line("nothing", 0)]), warehouse, SECOND)
+    march, april = ("2025-03-02", 100, 130, 100, 130, 2, True), ("2025-04-20", 100, 100, 100, 100, 2, False)
+    assert outstanding() == [march, april]
+    close(books_of(spark, events, lines), warehouse, THIRD, controls=False)
+    assert outstanding() == [march]
+
+
+def test_a_run_that_is_submitted_again_leaves_one_audit_trail(spark, warehouse, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(warehouse.run_log, "record", stop)
+        close(books_of(spark, [event("a")]), warehouse, FIRST)
+    close(books_of(spark, [event("a")]), warehouse, FIRST)
+    close(books_of(spark, [event("a"), event("b")]), warehouse, FIRST, full_refresh=True)
+    stored = (warehouse.run_log, warehouse.control_results, warehouse.fact)
+    assert [table.read().count() for table in stored] == [1, 102, 1]
+    with pytest.raises(RuntimeError, match="nothing to cut off"):
+        close_and_stop(books_of(spark), warehouse, FIRST)
+
+
+def test_descriptions_survive_updates_and_full_refreshes(spark, warehouse):
+    for run, events in zip((FIRST, SECOND, THIRD), ([], [event("a", merchant_id=None)], [event("b")]), strict=True):
+        close(books_of(spark, events), warehouse, run, full_refresh=run is THIRD, controls=False)
+        entries = {row[:2]: row for row in describe_tables(stored_outputs(Warehouse(warehouse.root))).collect()}
+        assert len({(relation, row.description.strip()) for (relation, _), row in entries.items()}) == 47
+        entity = entries["settlement_fact", "legal_entity"]
+        assert (entity.row_count, entity.null_count) == (len(events), run is SECOND)
+    assert entries["tieout", "variance_status"].check_names == "accepted_values,not_null"
+    assert entries["tieout", "variance_pct_of_gl"][2::2] == ("double", None, 1)
+    bare_file = spark.read.parquet(warehouse.fact.read().inputFiles()[0])
+    assert all(field.metadata["comment"] for field in bare_file.schema)
+
+
 def test_an_evidence_extract_is_never_overwritten(spark, warehouse):
     write_extract(warehouse, books_of(spark, [event("a")]).tieout, FIRST)
     with pytest.raises(FileExistsError):
@@ -158,3 +208,21 @@ def test_an_evidence_extract_is_never_overwritten(spark, warehouse):
 def test_an_invocation_id_cannot_leave_its_folder(invocation_id):
     with pytest.raises(ValueError, match="invocation id"):
         Run(invocation_id, date(2025, 5, 1), datetime(2025, 5, 1))
+
+
+def test_a_retention_pass_can_be_stopped_and_repeated(spark, warehouse, monkeypatch):
+    runs = [{"invocation_id": day, "loaded_at": f"2020-01-{day}", "variance": 1} for day in ("10", "20")]
+    evidence = frame(spark, "evidence_archive", runs * 2)
+    archive_runs(warehouse, evidence)
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(warehouse.archive, "amend", stop)
+        dispose_expired(warehouse, date(2027, 1, 15))
+    for _ in range(2):
+        dispose_expired(warehouse, date(2027, 1, 20))
+        archive_runs(warehouse, evidence)
+    assert tuples(warehouse.disposals.read(), "invocation_id", "archived_rows", "disposed_on") == [("10", 2, "2027-01-15")]
+    assert tuples(warehouse.archive.read(), *evidence.columns) == tuples(evidence.where("invocation_id = '20'"))

@@ -11,15 +11,17 @@ from tiepoint.catalog import all_queries
 
 QUERIES = all_queries()
 
-# These have no exact answer in SQL, and are tested by their properties or on held-out rows instead.
+# These have no exact answer in SQL, and are tested by hand-worked cases, by their properties or on held-out rows.
 TESTED_ELSEWHERE = {
     "active_merchant_estimates",
     "arrival_lag_quantiles",
     "assisted_investigation_notes",
     "daily_volume_forecast",
     "exception_symptoms",
+    "gated_daily_close",
     "pending_finalization_model",
     "root_cause_classifier",
+    "subledger_catalog",
     "variance_item_matching",
 }
 

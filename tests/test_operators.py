@@ -1,6 +1,7 @@
 """The skew-resistant operators give the same answers as their plain, single-window forms."""
 
 import random
+from datetime import date
 
 import pytest
 from pyspark.sql import Window
@@ -12,7 +13,7 @@ from tiepoint.operators.chains import follow_links
 from tiepoint.operators.frames import literal_rows
 from tiepoint.operators.intervals import lookup_valid_at
 from tiepoint.operators.joins import lookup, pick
-from tiepoint.operators.sequences import with_next, with_position, with_previous
+from tiepoint.operators.sequences import with_next, with_position, with_previous, with_running_totals
 from tiepoint.sources.raw import read_table
 
 
@@ -34,6 +35,13 @@ def test_neighbours_and_positions(spark):
     assert tuples(with_position(actual, ["key"], F.col("at").cast("date"), ["at"], "position")) == tuples(expected)
 
 
+def test_running_totals_over_sampled_ranges(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = stamps(spark, 5, 500)
+    expected = rows.selectExpr("*", "sum(offset) OVER (PARTITION BY key ORDER BY at)")
+    assert tuples(with_running_totals(rows, ["key"], None, ["at"], total=F.col("offset"))) == tuples(expected)
+
+
 def test_valid_range_lookup(spark):
     starts = stamps(spark, 2, 400)
     ranges = starts.where("key < 8").select(
@@ -67,11 +75,15 @@ def test_links_are_followed_to_the_end(spark):
     assert tuples(followed) == [(node, parent, *walk(node)) for node, parent in sorted(parents.items())]
 
 
-@pytest.mark.parametrize("sieve_words", [1, 1 << 10])
-def test_pick_is_exact_however_full_the_sieve_is(spark, sieve_words):
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(1_000, False), (100_000, True)])
+def test_pick_broadcasts_only_keys_within_the_limit(spark, configure, limit, is_broadcast):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     history = spark.range(2000).selectExpr("nullif(id DIV 2, 0) AS key")
-    listed = "key IS NULL OR key % 7 = 0"
-    assert tuples(pick(history, history.where(listed), sieve_words)) == tuples(history.where(listed))
+    listed = history.where("key IS NULL OR key % 7 = 0")
+    picked = pick(history, listed, limit)
+    assert tuples(picked) == tuples(listed)
+    assert ("Broadcast" in final_plan(picked)) == is_broadcast
+    assert pick(history, history.where("key < 0"), limit).isEmpty()
 
 
 def test_null_keys_match_only_on_request(spark):
@@ -108,17 +120,18 @@ def test_streams_and_batches_choose_the_same_winner(spark, hostile, feed):
     assert tuples(least.select(precedence.key, "v.*"), *columns) == tuples(precedence.latest(versions), *columns)
 
 
-def test_a_timeline_is_the_same_whichever_records_count_as_crowded(spark, hostile):
+def test_a_timeline_is_that_of_a_plain_window(spark, hostile):
     versions = standardize_journal(read_table(spark, hostile, "journal_entries")).drop("landed_at")
-    plain, mixed = (JOURNAL_VERSIONS.timeline(versions, F.col("memo"), limit) for limit in (10**6, 3))
-    assert tuples(mixed) == tuples(plain)
+    best = JOURNAL_VERSIONS.latest(versions.where("created_at IS NOT NULL"), "created_at")
+    expected = best.selectExpr("*", "lag(memo) OVER (PARTITION BY je_id ORDER BY created_at)")
+    assert tuples(JOURNAL_VERSIONS.timeline(versions, F.col("memo"))) == tuples(expected)
 
 
-@pytest.mark.parametrize("stamped", ["created_at > '2025-04-01'", "created_at IS NULL", "false"])
-def test_contenders_decide_like_the_whole_log(spark, hostile, stamped):
+@pytest.mark.parametrize("since", [None, date(2025, 4, 15), date(2025, 4, 29)])
+def test_contenders_decide_like_the_whole_log(spark, hostile, since):
     versions = standardize_journal(read_table(spark, hostile, "journal_entries")).drop("landed_at")
-    wanted = F.expr(f"posting_date >= '2025-04-15' AND ({stamped} OR created_at >= '2025-04-29')")
-    contenders = JOURNAL_VERSIONS.contenders(versions, wanted)
+    wanted = F.expr("posting_date >= '2025-04-15'")
+    contenders = JOURNAL_VERSIONS.contenders(versions, wanted, since)
     assert contenders.count() < versions.count()
     assert tuples(JOURNAL_VERSIONS.latest(contenders).where(wanted)) == tuples(
         JOURNAL_VERSIONS.latest(versions).where(wanted)

@@ -8,8 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import tuples
+from tests.support import tuples, work_done
 from tiepoint.operators.upsert import upsert
+from tiepoint.sources import keyed, tables
+from tiepoint.sources.keyed import KeyedTable
 from tiepoint.sources.scratch import Scratch, shared_folder
 from tiepoint.sources.tables import BatchLog, DatedTable, Table
 
@@ -21,8 +23,8 @@ def dated(spark, rows):
 
 
 @pytest.fixture
-def table(spark, place) -> DatedTable:
-    stored = DatedTable(place / "table", "day")
+def table(spark, place) -> KeyedTable:
+    stored = KeyedTable(place / "it's a table", "day", "id", "n")
     stored.replace(dated(spark, FIRST))
     return stored
 
@@ -32,13 +34,50 @@ def test_upsert_moves_deletes_and_leaves_other_dates_alone(spark, table):
     rows = dated(spark, [("a", "2025-01-02", 9), ("c", "2025-01-03", 3), (None, "2025-01-04", 5)])
     keys = rows.select("id").union(spark.sql("SELECT 'd'"))
 
-    assert upsert(table, rows, keys) == {"2025-01-01", "2025-01-02", "2025-01-04", None}
+    assert upsert(table, rows, keys, table.dates_holding(keys)) == {"2025-01-01", "2025-01-02", "2025-01-04", None}
     assert tuples(table.read()) == [(None, "2025-01-04", 5), ("a", "2025-01-02", 9), *FIRST[1:3]]
     assert table.read_dates({"2025-01-03"}).inputFiles() == untouched
-    assert upsert(table, rows, keys) == set()
+    assert upsert(table, rows, keys, table.dates_holding(keys)) == set()
     assert table.version() == 2
 
 
+def test_new_records_are_appended_until_their_date_is_fragmented(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FOLDERS_PER_DATE", 3)
+    files = [set(table.read_dates({"2025-01-01"}).inputFiles())]
+    for name in "xyz":
+        rows = dated(spark, [(name, "2025-01-01", 0)])
+        upsert(table, rows, rows.select("id"), table.dates_holding(rows))
+        files.append(set(table.read_dates({"2025-01-01"}).inputFiles()))
+    assert files[0] < files[1] < files[2] and len(files[3]) == 1
+    assert table.read().count() == 7
+
+
+def test_the_greatest_stamp_follows_deletions_and_costs_no_scan(spark, table):
+    upsert(table, dated(spark, []), spark.sql("SELECT 'd' AS id"), {None})
+    with work_done(spark) as work:
+        assert table.greatest_stamp() == "3"
+    assert not work
+
+
+def test_the_directory_grows_with_the_table_and_is_never_shuffled(spark, table, monkeypatch, configure):
+    monkeypatch.setattr(keyed, "BUCKET_KEYS", 1000)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table.amend(spark.range(3000).selectExpr("string(id) AS id", "DATE '2025-02-01' AS day", "0 AS n"))
+    keys = spark.sql("VALUES ('b'), ('d'), ('17'), ('unknown') AS t(id)")
+    with work_done(spark) as work:
+        assert table.dates_holding(keys) == {"2025-01-02", None, "2025-02-01"}
+    assert work["shuffled"] < 10
+    assert ["/_keys/" in folder for folder in table.superseded()] == [True]
+    assert [listed.name for listed in spark.catalog.listTables() if not listed.isTemporary] == []
+
+
+def test_a_plain_dated_table_can_become_a_keyed_one(spark, place):
+    DatedTable(place / "table", "day").replace(dated(spark, FIRST))
+    table = KeyedTable(place / "table", "day", "id", "n")
+    assert (table.greatest_stamp(), table.dates_holding(spark.sql("SELECT 'a' AS id"))) == ("4", {"2025-01-01"})
+    assert tuples(table.read()) == FIRST
+
+
 def test_a_failed_write_is_never_seen(spark, table):
     failing = dated(spark, FIRST).withColumn("n", F.expr("if(n = 3, raise_error('cut off'), 0)"))
     with pytest.raises(Exception, match="cut off"):
@@ -76,7 +115,7 @@ def test_a_heavy_date_is_written_by_several_tasks(spark, place, configure):
 
 
 def test_a_summary_has_one_sorted_file_per_date(spark, place):
-    table = DatedTable(place / "table", "day", ["id"], one_file_per_date=True)
+    table = DatedTable(place / "table", "day", ["id"], one_file_per_date=True, descriptions={"id": "A name."})
     table.replace(dated(spark, [(name, "2025-01-01", 1) for name in "cadb"]))
     (file,) = table.read().inputFiles()
     assert pq.ParquetFile(urlparse(file).path).read()["id"].to_pylist() == list("abcd")
@@ -95,7 +134,7 @@ def test_a_batch_is_recorded_once(spark, place):
     log = BatchLog(place / "log", "id bigint")
     assert tuples(log.read()) == []
     log.record(0, spark.range(2))
-    assert log.record(0, spark.range(5)).count() == 2
+    log.record(0, spark.range(5))
     assert tuples(log.read()) == [(0, 0), (1, 0)]
 
 

@@ -6,8 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import books_of, deliver, event, line, merchant, tuples
+from tests.support import books_of, deliver, event, line, merchant, tuples, work_done
 from tiepoint.ledger.books import Books
+from tiepoint.sources import tables
 from tiepoint.sources.files import Location
 from tiepoint.sources.schemas import EVENTS, FEEDS, JOURNAL, MERCHANTS
 from tiepoint.streaming.alerts import VarianceAlerts
@@ -50,6 +51,43 @@ def test_a_worse_version_cannot_undo_a_retraction(spark, place, inbox):
         assert tuples(job.fact.read(), "event_id", "accounting_date") == expected
 
 
+def test_a_redelivery_writes_nothing_and_a_new_event_rewrites_nothing(spark, place, inbox):
+    job, merchants, files = LiveFact(place / "job"), books_of(spark).staged_merchants, []
+    for rows in ([event("a"), event("b")], [event("a"), event("b", 1, source_updated_at="2025-01-01")], [event("c")]):
+        deliver(inbox, EVENTS, rows)
+        job.start(read_changes(spark, str(inbox), EVENTS), merchants).awaitTermination()
+        files.append(set(job.fact.read().inputFiles()))
+    assert files[0] == files[1] < files[2]
+    assert (job.fact.version(), job.fact.read().count()) == (2, 3)
+
+
+def test_merchant_changes_do_not_read_the_movements(spark, place, inbox):
+    job, events = LiveTieout(place / "job"), [event(str(n), day=f"2025-04-0{n % 5 + 1}") for n in range(2000)]
+
+    def drain(feed: str, rows: list) -> None:
+        deliver(inbox, feed, rows)
+        job.start({feed: read_changes(spark, str(inbox), feed) for feed in FEEDS}).awaitTermination()
+
+    deliver(inbox, MERCHANTS, [merchant()])
+    drain(EVENTS, events)
+    for change in (merchant("mer_2"), merchant("mer_1", "South", "2025-04-10")):
+        with work_done(spark) as work:
+            drain(MERCHANTS, [change])
+        assert 0 < work["read"] < 100
+    assert set(tuples(job.tieout.read(), "legal_entity", "settlement_event_count")) == {("South", 400)}
+
+
+def test_old_movements_are_folded_and_a_late_correction_still_counts(spark, place, inbox, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FOLDERS_PER_DATE", 2)
+    job = LiveTieout(place / "job")
+    for year in (2025, 2026, 2027):
+        deliver(inbox, EVENTS, [event("a", year, source_updated_at=f"{year}-05-01")])
+        job.start({EVENTS: read_changes(spark, str(inbox), EVENTS)}).awaitTermination()
+    assert tuples(job.movements.table.read(), "amount", "records") == [(2027, 1)]
+    assert tuples(job.merchant_totals.table.read(), "net", "records") == [(2027, 1)]
+    assert tuples(job.tieout.read(), "settlement_net", "settlement_event_count") == [(2027, 1)]
+
+
 def test_any_order_and_interleaving_gives_the_batch_tieout(spark, place, inbox, hostile):
     dice, job = random.Random(5), LiveTieout(place / "job")
     logs = {feed: pq.read_table(f"{hostile}/{feed}.parquet").to_pylist() for feed in FEEDS}

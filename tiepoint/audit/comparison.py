@@ -3,11 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiepoint.functions.money import total
+from tiepoint.functions.money import TOTAL, total, total_or_zero
+from tiepoint.ledger.tieout import GRAIN
 from tiepoint.operators.frames import stack_labelled
 
 UNCHANGED = "UNCHANGED"
 
+_BUILDS = ("before", "after")
+
 
 def compare_tieouts(before: DataFrame, after: DataFrame) -> DataFrame:
     """Per ``tieout_key``, whether it was added or removed, or changed in result or in lineage.
@@ -15,33 +18,44 @@ def compare_tieouts(before: DataFrame, after: DataFrame) -> DataFrame:
     A key has several rows only where spellings of one grain differ in case or padding, or where a grain
     with a null appears once per side, so its hashes are compared as short sorted lists.
     """
+    return (
+        stack_labelled({"before": before, "after": after}, "build")
+        .groupBy("tieout_key", "posting_date")
+        .agg(
+            _change_kind(),
+            _differs("evidence_hash").alias("evidence_changed"),
+            _differs("tieout_fingerprint").alias("lineage_changed"),
+            *(total(_of(build, "variance")).alias(f"variance_{build}") for build in _BUILDS),
+        )
+    )
 
-    def of(build: str, column: str) -> Column:
-        return F.when(F.col("build") == build, F.col(column))
-
-    def absent_from(build: str) -> Column:
-        return F.count(of(build, "build")) == 0
 
-    def differs(column: str) -> Column:
-        old, new = (F.sort_array(F.collect_list(of(build, column))) for build in ("before", "after"))
-        return F.when(~absent_from("before") & ~absent_from("after"), old != new)
+def grain_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each grain that differs, with its nets, variance and counts before and after, and what each side moved by.
 
-    change_kind = (
-        F.when(absent_from("before"), "ADDED")
-        .when(absent_from("after"), "REMOVED")
-        .when(differs("evidence_hash") | differs("tieout_fingerprint"), "CHANGED")
-        .otherwise(UNCHANGED)
-    )
+    An absent row counts as zero. ``needs_booking`` is false where only counts or lineage changed, and
+    ``change_hash`` identifies the grain's new state.
+    """
+    figures = [
+        *((name, total_or_zero) for name in ("settlement_net", "gl_net", "variance")),
+        *((name, lambda count: F.zeroifnull(F.sum(count))) for name in ("settlement_event_count", "gl_entry_count")),
+    ]
+    state = F.concat_ws("|", _sorted("after", "evidence_hash"), _sorted("after", "tieout_fingerprint"))
+    moves = {
+        f"{side}_adjustment": (F.col(f"{side}_net_after") - F.col(f"{side}_net_before")).cast(TOTAL)
+        for side in ("settlement", "gl")
+    }
     return (
         stack_labelled({"before": before, "after": after}, "build")
-        .groupBy("tieout_key", "posting_date")
+        .groupBy("tieout_key", *GRAIN)
         .agg(
-            change_kind.alias("change_kind"),
-            differs("evidence_hash").alias("evidence_changed"),
-            differs("tieout_fingerprint").alias("lineage_changed"),
-            total(of("before", "variance")).alias("variance_before"),
-            total(of("after", "variance")).alias("variance_after"),
+            _change_kind(),
+            F.sha2(state, 256).alias("change_hash"),
+            *(add_up(_of(build, name)).alias(f"{name}_{build}") for name, add_up in figures for build in _BUILDS),
         )
+        .where(F.col("change_kind") != UNCHANGED)
+        .withColumns(moves)
+        .withColumn("needs_booking", F.expr("settlement_adjustment <> 0 OR gl_adjustment <> 0"))
     )
 
 
@@ -70,3 +84,29 @@ def fact_drift(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
         .select("event_id", drift.alias("drift"), *shown)
         .where(F.isnotnull("drift"))
     )
+
+
+def _of(build: str, column: str) -> Column:
+    return F.when(F.col("build") == build, F.col(column))
+
+
+def _sorted(build: str, column: str) -> Column:
+    return F.sort_array(F.collect_list(_of(build, column)))
+
+
+def _absent_from(build: str) -> Column:
+    return F.count(_of(build, "build")) == 0
+
+
+def _differs(column: str) -> Column:
+    return F.when(~_absent_from("before") & ~_absent_from("after"), _sorted("before", column) != _sorted("after", column))
+
+
+def _change_kind() -> Column:
+    return (
+        F.when(_absent_from("before"), "ADDED")
+        .when(_absent_from("after"), "REMOVED")
+        .when(_differs("evidence_hash") | _differs("tieout_fingerprint"), "CHANGED")
+        .otherwise(UNCHANGED)
+        .alias("change_kind")
+    )

@@ -15,6 +15,7 @@ from tiepoint.analysis.matching import match_items
 from tiepoint.analysis.notes import draft_notes
 from tiepoint.analysis.symptoms import diagnose
 from tiepoint.audit.comparison import fact_drift
+from tiepoint.audit.dictionary import describe_tables
 from tiepoint.audit.summary import replay_fingerprint
 from tiepoint.catalog import all_queries
 from tiepoint.controls import feeds
@@ -23,11 +24,12 @@ from tiepoint.ledger.books import Books
 from tiepoint.ledger.tieout import first_page
 from tiepoint.ledger.views import publish_views
 from tiepoint.plans.certify import certify
-from tiepoint.plans.close import check_close, close
+from tiepoint.plans.close import check_close, close, stored_outputs
 from tiepoint.plans.evidence import log_run, write_extract
 from tiepoint.plans.gated import gated_close
 from tiepoint.plans.loading import load_extracts, snapshot_merchants
 from tiepoint.plans.refresh import apply_changes
+from tiepoint.plans.retention import archive_runs, dispose_expired, retention_register
 from tiepoint.plans.stored_books import StoredBooks
 from tiepoint.plans.warehouse import Run, Warehouse
 from tiepoint.policy import STANDARD, Policy
@@ -106,14 +108,17 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     return args.command(Invocation(spark or build_session(dict(args.conf)), args)) or 0
 
 
-def _close(call: Invocation) -> None:
+def _close(call: Invocation) -> int:
     """Build or update the fact and the tie-out, record the controls, and log the run."""
+    if call.warehouse.run_log.has(call.run.invocation_id):
+        print(f"{call.run.invocation_id} has already been logged; nothing was changed")
     close(call.books, call.warehouse, call.run, full_refresh=call.args.full_refresh, controls=call.args.controls)
+    return _exit_status(call.warehouse.control_results.read(call.run.invocation_id)) if call.args.strict else 0
 
 
 def _gated_close(call: Invocation) -> int:
-    """Build in full with blocking controls; fail if any relation did not pass."""
-    outcomes = gated_close(call.books, call.warehouse, call.run)
+    """Build or update with blocking controls; fail if any relation did not pass."""
+    outcomes = gated_close(call.books, call.warehouse, call.run, full_refresh=call.args.full_refresh)
     for outcome in outcomes:
         print(f"{outcome.outcome:8}{outcome.model_name}")
     return 0 if all(outcome.passed for outcome in outcomes) else FAILURE
@@ -131,6 +136,10 @@ def _controls(call: Invocation) -> int:
     results = check_close(call.books, call.warehouse, call.run)
     summarize_results(results).orderBy("relation_name").show(truncate=False)
     call.present(results.where(F.col("status") != PASS))
+    return _exit_status(results)
+
+
+def _exit_status(results: DataFrame) -> int:
     return 0 if results.where(F.col("status") == ERROR).isEmpty() else FAILURE
 
 
@@ -170,6 +179,27 @@ def _report(call: Invocation) -> None:
     call.present(first_page(call.warehouse.tieout.read(), call.args.limit))
 
 
+def _log(call: Invocation) -> None:
+    """Show the run log, latest run first."""
+    if call.warehouse.run_log.exists():
+        call.present(call.warehouse.run_log.read().orderBy(F.desc("run_started_at_utc"), "invocation_id"))
+    else:
+        print("no run has been logged")
+
+
+def _catalog(call: Invocation) -> None:
+    """Show what each column of the stored fact and tie-out holds, how it is checked, and how often it is null."""
+    call.present(describe_tables(stored_outputs(call.warehouse)))
+
+
+def _retain(call: Invocation) -> None:
+    """Archive new evidence runs, remove those past their retention, and show the register."""
+    evidence = read_table(call.spark, call.args.sources, "evidence_archive")
+    archive_runs(call.warehouse, evidence, call.policy.retention_years)
+    dispose_expired(call.warehouse, call.run.run_date)
+    call.present(retention_register(call.warehouse))
+
+
 def _fingerprint(call: Invocation) -> None:
     """Show the stored tie-out's row count and fingerprint, to compare two runs."""
     call.present(replay_fingerprint(call.warehouse.tieout.read()))
@@ -289,9 +319,11 @@ def _parser() -> ArgumentParser:
 
     job = (sources, output, policy, run)
     closing = add("close", _close, *job)
-    closing.add_argument("--full-refresh", action="store_true", help="rebuild all uncertified history")
-    closing.add_argument("--no-controls", dest="controls", action="store_false", help="leave them to a later run")
-    add("gated-close", _gated_close, *job)
+    checking = closing.add_mutually_exclusive_group()
+    checking.add_argument("--no-controls", dest="controls", action="store_false", help="leave them to a later run")
+    checking.add_argument("--strict", action="store_true", help="store everything, but fail if a control gives an error")
+    for building in (closing, add("gated-close", _gated_close, *job)):
+        building.add_argument("--full-refresh", action="store_true", help="rebuild all uncertified history")
     add("refresh", _refresh, *job).add_argument("--since", type=datetime.fromisoformat, required=True)
     add("controls", _controls, *job, shown)
     add("freshness", _freshness, sources, policy, run, shown)
@@ -300,6 +332,9 @@ def _parser() -> ArgumentParser:
     add("certify", _certify, sources, output, shown)
     add("evidence", _evidence, output, run)
     add("report", _report, output, shown)
+    add("log", _log, output, shown)
+    add("catalog", _catalog, output, shown)
+    add("retain", _retain, *job, shown)
     add("fingerprint", _fingerprint, output, shown)
     add("drift", _drift, sources, output, policy, shown)
     add("notes", _notes, sources, output, policy, shown)

@@ -1,13 +1,13 @@
-"""Kinds of check, and their evaluation in one pass over each relation."""
+"""Kinds of check, and their evaluation."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from enum import StrEnum, auto
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiepoint.operators.frames import literal_rows, stack
+from tiepoint.operators.frames import stack
 
 PASS, WARN, ERROR = "pass", "warn", "error"
 WHOLE_ROW = "*"
@@ -38,6 +38,11 @@ class Check:
     severity: str = ERROR
     max_pct: float | None = None
 
+    @property
+    def counts_rows(self) -> bool:
+        """Whether it is enough to count the findings, without telling their values apart."""
+        return self.tally in (Tally.ROWS, Tally.EXCESS_SHARE)
+
 
 def not_null(column: str) -> Check:
     """Fails once for each row without a value."""
@@ -51,7 +56,7 @@ def unique(column: str) -> Check:
 
 def accepted_values(column: str, values: Sequence[str]) -> Check:
     """Fails once for each distinct non-null value outside the list."""
-    listed = ", ".join("'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'" for value in values)
+    listed = ", ".join(map(_quoted, values))
     finding = f"if(`{column}` IN ({listed}), NULL, CAST(`{column}` AS STRING))"
     return Check("accepted_values", column, finding, Tally.DISTINCT_VALUES)
 
@@ -75,47 +80,36 @@ def at_most_pct(name: str, condition: str, max_pct: float, severity: str = ERROR
 def evaluate(relations: Mapping[str, DataFrame], checks: Mapping[str, Sequence[Check]]) -> DataFrame:
     """One row per check declared for one of ``relations``: the rows checked, the failures and the status.
 
-    Each relation is read once, whatever its number of checks. Its findings are counted before the shuffle,
-    so only the keys of uniqueness checks travel in bulk, and a very frequent value travels as one row.
+    All checks that count rows are one conditional aggregate per relation. Only keys and codes are grouped, and they
+    are counted before the shuffle, so a very frequent value travels as one row.
     """
-    population = never("population", "true")
-    declared, findings = [], []
-    for name, rows in relations.items():
-        own = [population, *checks[name]]
-        array = f"array({', '.join(check.finding for check in own)})"
-        found = rows.select(F.posexplode(F.expr(array)).alias("position", "finding"))
-        findings.append(found.select((F.col("position") + len(declared)).alias("check_no"), "finding"))
-        declared += [
-            (number, name, check.name, check.column, check.tally, check.severity, check.max_pct)
-            for number, check in enumerate(own, start=len(declared))
-        ]
-
-    tallies = (
-        stack(findings)
-        .where(F.isnotnull("finding"))
-        .groupBy("check_no", "finding")
-        .count()
-        .groupBy("check_no")
-        .agg(
-            F.sum("count").alias(Tally.ROWS),
-            F.count("*").alias(Tally.DISTINCT_VALUES),
-            F.count_if(F.col("count") > 1).alias(Tally.REPEATED_VALUES),
+    counted = [_count_rows(name, rows, checks[name]) for name, rows in relations.items()]
+    values = [
+        _found_values(name, rows, checks[name])
+        for name, rows in relations.items()
+        if not all(check.counts_rows for check in checks[name])
+    ]
+    if values:
+        occurrences = stack(values).groupBy("relation_name", "check_no", "allowed", "finding").count()
+        counted.append(occurrences.where("count > allowed").selectExpr("relation_name", "check_no", "1L AS failures"))
+
+    failures = F.col("failures")
+    return (
+        stack(counted)
+        .groupBy("relation_name", "check_no")
+        .agg(F.max("declared").alias("declared"), F.sum(failures).alias("failures"))
+        .select(
+            *("relation_name", "declared.check_name", "declared.column_name", "declared.checked_rows", failures),
+            F.when(failures > 0, F.col("declared.severity")).otherwise(PASS).alias("status"),
         )
     )
-    declarations = literal_rows(
-        tallies.sparkSession,
-        declared,
-        "check_no int, relation_name string, check_name string, column_name string, "
-        "tally string, severity string, max_pct double",
-    )
-    return _verdicts(declarations.join(tallies, "check_no", "left").fillna(0))
 
 
 def violations(rows: DataFrame, check: Check) -> DataFrame:
     """What is behind a check's failures: the offending values with their counts, or else the rows."""
     finding = F.expr(check.finding)
     found = rows.where(finding.isNotNull())
-    if check.tally in (Tally.ROWS, Tally.EXCESS_SHARE):
+    if check.counts_rows:
         return found
     values = found.groupBy(finding.alias("value")).agg(F.count("*").alias("row_count"))
     return values.where("row_count > 1") if check.tally is Tally.REPEATED_VALUES else values
@@ -165,23 +159,32 @@ def _flag(condition: str) -> str:
     return f"if({condition}, '', NULL)"
 
 
-def _verdicts(tallied: DataFrame) -> DataFrame:
-    """Turn tallies into results. The first check of each relation only counts its rows."""
-    relation = Window.partitionBy("relation_name").orderBy("check_no")
-    excess = F.col(Tally.ROWS) * 100 > F.col("max_pct") * F.col("checked_rows")
-    failures = F.coalesce(*(F.when(F.col("tally") == tally.value, F.col(tally)) for tally in Tally))
-    return (
-        tallied.withColumns(
-            {"checked_rows": F.first(Tally.ROWS).over(relation), "position": F.row_number().over(relation)}
-        )
-        .where("position > 1")
-        .withColumn(Tally.EXCESS_SHARE, excess.cast("bigint"))
-        .select(
-            "relation_name",
-            "check_name",
-            "column_name",
-            "checked_rows",
-            failures.alias("failures"),
-            F.when(failures > 0, F.col("severity")).otherwise(PASS).alias("status"),
-        )
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _count_rows(name: str, rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """A row for each of a relation's checks, with the failures of those that count rows."""
+
+    def result(number: int, check: Check) -> str:
+        failures = f"count({check.finding})" if check.counts_rows else "0L"
+        if check.tally is Tally.EXCESS_SHARE:
+            failures = f"BIGINT(100 * {failures} > {check.max_pct} * count(*))"
+        declared = f"""struct({_quoted(check.name)} AS check_name, {_quoted(check.column)} AS column_name,
+            {_quoted(check.severity)} AS severity, count(*) AS checked_rows)"""
+        return f"struct({number} AS check_no, {declared} AS declared, {failures} AS failures) AS check_{number}"
+
+    results = rows.selectExpr(*(result(number, check) for number, check in enumerate(checks)))
+    return results.unpivot([], None, "heading", "result").select(F.lit(name).alias("relation_name"), "result.*")
+
+
+def _found_values(name: str, rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """The keys and unknown codes of a relation, each with how often its check has ``allowed`` it to occur."""
+    findings = ", ".join(
+        f"""struct({number} AS check_no, {int(check.tally is Tally.REPEATED_VALUES)} AS allowed,
+            {check.finding} AS finding)"""
+        for number, check in enumerate(checks)
+        if not check.counts_rows
     )
+    found = rows.selectExpr(f"{_quoted(name)} AS relation_name", f"inline(array({findings}))")
+    return found.where(F.isnotnull("finding"))

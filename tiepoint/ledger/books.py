@@ -1,14 +1,17 @@
 """All relations of the close as lazy DataFrames over one set of sources."""
 
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tiepoint.concurrency import together
 from tiepoint.ledger import history, staging, subledger
 from tiepoint.ledger.tieout import tie_out
 from tiepoint.policy import STANDARD, Policy
 from tiepoint.sources.raw import Sources
+from tiepoint.sources.schemas import EVENTS, FEEDS, JOURNAL, MERCHANTS
+from tiepoint.sources.scratch import Scratch
 
 
 class Books:
@@ -17,12 +20,23 @@ class Books:
     def __init__(self, sources: Sources, policy: Policy = STANDARD):
         self.sources = sources
         self.policy = policy
+        self._held: dict[str, DataFrame] = {}
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str, policy: Policy = STANDARD) -> Self:
         """The books over the landed Parquet tables in ``folder``."""
         return cls(Sources.read(spark, folder), policy)
 
+    def held(self, scratch: Scratch) -> "Books":
+        """The same books with each record's current version chosen now, once for all the actions that follow."""
+
+        def hold(feed: str) -> DataFrame:
+            return scratch.hold(self._current(feed))
+
+        books = Books(self.sources, self.policy)
+        books._held = dict(zip(FEEDS, together(scratch.spark, *(partial(hold, feed) for feed in FEEDS)), strict=True))
+        return books
+
     def by_name(self, *names: str) -> dict[str, DataFrame]:
         """Some of the relations below, under their names."""
         return {name: getattr(self, name) for name in names}
@@ -30,17 +44,17 @@ class Books:
     @cached_property
     def staged_events(self) -> DataFrame:
         """The current version of every event."""
-        return staging.stage_events(self.sources.settlement_events)
+        return staging.with_event_lineage(self._current(EVENTS))
 
     @cached_property
     def staged_journal(self) -> DataFrame:
         """The current version of every journal line."""
-        return staging.stage_journal(self.sources.journal_entries)
+        return staging.with_journal_lineage(self._current(JOURNAL))
 
     @cached_property
     def staged_merchants(self) -> DataFrame:
         """The current version of every merchant."""
-        return staging.stage_merchants(self.sources.merchants)
+        return staging.with_merchant_lineage(self._current(MERCHANTS))
 
     @cached_property
     def final_events(self) -> DataFrame:
@@ -81,3 +95,10 @@ class Books:
     def tieout(self) -> DataFrame:
         """Settlements against the ledger, one row per grain."""
         return tie_out(self.signed_events, self.payable_entries, self.policy.high_priority_variance)
+
+    def _current(self, feed: str) -> DataFrame:
+        if feed in self._held:
+            return self._held[feed]
+        precedence = staging.VERSIONS_BY_FEED[feed]
+        versions = staging.STANDARDIZERS[feed](self.sources.feed(feed))
+        return precedence.latest(versions).select(precedence.key, *precedence.columns)

@@ -38,7 +38,7 @@ def staged_journal(spark: SparkSession, folder: str) -> DataFrame:
 
 def staged_merchants(spark: SparkSession, folder: str) -> DataFrame:
     """The standardized current version of each merchant, with lineage."""
-    return staging.stage_merchants(read_table(spark, folder, "merchants"))
+    return Books.read(spark, folder).staged_merchants
 
 
 def signed_events(spark: SparkSession, folder: str) -> DataFrame:

@@ -136,7 +136,12 @@ def with_event_lineage(winners: DataFrame) -> DataFrame:
 
 def stage_journal(raw: DataFrame) -> DataFrame:
     """The current version of each journal line, on any account, with lineage."""
-    return JOURNAL_VERSIONS.latest(standardize_journal(raw)).select(
+    return with_journal_lineage(JOURNAL_VERSIONS.latest(standardize_journal(raw)))
+
+
+def with_journal_lineage(winners: DataFrame) -> DataFrame:
+    """Staged journal lines from standardized versions that are already known to be current."""
+    return winners.select(
         "je_id",
         "posting_date",
         "account",
@@ -151,9 +156,9 @@ def stage_journal(raw: DataFrame) -> DataFrame:
     )
 
 
-def stage_merchants(raw: DataFrame) -> DataFrame:
-    """The current version of each merchant, with lineage."""
-    return MERCHANT_VERSIONS.latest(standardize_merchants(raw)).select(
+def with_merchant_lineage(winners: DataFrame) -> DataFrame:
+    """Staged merchants from standardized versions that are already known to be current."""
+    return winners.select(
         "merchant_id",
         "merchant_name",
         "legal_entity",

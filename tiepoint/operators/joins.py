@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The most rows that a sieve can have, each with one 64-bit word, however many keys went into it.
-SIEVE_WORDS = 1 << 22
+# The most that a list of keys may weigh to be broadcast, and what a key weighs in a hash table besides its text.
+MAX_BROADCAST_BYTES = 128 << 20
+KEY_OVERHEAD_BYTES = 96
 
 
 def lookup(
@@ -39,17 +40,17 @@ def lookup(
     return joined.drop(*probes.values())
 
 
-def pick(history: DataFrame, keys: DataFrame, sieve_words: int = SIEVE_WORDS) -> DataFrame:
+def pick(history: DataFrame, keys: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """The rows of a large ``history`` that are listed in ``keys``, which holds just the key columns.
 
-    A day's keys can be too many to broadcast, and a plain semi-join would then shuffle all history. So the
-    keys are first folded into a sieve, a blocked Bloom filter of bounded size, which is broadcast. It stops
-    most unlisted rows at the scan, and an exact join removes the rest. Null is a key like any other.
+    The keys are weighed first. Within the limit they are broadcast, and history is filtered where it is read.
+    Beyond it both sides are shuffled, so narrow history down beforehand. Null is a key like any other.
     """
-    digest = f"xxhash64({', '.join(f'`{key}`' for key in keys.columns)})"
-    word = F.expr(f"pmod({digest}, {sieve_words})")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({digest}, {at}) & 63))" for at in (40, 46, 52)))
-    sieve = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    likely = history.join(F.broadcast(sieve), passes, "left_semi")
-    return lookup(likely, keys.distinct(), keys.columns, "left_semi", match_nulls=True)
+    listed = F.broadcast(keys) if can_broadcast(keys, max_broadcast_bytes) else keys.distinct()
+    return lookup(history, listed, keys.columns, "left_semi", match_nulls=True)
+
+
+def can_broadcast(keys: DataFrame, max_bytes: int) -> bool:
+    """Whether a hash table of ``keys``, which are computed to find out, would stay within ``max_bytes``."""
+    weight = 2 * F.octet_length(F.concat_ws("", *keys.columns)).cast("bigint") + KEY_OVERHEAD_BYTES
+    return (keys.agg(F.sum(weight)).first()[0] or 0) <= max_bytes

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiepoint.functions.clock import SECONDS_PER_HOUR, period_number
+from tiepoint.sources.scratch import checkpoint
 
 
 def with_previous(rows: DataFrame, key: str, stamp: str, value: Column, name: str) -> DataFrame:
@@ -27,11 +28,28 @@ def with_position(
     rows: DataFrame, keys: Sequence[str], slice_of: Column, order: Sequence[str], name: str
 ) -> DataFrame:
     """Number the rows of each group from 1, ordered by ``slice_of`` and then by ``order``."""
+    return with_running_totals(rows, keys, slice_of, order, **{name: F.lit(1)})
+
+
+def with_running_totals(
+    rows: DataFrame, keys: Sequence[str], slice_of: Column | None, order: Sequence[str], **amounts: Column
+) -> DataFrame:
+    """Add each group's total of the named ``amounts`` up to and including the row, by ``slice_of`` and ``order``.
+
+    Where no expression cuts the order evenly, pass none, and the rows are cut into sampled ranges first.
+    """
+    if slice_of is None:
+        ranged = checkpoint(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+        return with_running_totals(ranged, keys, F.col("_range"), order, **amounts).drop("_range")
+
     sliced = rows.withColumn("_slice", F.struct(F.struct(*keys).alias("group"), slice_of.alias("place")))
-    through_slice = F.sum("count").over(Window.partitionBy("_slice.group").orderBy("_slice.place"))
-    offsets = sliced.groupBy("_slice").count().select("_slice", (through_slice - F.col("count")).alias("_offset"))
-    within_slice = F.row_number().over(Window.partitionBy("_slice").orderBy(*order))
-    return sliced.join(offsets, "_slice").withColumn(name, F.col("_offset") + within_slice).drop("_slice", "_offset")
+    totals = sliced.groupBy("_slice").agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+    slices_so_far = Window.partitionBy("_slice.group").orderBy("_slice.place")
+    carried = F.struct(*((F.sum(name).over(slices_so_far) - F.col(name)).alias(name) for name in amounts))
+    so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = {name: F.col("_carried")[name] + F.sum(amount).over(so_far) for name, amount in amounts.items()}
+    placed = sliced.join(totals.select("_slice", carried.alias("_carried")), "_slice")
+    return placed.withColumns(running).drop("_slice", "_carried")
 
 
 def _with_neighbour(rows: DataFrame, key: str, stamp: str, order: Column, value: Column, name: str) -> DataFrame:

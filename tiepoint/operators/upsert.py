@@ -1,45 +1,34 @@
-"""Merging changed records into a dated table, rewriting only the dates that change."""
+"""Merging changed records into a dated table, writing no more than has to change."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiepoint.functions.clock import Dates, on_dates
-from tiepoint.operators.frames import distinct_dates
+from tiepoint.functions.clock import Dates
 from tiepoint.operators.joins import lookup, pick
+from tiepoint.sources.scratch import Scratch
 from tiepoint.sources.tables import DatedTable
 
 
 def merge_rows(stored: DataFrame, rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """``stored`` without the records listed in ``keys``, plus ``rows``.
-
-    ``keys`` holds just the key columns. It lists the keys of all ``rows``; a further key is a deletion.
-    """
+    """``stored`` without the records listed in ``keys``, which holds just the key columns, plus ``rows``."""
     return lookup(stored, keys, keys.columns, "left_anti", match_nulls=True).unionByName(rows)
 
 
-def merge_into_dates(table: DatedTable, rows: DataFrame, keys: DataFrame, dates: Dates) -> None:
-    """Apply :func:`merge_rows` to ``dates``, which must cover where changed records were and now are."""
-    if dates:
-        arriving = rows.where(on_dates(table.date_column, dates))
-        table.replace_dates(merge_rows(table.read_dates(dates), arriving, keys), dates)
-
-
-def upsert(table: DatedTable, rows: DataFrame, keys: DataFrame) -> set[str | None]:
-    """Apply :func:`merge_rows` to the table, wherever the records are stored. Returns the dates rewritten.
+def upsert(table: DatedTable, rows: DataFrame, keys: DataFrame, stored_on: Dates) -> set[str | None]:
+    """Make ``rows`` the table's only records with ``keys``; a key without a row is a deletion.
 
-    A record may have moved, so the key column of the whole table is scanned to find it. Only the dates
-    found are read in full, and of those only the ones on which a row really differs are written.
-    ``rows`` and ``keys`` are read several times; pass them materialized.
+    Only ``stored_on``, the dates where those keys may be, are read. Rows that are already there cause no write,
+    new ones are appended, and a date is rewritten only if it loses a row or has grown fragmented. Returns the dates
+    that changed. ``rows`` and ``keys`` are read several times; pass them materialized.
     """
-    stored_on = distinct_dates(pick(table.read(), keys), table.date_column)
-    leaving = pick(table.read_dates(stored_on), keys)
-    differing = (
-        leaving.withColumn("_copies", F.lit(-1))
-        .unionByName(rows.withColumn("_copies", F.lit(1)))
-        .groupBy(*rows.columns)
-        .agg(F.sum("_copies").alias("_copies"))
-        .where("_copies <> 0")
-    )
-    dates = distinct_dates(differing, table.date_column)
-    merge_into_dates(table, rows, keys, dates)
-    return dates
+    standing = pick(table.read_dates(stored_on), keys).withColumn("_copies", F.lit(-1))
+    netted = standing.unionByName(rows.withColumn("_copies", F.lit(1))).groupBy(*rows.columns)
+    with Scratch(rows.sparkSession) as scratch:
+        differing = scratch.hold(netted.agg(F.sum("_copies").alias("_copies")).where("_copies <> 0"))
+        per_date = differing.groupBy(F.col(table.date_column).cast("string"))
+        loses_rows = dict(per_date.agg(F.min("_copies") < 0).collect())
+        if loses_rows:
+            rewritten = {date for date, loses in loses_rows.items() if loses} | table.fragmented_dates()
+            leaving, arriving = differing.where("_copies < 0"), differing.where("_copies > 0").drop("_copies")
+            table.amend(merge_rows(table.read_dates(rewritten), arriving, leaving.select(*keys.columns)), rewritten)
+    return set(loses_rows)

@@ -1,13 +1,13 @@
 """Choosing the current version of a record from a change log."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiepoint.operators.joins import lookup, pick
+from tiepoint.operators.joins import pick
 from tiepoint.operators.sequences import with_previous
-from tiepoint.sources.scratch import measured
 
 
 @dataclass(frozen=True)
@@ -55,28 +55,10 @@ class Precedence:
         rank = F.row_number().over(Window.partitionBy(self.key, *per).orderBy(*self.best_first()))
         return versions.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
-    def timeline(self, versions: DataFrame, previous: Column, max_plain_rows: int = 2_000) -> DataFrame:
-        """The best version at each of a record's stamps, with the ``previous`` one's value of an expression.
-
-        Ordinary records take a single shuffle and a plain window. Only those with more than
-        ``max_plain_rows`` versions go the longer way that spreads a record over many tasks.
-        """
-        stamped = versions.where(F.isnotnull(self.stamp))
-        sizes = stamped.groupBy(self.key).count()
-        crowded = measured(sizes.where(F.col("count") > max_plain_rows).select(self.key))
-
-        def plainly(rows: DataFrame) -> DataFrame:
-            in_order = Window.partitionBy(self.key).orderBy(self.stamp)
-            best = self.latest(rows.repartition(self.key), self.stamp)
-            return best.withColumn("previous", F.lag(previous).over(in_order))
-
-        if crowded.isEmpty():
-            return plainly(stamped)
-        ordinary, large = (
-            lookup(stamped, crowded, [self.key], how, match_nulls=True) for how in ("left_anti", "left_semi")
-        )
-        sliced = with_previous(self.latest(large, self.stamp), self.key, self.stamp, previous, "previous")
-        return plainly(ordinary).unionByName(sliced)
+    def timeline(self, versions: DataFrame, previous: Column) -> DataFrame:
+        """The best version at each of a record's stamps, with the ``previous`` one's value of an expression."""
+        best = self.latest(versions.where(F.isnotnull(self.stamp)), self.stamp)
+        return with_previous(best, self.key, self.stamp, previous, "previous")
 
     def replacements(self, history: DataFrame, changes: DataFrame) -> DataFrame:
         """The changes that beat ``history`` (``is_new``), and the versions that they displace."""
@@ -86,20 +68,17 @@ class Precedence:
         both = standing.unionByName(challenging).withColumn("_replaced", F.first("is_new").over(duel))
         return both.where("_replaced").drop("_replaced")
 
-    def contenders(self, versions: DataFrame, wanted: Column) -> DataFrame:
+    def contenders(self, versions: DataFrame, wanted: Column, since: date | None = None) -> DataFrame:
         """The ``wanted`` versions together with every version that could beat one of them.
 
-        A wanted version wins among these exactly if it wins in the whole log, so recomputing a few recent
-        days need not shuffle years of history. Nothing stamped before the oldest wanted version can beat
-        any of them, unless the wanted one has no stamp; those few records keep all their versions.
+        A wanted version wins among these exactly if it wins in the whole log, so recomputing a few days need not
+        shuffle years of history. All versions stamped ``since`` a day are taken, which settles the wanted ones of
+        that time without a join. For the records of the others, the remaining versions are fetched by key.
         """
-        stamps = versions.where(wanted).agg(F.min(self.stamp).cast("string"), F.bool_or(F.isnull(self.stamp)))
-        oldest, any_unstamped = stamps.first()
-        recent = wanted | (F.col(self.stamp) >= F.lit(oldest).cast("timestamp_ntz"))
-        if not any_unstamped:
-            return versions.where(recent)
-        unstamped = versions.where(wanted & F.isnull(self.stamp)).select(self.key)
-        return versions.where(recent).unionByName(pick(versions.where(~recent.eqNullSafe(True)), unstamped))
+        recent = F.col(self.stamp) >= F.lit(since).cast("timestamp_ntz")
+        older = versions.where(~recent.eqNullSafe(True))
+        rivals = pick(older.where(~wanted.eqNullSafe(True)), older.where(wanted).select(self.key))
+        return versions.where(wanted | recent).unionByName(rivals)
 
     def _descends(self, name: str) -> bool:
         return name == self.stamp or name in self.latest_wins

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiepoint.audit import certification
-from tiepoint.audit.comparison import UNCHANGED, compare_tieouts
-from tiepoint.ledger.tieout import FINAL, PROVISIONAL
-from tiepoint.operators.frames import distinct_dates
+from tiepoint.audit.comparison import grain_changes
+from tiepoint.ledger.tieout import FINAL, GRAIN, PROVISIONAL
+from tiepoint.operators.frames import distinct_dates, stack
 from tiepoint.operators.joins import lookup
 from tiepoint.plans.warehouse import Run, Warehouse
 from tiepoint.sources.scratch import checkpoint
@@ -28,21 +28,33 @@ def certify(warehouse: Warehouse, resolutions: DataFrame, approvals: DataFrame)
     final = warehouse.periods.read().where(status == FINAL).select(*certification.PERIOD)
     dates = distinct_dates(certification.inside(stored.where(status == PROVISIONAL), final), "posting_date")
     if dates:
-        warehouse.tieout.replace_dates(certification.mark_certified(warehouse.tieout.read_dates(dates), final))
+        marked = certification.mark_certified(warehouse.tieout.read_dates(dates), final)
+        warehouse.tieout.replace_dates(marked, label=warehouse.journal_cutoff())
 
 
 def keep_certified(warehouse: Warehouse, proposed: DataFrame, run: Run, scope: Column | None = None) -> DataFrame:
     """What may be stored of ``proposed`` tie-out rows: in certified periods, the signed rows stand instead.
 
-    The changes that are held back are appended to ``withheld_changes``, for accounting to book in an open
-    period. ``scope`` selects the stored rows that ``proposed`` is meant to replace, by default all.
+    ``withheld_changes`` then has one row for each certified grain that differs from what was signed, with both
+    sides' amounts, for accounting to book in an open period. ``scope`` selects the posting dates that ``proposed``
+    is meant to replace, by default all.
     """
     if not warehouse.periods.exists():
         return proposed
+    scope = F.lit(True) if scope is None else scope
     stored = warehouse.tieout.read()
     periods = checkpoint(certification.certified_periods(stored))
     proposed = checkpoint(proposed)
-    signed = certification.inside(stored if scope is None else stored.where(scope), periods)
-    differences = compare_tieouts(signed, certification.inside(proposed, periods))
-    warehouse.withheld_changes.append(run.stamp(differences.where(F.col("change_kind") != UNCHANGED)))
+    signed = certification.inside(stored.where(scope), periods)
+    _withhold(warehouse, run.stamp(grain_changes(signed, certification.inside(proposed, periods))), scope)
     return signed.unionByName(certification.outside(proposed, periods))
+
+
+def _withhold(warehouse: Warehouse, found: DataFrame, scope: Column) -> None:
+    """Make ``found`` the outstanding changes within ``scope``. Each keeps the run that first saw it as it is now."""
+    if warehouse.withheld_changes.exists():
+        outstanding, change = warehouse.withheld_changes.read(), [*GRAIN, "change_hash"]
+        unchanged = lookup(outstanding, found.select(*change), change, "left_semi", match_nulls=True)
+        new = lookup(found, outstanding.select(*change), change, "left_anti", match_nulls=True)
+        found = stack([outstanding.where(~scope), unchanged, new])
+    warehouse.withheld_changes.replace(found.hint("rebalance"))

@@ -8,13 +8,15 @@ from tiepoint.controls.declared import STAGING_CHECKS, declared_checks
 from tiepoint.ledger.books import Books
 from tiepoint.ledger.subledger import to_fact
 from tiepoint.ledger.tieout import tie_out
+from tiepoint.operators.frames import stack
 from tiepoint.plans.certify import keep_certified
 from tiepoint.plans.evidence import log_run
 from tiepoint.plans.incremental import merge_recent_events, merge_recent_grains
 from tiepoint.plans.warehouse import Run, Warehouse
 from tiepoint.policy import STANDARD, Policy
 from tiepoint.sources.files import Location
-from tiepoint.sources.scratch import checkpoint
+from tiepoint.sources.schemas import JOURNAL
+from tiepoint.sources.scratch import Scratch, checkpoint
 
 
 def run_close(
@@ -35,25 +37,34 @@ def run_close(
 def close(books: Books, warehouse: Warehouse, run: Run, *, full_refresh: bool = False, controls: bool = True) -> None:
     """Build both tables in full if they are absent or ``full_refresh`` is set, else update them.
 
-    The run is logged only once its tie-out is stored. A run that stopped is recovered by starting it again.
+    The run is logged last. One that stopped is recovered by starting it again, and one whose invocation id is
+    already logged has nothing left to do and changes nothing.
 
-    Failed controls are recorded but stop nothing; :mod:`tiepoint.plans.gated` is the blocking form. They
-    read the whole history, so with years of it, turn ``controls`` off and schedule :func:`check_close`.
+    Failed controls are recorded but stop nothing; :mod:`tiepoint.plans.gated` is the blocking form.
     """
-
-    def store_and_log() -> None:
-        if full_refresh or not warehouse.is_built():
-            rebuild(books, warehouse, run)
-        else:
-            merge_recent_events(books, warehouse.fact)
-            merge_recent_grains(books, warehouse, run)
-        log_run(warehouse, run)
-
-    if controls:
-        together(warehouse.spark, store_and_log, lambda: record_controls(_inputs(books), warehouse, run, books.policy))
-        record_controls(_outputs(warehouse), warehouse, run, books.policy)
+    if warehouse.run_log.has(run.invocation_id):
+        return
+    store = rebuild if full_refresh or not warehouse.is_built() else update
+    if not controls:
+        store(books, warehouse, run)
     else:
-        store_and_log()
+        with Scratch(warehouse.spark) as scratch:
+            # A full build and the controls both need every record's current version, so they share one pass.
+            books = books.held(scratch) if store is rebuild else books
+
+            def store_and_check() -> DataFrame:
+                store(books, warehouse, run)
+                return check_now(stored_outputs(warehouse), books.policy)
+
+            results = together(warehouse.spark, store_and_check, lambda: check_now(_inputs(books), books.policy))
+        record_controls(stack(results), warehouse, run)
+    log_run(warehouse, run)
+
+
+def update(books: Books, warehouse: Warehouse, run: Run) -> None:
+    """Merge the last days into the stored fact and tie-out."""
+    merge_recent_events(books, warehouse.fact)
+    merge_recent_grains(books, warehouse, run)
 
 
 def rebuild(books: Books, warehouse: Warehouse, run: Run) -> None:
@@ -70,7 +81,7 @@ def build_fact(books: Books, warehouse: Warehouse) -> None:
 def build_tieout(books: Books, warehouse: Warehouse, run: Run) -> None:
     """Replace the stored tie-out from the stored fact. Certified periods stay as they were signed."""
     rows = tie_out(warehouse.fact.read(), books.payable_entries, books.policy.high_priority_variance)
-    warehouse.tieout.replace(keep_certified(warehouse, rows, run))
+    warehouse.tieout.replace(keep_certified(warehouse, rows, run), label=books.sources.last_landing(JOURNAL))
 
 
 def check_close(books: Books, warehouse: Warehouse, run: Run) -> DataFrame:
@@ -78,20 +89,26 @@ def check_close(books: Books, warehouse: Warehouse, run: Run) -> DataFrame:
 
     The stored fact and tie-out are checked if there are any, and otherwise those that a build would store.
     """
-    outputs = _outputs(warehouse) if warehouse.is_built() else books.by_name("settlement_fact", "tieout")
-    return record_controls(_inputs(books) | outputs, warehouse, run, books.policy)
+    outputs = stored_outputs(warehouse) if warehouse.is_built() else books.by_name("settlement_fact", "tieout")
+    results = check_now(_inputs(books) | outputs, books.policy)
+    record_controls(results, warehouse, run)
+    return results
 
 
-def record_controls(relations: dict[str, DataFrame], warehouse: Warehouse, run: Run, policy: Policy) -> DataFrame:
-    """Evaluate the controls declared for ``relations``, append their results, and return them."""
-    results = checkpoint(evaluate(relations, declared_checks(policy)))
-    warehouse.control_results.append(run.stamp(results))
-    return results
+def check_now(relations: dict[str, DataFrame], policy: Policy) -> DataFrame:
+    """The computed results of the controls declared for ``relations``."""
+    return checkpoint(evaluate(relations, declared_checks(policy)))
 
 
-def _inputs(books: Books) -> dict[str, DataFrame]:
-    return books.sources.by_name() | books.by_name(*STAGING_CHECKS)
+def record_controls(results: DataFrame, warehouse: Warehouse, run: Run) -> None:
+    """Store a run's control results, unless its invocation id has some already."""
+    warehouse.control_results.record(run.invocation_id, run.stamp(results))
 
 
-def _outputs(warehouse: Warehouse) -> dict[str, DataFrame]:
+def stored_outputs(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The stored fact and tie-out, under the names that their controls are declared for."""
     return {"settlement_fact": warehouse.fact.read(), "tieout": warehouse.tieout.read()}
+
+
+def _inputs(books: Books) -> dict[str, DataFrame]:
+    return books.sources.by_name() | books.by_name(*STAGING_CHECKS)

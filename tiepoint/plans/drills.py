@@ -1,18 +1,18 @@
 """A recovery drill, which shows auditors what a run leaves behind when it stops at the worst moment."""
 
-from contextlib import suppress
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiepoint.audit.summary import summarize
-from tiepoint.functions.money import total_or_zero
+from tiepoint.functions.money import TOTAL, total_or_zero
 from tiepoint.ledger.books import Books
-from tiepoint.operators.frames import stack
+from tiepoint.operators.frames import literal_rows, stack
 from tiepoint.plans.close import close
 from tiepoint.plans.warehouse import Run, Warehouse
 from tiepoint.sources.tables import DatedTable
 
+_STATE_SCHEMA = f"fact_rows bigint, fact_net {TOTAL}, tieout_rows bigint, output_fingerprint string, log_rows bigint"
+
 
 class _Stopped(Exception):
     """The run was cut off on purpose."""
@@ -30,21 +30,24 @@ def close_and_stop(books: Books, warehouse: Warehouse, run: Run) -> None:
     doomed = Warehouse(warehouse.root)
     tieout = warehouse.tieout
     doomed.tieout = _StoppingTable(tieout.location, tieout.date_column, tieout.sort_columns)
-    with suppress(_Stopped):
-        close(books, doomed, run, controls=False)
+    try:
+        close(books, doomed, run)
+    except _Stopped:
+        return
+    raise RuntimeError(f"{run.invocation_id} ended without writing its tie-out, so there was nothing to cut off")
 
 
 def stored_state(warehouse: Warehouse) -> DataFrame:
-    """One row of control totals on what a reader finds in the fact, the tie-out and the run log now."""
-    parts = stack(
-        [
-            warehouse.fact.read().agg(
-                F.count("*").alias("fact_rows"), total_or_zero("signed_net_amount").alias("fact_net")
-            ),
-            summarize(warehouse.tieout.read()).select(
-                F.col("row_count").alias("tieout_rows"), "output_fingerprint"
-            ),
-            warehouse.run_log.read().agg(F.count("*").alias("log_rows")),
-        ]
-    )
-    return parts.agg(*(F.max(name).alias(name) for name in parts.columns))
+    """One row of control totals on what a reader finds in the fact, the tie-out and the run log now.
+
+    The figures of a table that was never built are null.
+    """
+    parts = [literal_rows(warehouse.spark, [(None, None, None, None, 0)], _STATE_SCHEMA)]
+    if warehouse.fact.exists():
+        totals = F.count("*").alias("fact_rows"), total_or_zero("signed_net_amount").alias("fact_net")
+        parts.append(warehouse.fact.read().agg(*totals))
+    if warehouse.tieout.exists():
+        parts.append(summarize(warehouse.tieout.read()).selectExpr("row_count AS tieout_rows", "output_fingerprint"))
+    if warehouse.run_log.exists():
+        parts.append(warehouse.run_log.read().agg(F.count("*").alias("log_rows")))
+    return stack(parts).agg(*(F.max(name).alias(name) for name in parts[0].columns))

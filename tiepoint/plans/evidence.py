@@ -13,7 +13,7 @@ MODEL_NAME = "audit_merchant_payable_tieout"
 
 
 def log_run(warehouse: Warehouse, run: Run) -> None:
-    """Append one row that describes the whole stored tie-out as this run left it."""
+    """Append one row that describes the whole stored tie-out as this run left it, unless the run has one."""
     entry = run.stamp(summarize(warehouse.tieout.read())).select(
         F.sha2(F.lit(f"{run.invocation_id}|{MODEL_NAME}"), 256).alias("run_log_id"),
         "invocation_id",
@@ -28,7 +28,7 @@ def log_run(warehouse: Warehouse, run: Run) -> None:
         F.lit("SUCCESS").alias("result_status"),
         utc_now().alias("created_at_utc"),
     )
-    warehouse.run_log.append(entry)
+    warehouse.run_log.record(run.invocation_id, entry)
 
 
 def write_extract(warehouse: Warehouse, tieout: DataFrame, run: Run) -> None:

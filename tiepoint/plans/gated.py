@@ -1,4 +1,4 @@
-"""The full build with blocking controls: nothing is built on top of a relation that has errors."""
+"""The close with blocking controls: nothing is built on top of a relation that has errors."""
 
 from collections.abc import Callable
 from typing import NamedTuple
@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 from tiepoint.controls.checks import ERROR
 from tiepoint.controls.declared import STAGING_CHECKS
 from tiepoint.ledger.books import Books
-from tiepoint.operators.frames import literal_rows
-from tiepoint.plans.close import build_fact, build_tieout, record_controls
+from tiepoint.operators.frames import literal_rows, stack
+from tiepoint.plans.close import build_fact, build_tieout, check_now, record_controls
 from tiepoint.plans.evidence import log_run
+from tiepoint.plans.incremental import merge_recent_events, merge_recent_grains
 from tiepoint.plans.warehouse import Run, Warehouse
+from tiepoint.sources.scratch import Scratch
 from tiepoint.sources.tables import Table
 
 PASSED, FAILED, SKIPPED = "PASSED", "FAILED", "SKIPPED"
-_OUTCOME_SCHEMA = "model_name string, outcome string, failed_controls bigint, row_count bigint"
+_OUTCOME_SCHEMA = "step int, model_name string, outcome string, failed_controls bigint, row_count bigint"
 
 
 class Outcome(NamedTuple):
@@ -33,41 +35,58 @@ class Outcome(NamedTuple):
         return self.outcome == PASSED
 
 
-def gated_close(books: Books, warehouse: Warehouse, run: Run) -> list[Outcome]:
-    """Build in full as far as the controls allow, and record and return each relation's outcome.
+def gated_close(books: Books, warehouse: Warehouse, run: Run, *, full_refresh: bool = False) -> list[Outcome]:
+    """Close as far as the controls allow, and record and return each relation's outcome.
 
-    Only errors on derived relations block; warnings and defects in the raw sources do not. A stored table
-    that is skipped keeps its earlier rows, and the run is logged only if the tie-out was built.
+    An absent table is built in full and a stored one is updated, unless ``full_refresh`` is set. Only errors on
+    derived relations block; warnings and defects in the raw sources do not. A table that is skipped keeps its earlier
+    rows, and the run is logged only if the tie-out was written. An invocation id that has finished before changes
+    nothing, and gets the outcomes that it had.
     """
+    if not warehouse.build_outcomes.has(run.invocation_id):
+        with Scratch(warehouse.spark) as scratch:
+            outcomes, results = _build(books.held(scratch), warehouse, run, full_refresh)
+        record_controls(results, warehouse, run)
+        if outcomes[-1].outcome != SKIPPED:
+            log_run(warehouse, run)
+        steps = literal_rows(warehouse.spark, [(step, *outcome) for step, outcome in enumerate(outcomes)], _OUTCOME_SCHEMA)
+        warehouse.build_outcomes.record(run.invocation_id, run.stamp(steps))
+    recorded = warehouse.build_outcomes.read(run.invocation_id).select("step", *Outcome._fields).collect()
+    return [Outcome(*fields) for _, *fields in sorted(recorded)]
+
+
+def _build(books: Books, warehouse: Warehouse, run: Run, full_refresh: bool) -> tuple[list[Outcome], DataFrame]:
+    """The outcomes in the order of building, and the results of the controls that were reached."""
+    results = []
 
     def check(**relations: DataFrame) -> list[Outcome]:
-        return _outcomes(record_controls(relations, warehouse, run, books.policy), list(relations))
+        results.append(check_now(relations, books.policy))
+        return _outcomes(results[-1], list(relations))
 
     def view(name: str, is_built: bool, count: Callable[[], int]) -> Outcome:
         return Outcome(name, PASSED, 0, count()) if is_built else Outcome(name, SKIPPED)
 
     events, journal, merchants = check(**books.by_name(*STAGING_CHECKS))
+    signed = view("signed_events", events.passed and merchants.passed, books.final_events.count)
     payable = view("payable_entries", journal.passed, books.payable_entries.count)
-    history = view("entity_history_current", merchants.passed, books.entity_history_current.count)
+    history = view("entity_history_current", merchants.passed, lambda: merchants.row_count)
 
-    if events.passed and merchants.passed:
-        build_fact(books, warehouse)
+    if signed.passed:
+        if full_refresh or not warehouse.fact.exists():
+            build_fact(books, warehouse)
+        else:
+            merge_recent_events(books, warehouse.fact)
         (fact,) = check(settlement_fact=warehouse.fact.read())
     else:
         fact = _left_as_stored("settlement_fact", warehouse.fact)
-    # The fact has one row per signed event, which saves deduplicating the events just to count them.
-    signed = view("signed_events", fact.outcome != SKIPPED, lambda: fact.row_count)
 
     if fact.passed and payable.passed:
-        build_tieout(books, warehouse, run)
-        log_run(warehouse, run)
+        store = build_tieout if full_refresh or not warehouse.tieout.exists() else merge_recent_grains
+        store(books, warehouse, run)
         (tieout,) = check(tieout=warehouse.tieout.read())
     else:
         tieout = _left_as_stored("tieout", warehouse.tieout)
-
-    outcomes = [events, journal, merchants, signed, payable, history, fact, tieout]
-    warehouse.build_outcomes.append(run.stamp(literal_rows(warehouse.spark, outcomes, _OUTCOME_SCHEMA)))
-    return outcomes
+    return [events, journal, merchants, signed, payable, history, fact, tieout], stack(results)
 
 
 def _outcomes(results: DataFrame, names: list[str]) -> list[Outcome]:

@@ -17,34 +17,35 @@ from tiepoint.ledger.tieout import tie_out
 from tiepoint.operators.upsert import merge_rows, upsert
 from tiepoint.plans.certify import keep_certified
 from tiepoint.plans.warehouse import Run, Warehouse
+from tiepoint.sources.keyed import KeyedTable
+from tiepoint.sources.schemas import JOURNAL
 from tiepoint.sources.scratch import Scratch
-from tiepoint.sources.tables import DatedTable
 
 
-def events_since_watermark(books: Books, fact: DataFrame) -> DataFrame:
-    """The fact rows stamped within the lookback of the newest row in ``fact``; all if it has none.
+def events_since_watermark(books: Books, watermark: str | None) -> DataFrame:
+    """The fact rows stamped within the lookback of the ``watermark``, a stored fact's newest stamp; all without one.
 
     The limit is applied to the raw scan. That picks the same winners, because a version before the limit
     cannot beat one after it.
     """
-    limit = F.max("source_updated_at") - timedelta(days=books.policy.lookback_days)
-    (earliest,) = fact.agg(limit.cast("string")).first()
     raw = books.sources.settlement_events
-    if earliest is not None:
-        raw = raw.where(F.col("source_updated_at") >= F.lit(earliest).cast("timestamp_ntz"))
+    if watermark is not None:
+        limit = F.lit(watermark).cast("timestamp_ntz") - timedelta(days=books.policy.lookback_days)
+        raw = raw.where(F.col("source_updated_at") >= limit)
     return to_fact(sign_events(stage_events(raw), books.staged_merchants))
 
 
-def merge_recent_events(books: Books, fact: DatedTable) -> None:
+def merge_recent_events(books: Books, fact: KeyedTable) -> None:
     """Upsert :func:`events_since_watermark` into the stored fact, by event id."""
     with Scratch(fact.location.spark) as scratch:
-        rows = scratch.hold(events_since_watermark(books, fact.read()))
-        upsert(fact, rows, rows.select("event_id"))
+        rows = scratch.hold(events_since_watermark(books, fact.greatest_stamp()))
+        keys = rows.select("event_id")
+        upsert(fact, rows, keys, fact.dates_holding(keys))
 
 
-def payable_entries_where(books: Books, on_posting_date: Column) -> DataFrame:
-    """The payable entries of some posting dates, without deduplicating the rest of the journal."""
-    contenders = JOURNAL_VERSIONS.contenders(books.sources.journal_entries, on_posting_date)
+def payable_entries_where(books: Books, on_posting_date: Column, since: date | None = None) -> DataFrame:
+    """The payable entries of some posting dates, mostly written ``since`` a day, without deduplicating the rest."""
+    contenders = JOURNAL_VERSIONS.contenders(books.sources.journal_entries, on_posting_date, since)
     return select_payable_entries(stage_journal(contenders), books.policy.payable_account).where(on_posting_date)
 
 
@@ -55,7 +56,7 @@ def window_start(books: Books, run_date: date) -> date:
 
 def tie_out_since(books: Books, fact: DataFrame, start: date) -> DataFrame:
     """The tie-out rows of ``fact`` and the books' journal from ``start`` on."""
-    entries = payable_entries_where(books, F.col("posting_date") >= start)
+    entries = payable_entries_where(books, F.col("posting_date") >= start, start)
     return tie_out(fact.where(F.col("accounting_date") >= start), entries, books.policy.high_priority_variance)
 
 
@@ -67,6 +68,7 @@ def merge_recent_grains(books: Books, warehouse: Warehouse, run: Run) -> None:
     start = window_start(books, run.run_date)
     in_window = F.col("posting_date") >= start
     with Scratch(warehouse.spark) as scratch:
-        rows = scratch.hold(tie_out_since(books, warehouse.fact.read(), start))
-        merged = merge_rows(warehouse.tieout.read().where(in_window), rows, rows.select("tieout_key"))
-        warehouse.tieout.replace_dates(keep_certified(warehouse, merged, run, in_window))
+        rows = scratch.hold(tie_out_since(books, warehouse.fact.read_since(start), start))
+        merged = merge_rows(warehouse.tieout.read_since(start), rows, rows.select("tieout_key"))
+        cutoff = books.sources.last_landing(JOURNAL, warehouse.journal_cutoff())
+        warehouse.tieout.replace_dates(keep_certified(warehouse, merged, run, in_window), label=cutoff)

@@ -12,22 +12,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiepoint.audit.comparison import fact_drift
+from tiepoint.audit.dictionary import describe_tables
 from tiepoint.audit.summary import replay_fingerprint
 from tiepoint.controls.checks import summarize_results
 from tiepoint.ledger.books import Books
 from tiepoint.ledger.tieout import GRAIN
 from tiepoint.operators.frames import stack, stack_labelled
-from tiepoint.operators.upsert import merge_rows
 from tiepoint.plans import incremental
-from tiepoint.plans.certify import certify, keep_certified
-from tiepoint.plans.close import build_fact, check_close, close, rebuild, run_close
+from tiepoint.plans.certify import certify
+from tiepoint.plans.close import build_fact, check_close, close, rebuild, run_close, stored_outputs
 from tiepoint.plans.drills import close_and_stop, stored_state
 from tiepoint.plans.evidence import read_extract, write_extract
-from tiepoint.plans.gated import gated_close
+from tiepoint.plans.gated import FAILED, PASSED, SKIPPED, gated_close
 from tiepoint.plans.loading import load_extracts, load_feed, snapshot_merchants
 from tiepoint.plans.refresh import apply_changes
+from tiepoint.plans.retention import archive_runs, dispose_expired, retention_register
 from tiepoint.plans.warehouse import Run, Warehouse
-from tiepoint.schedule import CLOSE, EARLIER_BUILD, EARLIER_DAILY_RUNS, JANUARY_CLOSE, MERCHANT_SNAPSHOTS
+from tiepoint.schedule import (
+    CLOSE,
+    EARLIER_BUILD,
+    EARLIER_DAILY_RUNS,
+    EARLIER_GATED_RUNS,
+    JANUARY_CLOSE,
+    MERCHANT_SNAPSHOTS,
+    RETENTION_PASSES,
+)
 from tiepoint.sources.extracts import audit_load
 from tiepoint.sources.raw import Sources, read_table
 from tiepoint.sources.scratch import Scratch, checkpoint
@@ -70,7 +79,7 @@ def replay_proof(spark: SparkSession, folder: str, *, now: datetime = CLOSE) ->
     books, warehouse, run = Books.read(spark, folder), _new_warehouse(spark), Run.daily(now)
     fingerprints = []
     for run_no in (1, 2):
-        close(books, warehouse, replace(run, invocation_id=f"{run.invocation_id}-{run_no}"), controls=False)
+        close(books, warehouse, replace(run, invocation_id=f"{run.invocation_id}-{run_no}"))
         fingerprints.append(replay_fingerprint(warehouse.tieout.read()).select(F.lit(run_no).alias("run_no"), "*"))
     return stack(fingerprints)
 
@@ -81,26 +90,52 @@ def restart_after_stop(
     """What is stored after a first close, after a daily one that was cut off, and after its retry."""
     sources, warehouse, run = Sources.read(spark, folder), _new_warehouse(spark), Run.daily(now)
     stages = {}
-    close(Books(sources.landed_before(earlier)), warehouse, Run.daily(earlier), controls=False)
+    close(Books(sources.landed_before(earlier)), warehouse, Run.daily(earlier))
     stages["AFTER_FIRST"] = checkpoint(stored_state(warehouse))
     close_and_stop(Books(sources), warehouse, run)
     stages["AFTER_STOP"] = checkpoint(stored_state(warehouse))
     retry = replace(run, invocation_id=f"{run.invocation_id}-retry")
-    stages["AFTER_RETRY"] = stored_state(run_close(spark, folder, warehouse.root.path, retry, controls=False))
+    stages["AFTER_RETRY"] = stored_state(run_close(spark, folder, warehouse.root.path, retry))
     return stack_labelled(stages, "stage")
 
 
 def gated_build(
     spark: SparkSession, folder: str, *, earlier: datetime = JANUARY_CLOSE, now: datetime = CLOSE
 ) -> DataFrame:
-    """The outcome of every relation in two builds with blocking controls, into one warehouse."""
+    """The outcome of every relation in two full builds with blocking controls, into one warehouse."""
     sources, warehouse, first = Sources.read(spark, folder), _new_warehouse(spark), Run.daily(earlier)
-    gated_close(Books(sources.landed_before(earlier)), warehouse, first)
-    gated_close(Books(sources), warehouse, Run.daily(now))
+    gated_close(Books(sources.landed_before(earlier)), warehouse, first, full_refresh=True)
+    gated_close(Books(sources), warehouse, Run.daily(now), full_refresh=True)
     run_no = F.when(F.col("invocation_id") == first.invocation_id, 1).otherwise(2).alias("run_no")
     return warehouse.build_outcomes.read().select(run_no, "model_name", "outcome", "failed_controls", "row_count")
 
 
+def gated_daily_close(
+    spark: SparkSession, folder: str, *, earlier: Sequence[datetime] = EARLIER_GATED_RUNS, now: datetime = CLOSE
+) -> DataFrame:
+    """What each daily close with blocking controls came to, and what was stored after it.
+
+    A start time that is listed twice stands for a run that was submitted again.
+    """
+    sources, warehouse, days = Sources.read(spark, folder), _new_warehouse(spark), {}
+    for started_at, known in [*((time, sources.landed_before(time)) for time in earlier), (now, sources)]:
+        outcomes = gated_close(Books(known), warehouse, Run.daily(started_at))
+        verdicts = [outcome.outcome for outcome in outcomes]
+        days[started_at.date()] = checkpoint(stored_state(warehouse)).select(
+            F.lit(started_at.date()).alias("run_date"),
+            F.lit(FAILED if FAILED in verdicts else PASSED).alias("outcome"),
+            F.lit(sum(outcome.failed_controls or 0 for outcome in outcomes)).cast("bigint").alias("failed_controls"),
+            F.lit(verdicts.count(SKIPPED)).cast("bigint").alias("skipped_models"),
+            "*",
+        )
+    return stack(days.values())
+
+
+def subledger_catalog(spark: SparkSession, folder: str, *, now: datetime = CLOSE) -> DataFrame:
+    """The data dictionary of the fact and the tie-out, read from the tables that a close stores."""
+    return describe_tables(stored_outputs(run_close(spark, folder, Scratch(spark).path, Run.daily(now))))
+
+
 def control_suite(spark: SparkSession, folder: str, *, now: datetime = CLOSE) -> DataFrame:
     """Record the result of every declared control, and summarize the results per relation."""
     warehouse = _new_warehouse(spark)
@@ -126,7 +161,8 @@ def incremental_fact_merge(spark: SparkSession, folder: str, *, earlier: datetim
 def high_watermark_slice(spark: SparkSession, folder: str, *, earlier: datetime = EARLIER_BUILD) -> DataFrame:
     """Dry run: the rows that a daily run would merge into the fact as built at ``earlier``."""
     sources = Sources.read(spark, folder)
-    return incremental.events_since_watermark(Books(sources), Books(sources.landed_before(earlier)).final_events)
+    (watermark,) = Books(sources.landed_before(earlier)).final_events.selectExpr("STRING(max(source_updated_at))").first()
+    return incremental.events_since_watermark(Books(sources), watermark)
 
 
 def reprocess_window_slice(spark: SparkSession, folder: str, *, run_date: date = CLOSE.date()) -> DataFrame:
@@ -136,11 +172,8 @@ def reprocess_window_slice(spark: SparkSession, folder: str, *, run_date: date =
 
 
 def fact_drift_audit(spark: SparkSession, folder: str, *, earlier: datetime = EARLIER_BUILD) -> DataFrame:
-    """Where a fact built at ``earlier`` and merged since differs from a full rebuild. Nothing is stored."""
-    books = Books.read(spark, folder)
-    first = Books(books.sources.landed_before(earlier)).settlement_fact
-    recent = high_watermark_slice(spark, folder, earlier=earlier)
-    return fact_drift(merge_rows(first, recent, recent.select("event_id")), books.settlement_fact)
+    """Where the fact that was stored at ``earlier`` and merged into since differs from a full rebuild."""
+    return fact_drift(incremental_fact_merge(spark, folder, earlier=earlier), Books.read(spark, folder).settlement_fact)
 
 
 def changed_grain_refresh(
@@ -156,7 +189,10 @@ def changed_grain_refresh(
 
 def certify_periods(spark: SparkSession, folder: str) -> DataFrame:
     """Store the tie-out and certify each month that is approved and has all its exceptions resolved."""
-    return _certified(spark, folder, Books.read(spark, folder)).periods.read()
+    warehouse = _new_warehouse(spark)
+    warehouse.tieout.replace(Books.read(spark, folder).tieout)
+    _certify(warehouse, folder)
+    return warehouse.periods.read()
 
 
 def protected_backfill(
@@ -180,6 +216,15 @@ def evidence_extract(spark: SparkSession, folder: str, *, now: datetime = CLOSE)
     return read_extract(warehouse, run.invocation_id)
 
 
+def evidence_retention(spark: SparkSession, folder: str, *, passes: Sequence[date] = RETENTION_PASSES) -> DataFrame:
+    """Every archived run, and whether it is still stored after the expired ones were removed on the given days."""
+    warehouse = _new_warehouse(spark)
+    archive_runs(warehouse, read_table(spark, folder, "evidence_archive"))
+    for today in passes:
+        dispose_expired(warehouse, today)
+    return retention_register(warehouse)
+
+
 def merchant_snapshot_merge(
     spark: SparkSession, folder: str, *, earlier: Sequence[datetime] = MERCHANT_SNAPSHOTS
 ) -> DataFrame:
@@ -230,16 +275,14 @@ def _replay_closes(spark: SparkSession, folder: str, earlier: Sequence[datetime]
     return warehouse
 
 
-def _certified(spark: SparkSession, folder: str, books: Books) -> Warehouse:
-    warehouse = _new_warehouse(spark)
-    warehouse.tieout.replace(books.tieout)
-    resolutions = read_table(spark, folder, "exception_resolutions")
-    certify(warehouse, resolutions, read_table(spark, folder, "period_approvals"))
-    return warehouse
+def _certify(warehouse: Warehouse, folder: str) -> None:
+    tables = ("exception_resolutions", "period_approvals")
+    certify(warehouse, *(read_table(warehouse.spark, folder, name) for name in tables))
 
 
 def _backfilled(spark: SparkSession, folder: str, earlier: datetime, now: datetime) -> Warehouse:
-    sources = Sources.read(spark, folder)
-    warehouse = _certified(spark, folder, Books(sources.landed_before(earlier)))
-    warehouse.tieout.replace(keep_certified(warehouse, Books(sources).tieout, Run.daily(now)))
+    sources, warehouse = Sources.read(spark, folder), _new_warehouse(spark)
+    close(Books(sources.landed_before(earlier)), warehouse, Run.daily(earlier))
+    _certify(warehouse, folder)
+    close(Books(sources), warehouse, Run.daily(now), full_refresh=True)
     return warehouse

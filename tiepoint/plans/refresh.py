@@ -23,7 +23,7 @@ from tiepoint.plans.incremental import payable_entries_where
 from tiepoint.plans.warehouse import Run, Warehouse
 from tiepoint.policy import STANDARD, Policy
 from tiepoint.sources.raw import Sources
-from tiepoint.sources.schemas import FEEDS
+from tiepoint.sources.schemas import FEEDS, JOURNAL
 from tiepoint.sources.scratch import Scratch
 
 
@@ -44,20 +44,22 @@ def apply_changes(
 
         events, lines, merchants = together(warehouse.spark, *(partial(replacements, feed) for feed in FEEDS))
         rows = scratch.hold(_new_fact_rows(events, merchants, books, warehouse.fact.read()))
-        rewritten = upsert(warehouse.fact, rows, events.select("event_id").unionByName(rows.select("event_id")))
+        keys = events.select("event_id").unionByName(rows.select("event_id"))
+        changed = upsert(warehouse.fact, rows, keys, warehouse.fact.dates_holding(keys))
 
         counted = [
             rows.select(F.col("accounting_date").alias("posting_date")),
             events.where("status = 'FINAL'").select(day_of("event_ts").alias("posting_date")),
             lines.where(F.col("account") == policy.payable_account).select("posting_date"),
         ]
-        dates = rewritten | distinct_dates(stack(counted), "posting_date")
+        dates = changed | distinct_dates(stack(counted), "posting_date")
 
     if dates:
         affected = on_dates("posting_date", dates)
         entries = payable_entries_where(books, affected)
         grains = tie_out(warehouse.fact.read_dates(dates), entries, policy.high_priority_variance)
-        warehouse.tieout.replace_dates(keep_certified(warehouse, grains, run, affected), dates)
+        cutoff = changes.last_landing(JOURNAL, warehouse.journal_cutoff())
+        warehouse.tieout.replace_dates(keep_certified(warehouse, grains, run, affected), dates, cutoff)
     return dates
 
 

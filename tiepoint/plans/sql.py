@@ -1,13 +1,6 @@
 """What the writing jobs leave stored, stated in plain DuckDB SQL. The tests hold the Spark code to it."""
 
-from tiepoint.audit.sql import (
-    COMPARISON,
-    EARLIER_TIEOUT,
-    FIRST_APPROVALS,
-    IDEMPOTENCY_FINGERPRINT,
-    IS_OPEN,
-    SUMMARY_COLUMNS,
-)
+from tiepoint.audit.sql import EARLIER_TIEOUT, FIRST_APPROVALS, IDEMPOTENCY_FINGERPRINT, IS_OPEN, SUMMARY_COLUMNS
 from tiepoint.audit.summary import COUNT_COLUMNS
 from tiepoint.controls.sql import SOURCE_CONTROLS, STAGING_CONTROLS, SUBLEDGER_CONTROLS
 from tiepoint.ledger.sql import (
@@ -165,15 +158,45 @@ PROTECTED_BACKFILL = given(
     periods=_PERIODS,
 )
 
+_PROTECTED_GRAINS = f"""
+SELECT tieout_key, {GRAIN}, coalesce(currency, '') AS currency_or_blank,
+    sum(settlement_net) AS settlement_net, sum(gl_net) AS gl_net, sum(variance) AS variance,
+    sum(settlement_event_count)::BIGINT AS settlement_event_count, sum(gl_entry_count)::BIGINT AS gl_entry_count,
+    string_agg(evidence_hash, '|' ORDER BY evidence_hash) || '|'
+        || string_agg(tieout_fingerprint, '|' ORDER BY tieout_fingerprint) AS hashes
+FROM built t WHERE {_PROTECTED} GROUP BY ALL"""
+
+_BEFORE_AND_AFTER = ", ".join(
+    f"coalesce(signed.{name}, 0) AS {name}_before, coalesce(rebuilt.{name}, 0) AS {name}_after"
+    for name in ("settlement_net", "gl_net", "variance", "settlement_event_count", "gl_entry_count")
+)
+
 WITHHELD_CHANGES = given(
-    f"""SELECT 'close-2025-05-01' AS invocation_id, TIMESTAMP '2025-05-01 08:00:00' AS run_started_at_utc, *
-    FROM ({COMPARISON}) WHERE change_kind != 'UNCHANGED'""",
+    f"""SELECT 'close-2025-05-01' AS invocation_id, TIMESTAMP '2025-05-01 08:00:00' AS run_started_at_utc, tieout_key,
+        posting_date, legal_entity, coalesce(signed.currency, rebuilt.currency) AS currency,
+        CASE WHEN signed.hashes IS NULL THEN 'ADDED' WHEN rebuilt.hashes IS NULL THEN 'REMOVED'
+            ELSE 'CHANGED' END AS change_kind,
+        sha256(coalesce(rebuilt.hashes, '')) AS change_hash, {_BEFORE_AND_AFTER},
+        settlement_net_after - settlement_net_before AS settlement_adjustment,
+        gl_net_after - gl_net_before AS gl_adjustment, settlement_adjustment != 0 OR gl_adjustment != 0 AS needs_booking
+    FROM signed FULL JOIN rebuilt USING (tieout_key, posting_date, legal_entity, currency_or_blank)
+    WHERE signed.hashes IS DISTINCT FROM rebuilt.hashes""",
     assessed=EARLIER_TIEOUT,
     periods=_PERIODS,
-    old_rows=f"FROM assessed t WHERE {_PROTECTED}",
-    new_rows=f"FROM ({PAYABLE_TIEOUT}) t WHERE {_PROTECTED}",
+    signed=given(_PROTECTED_GRAINS, built="FROM assessed"),
+    rebuilt=given(_PROTECTED_GRAINS, built=PAYABLE_TIEOUT),
 )
 
+EVIDENCE_RETENTION = """
+SELECT *,
+    CASE WHEN retain_until < '2027-01-01' THEN DATE '2027-01-01'
+        WHEN retain_until < '2030-01-01' THEN DATE '2030-01-01' END AS disposed_on,
+    CASE WHEN disposed_on IS NULL THEN archived_rows ELSE 0 END AS stored_rows
+FROM (
+    SELECT invocation_id, (max(loaded_at) + INTERVAL 7 YEARS)::DATE AS retain_until, count(*) AS archived_rows,
+        min(posting_date) AS first_date, max(posting_date) AS last_date
+    FROM evidence_archive GROUP BY invocation_id)"""
+
 EVIDENCE_EXTRACT = f"""
 SELECT {GRAIN}, settlement_net, gl_net, variance, variance_status, reconciliation_status, needs_investigation,
     investigation_priority, deterministic_root_cause_hint, evidence_hash,

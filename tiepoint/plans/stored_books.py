@@ -1,22 +1,33 @@
 """The books as the last close left them."""
 
+from datetime import datetime, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tiepoint.functions.money import AMOUNT
 from tiepoint.ledger.books import Books
-from tiepoint.ledger.subledger import both_sides
+from tiepoint.ledger.subledger import GL_SIDE, SETTLEMENT_SIDE, both_sides
+from tiepoint.ledger.tieout import GRAIN
+from tiepoint.operators.frames import stack
 from tiepoint.plans.warehouse import Warehouse
 
+CHANGED_SINCE_CLOSE = "CHANGED_SINCE_CLOSE"
+
 
 class StoredBooks(Books):
     """Books that read the stored fact and tie-out instead of deriving them from the event history again.
 
-    Investigations use these: they explain the figures that accounting saw, at a fraction of the cost.
+    Investigations use these: they explain the figures that accounting saw, at a fraction of the cost. The journal is
+    read as far as it had landed when the tie-out was last written.
     """
 
     def __init__(self, books: Books, warehouse: Warehouse):
-        super().__init__(books.sources, books.policy)
+        sources = books.sources
+        if (cutoff := warehouse.journal_cutoff()) and "landed_at" in sources.journal_entries.columns:
+            sources = sources.landed_before(datetime.fromisoformat(cutoff) + timedelta(microseconds=1))
+        super().__init__(sources, books.policy)
         self.warehouse = warehouse
 
     @cached_property
@@ -26,8 +37,19 @@ class StoredBooks(Books):
 
     @cached_property
     def records(self) -> DataFrame:
-        """The stored events, and the current payable journal lines."""
-        return both_sides(self.settlement_fact, self.payable_entries)
+        """The stored events and the payable journal lines, which always add up to the stored tie-out.
+
+        A close leaves old and certified dates as they are, even if records of those dates have changed. Each side of
+        such a grain gets one more record, named ``CHANGED_SINCE_CLOSE``, that takes the change out again.
+        """
+        found = both_sides(self.settlement_fact, self.payable_entries)
+        sides = f"stack(2, '{SETTLEMENT_SIDE}', settlement_net, '{GL_SIDE}', gl_net) AS (side, amount)"
+        drift = (
+            stack([self.tieout.selectExpr(*GRAIN, sides), found.selectExpr(*GRAIN, "side", "-amount AS amount")])
+            .groupBy(*GRAIN, "side")
+            .agg(F.sum("amount").cast(AMOUNT).alias("amount"), F.lit(CHANGED_SINCE_CLOSE).alias("record_id"))
+        )
+        return stack([found, drift.where("amount <> 0")])
 
     @cached_property
     def tieout(self) -> DataFrame:

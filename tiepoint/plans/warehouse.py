@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiepoint.functions.clock import moment
+from tiepoint.ledger.columns import FACT_DESCRIPTIONS, TIEOUT_DESCRIPTIONS
 from tiepoint.sources.files import Location
+from tiepoint.sources.keyed import KeyedTable
 from tiepoint.sources.raw import Sources
 from tiepoint.sources.tables import DatedTable, Log, Table
 
@@ -20,21 +22,33 @@ class Warehouse:
     def __init__(self, root: Location):
         self.root = root
         self.spark = root.spark
-        self.fact = DatedTable(root / "settlement_fact", "accounting_date")
+        self.fact = KeyedTable(
+            root / "settlement_fact", "accounting_date", "event_id", "source_updated_at", FACT_DESCRIPTIONS
+        )
         self.tieout = DatedTable(
-            root / "tieout", "posting_date", ("legal_entity", "currency"), one_file_per_date=True
+            root / "tieout",
+            "posting_date",
+            ("legal_entity", "currency"),
+            one_file_per_date=True,
+            descriptions=TIEOUT_DESCRIPTIONS,
         )
         self.periods = Table(root / "periods")
         self.merchant_history = Table(root / "merchant_history")
         self.run_log = Log(root / "run_log")
         self.control_results = Log(root / "control_results")
         self.build_outcomes = Log(root / "build_outcomes")
-        self.withheld_changes = Log(root / "withheld_changes")
+        self.withheld_changes = Table(root / "outstanding_changes")
+        self.archive = DatedTable(root / "archive", "expiry_month")
+        self.disposals = Log(root / "disposals")
 
     def is_built(self) -> bool:
         """Whether both the fact and the tie-out are stored."""
         return self.fact.exists() and self.tieout.exists()
 
+    def journal_cutoff(self) -> str | None:
+        """When the last journal row had landed that the stored tie-out could see. It is that table's label."""
+        return self.tieout.label() if self.tieout.exists() else None
+
     def stored(self) -> dict[str, Table | Log]:
         """Those of the tables and logs above that have been written, by name."""
         return {name: table for name, table in vars(self).items() if isinstance(table, Table | Log) and table.exists()}

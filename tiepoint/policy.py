@@ -17,6 +17,7 @@ class Policy:
         late_arrival_days: How late the sources are allowed to deliver.
         reprocess_days: How many past posting dates a daily run recomputes.
         freshness_days: Age of a source's newest record above which it counts as stale.
+        retention_years: How long the evidence of a run is kept.
     """
 
     payable_account: int = 2100
@@ -27,6 +28,7 @@ class Policy:
     late_arrival_days: int = 14
     reprocess_days: int = 16
     freshness_days: int = 90
+    retention_years: int = 7
 
 
 STANDARD = Policy()

@@ -82,6 +82,14 @@ class Sources:
         """The rows that a run that started at ``cutoff`` did not see."""
         return Sources(lambda feed: self.feed(feed).where(F.col("landed_at") >= moment(cutoff)))
 
+    def last_landing(self, feed: str, known: str | None = None) -> str | None:
+        """When the feed's last row landed, if it says. Rows up to a ``known`` landing time are not read again."""
+        rows = self.feed(feed)
+        if "landed_at" not in rows.columns:
+            return None
+        newer = rows.where(F.col("landed_at") > F.lit(known).cast("timestamp_ntz")) if known else rows
+        return newer.agg(F.max("landed_at").cast("string")).first()[0] or known
+
     def plus(self, later: "Sources") -> "Sources":
         """These change logs followed by ``later`` ones."""
         return Sources(lambda feed: self.feed(feed).unionByName(later.feed(feed)))

@@ -14,7 +14,9 @@ another fails instead of discarding the other's rows.
 
 import json
 from bisect import bisect_left
-from collections.abc import Callable, Iterable, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -29,6 +31,9 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Most stored bytes are hex digests, which Snappy cannot shrink and Zstandard halves.
 COMPRESSION = "zstd"
 
+# A date that has been appended to until it has this many folders is due to be rewritten as one.
+MAX_FOLDERS_PER_DATE = 16
+
 
 class Table:
     """A table that is replaced as a whole."""
@@ -54,7 +59,7 @@ class Table:
         version = version or self.version()
         if version not in self._last_scan:
             listing = self._listing(version)
-            self._last_scan = {version: self._scan(listing["schema"], listing["folders"])}
+            self._last_scan = {version: self._scan(_schema_of(listing), listing["folders"])}
         return self._last_scan[version]
 
     def replace(self, rows: DataFrame, *, label: str | None = None) -> None:
@@ -88,27 +93,32 @@ class Table:
             raise FileNotFoundError(f"no table has been written at {self.location.path}")
         return json.loads(self._version_file(version).read_text())
 
-    def _publish(self, version: int, schema: StructType, folders: Iterable[str], label: str | None = None) -> None:
-        listing = {"schema": schema.jsonValue(), "folders": sorted(folders), "label": label}
+    def _publish(self, version: int, schema: StructType, folders: Sequence[str], label: str | None) -> None:
+        notes = self._take_notes(version - 1, schema, folders)
+        listing = {"schema": schema.jsonValue(), "folders": sorted(folders), "label": label, "notes": notes}
         self._version_file(version).create_text(json.dumps(listing))
 
-    def _scan(self, schema_json: dict, folders: Sequence[str]) -> DataFrame:
-        spark, root = self.location.spark, self.location.path
-        schema = StructType.fromJson(schema_json)
+    def _take_notes(self, base: int, schema: StructType, folders: Iterable[str]) -> dict:
+        """What a subclass wants to publish together with the version after ``base``."""
+        return {}
+
+    def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
+        spark, root, schema = self.location.spark, self.location.path, schema.toNullable()
         if not folders:
             return literal_rows(spark, [], schema.toDDL())
         reader = spark.read.schema(schema).option("basePath", root)
-        return reader.parquet(*(f"{root}/{folder}" for folder in folders)).select(*schema.names)
+        return reader.parquet(*(f"{root}/{folder}" for folder in folders)).to(schema)
 
 
 class DatedTable(Table):
-    """A table with one folder per date, of which single dates can be read and replaced.
+    """A table with folders by date, of which single dates can be read, added to and replaced.
 
     Args:
         date_column: The column that the folders go by.
         sort_columns: The order of the rows within a file.
         one_file_per_date: For daily summaries. Otherwise a large date is split over as many tasks and
             files as its size calls for.
+        descriptions: Comments to store with the columns, by name.
     """
 
     def __init__(
@@ -118,16 +128,29 @@ class DatedTable(Table):
         sort_columns: Sequence[str] = (),
         *,
         one_file_per_date: bool = False,
+        descriptions: Mapping[str, str] | None = None,
     ):
         super().__init__(location)
         self.date_column = date_column
         self.sort_columns = sort_columns
         self.one_file_per_date = one_file_per_date
+        self.descriptions = descriptions or {}
+
+    def read_dates(self, dates: Dates, version: int | None = None) -> DataFrame:
+        """The rows of some dates, now or in an earlier version; the other folders are not even listed."""
+        listing = self._listing(version)
+        return self._scan(_schema_of(listing), [name for name in listing["folders"] if date_of(name) in dates])
 
-    def read_dates(self, dates: Dates) -> DataFrame:
-        """The current rows of some dates; the other folders are not even listed."""
-        listing = self._listing()
-        return self._scan(listing["schema"], [name for name in listing["folders"] if _date_of(name) in dates])
+    def read_since(self, start: date) -> DataFrame:
+        """The current rows from a date on."""
+        stored = filter(None, map(date_of, self._listing()["folders"]))
+        # Spark writes years beyond 9999 with a plus sign.
+        return self.read_dates({day for day in stored if day >= start.isoformat() or day.startswith("+")})
+
+    def fragmented_dates(self) -> set[str | None]:
+        """The dates that the next write should rewrite rather than add to."""
+        folders = Counter(map(date_of, self._listing()["folders"]))
+        return {day for day, count in folders.items() if count >= MAX_FOLDERS_PER_DATE}
 
     def replace(
         self,
@@ -142,18 +165,29 @@ class DatedTable(Table):
         the bulky columns it adds do not cross the network.
         """
         base, arranged = self.version(), self._arrange(rows)
-        finished = finish(arranged) if finish else arranged
+        finished = self._describe(finish(arranged) if finish else arranged)
         self._publish(base + 1, finished.schema, self._write(finished), label)
 
-    def replace_dates(self, rows: DataFrame, dates: Dates = ()) -> None:
+    def replace_dates(self, rows: DataFrame, dates: Dates = (), label: str | None = None) -> None:
         """Replace the dates that occur in ``rows``, empty the other ``dates``, and keep all the rest."""
+        self._add(rows, lambda written: {*dates, *written}, label)
+
+    def amend(self, rows: DataFrame, emptied: Dates = (), label: str | None = None) -> None:
+        """Empty some dates and add ``rows`` to what remains, creating the table if it is absent."""
+        self._add(rows, lambda _: emptied, label)
+
+    def _add(self, rows: DataFrame, emptied_by: Callable[[Dates], Dates], label: str | None) -> None:
         base = self.version()
-        listing = self._listing(base)
-        schema = StructType.fromJson(listing["schema"])
-        written = self._write(self._arrange(rows.select(*schema.names)))
-        replaced = {*dates, *map(_date_of, written)}
-        kept = [name for name in listing["folders"] if _date_of(name) not in replaced]
-        self._publish(base + 1, schema, kept + written)
+        listing = self._listing(base) if base else {"schema": rows.schema.jsonValue(), "folders": []}
+        finished = self._describe(self._arrange(rows.to(_schema_of(listing).toNullable())))
+        written = self._write(finished)
+        emptied = emptied_by([date_of(name) for name in written])
+        kept = [name for name in listing["folders"] if date_of(name) not in emptied]
+        self._publish(base + 1, finished.schema, kept + written, label)
+
+    def _describe(self, rows: DataFrame) -> DataFrame:
+        described = {name: rows[name].alias(name, metadata={"comment": text}) for name, text in self.descriptions.items()}
+        return rows.select(*(described.get(name, name) for name in rows.columns))
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         if self.one_file_per_date:
@@ -172,22 +206,26 @@ class DatedTable(Table):
 
 
 class Log:
-    """A plain Parquet folder that only ever grows."""
+    """A plain Parquet folder that only ever grows, by entries that are each written exactly once."""
 
     def __init__(self, location: Location):
         self.location = location
 
     def exists(self) -> bool:
-        """Whether anything has been appended."""
+        """Whether anything has been recorded."""
         return bool(self.location.names())
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows``, creating the log if it is absent."""
-        rows.hint("rebalance").write.mode("append").parquet(self.location.path)
+    def has(self, entry: str) -> bool:
+        """Whether there is an entry of this name."""
+        return (self.location / entry).exists()
 
-    def read(self) -> DataFrame:
-        """Everything appended so far."""
-        return self.location.spark.read.parquet(self.location.path)
+    def record(self, entry: str, rows: DataFrame) -> None:
+        """Add ``rows`` as a named entry. If the log has that entry already, it stays as it is."""
+        _write_once(self.location / entry, rows.hint("rebalance"))
+
+    def read(self, entry: str = "") -> DataFrame:
+        """The rows of one entry, or by default of all."""
+        return self.location.spark.read.option("recursiveFileLookup", True).parquet((self.location / entry).path)
 
 
 class BatchLog:
@@ -197,14 +235,9 @@ class BatchLog:
         self.location = location
         self.schema = schema
 
-    def record(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Store a batch's rows, unless an earlier attempt at the batch did. Returns those that are stored."""
-        folder = self.location / f"batch_id={batch_id}"
-        if not folder.exists():
-            draft = folder.draft()
-            rows.write.parquet(draft.path, compression=COMPRESSION)
-            folder.publish(draft)
-        return self.location.spark.read.schema(self.schema).parquet(folder.path)
+    def record(self, batch_id: int, rows: DataFrame) -> None:
+        """Store a batch's rows, unless an earlier attempt at the batch did."""
+        _write_once(self.location / f"batch_id={batch_id}", rows)
 
     def read(self) -> DataFrame:
         """The rows of all batches so far, each with its ``batch_id``."""
@@ -214,10 +247,22 @@ class BatchLog:
         return spark.read.schema(schema).parquet(self.location.path)
 
 
+def date_of(folder: str) -> str | None:
+    """The date whose rows a folder of a dated table holds."""
+    value = folder.rpartition("=")[2]
+    return None if value == NULL_PARTITION else value
+
+
 def _new_folder() -> str:
     return f"write=w{uuid4().hex}"
 
 
-def _date_of(folder: str) -> str | None:
-    value = folder.rpartition("=")[2]
-    return None if value == NULL_PARTITION else value
+def _schema_of(listing: dict) -> StructType:
+    return StructType.fromJson(listing["schema"])
+
+
+def _write_once(folder: Location, rows: DataFrame) -> None:
+    if not folder.exists():
+        draft = folder.draft()
+        rows.write.parquet(draft.path, compression=COMPRESSION)
+        folder.publish(draft)

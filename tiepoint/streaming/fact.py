@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tiepoint.ledger.staging import with_event_lineage
 from tiepoint.ledger.subledger import sign_events, to_fact
-from tiepoint.operators.upsert import merge_into_dates
+from tiepoint.operators.upsert import upsert
 from tiepoint.sources.scratch import Scratch
 from tiepoint.sources.tables import DatedTable
 from tiepoint.streaming.job import StreamJob
@@ -17,7 +17,8 @@ from tiepoint.streaming.winners import affected_dates, track_winners, winners_of
 class LiveFact(StreamJob):
     """Applies the event stream to a stored fact as upserts and, for retracted events, deletions.
 
-    A batch rewrites only the dates of its own events, and applying it twice changes nothing.
+    A batch appends its new events and rewrites only the dates on which it replaces or retracts one. Redeliveries
+    write nothing, and applying a batch twice changes nothing.
     """
 
     @property
@@ -36,6 +37,6 @@ class LiveFact(StreamJob):
             winners = winners_of(batch, "settlement_events")
             signed = sign_events(with_event_lineage(winners), staged_merchants)
             if self.fact.exists():
-                merge_into_dates(self.fact, to_fact(signed), winners.select("event_id"), affected_dates(batch))
+                upsert(self.fact, to_fact(signed), winners.select("event_id"), affected_dates(batch))
             else:
                 self.fact.replace(signed, finish=to_fact)

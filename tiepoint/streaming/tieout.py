@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tiepoint.concurrency import together
-from tiepoint.functions.clock import day_of, on_dates
-from tiepoint.functions.money import AMOUNT, ledger_amount, signed_amount, total_or_zero
+from tiepoint.functions.clock import day_of
+from tiepoint.functions.money import AMOUNT, TOTAL, ledger_amount, signed_amount, total_or_zero
 from tiepoint.ledger.subledger import with_current_entity
 from tiepoint.ledger.tieout import GRAIN, classify, has_whole_grain, triage, with_activity_flags, with_hashes
 from tiepoint.operators.frames import literal_rows, stack, stack_labelled
@@ -21,8 +21,9 @@ from tiepoint.policy import STANDARD, Policy
 from tiepoint.sources.files import Location
 from tiepoint.sources.schemas import EVENTS, JOURNAL, MERCHANTS
 from tiepoint.sources.scratch import Scratch
-from tiepoint.sources.tables import BatchLog, Table
+from tiepoint.sources.tables import Table
 from tiepoint.streaming.job import StreamJob
+from tiepoint.streaming.ledgers import RunningLedger
 from tiepoint.streaming.winners import affected_dates, track_winners, winners_of
 
 # The tie-out's net and count columns for the records of each feed.
@@ -32,31 +33,34 @@ _MOVEMENT_SCHEMA = (
     "feed string, record_id string, posting_date date, merchant_id string, posted_entity string, "
     f"currency string, amount {AMOUNT}, records bigint"
 )
-_ASSIGNMENT_SCHEMA = "merchant_id string, legal_entity string, former_entity string"
+_TOTAL_SCHEMA = f"posting_date date, merchant_id string, currency string, net {TOTAL}, records bigint"
+_ASSIGNMENT_SCHEMA = "posting_date date, merchant_id string, legal_entity string, records bigint"
 
-# The batch id under which fixed tables are taken in, before the stream's first batch.
-_OPENING_BATCH = -1
+# An assignment holds for all dates and is filed under none.
+_UNDATED = {None}
 
 
 class LiveTieout(StreamJob):
     """Keeps a tie-out current from the change streams of the sources, in any interleaving.
 
-    A batch that is retried finds its log entries already written, and the tie-out labelled with its id
-    if it was adjusted, so nothing is applied twice.
+    Every table is labelled with the last batch that it took in, so a retry applies nothing twice. A batch reads
+    only the dates of the records that it changes.
 
     Attributes:
         tieout: Nets, counts, statuses and evidence hashes per grain.
         movements: Records entering (``records`` is 1) and leaving (-1) the totals. Events are filed under
             their merchant rather than an entity, so they stay valid when the merchant moves.
-        assignments: Every change of a merchant's legal entity.
+        merchant_totals: The same per merchant, date and currency, which is all that a merchant's move needs.
+        assignments: Merchants entering and leaving legal entities.
     """
 
     def __init__(self, root: Location, interval: str | None = None, policy: Policy = STANDARD):
         super().__init__(root, interval)
         self.policy = policy
         self.tieout = Table(root / "live_tieout")
-        self.movements = BatchLog(root / "movements", _MOVEMENT_SCHEMA)
-        self.assignments = BatchLog(root / "entity_assignments", _ASSIGNMENT_SCHEMA)
+        self.movements = RunningLedger(root / "movements", _MOVEMENT_SCHEMA)
+        self.merchant_totals = RunningLedger(root / "merchant_totals", _TOTAL_SCHEMA)
+        self.assignments = RunningLedger(root / "entity_assignments", _ASSIGNMENT_SCHEMA)
 
     def start(
         self,
@@ -76,7 +80,7 @@ class LiveTieout(StreamJob):
 
     def _open(self, payable_entries: DataFrame | None, staged_merchants: DataFrame | None) -> None:
         if staged_merchants is not None:
-            self.assignments.record(_OPENING_BATCH, staged_merchants.select("merchant_id", "legal_entity"))
+            self.assignments.post("opening", staged_merchants.selectExpr("merchant_id", "legal_entity", "1 AS records"))
         postings = literal_rows(self.spark, [], _MOVEMENT_SCHEMA).withColumnRenamed("posted_entity", "legal_entity")
         if payable_entries is not None:
             postings = payable_entries.withColumns(
@@ -85,37 +89,47 @@ class LiveTieout(StreamJob):
         self.tieout.replace(self._tie_out(_adjustments(postings)))
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = self.movements.read().where(F.col("batch_id") < batch_id)
+        label = f"batch {batch_id}"
         with Scratch(self.spark) as scratch:
+            # Computing the batch is what advances the stream's state, so even a retry with nothing left to do must.
             batch = scratch.hold(batch)
+            if self.tieout.label() == label:
+                return
             movements, moves = together(
                 self.spark,
-                lambda: self.movements.record(batch_id, self._new_movements(batch, earlier)),
-                lambda: self._record_merchant_moves(batch, batch_id),
+                lambda: scratch.hold(self._new_movements(batch, label)),
+                lambda: scratch.hold(self._merchant_moves(batch, label)) if MERCHANTS in batch.columns else None,
             )
-
-        label = f"batch {batch_id}"
-        if self.tieout.label() != label:
-            entity = F.coalesce("posted_entity", "legal_entity")
-            attributed = with_current_entity(movements, self._entities_of(movements)).withColumn("legal_entity", entity)
-            adjustments = [_balances(self.tieout.read()), _adjustments(attributed)]
-            if moves is not None:
-                adjustments.append(_transfers(earlier, moves))
-            self.tieout.replace(self._tie_out(stack(adjustments)), label=label)
-
-    def _new_movements(self, batch: DataFrame, earlier: DataFrame) -> DataFrame:
+            event_movements = movements.where(F.col("feed") == EVENTS).withColumn("net", F.expr("amount * records"))
+            adjustments, *_ = together(
+                self.spark,
+                lambda: self._attribute(movements, moves, label),
+                lambda: self.movements.post(label, movements),
+                lambda: self.merchant_totals.post(label, event_movements),
+            )
+            self.tieout.replace(self._tie_out(stack([_balances(self.tieout.read()), adjustments])), label=label)
+
+    def _attribute(self, movements: DataFrame, moves: DataFrame | None, label: str) -> DataFrame:
+        """Record the merchants' moves, and return what they and the movements do to each side and grain."""
+        assignments, adjustments = self.assignments.before(label, _UNDATED), []
+        if moves is not None and not moves.isEmpty():
+            both_ends = moves.selectExpr("merchant_id", "stack(2, former_entity, -1, legal_entity, 1) AS (legal_entity, sign)")
+            entries = both_ends.withColumnRenamed("sign", "records")
+            self.assignments.post(label, entries)
+            assignments = stack([assignments, entries])
+            totals = self.merchant_totals.before(label, affected_dates(moves))
+            transfers = lookup(totals, both_ends, ["merchant_id"], "inner")
+            adjustments.append(transfers.selectExpr(f"'{EVENTS}' feed", *GRAIN, "sign * net net", "sign * records records"))
+        attributed = with_current_entity(movements, self._entities_of(movements, assignments))
+        entity = F.coalesce("posted_entity", "legal_entity")
+        return stack([*adjustments, _adjustments(attributed.withColumn("legal_entity", entity))])
+
+    def _new_movements(self, batch: DataFrame, label: str) -> DataFrame:
         """What the batch's records should contribute, less what they have contributed so far."""
-        contributed = pick(
-            earlier.where(on_dates("posting_date", affected_dates(batch))), batch.select("record_id", "feed")
-        )
-        due = self._contributions(batch)
-        return (
-            stack([due.withColumn("records", F.lit(1)), contributed.withColumn("records", -F.col("records"))])
-            .groupBy(*due.columns)
-            .agg(F.sum("records").alias("records"))
-            .where("records <> 0")
-            .sortWithinPartitions("posting_date")
-        )
+        records = batch.where(F.col("feed") != MERCHANTS)
+        contributed = pick(self.movements.before(label, affected_dates(records)), records.select("record_id", "feed"))
+        due = self._contributions(batch).withColumn("records", F.lit(1))
+        return self.movements.balances(stack([due, contributed.withColumn("records", -F.col("records"))]))
 
     def _contributions(self, batch: DataFrame) -> DataFrame:
         """The batch's winning versions that the tie-out counts."""
@@ -140,20 +154,19 @@ class LiveTieout(StreamJob):
             )
         return stack_labelled(sides, "feed")
 
-    def _record_merchant_moves(self, batch: DataFrame, batch_id: int) -> DataFrame | None:
-        """Log and return the merchants whose entity the batch changes, if any. An unknown one had none."""
-        if MERCHANTS not in batch.columns:
-            return None
-        current = winners_of(batch, MERCHANTS).select("merchant_id", "legal_entity")
-        known = self._entities_of(current).withColumnRenamed("legal_entity", "former_entity")
-        changed = lookup(current, known, ["merchant_id"]).where(~F.equal_null("legal_entity", "former_entity"))
-        moves = self.assignments.record(batch_id, changed)
-        return None if moves.isEmpty() else moves
-
-    def _entities_of(self, rows: DataFrame) -> DataFrame:
-        """The latest logged entity of each merchant that occurs in ``rows``."""
-        assignments = pick(self.assignments.read(), rows.select("merchant_id"))
-        return assignments.groupBy("merchant_id").agg(F.max_by("legal_entity", "batch_id").alias("legal_entity"))
+    def _merchant_moves(self, batch: DataFrame, label: str) -> DataFrame:
+        """The merchants whose entity the batch changes, with the dates of their events. An unknown one had none."""
+        current = batch.where(F.col("feed") == MERCHANTS).select(
+            F.col("record_id").alias("merchant_id"), f"{MERCHANTS}.legal_entity", "bookings"
+        )
+        known = self._entities_of(current, self.assignments.before(label, _UNDATED))
+        compared = lookup(current, known.withColumnRenamed("legal_entity", "former_entity"), ["merchant_id"])
+        return compared.where(~F.equal_null("legal_entity", "former_entity"))
+
+    def _entities_of(self, rows: DataFrame, assignments: DataFrame) -> DataFrame:
+        """The entity of each merchant that occurs in ``rows``."""
+        standing = self.assignments.balances(pick(assignments, rows.select("merchant_id").distinct()))
+        return standing.where("records > 0 AND legal_entity IS NOT NULL").select("merchant_id", "legal_entity")
 
     def _tie_out(self, adjustments: DataFrame) -> DataFrame:
         """Add adjustments up per side and grain, and classify the grains that still have records."""
@@ -188,10 +201,3 @@ def _balances(tieout: DataFrame) -> DataFrame:
         for feed, (net, count) in _MEASURES.items()
     }
     return stack_labelled(sides, "feed")
-
-
-def _transfers(movements: DataFrame, moves: DataFrame) -> DataFrame:
-    """Adjustments that take the earlier events of moved merchants from the former entity to the new one."""
-    both_entities = "stack(2, former_entity, -records, legal_entity, records) AS (legal_entity, records)"
-    moved = lookup(movements, moves, ["merchant_id"], "inner")
-    return _adjustments(moved.selectExpr("feed", "posting_date", "currency", "amount", both_entities))

@@ -6,27 +6,33 @@ watermark: a correction may come at any time, and a worse version must lose howe
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiepoint.ledger.staging import STANDARDIZERS, VERSIONS_BY_FEED
-from tiepoint.operators.frames import distinct_dates, stack_labelled
+from tiepoint.operators.frames import distinct_dates, stack
+from tiepoint.sources.schemas import EVENTS, JOURNAL, MERCHANTS
 
 # The column that decides on which date a record of each feed is booked.
-_BOOKED_BY = {"settlement_events": "event_ts", "journal_entries": "posting_date"}
+_BOOKED_BY = {EVENTS: "event_ts", JOURNAL: "posting_date"}
 
 
 def track_winners(streams: Mapping[str, DataFrame]) -> DataFrame:
-    """An update-mode stream with one row for each record that a batch mentions, from any of the feeds.
+    """An update-mode stream with one row for each record, from any of the feeds, that a batch gives a new winner.
 
-    A row holds the record's best version so far, in the column named after its feed, and the distinct
-    dates that its versions were booked on. Those tell where a stored table can hold an older version.
+    A row holds that version, in the column named after its feed, and the distinct dates that the record's versions
+    were booked on; for a merchant, those of its events. They tell where a stored table can hold something older.
+    A redelivery or a worse version gives no row.
     """
-    versions = {feed: _ranked_versions(changes, feed) for feed, changes in streams.items()}
+    parts = [_ranked_versions(changes, feed) for feed, changes in streams.items()]
+    if {EVENTS, MERCHANTS} <= streams.keys():
+        owner = F.col("merchant_id").alias("record_id"), F.lit(MERCHANTS).alias("feed")
+        parts.append(streams[EVENTS].select(*owner, _booking(EVENTS)))
     return (
-        stack_labelled(versions, "feed")
+        stack(parts)
         .groupBy("record_id", "feed")
         .agg(*(F.min(feed).alias(feed) for feed in streams), F.collect_set("booking").alias("bookings"))
+        .where(F.coalesce(*(f"{feed}.seen_at" for feed in streams)) == F.current_timestamp())
     )
 
 
@@ -45,8 +51,14 @@ def affected_dates(batch: DataFrame) -> set[str | None]:
 
 def _ranked_versions(changes: DataFrame, feed: str) -> DataFrame:
     precedence = VERSIONS_BY_FEED[feed]
-    columns = [F.col(precedence.key).alias("record_id"), precedence.ranked_version().alias(feed)]
+    # In a stream the current time is that of the batch, and a retry gets the same. Of equal versions the first wins.
+    version = precedence.ranked_version().withField("seen_at", F.current_timestamp())
+    columns = [F.col(precedence.key).alias("record_id"), F.lit(feed).alias("feed"), version.alias(feed)]
     if feed in _BOOKED_BY:
-        # The struct keeps a missing date in the set, which would drop a bare null.
-        columns.append(F.struct(F.col(_BOOKED_BY[feed]).cast("date").alias("booked_on")).alias("booking"))
+        columns.append(_booking(feed))
     return STANDARDIZERS[feed](changes).select(*columns)
+
+
+def _booking(feed: str) -> Column:
+    # The struct keeps a missing date in the set, which would drop a bare null.
+    return F.struct(F.col(_BOOKED_BY[feed]).cast("date").alias("booked_on")).alias("booking")
