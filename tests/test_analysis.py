@@ -2,6 +2,8 @@
 
 from collections import defaultdict
 
+import pytest
+
 from tests.support import DAY, books_of, collect_scalable, duck, event, frame, line, merchant, multiset, ticket, tuples
 from tiepoint.analysis import queries, sql
 from tiepoint.analysis.exceptions import supporting_records, timing_pairs
@@ -56,6 +58,26 @@ def test_each_matching_rule(spark):
     ]
 
 
+def test_a_line_matches_consecutive_events_of_part_of_a_day(spark):
+    cases = [
+        ([10, 20, 45, 80], [30], [0, 0, None, None]),
+        ([45, 10, -5, 25, 80], [30], [None, 0, 0, 0, None]),
+        ([7001, *[3] * 400, 9001], [1200], [None, *[0] * 400, None]),
+        ([10, 20, 45, 80], [30, 65], [0, 0, None, None]),
+        ([*(net for n in range(12) for net in (1000 * 2**n, 1)), 7], [1000 * 2**n + 1 for n in range(12)], None),
+    ]
+    events, lines, expected = [], [], {}
+    for number, (nets, posted, owners) in enumerate(cases):
+        events += [event(f"{number}-{at:03}", net, merchant_id=f"mer_{number}") for at, net in enumerate(nets)]
+        lines += [payout(f"{number}-{at:03}", net, number) for at, net in enumerate(posted)]
+        for at, owner in enumerate(owners or [*(at // 2 for at in range(24)), None]):
+            expected[f"{number}-{at:03}"] = None if owner is None else f"GL:{number}-{owner:03}"
+    books = books_of(spark, events, lines, [merchant(f"mer_{number}") for number in range(len(cases))])
+    matched = match_items(supporting_records(books.tieout, books.records))
+    assert dict(tuples(matched.where("side = 'SETTLEMENT'"), "record_id", "match_id")) == expected
+    assert set(tuples(matched, "match_rule")) == {("CONSECUTIVE_EVENTS",), ("UNMATCHED",)}
+
+
 def test_matches_net_to_zero_and_the_rest_is_the_variance(spark, hostile):
     rows = collect_scalable(queries.variance_item_matching(spark, hostile))
     supporting = duck(hostile).sql(f"SELECT side, record_id, amount FROM ({sql.EXCEPTION_SUPPORT_RECORDS})")
@@ -77,7 +99,7 @@ def test_matches_net_to_zero_and_the_rest_is_the_variance(spark, hostile):
 
 def test_each_cause_leaves_its_symptom(spark):
     day = [f"2025-04-0{number}" for number in range(1, 9)]
-    events = [event(str(n), 100 + n, day[n], fee_amount=3 * (n == 1)) for n in (0, 1, 4, 6, 7)]
+    events = [event(str(n), 100 + n, day[n], gross_amount=103 + n, fee_amount=3) for n in (0, 1, 4, 6, 7)]
     lines = [
         payout("once", 100, day=day[0]),
         payout("twice", 100, day=day[0]),
@@ -107,6 +129,44 @@ def test_each_cause_leaves_its_symptom(spark):
     ]
 
 
+@pytest.mark.parametrize(
+    ("events", "lines"),
+    [
+        pytest.param(
+            [event(day, day=day) for day in ("2025-01-02", "2025-02-10", "2025-03-15")],
+            [payout("far off", 100, day="2025-04-29")],
+            id="months apart",
+        ),
+        pytest.param(
+            [], [line("a", 500, "2025-04-18", memo="Reserve"), line("b", -500, memo="Bank charge")], id="no merchant"
+        ),
+        pytest.param(
+            [event("posted", 980, gross_amount=1000, fee_amount=20), event("unposted", 20)],
+            [payout("j", 980)],
+            id="short by the fees",
+        ),
+        pytest.param([event("a", 980, gross_amount=1000, fee_amount=20)], [payout("j", 990)], id="over by less"),
+    ],
+)
+def test_coincidences_are_no_symptoms(spark, events, lines):
+    symptoms = diagnose(books_of(spark, events, lines))
+    assert set(tuples(symptoms, *SYMPTOM_AMOUNTS)) == {(0,) * len(SYMPTOM_AMOUNTS)}
+
+
+def test_an_amount_offsets_one_other_and_the_note_says_which(spark):
+    events = [event(day, day=f"2025-04-{day}") for day in ("01", "09", "12", "20")]
+    lines = [payout("late", 100, day="2025-04-10"), payout("elsewhere", 100, entity="South")]
+    notes = draft_notes(diagnose(books_of(spark, events, lines)), frame(spark, "exception_resolutions", []))
+    assert [note.partition(" offset ")[2] for _, _, note in tuples(notes, "posting_date", "legal_entity", "note")] == [
+        "",
+        "100.00 on 2025-04-10.",
+        "-100.00 on 2025-04-09.",
+        "",
+        "100.00 in South.",
+        "-100.00 in North.",
+    ]
+
+
 def test_notes_cite_only_earlier_similar_tickets(spark):
     day = [f"2025-04-0{number}" for number in range(1, 6)]
     books = books_of(spark, [event(str(n), 100 + n, day[n]) for n in range(4)], [line("j", 5, day[4])])

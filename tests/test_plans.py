@@ -5,14 +5,20 @@ from datetime import date
 
 import pytest
 
-from tests.support import final_plan
+from tests.support import event, final_plan, line, merchant, work_done, write_tables
 from tiepoint.catalog import all_queries
+from tiepoint.controls.checks import evaluate
+from tiepoint.controls.declared import STAGING_CHECKS
 from tiepoint.ledger.books import Books
 from tiepoint.ledger.subledger import to_fact
+from tiepoint.operators.versions import Precedence
 from tiepoint.plans import incremental
-from tiepoint.plans.close import build_fact
+from tiepoint.plans.close import build_fact, close, rebuild, update
+from tiepoint.plans.warehouse import Run, Warehouse
+from tiepoint.schedule import CLOSE, EARLIER_BUILD
+from tiepoint.sources.scratch import Scratch
 
-BRANCHING = ["exception_support_records", "exception_symptoms", "monetary_unit_sample", "subledger_controls"]
+BRANCHING = ["exception_symptoms", "staging_controls", "subledger_controls"]
 
 
 @pytest.fixture(autouse=True)
@@ -53,8 +59,58 @@ def test_branches_share_one_scan_of_each_source(spark, small, name):
 def test_the_daily_update_reads_only_recent_rows(spark, small, warehouse):
     books = Books.read(spark, small)
     build_fact(books, warehouse)
-    events = planned(incremental.events_since_watermark(books, warehouse.fact.read()))
+    events = planned(incremental.events_since_watermark(books, warehouse.fact.greatest_stamp()))
     assert re.search(r"PushedFilters: \[[^]]*GreaterThanOrEqual\(source_updated_at", events)
     grains = planned(incremental.tie_out_since(books, warehouse.fact.read(), date(2025, 4, 15)))
     assert re.search(r"PartitionFilters: \[[^]]*accounting_date#\d+ >= 2025-04-15", grains)
     assert re.search(r"PushedFilters: \[[^]]*GreaterThanOrEqual\(created_at", grains)
+
+
+def test_the_daily_update_shuffles_no_more_for_ten_times_the_history(spark, tmp_path, place):
+    def work_of_update(history: int):
+        days = [f"2025-01-{number % 10 + 1:02}" for number in range(history)]
+        late = {"landed_at": "2025-04-30"}
+        events = [
+            *(event(f"old {number}", day=day) for number, day in enumerate(days)),
+            *(event(f"new {number}", day="2025-04-28") for number in range(50)),
+            event("moved", day="2025-02-01"),
+            event("moved", day="2025-04-28"),
+        ]
+        lines = [
+            *(line(f"old {number}", day=day) for number, day in enumerate(days)),
+            *(line(f"new {number}", day="2025-04-28") for number in range(50)),
+            line("very old stamp", created_at="2001-01-01", **late),
+        ]
+        folder = write_tables(tmp_path / str(history), settlement_events=events, journal_entries=lines, merchants=[merchant()])
+        books, warehouse = Books.read(spark, folder), Warehouse(place / f"{history}/warehouse")
+        rebuild(Books(books.sources.landed_before(EARLIER_BUILD)), warehouse, Run.daily(EARLIER_BUILD))
+        with work_done(spark) as work:
+            update(books, warehouse, Run.daily(CLOSE))
+        assert warehouse.fact.read().count() == history + 51
+        return work
+
+    short, long = work_of_update(1_000), work_of_update(10_000)
+    assert 0 < long["shuffled"] <= 1.05 * short["shuffled"] and long["wrote"] == short["wrote"]
+
+
+def test_row_checks_are_one_aggregate_without_a_generator(spark, small):
+    counting = [check for check in STAGING_CHECKS["staged_events"] if check.name == "not_null"]
+    plan = planned(evaluate(Books.read(spark, small).by_name("staged_events"), {"staged_events": counting}))
+    assert len(counting) == 16 and "Generate" not in plan and plan.count("FileScan") == 1
+    assert "Expand" not in plan.partition("partial_count")[2]
+
+
+def test_a_first_close_chooses_current_versions_once(spark, small, warehouse, monkeypatch):
+    ranked, latest = [], Precedence.latest
+    monkeypatch.setattr(Precedence, "latest", lambda order, rows: ranked.append(order.key) or latest(order, rows))
+    close(Books.read(spark, small), warehouse, Run.daily(CLOSE))
+    assert sorted(ranked) == ["event_id", "je_id", "merchant_id"]
+    assert "Window" not in planned(Books.read(spark, small).held(Scratch(spark)).tieout)
+
+
+@pytest.mark.parametrize(("name", "shuffles"), [("exception_support_records", 0), ("monetary_unit_sample", 1)])
+def test_records_are_filtered_before_any_shuffle(spark, small, configure, name, shuffles):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    plan = planned(all_queries()[name](spark, small))
+    assert plan.count("Exchange hashpartitioning") == shuffles
+    assert "Exchange hashpartitioning" not in plan.split("BroadcastHashJoin", 1)[1]

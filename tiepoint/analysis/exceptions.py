@@ -1,16 +1,19 @@
 """Working the exceptions of a tie-out: their records, their merchants, their age and their offsets."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiepoint.audit.certification import with_is_open
+from tiepoint.functions.clock import day_of
 from tiepoint.functions.money import total, total_or_zero
 from tiepoint.ledger.subledger import GL_SIDE, SETTLEMENT_SIDE
 from tiepoint.ledger.tieout import GRAIN, has_whole_grain, is_exception
 from tiepoint.operators.joins import lookup
 from tiepoint.policy import STANDARD
+from tiepoint.sources.scratch import measured
 
 
 def workable_exceptions(tieout: DataFrame) -> DataFrame:
@@ -23,10 +26,16 @@ def side_total(side: str) -> Column:
     return total_or_zero(F.when(F.col("side") == side, F.col("amount")))
 
 
+def posting_run() -> Column:
+    """The day of a record's nightly posting run, which posts what the payment system wrote on the day before."""
+    return F.date_sub(day_of("written_at"), (F.col("side") == GL_SIDE).cast("int"))
+
+
 def supporting_records(tieout: DataFrame, records: DataFrame) -> DataFrame:
     """The ``records`` that were counted in an exception, with its ``tieout_key`` and status.
 
-    Records are matched by side and exact grain rather than by ``tieout_key``, which rows can share.
+    Records are matched by side and exact grain rather than by ``tieout_key``, which rows can share. The exceptions
+    are computed first, so that Spark knows their size and can filter the records where they are read.
     """
     sides = f"stack(2, '{SETTLEMENT_SIDE}', settlement_event_count, '{GL_SIDE}', gl_entry_count)"
     exception_sides = (
@@ -35,7 +44,7 @@ def supporting_records(tieout: DataFrame, records: DataFrame) -> DataFrame:
         .where("record_count > 0")
         .drop("record_count")
     )
-    return lookup(records, exception_sides, ["side", *GRAIN], "inner", match_nulls=True)
+    return lookup(records, measured(exception_sides), ["side", *GRAIN], "inner", match_nulls=True)
 
 
 def merchant_variances(tieout: DataFrame, records: DataFrame) -> DataFrame:
@@ -67,13 +76,15 @@ def open_backlog(
     )
 
 
-def timing_pairs(tieout: DataFrame, max_gap_days: int = STANDARD.reprocess_days) -> DataFrame:
+def timing_pairs(
+    tieout: DataFrame, max_gap_days: int = STANDARD.reprocess_days, within: Sequence[str] = ("legal_entity", "currency")
+) -> DataFrame:
     """Pairs of nearby days whose variances cancel. The closest, then the earliest, pair claims a day.
 
-    Only days of one entity and currency with the same absolute variance compete. The grain allows such a
-    group one row per date, and each row has at most ``max_gap_days`` later candidates.
+    Only days that agree in the ``within`` columns and in their absolute variance compete. Such a group has
+    one row per date, and each row has at most ``max_gap_days`` later candidates.
     """
-    rivals = ["legal_entity", "currency", "absolute_variance"]
+    rivals = [*within, "absolute_variance"]
     within_reach = Window.partitionBy(*rivals).orderBy(F.unix_date("posting_date")).rangeBetween(1, max_gap_days)
     candidate = F.struct(
         F.datediff("later.posting_date", "posting_date").alias("gap_days"),
@@ -95,5 +106,5 @@ def timing_pairs(tieout: DataFrame, max_gap_days: int = STANDARD.reprocess_days)
         .groupBy(*rivals)
         .agg(F.sort_array(F.collect_list(candidate)).alias("candidates"))
         .select("*", F.inline(F.aggregate("candidates", F.array(F.get("candidates", 0)), accept_if_free)))
-        .select("legal_entity", "currency", "first_date", "second_date", "gap_days", "variance")
+        .select(*within, "first_date", "second_date", "gap_days", "variance")
     )

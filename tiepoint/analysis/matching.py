@@ -15,13 +15,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiepoint.functions.clock import SECONDS_PER_HOUR, day_of, period_number
+from tiepoint.analysis.exceptions import posting_run
+from tiepoint.functions.clock import SECONDS_PER_HOUR, period_number
 from tiepoint.functions.money import AMOUNT
 from tiepoint.ledger.subledger import GL_SIDE
 from tiepoint.ledger.tieout import GRAIN, has_whole_grain, with_hashes
 from tiepoint.operators.frames import stack
 from tiepoint.operators.joins import lookup
-from tiepoint.operators.sequences import with_position
+from tiepoint.operators.sequences import with_position, with_running_totals
 from tiepoint.sources.scratch import checkpoint
 
 UNMATCHED = "UNMATCHED"
@@ -32,6 +33,9 @@ _RUN = (*_MERCHANT, "run_day")
 # Equal amounts written within one hour are spread over this many tasks to be numbered.
 _SPREAD = 256
 
+# This many of a merchant's lines are looked for at every event, which keeps that search linear.
+_ROAMING_LINES = 8
+
 # A rule adds a match_id to each item, null for those that it cannot match.
 Rule = Callable[[DataFrame], DataFrame]
 
@@ -45,6 +49,7 @@ def match_items(exception_records: DataFrame) -> DataFrame:
     * ``MERCHANT_TOTAL``: a merchant's remaining events and lines add up, as after a correction.
     * ``BATCH_AMOUNT``: one line equals one day's events of its merchant, or reverses another line.
     * ``SINGLE_AMOUNT``: two single records of a merchant cancel.
+    * ``CONSECUTIVE_EVENTS``: one line equals any number of events that its merchant had one after another.
     * ``UNNAMED_LINE``: a line that names no merchant equals what one merchant is short of.
 
     ``unexplained_amount`` is what an unmatched record adds to the variance.
@@ -54,7 +59,7 @@ def match_items(exception_records: DataFrame) -> DataFrame:
     records = stored.withColumns(
         {
             "name": F.concat_ws(":", "side", "record_id"),
-            "run_day": F.date_sub(day_of("written_at"), is_line.cast("int")),
+            "run_day": posting_run(),
             "imbalance": F.when(is_line, -F.col("amount")).otherwise(F.col("amount")),
             "line_id": F.when(is_line, F.concat_ws(":", "side", "record_id")),
         }
@@ -76,7 +81,7 @@ def match_items(exception_records: DataFrame) -> DataFrame:
     judged = checkpoint(lookup(records.where(matchable), verdicts, batch, match_nulls=True))
     matched_singly, left = _apply(
         judged.where(F.isnull("match_id")).select(*records.columns),
-        {"SINGLE_AMOUNT": _cancel, "UNNAMED_LINE": _attribute_unnamed},
+        {"SINGLE_AMOUNT": _cancel, "CONSECUTIVE_EVENTS": _consecutive, "UNNAMED_LINE": _attribute_unnamed},
     )
     unmatched = stack([left, records.where(~matchable)]).withColumn("match_rule", F.lit(UNMATCHED))
 
@@ -123,6 +128,51 @@ def _cancel(items: DataFrame) -> DataFrame:
     return _pair(items, _MERCHANT, F.col("imbalance") > 0)
 
 
+def _consecutive(items: DataFrame) -> DataFrame:
+    """Match a line to a stretch of its merchant's events, in the order in which they were written.
+
+    Where stretches overlap, one that begins inside another gives way.
+    """
+    marked = items.select(F.struct(*_MERCHANT).alias("merchant"), F.isnotnull("line_id").alias("is_line"), "*")
+    amounts = {"place": F.lit(1), "through": F.col("amount")}
+    running = with_running_totals(marked, ["merchant", "is_line"], None, ["written_at", "name"], **amounts)
+    running = checkpoint(running.select("merchant", "is_line", "name", "amount", *amounts))
+
+    edges = "stack(2, first, 1, last + 1, -1) AS (place, step)"
+    bounds = checkpoint(_stretches(running).selectExpr("*", edges))
+    depths = with_running_totals(bounds, ["merchant"], F.expr("place div 4096"), ["place", "step", "line"], depth=F.col("step"))
+    clear = depths.where("step = 1 AND depth = 1").withColumn("place", F.explode(F.sequence("first", "last")))
+    covered = running.where("NOT is_line").join(clear, ["merchant", "place"])
+    members = F.explode(F.expr("if(place = first, array(name, line), array(name))")).alias("name")
+    return items.join(covered.select(members, F.col("line").alias("match_id")), "name", "left")
+
+
+def _stretches(running: DataFrame) -> DataFrame:
+    """For each ``line``, the ``first`` and ``last`` place of a stretch of events that adds up to it.
+
+    A stretch is two running sums that lie the line's amount apart, so it can have any length. In order of preference,
+    a line is looked for where the lines before or after it put it, at either end of the day, and, for the first few
+    lines, everywhere.
+    """
+    placed = running.withColumn("start", F.expr("through - amount"))
+    events, lines = placed.where("NOT is_line"), placed.where("is_line").withColumnRenamed("name", "line")
+    totals = running.groupBy("merchant").agg(
+        F.expr("sum(amount) FILTER (WHERE NOT is_line) AS settled"), F.expr("sum(amount) FILTER (WHERE is_line) AS posted")
+    )
+    expected = lookup(lines, totals, ["merchant"]).selectExpr(
+        "merchant", "line", "amount", "posexplode(array(start, settled - posted + start, 0, settled - amount)) AS (guess, start)"
+    )
+    roaming = lines.where(F.col("place") <= _ROAMING_LINES).selectExpr("merchant", "line", "amount", "4 AS guess")
+    tries = expected.unionByName(lookup(events.select("merchant", "start"), roaming, ["merchant"], "inner")).distinct()
+
+    starts = events.groupBy("merchant", "start").agg(F.min("place").alias("first"))
+    ends = events.groupBy("merchant", "through").agg(F.max("place").alias("last"))
+    ending = lookup(tries.withColumn("through", F.expr("start + amount")), ends, ["merchant", "through"], "inner")
+    found = lookup(ending, starts, ["merchant", "start"], "inner").where("first <= last")
+    best = F.min(F.struct("guess", F.expr("last - first"), "first", "last")).alias("best")
+    return found.groupBy("merchant", "line").agg(best).select("merchant", "line", "best.first", "best.last")
+
+
 def _attribute_unnamed(items: DataFrame) -> DataFrame:
     """Match an item without a merchant to all the items of a merchant that it cancels."""
     is_unnamed = F.isnull("merchant_id")

@@ -11,12 +11,13 @@ from tiepoint.sources.scratch import checkpoint
 _FINDINGS = {
     "duplicated_amount": "Lines that repeat an earlier posting account for %s.",
     "blank_line_count": "Lines without a debit or a credit: %s.",
-    "fee_sized_amount": "Differences within the merchants' fees account for %s; gross may have been posted.",
+    "fee_sized_amount": "Postings that are over by exactly gross less net account for %s; gross may have been posted.",
     "accrual_amount": "Manual accruals account for %s.",
     "rounding_amount": "Rounding entries account for %s.",
-    "other_day_amount": "The same merchants offset %s on another day.",
-    "other_entity_amount": "The same merchants offset %s in another legal entity.",
+    "other_day_amount": "The same merchants offset %s on %s.",
+    "other_entity_amount": "The same merchants offset %s in %s.",
 }
+_PLACES = {"other_day_amount": ["other_days"], "other_entity_amount": ["other_entities"]}
 
 
 def draft_notes(symptoms: DataFrame, resolutions: DataFrame) -> DataFrame:
@@ -89,7 +90,7 @@ def _note() -> Column:
             "lead_merchant_id",
             "lead_merchant_variance",
         ),
-        *(sentence(F.col(name) != 0, text, name) for name, text in _FINDINGS.items()),
+        *(sentence(F.col(name) != 0, text, name, *_PLACES.get(name, ())) for name, text in _FINDINGS.items()),
         sentence(
             F.isnotnull("usual"),
             '%s of %s earlier ticket(s) on similar exceptions found %s, most recently ticket %s: "%s"',

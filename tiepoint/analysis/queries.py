@@ -9,11 +9,12 @@ from tiepoint.ledger.books import Books
 from tiepoint.ledger.tieout import GRAIN
 from tiepoint.schedule import CLOSE
 from tiepoint.sources.raw import read_table
+from tiepoint.sources.scratch import Scratch
 
 
 def exception_support_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every event and journal line behind each tie-out exception."""
-    books = Books.read(spark, folder)
+    books = Books.read(spark, folder).held(Scratch(spark))
     return exceptions.supporting_records(books.tieout, books.records).select(
         "side", "record_id", "tieout_key", *GRAIN, "reconciliation_status", "amount", "source_record_fingerprint"
     )
@@ -27,7 +28,7 @@ def variance_by_merchant(spark: SparkSession, folder: str) -> DataFrame:
 
 def variance_item_matching(spark: SparkSession, folder: str) -> DataFrame:
     """Each exception's events matched to the lines that posted them; the rest explains the variance."""
-    books = Books.read(spark, folder)
+    books = Books.read(spark, folder).held(Scratch(spark))
     return matching.match_items(exceptions.supporting_records(books.tieout, books.records))
 
 

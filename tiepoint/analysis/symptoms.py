@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiepoint.analysis.exceptions import side_total
+from tiepoint.analysis.exceptions import posting_run, side_total, timing_pairs
 from tiepoint.analysis.journal import repeated_postings
 from tiepoint.functions.money import total_or_zero
 from tiepoint.ledger.books import Books
@@ -22,15 +22,18 @@ SYMPTOM_AMOUNTS = (
     "other_entity_amount",
 )
 SYMPTOM_COUNTS = ("blank_line_count", "disagreeing_merchant_count")
+OFFSET_PLACES = ("other_days", "other_entities")
 
 
 def diagnose(books: Books) -> DataFrame:
     """One row per exception with its symptoms, and the merchant that contributes most to its variance.
 
     * ``duplicated_amount``: lines that repeat an earlier posting.
-    * ``fee_sized_amount``: merchants that differ by no more than their fees, as when gross is posted.
+    * ``fee_sized_amount``: the ledger is over by exactly gross less net of a merchant's day or posting run.
     * ``accrual_amount``, ``rounding_amount``: lines whose memo calls them that.
-    * ``other_day_amount``, ``other_entity_amount``: merchants that show the opposite difference there.
+    * ``other_day_amount``, ``other_entity_amount``: a named merchant has the opposite difference on one of the
+      ``other_days``, within the reprocessing period, or in one of the ``other_entities``. Each difference offsets one
+      other at most.
     * ``blank_line_count``: lines without a debit or a credit.
 
     An exception whose grain holds a null has only that defect, and shows no symptoms.
@@ -39,14 +42,16 @@ def diagnose(books: Books) -> DataFrame:
         *GRAIN, (-F.col("gl_net_amount")).alias("duplicated_amount")
     )
     named = F.isnotnull("merchant_id") & (F.col("difference") != 0)
+    merchants = _per_merchant(books.records)
     found = (
-        stack([_per_merchant(books.records), duplicates])
+        stack([merchants, *_offsets(merchants.where(named), books.policy.reprocess_days), duplicates])
         .groupBy(*GRAIN)
         .agg(
             *(total_or_zero(name).alias(name) for name in SYMPTOM_AMOUNTS),
             F.sum("blank_line_count").alias("blank_line_count"),
             F.count_if(named).alias("disagreeing_merchant_count"),
             F.max(F.when(named, F.struct(F.abs("difference"), "merchant_id", "difference"))).alias("lead"),
+            *(F.concat_ws(", ", F.sort_array(F.collect_set(name))).alias(name) for name in OFFSET_PLACES),
         )
     )
     return lookup(books.tieout.where(is_exception()), found, GRAIN).select(
@@ -60,38 +65,55 @@ def diagnose(books: Books) -> DataFrame:
         "settlement_event_count",
         "gl_entry_count",
         *(F.zeroifnull(name).alias(name) for name in (*SYMPTOM_AMOUNTS, *SYMPTOM_COUNTS)),
+        *(F.nullif(name, F.lit("")).alias(name) for name in OFFSET_PLACES),
         F.col("lead.merchant_id").alias("lead_merchant_id"),
         F.col("lead.difference").alias("lead_merchant_variance"),
     )
 
 
 def _per_merchant(records: DataFrame) -> DataFrame:
-    """Symptoms per grain and merchant. The windows hold one row per date or per entity at most."""
+    """The symptoms that a merchant's own records in one grain show."""
     difference = F.col("difference")
+    is_gross = F.isnotnull("merchant_id") & (difference < 0) & (difference == -F.col("gross_excess"))
 
     def posted_as(word: str) -> Column:
         return -total_or_zero(F.when(F.col("memo").rlike(f"(?i){word}"), F.col("amount")))
 
-    def offset_within(column: str) -> Column:
-        peers = Window.partitionBy("merchant_id", "currency", F.abs(difference), column)
-        return F.when(F.min(difference).over(peers) < F.max(difference).over(peers), difference)
-
+    figures = {
+        "difference": side_total(SETTLEMENT_SIDE) - side_total(GL_SIDE),
+        "gross_excess": F.sum("gross_excess"),
+        "accrual_amount": posted_as("accrual"),
+        "rounding_amount": posted_as("rounding"),
+        "blank_line_count": F.count_if((F.col("side") == GL_SIDE) & F.isnull("amount")),
+    }
     return (
         records.where(has_whole_grain())
+        .groupBy(*GRAIN, "merchant_id", posting_run())
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
         .groupBy(*GRAIN, "merchant_id")
-        .agg(
-            (side_total(SETTLEMENT_SIDE) - side_total(GL_SIDE)).alias("difference"),
-            F.sum(F.abs("fee_amount")).alias("fees"),
-            posted_as("accrual").alias("accrual_amount"),
-            posted_as("rounding").alias("rounding_amount"),
-            F.count_if((F.col("side") == GL_SIDE) & F.isnull("amount")).alias("blank_line_count"),
-        )
+        .agg(*(F.sum(name).alias(name) for name in figures), F.sum(F.when(is_gross, difference)).alias("gross_runs"))
         .where("difference <> 0 OR blank_line_count > 0")
-        .withColumns(
-            {
-                "fee_sized_amount": F.when(F.abs(difference) <= F.col("fees"), difference),
-                "other_day_amount": offset_within("legal_entity"),
-                "other_entity_amount": offset_within("posting_date"),
-            }
-        )
+        .withColumn("fee_sized_amount", F.when(is_gross, difference).when(difference < 0, F.col("gross_runs")))
+    )
+
+
+def _offsets(gaps: DataFrame, max_gap_days: int) -> list[DataFrame]:
+    """Pair merchants' opposite differences: between entities on one day, and what is left between nearby days.
+
+    The windows hold one row per entity at most.
+    """
+    same_day = ("merchant_id", "currency", "posting_date", "absolute_variance")
+    turn = F.row_number().over(Window.partitionBy(*same_day, "variance").orderBy("legal_entity"))
+    pair = Window.partitionBy(*same_day, "turn").orderBy("variance")
+    paired = (
+        gaps.selectExpr(*GRAIN, "merchant_id", "difference AS variance", "abs(difference) AS absolute_variance")
+        .withColumn("turn", turn)
+        .withColumn("other_entities", F.coalesce(F.lag("legal_entity").over(pair), F.lead("legal_entity").over(pair)))
     )
+    days = timing_pairs(paired.where(F.isnull("other_entities")), max_gap_days, ("merchant_id", "legal_entity", "currency"))
+    both_days = """stack(2, first_date, variance, STRING(second_date), second_date, -variance, STRING(first_date))
+        AS (posting_date, other_day_amount, other_days)"""
+    return [
+        paired.where(F.isnotnull("other_entities")).selectExpr(*GRAIN, "variance AS other_entity_amount", "other_entities"),
+        days.selectExpr("legal_entity", "currency", both_days),
+    ]

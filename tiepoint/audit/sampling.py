@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tiepoint.functions.money import TOTAL, total
 from tiepoint.operators.joins import lookup
+from tiepoint.sources.scratch import measured
 
 
 def sample_monetary_units(fact: DataFrame, sample_size: int = 60, slice_digits: int = 3) -> DataFrame:
@@ -12,17 +13,14 @@ def sample_monetary_units(fact: DataFrame, sample_size: int = 60, slice_digits:
 
     Events are laid end to end in the order of their hashed key, which is arbitrary but repeatable. No
     currency is sorted as a whole: the first ``slice_digits`` of the key cut it into even slices, the slice
-    totals tell which slices hold a sampled cent, and only those are put in order.
+    totals tell which slices hold a sampled cent, and only those are shuffled and put in order.
 
     ``hit_count`` says how many of the sampled cents an event covers.
     """
-    population = fact.where(F.isnotnull("currency") & (F.col("signed_net_amount") != 0)).select(
-        "currency",
-        F.left("settlement_event_key", F.lit(slice_digits)).alias("slice"),
-        "settlement_event_key",
-        "event_id",
-        "signed_net_amount",
-        F.abs("signed_net_amount").alias("size"),
+    eligible = fact.where(F.isnotnull("currency") & (F.col("signed_net_amount") != 0))
+    population = measured(eligible.select("currency", "settlement_event_key", "event_id", "signed_net_amount"))
+    population = population.withColumns(
+        {"slice": F.left("settlement_event_key", F.lit(slice_digits)), "size": F.abs("signed_net_amount")}
     )
 
     def hits(end: str, size: str) -> Column:
@@ -45,7 +43,7 @@ def sample_monetary_units(fact: DataFrame, sample_size: int = 60, slice_digits:
     within_slice = Window.partitionBy("currency", "slice").orderBy("settlement_event_key", "event_id")
     cumulative = F.col("slice_end") - F.col("slice_size") + F.sum("size").over(within_slice)
     return (
-        lookup(population, sampled_slices, ["currency", "slice"], "inner")
+        lookup(population, measured(sampled_slices), ["currency", "slice"], "inner")
         .withColumn("cumulative_amount", cumulative.cast(TOTAL))
         .withColumn("hit_count", hits("cumulative_amount", "size"))
         .where("hit_count > 0")

@@ -153,7 +153,8 @@ def select_payable_entries(staged_journal: DataFrame, account: int = STANDARD.pa
 def both_sides(events: DataFrame, entries: DataFrame) -> DataFrame:
     """Signed events (or fact rows) and payable entries as one list of records under common names.
 
-    A journal line's merchant is the first one that its memo names, if any.
+    A journal line's merchant is the first one that its memo names, if any. An event's ``gross_excess`` is
+    how much too much would be posted if its gross amount were; an adjustment has no gross amount of its own.
     """
     settlements = events.select(
         F.lit(SETTLEMENT_SIDE).alias("side"),
@@ -165,7 +166,7 @@ def both_sides(events: DataFrame, entries: DataFrame) -> DataFrame:
         F.col("signed_net_amount").alias("amount"),
         F.col("source_updated_at").alias("written_at"),
         "source_record_fingerprint",
-        "fee_amount",
+        F.expr("if(event_type = 'ADJUSTED', 0, gross_amount - net_amount)").alias("gross_excess"),
     )
     postings = entries.select(
         F.lit(GL_SIDE).alias("side"),
