@@ -61,14 +61,18 @@ def counter_of(hashes: np.ndarray, counters: int) -> np.ndarray:
     return (hashes & (counters - 1)).view(np.int64)
 
 
-def later_copies(postings: np.ndarray) -> np.ndarray:
-    """Whether an earlier line with the very same set has a posting for the same token here."""
+def split_copies(postings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each token, the posting of the earliest line with each set, and those of the later lines with that set."""
     _, kind, counts = np.unique(stir(postings["token"]) + postings["digest"], return_inverse=True, return_counts=True)
     repeated = np.flatnonzero(counts[kind] > 1)
     order = repeated[np.lexsort((*(postings[name][repeated] for name in reversed(LINE)), kind[repeated]))]
-    copies = np.zeros(len(postings), bool)
-    copies[order] = ~np.logical_or.reduce([run_starts(postings[name][order]) for name in ("token", "digest", "bitmap")])
-    return copies
+
+    def changes(*names: str) -> np.ndarray:
+        return np.logical_or.reduce([run_starts(postings[name][order]) for name in names])
+
+    # A document that was delivered twice posts its lines twice, but they are not copies of themselves.
+    follows = ~changes("token", "digest", "bitmap")
+    return np.delete(postings, order[follows]), postings[order[follows & changes(*LINE)]]
 
 
 def earlier_candidates(

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tiepoint.llm.arrays import as_bytes, hash_words, lengths_of, run_starts, stir
 from tiepoint.llm.corpus import IDENTITY, bind, identity, lower_ascii, or_empty, shuffle_width, words
-from tiepoint.llm.line_postings import LINE, POSTING, counter_of, earlier_candidates, later_copies, prefix_postings
+from tiepoint.llm.line_postings import LINE, POSTING, counter_of, earlier_candidates, prefix_postings, split_copies
 from tiepoint.llm.prefixes import Threshold, count_of, level_of
 from tiepoint.llm.stages import Stages, settled
 from tiepoint.llm.tasks import Batches, Columns, chunks, map_batches, map_chunks, map_groups
@@ -177,9 +177,7 @@ class _LineJoin:
 
     def scan(self, packets: pa.Table, limit: int) -> Columns:
         """Let every posting of a bucket scan its own slice. Of equal sets, only the earliest takes part."""
-        postings = _unpack(as_bytes(packets["postings"]))
-        is_copy = later_copies(postings)
-        copies, postings = postings[is_copy & (postings["previous"] == 0)], postings[~is_copy]
+        postings, copies = split_copies(_unpack(as_bytes(packets["postings"])))
         names, lists = np.unique(self._list_of(postings), return_inverse=True)
         later, earlier, stopped = earlier_candidates(postings, lists, postings, lists, np.full(len(postings), limit), self.threshold)
 
@@ -188,7 +186,7 @@ class _LineJoin:
         firsts, packed = _pack(postings[needed], lists[needed])
         return _findings(
             {
-                COPY: _fields(copies),
+                COPY: _fields(copies[copies["previous"] == 0]),
                 PAIR: _fields(postings[later]) | _fields(postings[earlier], EARLIER),
                 OPEN: self._open(postings[still_open]),
                 LIST: self._address(postings[needed[firsts]]) | {"postings": packed},
