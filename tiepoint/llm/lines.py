@@ -21,13 +21,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiepoint.llm.arrays import as_bytes, hash_words, lengths_of, run_starts, stir
-from tiepoint.llm.corpus import IDENTITY, bind, identity, lower_ascii, or_empty, shuffle_width, words
+from tiepoint.llm.corpus import IDENTITY, bind, identity, lower_ascii, shuffle_width, words
 from tiepoint.llm.line_postings import LINE, POSTING, counter_of, earlier_candidates, prefix_postings, split_copies
 from tiepoint.llm.prefixes import Threshold, count_of, level_of
 from tiepoint.llm.stages import Stages, settled
 from tiepoint.llm.tasks import Batches, Columns, chunks, map_batches, map_chunks, map_groups
 from tiepoint.operators.frames import stack
-from tiepoint.operators.joins import lookup
+from tiepoint.operators.joins import can_broadcast, lookup
 
 EARLIER = tuple(f"earlier_{name}" for name in LINE)
 
@@ -44,6 +44,8 @@ FINDINGS = (
 STRIPES, STRIPE_COUNTERS = 256, 1 << 14
 # The words of the corpus whose postings one task scans at a time.
 BUCKET_WORDS = 1 << 20
+# The most that the ids of the documents to fetch may weigh to be broadcast.
+FETCH_BROADCAST_BYTES = 32 << 20
 
 
 def remove_similar_lines(
@@ -131,23 +133,28 @@ def _verified(candidates: DataFrame, texts: DataFrame, threshold: Threshold, sta
     """The later lines of the candidate pairs whose words really are similar enough."""
     pairs = stages.hold(candidates.select(*LINE, *EARLIER).distinct())
     named = pairs.select(*LINE).union(pairs.select(*EARLIER)).groupBy(*IDENTITY).agg(F.collect_set("line").alias("named"))
+    sets = stages.hold(_word_sets(texts, stages.hold(named)))
+    both = lookup(lookup(pairs, sets.toDF(*EARLIER, "earlier_words"), EARLIER, "inner"), sets, LINE, "inner")
+    ours, theirs = F.split("words", " "), F.split("earlier_words", " ")
+    shared, sizes = F.size(F.array_intersect(ours, theirs)).cast("bigint"), F.size(ours).cast("bigint") + F.size(theirs)
+    return both.where((threshold.top + threshold.bottom) * shared >= threshold.top * sizes).select(*LINE).distinct()
+
+
+def _word_sets(texts: DataFrame, named: DataFrame) -> DataFrame:
+    """The distinct ``words`` of the ``named`` lines. Later steps name few documents, and need not shuffle the rest."""
 
     def word_sets(lines: Column) -> Column:
         def word_set(number: Column) -> Column:
-            return F.struct(number.alias("line"), F.array_distinct(words(lower_ascii(lines[number]))).alias("words"))
+            distinct = F.array_distinct(words(lower_ascii(lines[number])))
+            return F.struct(number.alias("line"), F.array_join(distinct, " ").alias("words"))
 
         return F.transform("named", word_set)
 
-    cut_out = F.inline(bind(F.split(or_empty("text"), "\n"), word_sets))
+    if can_broadcast(named.select(*IDENTITY), FETCH_BROADCAST_BYTES):
+        texts = texts.join(F.broadcast(named.select(*IDENTITY)), list(IDENTITY), "left_semi")
     once = F.row_number().over(Window.partitionBy(*IDENTITY).orderBy("doc")) == 1
     sources = texts.join(named, list(IDENTITY)).withColumn("once", once).where("once")
-    sets = stages.hold(sources.select(*IDENTITY, cut_out).withColumn("words", F.array_join("words", " ")))
-    earlier_sets = sets.toDF(*EARLIER, "earlier_words")
-    both = lookup(lookup(pairs, earlier_sets, EARLIER, "inner"), sets, LINE, "inner")
-    ours, theirs = F.split("words", " "), F.split("earlier_words", " ")
-    shared = F.size(F.array_intersect(ours, theirs)).cast("bigint")
-    similar = (threshold.top + threshold.bottom) * shared >= threshold.top * (F.size(ours).cast("bigint") + F.size(theirs))
-    return both.where(similar).select(*LINE).distinct()
+    return sources.select(*IDENTITY, F.inline(bind(F.split("text", "\n"), word_sets)))
 
 
 def _visits(probes: DataFrame, lists: DataFrame, limit: int) -> DataFrame:
