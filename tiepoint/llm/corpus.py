@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tiepoint.operators.joins import lookup
+from tiepoint.sources.scratch import measured
 
 TABLES = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -89,7 +90,8 @@ def training_sample(rows: DataFrame, label: str, key: Column, limit: int) -> Dat
     A threshold on the hash lets about twice the limit reach the shuffle, however many rows a label has.
     """
     draw = F.xxhash64(key) / 2.0**64 + 0.5
-    counted = lookup(rows.withColumn("_draw", draw), rows.groupBy(label).agg(F.count("*").alias("_rows")), [label])
+    sizes = measured(rows.groupBy(label).agg(F.count("*").alias("_rows")))
+    counted = lookup(rows.withColumn("_draw", draw), sizes, [label])
     likely = counted.where(F.col("_draw") * F.col("_rows") <= 2 * limit + 20)
     place = F.row_number().over(Window.partitionBy(label).orderBy("_draw", *rows.columns))
     return likely.withColumn("_place", place).where(F.col("_place") <= limit).select(*rows.columns)
