@@ -30,9 +30,9 @@ class BlockMaxIndex:
         self.block_count = int(entry.max()) // BLOCK_ENTRIES + 1
         cells = code[order] * self.block_count + self.entry // BLOCK_ENTRIES
         firsts = np.flatnonzero(run_starts(cells))
-        self.cells, self.cell_starts = cells[firsts], np.append(firsts, len(cells))
-        self.cell_block, self.cell_max = self.cells % self.block_count, np.maximum.reduceat(self.impact, firsts)
-        self.term_starts = np.searchsorted(self.cells, np.arange(len(self.terms) + 1) * self.block_count)
+        self.cells, self.cell_starts = pd.Index(cells[firsts]), np.append(firsts, len(cells))
+        self.cell_block, self.cell_max = cells[firsts] % self.block_count, np.maximum.reduceat(self.impact, firsts)
+        self.term_starts = np.searchsorted(cells[firsts], np.arange(len(self.terms) + 1) * self.block_count)
 
     def codes(self, terms: np.ndarray) -> np.ndarray:
         """The index's number for each term, which rises with its greatest impact; -1 if no entry has it."""
@@ -43,16 +43,22 @@ class BlockMaxIndex:
         threshold -= ROUNDING
         query, code = sorted_sets(query, code)
         starts = np.searchsorted(query, np.arange(query.max(initial=0) + 2))
-        for number, block in self._live_blocks(query, code, starts, threshold):
-            wanted = code[starts[number] : starts[number + 1]] * self.block_count + block
-            cells = np.searchsorted(self.cells, wanted).clip(max=len(self.cells) - 1)
-            for entry, score in self._wand(cells[self.cells[cells] == wanted], threshold):
-                yield number, entry, score
+        for numbers, blocks in self._live_blocks(query, code, starts, threshold):
+            terms = np.diff(starts)[numbers]
+            for run in bounded_runs(terms, WORKING_ELEMENTS):
+                visit, step = expand(terms[run])
+                asked = code[starts[numbers[run]][visit] + step]
+                cells = self.cells.get_indexer(asked * self.block_count + blocks[run][visit])
+                visit, cells = visit[cells >= 0], cells[cells >= 0]
+                for worthwhile in np.flatnonzero(np.bincount(visit, self.cell_max[cells]) >= threshold):
+                    own = slice(*visit.searchsorted([worthwhile, worthwhile + 1]))
+                    for entry, score in self._wand(cells[own], threshold):
+                        yield int(numbers[run][worthwhile]), entry, score
 
     def _live_blocks(
         self, query: np.ndarray, code: np.ndarray, starts: np.ndarray, threshold: float
-    ) -> Iterator[tuple[int, int]]:
-        """The shallow moves of all queries at once: the blocks whose maxima add up to the threshold."""
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The shallow moves of many queries at once: the queries and blocks whose maxima can reach the threshold."""
         through = np.concatenate([[0.0], np.cumsum(self.term_max[code])])
         weak = through[1:] - through[starts[query]] < WEAK_SHARE * threshold
         claimed = np.bincount(query, self.term_max[code] * weak, len(starts))
@@ -64,7 +70,7 @@ class BlockMaxIndex:
             visits, visit = np.unique(query[own][term] * self.block_count + self.cell_block[cell], return_inverse=True)
             number, block = np.divmod(visits, self.block_count)
             live = np.bincount(visit, self.cell_max[cell]) + claimed[number] >= threshold
-            yield from zip(number[live].tolist(), block[live].tolist(), strict=True)
+            yield number[live], block[live]
 
     def _wand(self, cells: np.ndarray, threshold: float) -> Iterator[tuple[int, float]]:
         """Walk one block. The pivot is the first entry at which the lists so far could reach the threshold."""
