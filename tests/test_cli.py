@@ -101,7 +101,9 @@ def test_matching_adds_up_to_the_stored_variance_after_later_lines_land(run, spa
 
     assert run(f"match --sources {sources} --output {warehouse.root.path} --save {tmp_path}/match") == 0
     unmatched = spark.read.parquet(f"{tmp_path}/match").where("unexplained_amount <> 0")
-    assert tuples(unmatched, "posting_date", "unexplained_amount") == tuples(warehouse.tieout.read(), "posting_date", "variance")
+    assert tuples(unmatched, "posting_date", "unexplained_amount") == tuples(
+        warehouse.tieout.read(), "posting_date", "variance"
+    )
     assert tuples(unmatched, "record_id") == [("CHANGED_SINCE_CLOSE",), ("recent",)]
 
 

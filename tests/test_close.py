@@ -224,5 +224,7 @@ def test_a_retention_pass_can_be_stopped_and_repeated(spark, warehouse, monkeypa
     for _ in range(2):
         dispose_expired(warehouse, date(2027, 1, 20))
         archive_runs(warehouse, evidence)
-    assert tuples(warehouse.disposals.read(), "invocation_id", "archived_rows", "disposed_on") == [("10", 2, "2027-01-15")]
+    assert tuples(
+        warehouse.disposals.read(), "invocation_id", "archived_rows", "disposed_on"
+    ) == [("10", 2, "2027-01-15")]
     assert tuples(warehouse.archive.read(), *evidence.columns) == tuples(evidence.where("invocation_id = '20'"))

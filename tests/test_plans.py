@@ -81,7 +81,9 @@ def test_the_daily_update_shuffles_no_more_for_ten_times_the_history(spark, tmp_
             *(line(f"new {number}", day="2025-04-28") for number in range(50)),
             line("very old stamp", created_at="2001-01-01", **late),
         ]
-        folder = write_tables(tmp_path / str(history), settlement_events=events, journal_entries=lines, merchants=[merchant()])
+        folder = write_tables(
+            tmp_path / str(history), settlement_events=events, journal_entries=lines, merchants=[merchant()]
+        )
         books, warehouse = Books.read(spark, folder), Warehouse(place / f"{history}/warehouse")
         rebuild(Books(books.sources.landed_before(EARLIER_BUILD)), warehouse, Run.daily(EARLIER_BUILD))
         with work_done(spark) as work:

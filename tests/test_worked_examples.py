@@ -66,22 +66,35 @@ def test_the_fingerprints_of_a_line_and_a_merchant(ask):
     assert ask("staged_journal", "source_record_fingerprint", lines=[line("j", -7, currency="usd", memo="a|b")]) == [
         (sha(f"J|{DAY}|2100|NORTH|7.00|0.00|USD|A|B|{DAY} 23:00:00"),)
     ]
-    assert ask("staged_merchants", "source_record_fingerprint", merchants=[merchant(merchant_name="Straße ", country="")]) == [
+    assert ask(
+        "staged_merchants", "source_record_fingerprint", merchants=[merchant(merchant_name="Straße ", country="")]
+    ) == [
         (sha("MER_1|STRASSE|NORTH||2024-01-01 00:00:00|2025-01-01 00:00:00"),)
     ]
 
 
 def test_only_the_current_merchant_version_is_in_the_current_history(ask):
-    versions = [merchant(), merchant(legal_entity="South", updated_at="2025-03-01"), merchant("mer_2", onboarded_at=None)]
-    assert ask("entity_history_current", "merchant_id legal_entity valid_from valid_to is_current_record", merchants=versions) == [
+    versions = [
+        merchant(), merchant(legal_entity="South", updated_at="2025-03-01"), merchant("mer_2", onboarded_at=None)
+    ]
+    assert ask(
+        "entity_history_current", "merchant_id legal_entity valid_from valid_to is_current_record", merchants=versions
+    ) == [
         ("mer_1", "South", "2024-01-01 00:00:00", None, True),
         ("mer_2", "North", None, None, True),
     ]
 
 
 def test_the_digest_has_its_lines_in_grain_order_with_nulls_last(ask):
-    events = [event("a"), event("b", merchant_id="unknown"), event("c", event_ts=None), event("d", currency="JPY", source_updated_at=None)]
-    lines = [line("j", 60), line("k", entity="alpha"), line("l", day="2025-04-19", entity="South"), line("m", entity=None)]
+    events = [
+        event("a"),
+        event("b", merchant_id="unknown"),
+        event("c", event_ts=None),
+        event("d", currency="JPY", source_updated_at=None),
+    ]
+    lines = [
+        line("j", 60), line("k", entity="alpha"), line("l", day="2025-04-19", entity="South"), line("m", entity=None)
+    ]
     shown = "posting_date legal_entity tieout_key evidence_hash latest_source_activity_at tieout_fingerprint"
     stamped = [(row[:2], "|".join(row[2:])) for row in ask("payable_tieout", shown, events, lines) if row[4]]
     order = [("2025-04-19", "South"), (DAY, "North"), (DAY, "alpha"), (DAY, None), (None, "North")]
@@ -105,13 +118,22 @@ def test_the_digest_has_its_lines_in_grain_order_with_nulls_last(ask):
 
 
 def test_the_latest_threshold_of_an_entity_applies(ask):
-    revisions = [(1, 5, "2025-01-01"), (2, 70, "2025-02-01"), (3, 50, "2025-02-01"), (4, 1, None), (5, None, "2025-03-01")]
+    revisions = [
+        (1, 5, "2025-01-01"), (2, 70, "2025-02-01"), (3, 50, "2025-02-01"), (4, 1, None), (5, None, "2025-03-01")
+    ]
     thresholds = [
         {"threshold_id": number, "legal_entity": "North", "currency": "usd", "threshold_amount": amount, "set_at": at}
         for number, amount, at in revisions
     ]
-    events = [event("at", 50), event("over", "50.01", "2025-04-21"), event("euro", 1000, currency="EUR"), event("yen", 1001, currency="JPY")]
-    assert ask("materiality_by_entity", "variance threshold_amount threshold_id", events, materiality_thresholds=thresholds) == [
+    events = [
+        event("at", 50),
+        event("over", "50.01", "2025-04-21"),
+        event("euro", 1000, currency="EUR"),
+        event("yen", 1001, currency="JPY"),
+    ]
+    assert ask(
+        "materiality_by_entity", "variance threshold_amount threshold_id", events, materiality_thresholds=thresholds
+    ) == [
         (Decimal("50.01"), 50, 3),
         (1001, 1000, None),
     ]
@@ -130,7 +152,9 @@ def test_a_day_is_held_against_the_seven_calendar_days_before_it(ask):
 
 
 def test_each_kind_of_difference_from_an_earlier_build(ask):
-    day, late = [f"2025-04-0{number}" for number in range(1, 6)], {"source_updated_at": "2025-04-30", "landed_at": "2025-04-30"}
+    day, late = [f"2025-04-0{number}" for number in range(1, 6)], {
+        "source_updated_at": "2025-04-30", "landed_at": "2025-04-30"
+    }
     events = [event(day[number], day=day[number]) for number in range(4)]
     events += [event(day[1], 70, day[1], **late), event(day[2], day=day[2], **late), event(day[3], day=day[4], **late)]
     shown = "posting_date change_kind evidence_changed lineage_changed variance_before variance_after"
@@ -159,7 +183,9 @@ def test_each_kind_of_drift_of_the_stored_fact(ask):
 
 def test_sampled_cents_fall_in_the_order_of_the_hashed_keys(ask):
     first, second, third = sorted("ABC", key=sha)
-    events = [event(first, "0.09"), event(second, "0.21", event_type="REVERSED"), event(third, "11.70"), event("zero", 0)]
+    events = [
+        event(first, "0.09"), event(second, "0.21", event_type="REVERSED"), event(third, "11.70"), event("zero", 0)
+    ]
     assert set(ask("monetary_unit_sample", "event_id cumulative_amount hit_count", events)) == {
         (second, Decimal("0.30"), 2),
         (third, 12, 58),
@@ -168,7 +194,11 @@ def test_sampled_cents_fall_in_the_order_of_the_hashed_keys(ask):
 
 def test_feed_health_by_the_hour(ask):
     at_limit, beyond = ({"source_updated_at": f"2025-04-18 10:{minute}"} for minute in ("10", "09"))
-    events = [event("a", **at_limit), event("a", **beyond), event("b", status="final", currency=None, landed_at=f"{DAY} 11:00")]
+    events = [
+        event("a", **at_limit),
+        event("a", **beyond),
+        event("b", status="final", currency=None, landed_at=f"{DAY} 11:00"),
+    ]
     assert ask("stream_feed_health", "", events) == [
         (f"{DAY} 10:00:00", 2, 0, 1, "2025-04-18 10:10:00"),
         (f"{DAY} 11:00:00", 1, 1, 0, f"{DAY} 10:05:00"),
@@ -189,7 +219,9 @@ def test_every_line_of_a_file_is_accounted_for(ask):
 def test_events_tie_out_under_the_entity_of_their_time(ask):
     merchants = [merchant(), merchant(legal_entity="South", updated_at=f"{DAY} 10:00")]
     events = [event("unborn", 1, "2023-12-31"), event("before", event_ts=f"{DAY} 09:59:59"), event("at", 30)]
-    assert ask("point_in_time_tieout", "legal_entity variance reconciliation_status", events, [line("j")], merchants) == [
+    assert ask(
+        "point_in_time_tieout", "legal_entity variance reconciliation_status", events, [line("j")], merchants
+    ) == [
         (None, 1, "SETTLEMENT_ONLY"),
         ("North", 0, "MATCHED"),
         ("South", 30, "SETTLEMENT_ONLY"),
@@ -198,7 +230,12 @@ def test_events_tie_out_under_the_entity_of_their_time(ask):
 
 def test_kinds_of_repeated_id(ask):
     events = [event(name) for name in ("once", "again", "newer", "rival")]
-    events += [event("again", landed_at="2025-04-30"), event("newer", source_updated_at=None), event("rival", 1), event("rival", 1)]
+    events += [
+        event("again", landed_at="2025-04-30"),
+        event("newer", source_updated_at=None),
+        event("rival", 1),
+        event("rival", 1),
+    ]
     assert ask("duplicate_keys", "record_id row_count version_count latest_version_count kind", events) == [
         ("again", 2, 1, 1, "REDELIVERED"),
         ("newer", 2, 2, 1, "VERSIONED"),
@@ -208,7 +245,9 @@ def test_kinds_of_repeated_id(ask):
 
 def test_delays_at_and_beyond_the_limits(ask):
     events = [event("a", day="2025-04-01", landed_at=f"2025-04-{day} 23:59") for day in (15, 16, 17, 18)]
-    assert ask("late_arrival_profile", "", events, [line("j", landed_at="2025-04-19"), line("k", posting_date=None)]) == [
+    assert ask(
+        "late_arrival_profile", "", events, [line("j", landed_at="2025-04-19"), line("k", posting_date=None)]
+    ) == [
         ("journal_entries", None, 1, 0, 0, None),
         ("journal_entries", DAY, 1, 0, 0, -1),
         ("settlement_events", "2025-04-01", 4, 3, 1, 17),
@@ -216,7 +255,12 @@ def test_delays_at_and_beyond_the_limits(ask):
 
 
 def test_every_raw_row_has_one_disposition(ask):
-    events = [event("a", 7), event("a", 7), event("b", 20, status="PENDING", event_type="REVERSED"), event("c", event_type="ODD")]
+    events = [
+        event("a", 7),
+        event("a", 7),
+        event("b", 20, status="PENDING", event_type="REVERSED"),
+        event("c", event_type="ODD"),
+    ]
     assert ask("completeness_bridge", "", events, [line("j", 3, account=None, currency="eur")]) == [
         ("journal_entries", "EUR", "OUT_OF_SCOPE", 1, 3),
         ("settlement_events", "USD", "NO_AMOUNT", 1, 0),
@@ -239,7 +283,9 @@ def test_a_total_is_restated_as_better_versions_land(ask):
         return event("a", net, source_updated_at=f"2025-04-{stamped}", landed_at=f"2025-04-{landed}", **overrides)
 
     events = [version(100, 20, 20), version(80, 22, 22), version(5, 21, 23), version(80, 24, 25, status="PENDING")]
-    assert ask("settlement_restatements", "known_on settlement_net settlement_event_count net_change count_change", events) == [
+    assert ask(
+        "settlement_restatements", "known_on settlement_net settlement_event_count net_change count_change", events
+    ) == [
         ("2025-04-20", 100, 1, 100, 1),
         ("2025-04-22", 80, 1, -20, 0),
         ("2025-04-25", 0, 0, -80, -1),
@@ -248,15 +294,28 @@ def test_a_total_is_restated_as_better_versions_land(ask):
 
 def test_only_what_was_written_after_the_first_approval_counts(ask):
     approvals = [approval("2025-04-01", approved_at=at) for at in (f"{DAY} 10:05", "2025-05-01", None)]
-    events = [event("at"), event("after", 3, "2025-04-21"), event("march", day="2025-03-31", source_updated_at="2025-04-30")]
-    assert ask("post_approval_activity", "side record_count net_amount last_changed_at", events, [line("j", -4)], period_approvals=approvals) == [
+    events = [
+        event("at"), event("after", 3, "2025-04-21"), event("march", day="2025-03-31", source_updated_at="2025-04-30")
+    ]
+    assert ask(
+        "post_approval_activity",
+        "side record_count net_amount last_changed_at",
+        events,
+        [line("j", -4)],
+        period_approvals=approvals,
+    ) == [
         ("GL", 1, -4, f"{DAY} 23:00:00"),
         ("SETTLEMENT", 1, 3, "2025-04-21 10:05:00"),
     ]
 
 
 def test_tampering_shows_in_the_hash_but_case_does_not(ask):
-    rows = [archived(), archived("case", legal_entity=" NORTH"), archived("edit", gl_net=6), archived("none", evidence_hash=None)]
+    rows = [
+        archived(),
+        archived("case", legal_entity=" NORTH"),
+        archived("edit", gl_net=6),
+        archived("none", evidence_hash=None),
+    ]
     assert ask("archive_hash_check", "invocation_id recomputed_hash", evidence_archive=rows) == [
         ("edit", sha("2020-01-31|NORTH|USD|5.00|6.00|0.00|PASS|MATCHED|TRUE|TRUE|2|1|FINE.")),
         ("none", rows[0]["evidence_hash"]),
@@ -271,7 +330,9 @@ def test_statuses_that_contradict_their_row(ask):
         archived("failed", variance_status="FAIL", reconciliation_status=None),
         archived("no activity", has_gl_activity=False, has_settlement_activity=False, reconciliation_status="GL_ONLY"),
     ]
-    assert ask("archive_status_check", "invocation_id bad_variance_status bad_reconciliation_status", evidence_archive=rows) == [
+    assert ask(
+        "archive_status_check", "invocation_id bad_variance_status bad_reconciliation_status", evidence_archive=rows
+    ) == [
         ("both", True, True),
         ("failed", True, False),
         ("one-sided", False, True),
@@ -279,12 +340,23 @@ def test_statuses_that_contradict_their_row(ask):
 
 
 def test_a_grain_may_recur_in_other_runs_but_not_in_one(ask):
-    rows = [archived(), archived("other"), archived(legal_entity="NORTH"), archived(currency=None), archived(currency=None, gl_net=1)]
+    rows = [
+        archived(),
+        archived("other"),
+        archived(legal_entity="NORTH"),
+        archived(currency=None),
+        archived(currency=None, gl_net=1),
+    ]
     assert ask("archive_grain_check", evidence_archive=rows) == [("run", "2020-01-31", "North", None, 2)]
 
 
 def test_only_later_runs_can_change_a_certified_result(ask):
-    runs = [("draft", 1, "x", "PROVISIONAL"), ("signed", 2, "y", "FINAL"), ("same", 3, "y", "FINAL"), ("changed", 4, "z", "FINAL")]
+    runs = [
+        ("draft", 1, "x", "PROVISIONAL"),
+        ("signed", 2, "y", "FINAL"),
+        ("same", 3, "y", "FINAL"),
+        ("changed", 4, "z", "FINAL"),
+    ]
     rows = [
         archived(name, loaded_at=f"2020-02-0{day}", evidence_hash=digest, certification_status=status)
         for name, day, digest, status in runs * 2
@@ -295,8 +367,13 @@ def test_only_later_runs_can_change_a_certified_result(ask):
 
 
 def test_runs_are_retained_whole_for_seven_calendar_years(ask):
-    rows = [archived("expired", loaded_at="2019-12-31 23:59"), archived("leap", loaded_at="2024-02-29", posting_date=None)] * 2
-    rows += [archived("last day", loaded_at="2015-01-01", posting_date="2014-12-01"), archived("last day", loaded_at="2020-01-01")]
+    rows = [
+        archived("expired", loaded_at="2019-12-31 23:59"), archived("leap", loaded_at="2024-02-29", posting_date=None)
+    ] * 2
+    rows += [
+        archived("last day", loaded_at="2015-01-01", posting_date="2014-12-01"),
+        archived("last day", loaded_at="2020-01-01"),
+    ]
     assert ask("evidence_retention", evidence_archive=rows) == [
         ("expired", "2026-12-31", 2, "2020-01-31", "2020-01-31", "2027-01-01", 0),
         ("last day", "2027-01-01", 2, "2014-12-01", "2020-01-31", "2030-01-01", 0),
@@ -307,7 +384,13 @@ def test_runs_are_retained_whole_for_seven_calendar_years(ask):
 def test_a_variance_is_split_by_the_merchant_that_a_memo_names_first(ask):
     events = [event("a"), event("b", 30, merchant_id="mer_2")]
     lines = [line("j"), line("k", 25, memo="mer_x, mer_2 and mer_1"), line("l", 2, memo="MER_2")]
-    assert ask("variance_by_merchant", "merchant_id settlement_net gl_net variance", events, lines, [merchant(), merchant("mer_2")]) == [
+    assert ask(
+        "variance_by_merchant",
+        "merchant_id settlement_net gl_net variance",
+        events,
+        lines,
+        [merchant(), merchant("mer_2")],
+    ) == [
         (None, 0, 2, -2),
         ("mer_2", 30, 25, 5),
     ]
@@ -316,7 +399,9 @@ def test_a_variance_is_split_by_the_merchant_that_a_memo_names_first(ask):
 def test_the_backlog_holds_what_lacks_a_documented_resolution(ask):
     events = [event("a", 10, "2025-04-14"), event("b", -20, "2025-04-15"), event("c")]
     tickets = [ticket(1), ticket(2, "2025-04-14", note=" "), ticket(3, "2025-04-15", resolved_at=None)]
-    assert ask("open_exception_aging", "", events, exception_resolutions=tickets) == [("North", "USD", "HIGH", 2, 30, 1, 17)]
+    assert ask(
+        "open_exception_aging", "", events, exception_resolutions=tickets
+    ) == [("North", "USD", "HIGH", 2, 30, 1, 17)]
 
 
 def test_balances_carry_over_empty_months_and_days(ask):
@@ -333,7 +418,13 @@ def test_balances_carry_over_empty_months_and_days(ask):
 
 def test_the_states_of_a_settlement(ask):
     events = [event(name, settlement_id=name) for name in "abcd"]
-    later = [("a", "ADJUSTED", -5), ("b", "REVERSED", 40), ("c", "CHARGEBACK", -100), ("d", "REVERSED", 101), ("e", "REVERSED", 1)]
+    later = [
+        ("a", "ADJUSTED", -5),
+        ("b", "REVERSED", 40),
+        ("c", "CHARGEBACK", -100),
+        ("d", "REVERSED", 101),
+        ("e", "REVERSED", 1),
+    ]
     events += [event(f"{name}2", net, settlement_id=name, event_type=kind) for name, kind, net in later]
     assert ask("settlement_lifecycle", "settlement_id returned_net remaining_net lifecycle_state", events) == [
         ("a", 0, 95, "INTACT"),
@@ -346,7 +437,11 @@ def test_the_states_of_a_settlement(ask):
 
 def test_pending_events_are_overdue_after_fourteen_days(ask):
     pending = [event("a", 1, "2025-04-17"), event("b", 2, "2025-04-16"), event("c", 4, event_ts=None)]
-    assert ask("pending_exposure", "age_band pending_net oldest_event_ts", [event("d"), *(row | {"status": "PENDING"} for row in pending)]) == [
+    assert ask(
+        "pending_exposure",
+        "age_band pending_net oldest_event_ts",
+        [event("d"), *(row | {"status": "PENDING"} for row in pending)],
+    ) == [
         ("EXPECTED", 1, "2025-04-17 10:00:00"),
         ("OVERDUE", 2, "2025-04-16 10:00:00"),
         ("UNDATED", 4, None),

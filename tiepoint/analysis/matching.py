@@ -140,7 +140,8 @@ def _consecutive(items: DataFrame) -> DataFrame:
 
     edges = "stack(2, first, 1, last + 1, -1) AS (place, step)"
     bounds = checkpoint(_stretches(running).selectExpr("*", edges))
-    depths = with_running_totals(bounds, ["merchant"], F.expr("place div 4096"), ["place", "step", "line"], depth=F.col("step"))
+    closing_first = ["place", "step", "line"]
+    depths = with_running_totals(bounds, ["merchant"], F.expr("place div 4096"), closing_first, depth=F.col("step"))
     clear = depths.where("step = 1 AND depth = 1").withColumn("place", F.explode(F.sequence("first", "last")))
     covered = running.where("NOT is_line").join(clear, ["merchant", "place"])
     members = F.explode(F.expr("if(place = first, array(name, line), array(name))")).alias("name")
@@ -157,11 +158,11 @@ def _stretches(running: DataFrame) -> DataFrame:
     placed = running.withColumn("start", F.expr("through - amount"))
     events, lines = placed.where("NOT is_line"), placed.where("is_line").withColumnRenamed("name", "line")
     totals = running.groupBy("merchant").agg(
-        F.expr("sum(amount) FILTER (WHERE NOT is_line) AS settled"), F.expr("sum(amount) FILTER (WHERE is_line) AS posted")
-    )
-    expected = lookup(lines, totals, ["merchant"]).selectExpr(
-        "merchant", "line", "amount", "posexplode(array(start, settled - posted + start, 0, settled - amount)) AS (guess, start)"
+        F.expr("sum(amount) FILTER (WHERE NOT is_line) AS settled"),
+        F.expr("sum(amount) FILTER (WHERE is_line) AS posted"),
     )
+    guesses = "posexplode(array(start, settled - posted + start, 0, settled - amount)) AS (guess, start)"
+    expected = lookup(lines, totals, ["merchant"]).selectExpr("merchant", "line", "amount", guesses)
     roaming = lines.where(F.col("place") <= _ROAMING_LINES).selectExpr("merchant", "line", "amount", "4 AS guess")
     tries = expected.unionByName(lookup(events.select("merchant", "start"), roaming, ["merchant"], "inner")).distinct()
 

@@ -110,10 +110,11 @@ def _offsets(gaps: DataFrame, max_gap_days: int) -> list[DataFrame]:
         .withColumn("turn", turn)
         .withColumn("other_entities", F.coalesce(F.lag("legal_entity").over(pair), F.lead("legal_entity").over(pair)))
     )
-    days = timing_pairs(paired.where(F.isnull("other_entities")), max_gap_days, ("merchant_id", "legal_entity", "currency"))
+    across, alone = paired.where("other_entities IS NOT NULL"), paired.where("other_entities IS NULL")
+    days = timing_pairs(alone, max_gap_days, ("merchant_id", "legal_entity", "currency"))
     both_days = """stack(2, first_date, variance, STRING(second_date), second_date, -variance, STRING(first_date))
         AS (posting_date, other_day_amount, other_days)"""
     return [
-        paired.where(F.isnotnull("other_entities")).selectExpr(*GRAIN, "variance AS other_entity_amount", "other_entities"),
+        across.selectExpr(*GRAIN, "variance AS other_entity_amount", "other_entities"),
         days.selectExpr("legal_entity", "currency", both_days),
     ]

@@ -99,7 +99,8 @@ def _absent_from(build: str) -> Column:
 
 
 def _differs(column: str) -> Column:
-    return F.when(~_absent_from("before") & ~_absent_from("after"), _sorted("before", column) != _sorted("after", column))
+    in_both = ~_absent_from("before") & ~_absent_from("after")
+    return F.when(in_both, _sorted("before", column) != _sorted("after", column))
 
 
 def _change_kind() -> Column:

@@ -3,6 +3,7 @@
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,10 +14,14 @@ PACKAGES = ("ledger", "controls", "audit", "analysis", "learning", "plans", "str
 
 def all_queries() -> dict[str, Query]:
     """The public functions of every package's ``queries`` module."""
-    modules = [import_module(f"tiepoint.{package}.queries") for package in PACKAGES]
+    modules = (import_module(f"tiepoint.{package}.queries") for package in PACKAGES)
+    return {name: query for module in modules for name, query in queries_in(module).items()}
+
+
+def queries_in(module: ModuleType) -> dict[str, Query]:
+    """The public functions that a module defines."""
     return {
         name: member
-        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -321,7 +321,7 @@ def _parser() -> ArgumentParser:
     closing = add("close", _close, *job)
     checking = closing.add_mutually_exclusive_group()
     checking.add_argument("--no-controls", dest="controls", action="store_false", help="leave them to a later run")
-    checking.add_argument("--strict", action="store_true", help="store everything, but fail if a control gives an error")
+    checking.add_argument("--strict", action="store_true", help="store everything, but fail on errors of controls")
     for building in (closing, add("gated-close", _gated_close, *job)):
         building.add_argument("--full-refresh", action="store_true", help="rebuild all uncertified history")
     add("refresh", _refresh, *job).add_argument("--since", type=datetime.fromisoformat, required=True)

@@ -46,10 +46,9 @@ def forecast_volumes(settlement_totals: DataFrame, from_date: date, days: int, h
 
     # A series' share is its weighted count over that of the whole business.
     weights = [*(weights / max(weights @ past_volumes, 1e-9)).tolist(), *[0.0] * days]
-    model = zip(dates, weights, np.exp(features @ effects).tolist(), strict=True)
-    modelled = calendar.join(
-        literal_rows(counts.sparkSession, list(model), "posting_date date, weight double, volume double"), "posting_date"
-    )
+    per_day = list(zip(dates, weights, np.exp(features @ effects).tolist(), strict=True))
+    model = literal_rows(counts.sparkSession, per_day, "posting_date date, weight double, volume double")
+    modelled = calendar.join(model, "posting_date")
     share = F.sum(F.col("weight") * F.col("actual_count")).over(Window.partitionBy(*_SERIES))
     return modelled.select(*calendar.columns, (share * F.col("volume")).alias("expected_count")).where(~is_past)
 

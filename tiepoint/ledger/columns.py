@@ -31,7 +31,7 @@ TIEOUT_DESCRIPTIONS = {
     "variance": "settlement_net less gl_net.",
     "absolute_variance": "The size of the variance, without its sign.",
     "variance_direction": "Which side is greater, or NO_VARIANCE.",
-    "variance_pct_of_gl": "absolute_variance as a fraction, not a percentage, of the size of gl_net; null if that is 0.",
+    "variance_pct_of_gl": "absolute_variance over the size of gl_net, not times 100; null if gl_net is 0.",
     "variance_status": "PASS if the variance is exactly 0, otherwise FAIL.",
     "reconciliation_status": "GL_ONLY or SETTLEMENT_ONLY if a side is absent, otherwise MATCHED or AMOUNT_VARIANCE.",
     "has_settlement_activity": "Whether there are dated events, even if they net to 0.",

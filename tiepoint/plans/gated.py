@@ -49,7 +49,8 @@ def gated_close(books: Books, warehouse: Warehouse, run: Run, *, full_refresh: b
         record_controls(results, warehouse, run)
         if outcomes[-1].outcome != SKIPPED:
             log_run(warehouse, run)
-        steps = literal_rows(warehouse.spark, [(step, *outcome) for step, outcome in enumerate(outcomes)], _OUTCOME_SCHEMA)
+        numbered = [(step, *outcome) for step, outcome in enumerate(outcomes)]
+        steps = literal_rows(warehouse.spark, numbered, _OUTCOME_SCHEMA)
         warehouse.build_outcomes.record(run.invocation_id, run.stamp(steps))
     recorded = warehouse.build_outcomes.read(run.invocation_id).select("step", *Outcome._fields).collect()
     return [Outcome(*fields) for _, *fields in sorted(recorded)]

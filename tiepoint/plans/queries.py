@@ -161,7 +161,8 @@ def incremental_fact_merge(spark: SparkSession, folder: str, *, earlier: datetim
 def high_watermark_slice(spark: SparkSession, folder: str, *, earlier: datetime = EARLIER_BUILD) -> DataFrame:
     """Dry run: the rows that a daily run would merge into the fact as built at ``earlier``."""
     sources = Sources.read(spark, folder)
-    (watermark,) = Books(sources.landed_before(earlier)).final_events.selectExpr("STRING(max(source_updated_at))").first()
+    built = Books(sources.landed_before(earlier)).final_events
+    (watermark,) = built.selectExpr("STRING(max(source_updated_at))").first()
     return incremental.events_since_watermark(Books(sources), watermark)
 
 

@@ -44,7 +44,8 @@ def dispose_expired(warehouse: Warehouse, today: date) -> None:
 
 def retention_register(warehouse: Warehouse) -> DataFrame:
     """Every run that was ever archived, with the day of its disposal and the rows that are stored now."""
-    entries = [_per_run(warehouse.archive.read()).selectExpr("*", "DATE(NULL) disposed_on", "archived_rows stored_rows")]
+    stored = _per_run(warehouse.archive.read())
+    entries = [stored.selectExpr("*", "DATE(NULL) AS disposed_on", "archived_rows AS stored_rows")]
     if warehouse.disposals.exists():
         entries.append(warehouse.disposals.read().withColumn("stored_rows", F.lit(0)))
     known = stack(entries)

@@ -186,8 +186,8 @@ class DatedTable(Table):
         self._publish(base + 1, finished.schema, kept + written, label)
 
     def _describe(self, rows: DataFrame) -> DataFrame:
-        described = {name: rows[name].alias(name, metadata={"comment": text}) for name, text in self.descriptions.items()}
-        return rows.select(*(described.get(name, name) for name in rows.columns))
+        notes = {name: {"comment": text} for name, text in self.descriptions.items()}
+        return rows.select(*(rows[name].alias(name, metadata=notes.get(name)) for name in rows.columns))
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         if self.one_file_per_date:

@@ -10,7 +10,7 @@ from tiepoint.sources.tables import DatedTable
 
 
 class RunningLedger:
-    """Signed entries by ``posting_date``, whose ``records``, and ``net`` if there is one, add up over the other columns.
+    """Signed entries by ``posting_date``. Their ``records``, and ``net`` if any, add up over the other columns.
 
     Once a date has gathered many batches, its entries are folded into their sums and those that cancel go. A ledger
     therefore follows the number of live balances, not the age of the stream.

@@ -113,13 +113,13 @@ class LiveTieout(StreamJob):
         """Record the merchants' moves, and return what they and the movements do to each side and grain."""
         assignments, adjustments = self.assignments.before(label, _UNDATED), []
         if moves is not None and not moves.isEmpty():
-            both_ends = moves.selectExpr("merchant_id", "stack(2, former_entity, -1, legal_entity, 1) AS (legal_entity, sign)")
+            out_and_in = "stack(2, former_entity, -1, legal_entity, 1) AS (legal_entity, sign)"
+            both_ends = moves.selectExpr("merchant_id", out_and_in)
             entries = both_ends.withColumnRenamed("sign", "records")
             self.assignments.post(label, entries)
             assignments = stack([assignments, entries])
             totals = self.merchant_totals.before(label, affected_dates(moves))
-            transfers = lookup(totals, both_ends, ["merchant_id"], "inner")
-            adjustments.append(transfers.selectExpr(f"'{EVENTS}' feed", *GRAIN, "sign * net net", "sign * records records"))
+            adjustments.append(_transfers(totals, both_ends))
         attributed = with_current_entity(movements, self._entities_of(movements, assignments))
         entity = F.coalesce("posted_entity", "legal_entity")
         return stack([*adjustments, _adjustments(attributed.withColumn("legal_entity", entity))])
@@ -201,3 +201,9 @@ def _balances(tieout: DataFrame) -> DataFrame:
         for feed, (net, count) in _MEASURES.items()
     }
     return stack_labelled(sides, "feed")
+
+
+def _transfers(merchant_totals: DataFrame, both_ends: DataFrame) -> DataFrame:
+    """Adjustments that take the earlier events of moved merchants from the former entity to the new one."""
+    moved = lookup(merchant_totals, both_ends, ["merchant_id"], "inner")
+    return moved.selectExpr(f"'{EVENTS}' AS feed", *GRAIN, "sign * net AS net", "sign * records AS records")
