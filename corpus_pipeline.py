@@ -3,6 +3,8 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of the source tables.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +14,9 @@ from tiepoint.llm.jaccard import drop_near_duplicates
 from tiepoint.llm.language import UNDETERMINED, train_languages
 from tiepoint.llm.mixing import cycling_weights, mix_sources
 from tiepoint.llm.queries import SHARDS
-from tiepoint.llm.sharding import assign_shards
+from tiepoint.llm.sharding import assign_shards, write_shards
 from tiepoint.llm.stages import Stages, settled
+from tiepoint.session import build_session
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -64,3 +67,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in earlier:
             docs = stages.hold(stage(spark, docs, sf_dir))
         return settled(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Run the pipeline from the command line and write one folder per shard."""
+    parser = ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("folder", help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the shards")
+    args = parser.parse_args()
+    write_shards(run(build_session(), args.folder), args.output)
+
+
+if __name__ == "__main__":
+    main()
