@@ -12,12 +12,11 @@ Shingles are compared by 56 bits of their hash.
 """
 
 import hashlib
-from collections.abc import Callable
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tiepoint.llm.arrays import GOLDEN, as_bytes, expand, hash_words, lengths_of, starts_of, stir, window_hashes
@@ -27,11 +26,14 @@ from tiepoint.llm.prefixes import Threshold, level_of, rarity_keys, sorted_sets
 from tiepoint.llm.stages import Stages, settled
 from tiepoint.llm.tasks import ROW_BYTES, Columns, map_cogroups, map_groups
 from tiepoint.llm.tiles import Tile
+from tiepoint.operators.frames import stack
 from tiepoint.operators.joins import lookup
 
 TALLIES = "bucket bigint, block bigint, shingles binary, counts binary"
 LEVELS = "block bigint, bucket bigint, levels binary"
 SETS = "doc_id bigint, doc bigint, variant int, n_shingles bigint, digest binary, keys binary, prefix array<bigint>"
+PAIRS = "node bigint, other bigint, similarity double"
+STARS = "node bigint, other bigint, links bigint"
 
 # The text of one block of documents, and the text whose shingles fill one bucket of the count.
 BLOCK_BYTES, BUCKET_BYTES = 3 << 20, 12 << 20
@@ -40,7 +42,7 @@ SLICE_SHINGLES = 1 << 18
 
 
 def near_duplicate_classes(
-    docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8, slice_sets: int = 256
+    docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8, slice_sets: int = 256, *, count_links: bool = True
 ) -> DataFrame:
     """Link documents whose sets of shingles have at least this Jaccard ``similarity``, and follow the links.
 
@@ -51,15 +53,19 @@ def near_duplicate_classes(
     lead to, and ``n_links``, the number of other rows that it is directly linked with. Repeated rows link with each
     other. A null ``doc_id`` is never the least unless all are null. Other columns are ignored, and no documents give
     no rows. ``slice_sets`` bounds what one task compares and changes no result.
+
+    Counting links means verifying every one, and a group of near copies has as many as pairs. Without
+    ``count_links``, that column is left out and the bulk of such a group is never compared with itself.
     """
-    return _classes(docs, shingle_words, similarity, slice_sets).select("doc_id", "n_shingles", "component_id", "n_links")
+    classes = _classes(docs, shingle_words, Threshold.of(similarity), slice_sets, count_links)
+    return classes.select("doc_id", "n_shingles", "component_id", *["n_links"] * count_links)
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8, slice_sets: int = 256
 ) -> DataFrame:
     """The row with the least ``doc_id`` of each of the :func:`near_duplicate_classes`, with all its columns."""
-    firsts = _classes(docs, shingle_words, similarity, slice_sets).where("is_first")
+    firsts = _classes(docs, shingle_words, Threshold.of(similarity), slice_sets, count_links=False).where("is_first")
     return repeat_documents(docs, firsts.select(*IDENTITY, F.lit(1).alias("copies")).distinct())
 
 
@@ -71,36 +77,46 @@ def similar_pairs(docs: DataFrame, shingle_words: int = 5, similarity: float = 0
     threshold = Threshold.of(similarity)
     with Stages(docs.sparkSession) as stages:
         sets, nodes = _sets_and_nodes(docs, shingle_words, threshold, stages)
-        schema = "node bigint, other bigint, similarity double"
-        pairs = _join(sets, nodes, lambda members: Tile(members, threshold).pairs(), schema, slice_sets, stages)
+        members = stages.hold(_groups(sets, nodes, slice_sets))
+        pairs = map_groups(_tiles(_sliced(members), sets, nodes), lambda tile: Tile(tile, threshold).pairs(), PAIRS)
         for end in ("node", "other"):
-            pairs = lookup(pairs, nodes.select(F.col("node").alias(end), F.col("first.doc_id").alias(f"{end}_id")), [end])
+            pairs = lookup(pairs, nodes.selectExpr(f"node AS {end}", f"first.doc_id AS {end}_id"), [end])
         ids = F.array_sort(F.array("node_id", "other_id"))
         return settled(pairs.select(ids[0].alias("doc_id"), ids[1].alias("other_id"), "similarity"))
 
 
-def _classes(docs: DataFrame, shingle_words: int, similarity: float, slice_sets: int) -> DataFrame:
-    threshold = Threshold.of(similarity)
+def _classes(docs: DataFrame, width: int, threshold: Threshold, slice_sets: int, count_links: bool) -> DataFrame:
     with Stages(docs.sparkSession) as stages:
-        sets, nodes = _sets_and_nodes(docs, shingle_words, threshold, stages)
-        schema = "node bigint, other bigint, links bigint"
-        stars = stages.hold(_join(sets, nodes, lambda members: Tile(members, threshold).stars(), schema, slice_sets, stages))
+        sets, nodes = _sets_and_nodes(docs, width, threshold, stages)
+        members = stages.hold(_groups(sets, nodes, slice_sets))
+
+        def compare(sliced: DataFrame) -> DataFrame:
+            tiles = _tiles(sliced, sets, nodes)
+            return stages.hold(map_groups(tiles, lambda tile: Tile(tile, threshold).stars(), STARS))
+
+        stars = compare(_sliced(members) if count_links else _sliced(members).withColumn("open_slices", F.lit(1)))
+        roots = component_roots(stars, stages)
+        if not count_links:
+            # So far each group was compared with its first slice only. That has connected most near copies.
+            further = compare(_sliced(_around_largest_components(members, roots), F.col("is_outsider")))
+            roots = component_roots(further.drop("links").union(roots), stages)
+
         links = stars.groupBy("node").agg(F.sum("links").alias("links"))
-        rooted = nodes.join(component_roots(stars, stages), "node", "left").join(links, "node", "left")
+        rooted = nodes.join(roots, "node", "left").join(links, "node", "left")
         rooted = rooted.withColumn("root", F.coalesce("root", "node"))
         classes = lookup(rooted, rooted.groupBy("root").agg(F.min("first").alias("leader")), ["root"])
+        return settled(_per_document(sets, classes.select("digest", "leader", "copies", "links")))
 
-        leader = F.coalesce("leader", F.struct(*IDENTITY, "doc_id"))
-        members = sets.select("doc_id", *IDENTITY, "n_shingles", "digest")
-        placed = lookup(members.where("digest IS NOT NULL"), classes.select("digest", "leader", "copies", "links"), ["digest"])
-        return settled(
-            placed.unionByName(members.where("digest IS NULL"), allowMissingColumns=True).select(
-                *("doc_id", *IDENTITY, "n_shingles"),
-                leader.doc_id.alias("component_id"),
-                F.expr("coalesce(copies - 1, 0) + coalesce(links, 0)").alias("n_links"),
-                ((leader.doc == F.col("doc")) & (leader.variant == F.col("variant"))).alias("is_first"),
-            )
-        )
+
+def _per_document(sets: DataFrame, classes: DataFrame) -> DataFrame:
+    rows = sets.select("doc_id", *IDENTITY, "n_shingles", "digest")
+    leader = F.coalesce("leader", F.struct(*IDENTITY, "doc_id"))
+    return stack([lookup(rows.where("digest IS NOT NULL"), classes, ["digest"]), rows.where("digest IS NULL")]).select(
+        *("doc_id", *IDENTITY, "n_shingles"),
+        leader.doc_id.alias("component_id"),
+        F.expr("coalesce(copies - 1, 0) + coalesce(links, 0)").alias("n_links"),
+        ((leader.doc == F.col("doc")) & (leader.variant == F.col("variant"))).alias("is_first"),
+    )
 
 
 def _sets_and_nodes(docs: DataFrame, width: int, threshold: Threshold, stages: Stages) -> tuple[DataFrame, DataFrame]:
@@ -124,26 +140,57 @@ def _sets_and_nodes(docs: DataFrame, width: int, threshold: Threshold, stages: S
     return sets, stages.hold(nodes)
 
 
-def _join(
-    sets: DataFrame, nodes: DataFrame, work: Callable[[pa.Table], Columns], schema: str, slice_sets: int, stages: Stages
-) -> DataFrame:
-    """Bring together the nodes that share a prefix shingle, and apply ``work`` to each tile."""
-    distinct = sets.where("digest IS NOT NULL").join(nodes.select("node", "copies"), "node")
-    load = F.greatest(F.col("n_shingles") / SLICE_SHINGLES, F.lit(1 / slice_sets)).alias("load")
-    postings = distinct.select("node", load, F.explode("prefix").alias("token"))
-    groups = postings.groupBy("token").agg(F.min("node").alias("group"), F.count("*").alias("nodes")).where("nodes > 1")
-    shared = lookup(postings, groups.drop("nodes"), ["token"], "inner")
-    members = stages.hold(shared.groupBy("group", "node", "load").agg(F.collect_list("token").alias("tokens")))
-
-    slices = members.groupBy("group").agg(F.least(F.ceil(F.sum("load")), F.count("*")).alias("slices"))
-    tiled = (
-        lookup(members, slices, ["group"], "inner")
-        .join(distinct.select("node", "n_shingles", "copies", "keys"), "node")
-        .withColumn("slice", F.pmod(F.xxhash64("node"), "slices"))
-        .withColumn("opposite", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+def _groups(sets: DataFrame, nodes: DataFrame, slice_sets: int) -> DataFrame:
+    """Each ``group``'s nodes, with the prefix ``tokens`` that bring them there and their ``load`` on a slice."""
+    load = F.least(F.greatest(F.col("n_shingles") / SLICE_SHINGLES, F.lit(1 / slice_sets)), F.lit(1.0))
+    distinct = sets.where("digest IS NOT NULL").join(nodes, "node", "left_semi")
+    postings = distinct.select("node", load.cast("decimal(7,6)").alias("load"), F.explode("prefix").alias("token"))
+    lists = postings.groupBy("token").agg(F.min("node").alias("group"), F.count("*").alias("nodes"))
+    shared = lookup(postings, lists.where("nodes > 1").drop("nodes"), ["token"], "inner")
+    return shared.groupBy("group", "node", "load").agg(F.collect_list("token").alias("tokens"))
+
+
+def _sliced(members: DataFrame, is_open: Column | None = None) -> DataFrame:
+    """Give each member its ``slice`` of its group's ``slices``.
+
+    Open members, by default all, fill the first ``open_slices``. The others need not be compared with each other.
+    """
+    is_open = F.lit(True) if is_open is None else is_open
+    sizes = members.groupBy("group").agg(
+        F.ceil(F.sum(F.col("load") * is_open.cast("int"))).cast("bigint").alias("open_slices"),
+        F.ceil(F.sum(F.col("load") * (~is_open).cast("int"))).cast("bigint").alias("closed_slices"),
+    )
+    # The node that names the group draws zero, so the first slice is never empty.
+    draw = F.xxhash64("node").bitwiseXOR(F.xxhash64("group"))
+    open_slice, closed_slice = F.pmod(draw, "open_slices"), F.col("open_slices") + F.pmod(draw, "closed_slices")
+    return lookup(members, sizes.where("open_slices > 0"), ["group"], "inner").select(
+        *("group", "node", "tokens", "open_slices"),
+        F.expr("open_slices + closed_slices").alias("slices"),
+        F.when(is_open, open_slice).otherwise(closed_slice).alias("slice"),
+    )
+
+
+def _tiles(sliced: DataFrame, sets: DataFrame, nodes: DataFrame) -> GroupedData:
+    """The sets of every pair of slices of a group of which at least one is open."""
+    keyed = sets.where("digest IS NOT NULL").select("node", "n_shingles", "keys")
+    opposites = F.expr("sequence(0, if(slice < open_slices, slices, open_slices) - 1)")
+    return (
+        sliced.join(nodes.select("node", "copies"), "node")
+        .join(keyed, "node")
+        .withColumn("opposite", F.explode(opposites))
         .withColumns({"low": F.least("slice", "opposite"), "high": F.greatest("slice", "opposite")})
+        .groupBy("group", "low", "high")
     )
-    return map_groups(tiled.drop("load", "slices", "opposite").groupBy("group", "low", "high"), work, schema)
+
+
+def _around_largest_components(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members of the groups that fill several slices, and whether each ``is_outsider`` to most of its group."""
+    large = members.groupBy("group").agg(F.sum("load").alias("load")).where("load > 1").select("group")
+    rooted = lookup(members, large, ["group"], "left_semi").join(roots, "node", "left")
+    rooted = rooted.withColumn("root", F.coalesce("root", "node"))
+    components = rooted.groupBy("group", "root").count()
+    largest = components.groupBy("group").agg(F.max(F.struct("count", "root")).alias("most"))
+    return lookup(rooted, largest, ["group"]).withColumn("is_outsider", F.expr("root != most.root"))
 
 
 def _shingle_sets(block: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
