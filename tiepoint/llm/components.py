@@ -8,7 +8,7 @@ from tiepoint.operators.joins import lookup
 
 
 def component_roots(edges: DataFrame, stages: Stages) -> DataFrame:
-    """For edges between ``node`` and ``other``: each ``node`` that is not the least of its component, and that ``root``.
+    """For edges between ``node`` and ``other``: each component's least node, its ``root``, with every other ``node``.
 
     Neighbours are only ever reduced to their minimum, so a node may have any number of them.
     """

@@ -153,8 +153,8 @@ class _Searcher:
             text = hashes[starts[row] : starts[row] + counts[row]]
             around = [text[max(passage - 1, 0) * stride : (passage + 3) * stride] for passage in hits]
             sides = [self._matched(self.items[side][item].values.to_numpy(), around) for side in ("question", "answer")]
-            overlaps = [side.mean() if len(side) else 0.0 for side in sides]
-            if max(overlaps) >= self.criteria.min_overlap and sum(side.sum() for side in sides) >= self.criteria.min_words:
+            overlaps, matched = [side.mean() if len(side) else 0.0 for side in sides], np.concatenate(sides).sum()
+            if max(overlaps) >= self.criteria.min_overlap and matched >= self.criteria.min_words:
                 owner = (chunk[name][row].as_py() for name in IDENTITY)
                 found.append((*owner, self.items["item_id"][item].as_py(), round(max(hits.values()), 6), *overlaps))
         return {name: [match[place] for match in found] for place, name in enumerate((*IDENTITY, *MATCH))}

@@ -78,7 +78,8 @@ def remove_similar_lines(
             if probes.isEmpty():
                 break
             limit *= 256
-            findings = stages.hold(map_chunks(_visits(probes, lists, limit), "postings", partial(join.rescan, limit=limit), FINDINGS))
+            visits = _visits(probes, lists, limit)
+            findings = stages.hold(map_chunks(visits, "postings", partial(join.rescan, limit=limit), FINDINGS))
         by_document = settled(stack(removed).groupBy(*IDENTITY).agg(F.sort_array(F.collect_set("line")).alias("gone")))
 
     gone = F.coalesce("gone", F.array())
@@ -121,7 +122,8 @@ def _tally_words(batches: Batches) -> Iterator[Columns]:
 def _add_up(batches: Batches) -> Iterator[Columns]:
     stripes = defaultdict(partial(np.zeros, STRIPE_COUNTERS, np.int64))
     for tally in (row for batch in batches for row in batch.to_pylist()):
-        stripes[tally["stripe"]][np.frombuffer(tally["counters"], np.uint16)] += np.frombuffer(tally["counts"], np.int64)
+        counters = np.frombuffer(tally["counters"], np.uint16)
+        stripes[tally["stripe"]][counters] += np.frombuffer(tally["counts"], np.int64)
     yield {
         "stripe": list(stripes),
         "words": [counts.sum() for counts in stripes.values()],
@@ -132,8 +134,9 @@ def _add_up(batches: Batches) -> Iterator[Columns]:
 def _verified(candidates: DataFrame, texts: DataFrame, threshold: Threshold, stages: Stages) -> DataFrame:
     """The later lines of the candidate pairs whose words really are similar enough."""
     pairs = stages.hold(candidates.select(*LINE, *EARLIER).distinct())
-    named = pairs.select(*LINE).union(pairs.select(*EARLIER)).groupBy(*IDENTITY).agg(F.collect_set("line").alias("named"))
-    sets = stages.hold(_word_sets(texts, stages.hold(named)))
+    ends = pairs.select(*LINE).union(pairs.select(*EARLIER))
+    named = stages.hold(ends.groupBy(*IDENTITY).agg(F.collect_set("line").alias("named")))
+    sets = stages.hold(_word_sets(texts, named))
     both = lookup(lookup(pairs, sets.toDF(*EARLIER, "earlier_words"), EARLIER, "inner"), sets, LINE, "inner")
     ours, theirs = F.split("words", " "), F.split("earlier_words", " ")
     shared, sizes = F.size(F.array_intersect(ours, theirs)).cast("bigint"), F.size(ours).cast("bigint") + F.size(theirs)
@@ -158,7 +161,7 @@ def _word_sets(texts: DataFrame, named: DataFrame) -> DataFrame:
 
 
 def _visits(probes: DataFrame, lists: DataFrame, limit: int) -> DataFrame:
-    """The open postings of each slice, which are no more than it holds, with up to ``limit`` slices from their own on."""
+    """The open postings of each slice, bounded by its size, with each of ``limit`` slices from their own on."""
     bundles = probes.groupBy("token", "slice", "slices").agg(F.collect_list("postings").alias("probes"))
     ahead = bundles.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.least("slices", F.lit(limit)) - 1)))
     visits = ahead.select("token", F.expr("(slice + ahead) % slices").alias("slice"), "probes")
@@ -176,8 +179,8 @@ class _LineJoin:
 
     def post(self, batch: pa.RecordBatch, levels: np.ndarray) -> Columns:
         """The postings of some documents, packed by the bucket of their list."""
-        parts = [prefix_postings(chunk, levels, self.threshold, self.min_words) for chunk in chunks([batch], "text", 1 << 18)]
-        postings = np.concatenate(parts)
+        parts = chunks([batch], "text", 1 << 18)
+        postings = np.concatenate([prefix_postings(part, levels, self.threshold, self.min_words) for part in parts])
         buckets = (self._list_of(postings) % self.buckets).view(np.int64)
         firsts, packets = _pack(postings, buckets)
         return {"bucket": buckets[firsts], "postings": packets}
@@ -186,7 +189,8 @@ class _LineJoin:
         """Let every posting of a bucket scan its own slice. Of equal sets, only the earliest takes part."""
         postings, copies = split_copies(_unpack(as_bytes(packets["postings"])))
         names, lists = np.unique(self._list_of(postings), return_inverse=True)
-        later, earlier, stopped = earlier_candidates(postings, lists, postings, lists, np.full(len(postings), limit), self.threshold)
+        limits = np.full(len(postings), limit)
+        later, earlier, stopped = earlier_candidates(postings, lists, postings, lists, limits, self.threshold)
 
         still_open = stopped | (self._slices(postings) > 1)
         needed = np.flatnonzero(np.bincount(lists, still_open, len(names))[lists])
@@ -207,7 +211,8 @@ class _LineJoin:
         probes = _unpack(as_bytes(pc.list_flatten(visits["probes"])))
         probed = np.repeat(np.arange(len(packed)), pc.list_value_length(visits["probes"]).to_numpy())
         slices = self._slices(probes)
-        later, earlier, stopped = earlier_candidates(listed, list_of, probes, probed, np.maximum(limit // slices, 1), self.threshold)
+        limits = np.maximum(limit // slices, 1)
+        later, earlier, stopped = earlier_candidates(listed, list_of, probes, probed, limits, self.threshold)
         return _findings(
             {
                 PAIR: _fields(probes[later]) | _fields(listed[earlier], EARLIER),
@@ -251,4 +256,4 @@ def _fields(postings: np.ndarray, names: tuple[str, ...] = LINE) -> dict:
 def _findings(by_role: dict[int, dict]) -> Columns:
     tables = [pa.table(columns) for columns in by_role.values()]
     table = pa.concat_tables(tables, promote_options="default")
-    return {"role": np.repeat(list(by_role), lengths_of(tables)), **dict(zip(table.column_names, table.columns, strict=True))}
+    return {"role": np.repeat(list(by_role), lengths_of(tables))} | {name: table[name] for name in table.column_names}

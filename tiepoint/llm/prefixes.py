@@ -28,7 +28,7 @@ class Threshold:
         return cls(*Fraction(similarity).limit_denominator(10**6).as_integer_ratio())
 
     def smallest_partner(self, size: np.ndarray) -> np.ndarray:
-        """The length filter. It is also the prefix filter: a match has this many tokens from its first shared one on."""
+        """The length filter, and the prefix filter too: a match has this many tokens from its first shared one on."""
         return -(-size.astype(np.int64) * self.top // self.bottom)
 
     def overlap(self, size: np.ndarray, other_size: np.ndarray) -> np.ndarray:

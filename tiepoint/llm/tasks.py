@@ -57,7 +57,10 @@ def _output(schema: str) -> tuple[StructType, Callable[[Columns], pa.RecordBatch
     arrow = to_arrow_schema(struct)
 
     def convert(columns: Columns) -> pa.RecordBatch:
-        whole = {name: part.combine_chunks() if isinstance(part, pa.ChunkedArray) else part for name, part in columns.items()}
-        return pa.RecordBatch.from_pydict(whole, arrow)
+        return pa.RecordBatch.from_pydict({name: _in_one_piece(column) for name, column in columns.items()}, arrow)
 
     return struct, convert
+
+
+def _in_one_piece(column: object) -> object:
+    return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column

@@ -1,4 +1,4 @@
-"""The part of the shingle join that one task does: filtering and verifying the pairs of one tile (Xiao et al., 2008)."""
+"""What one task of the shingle join does: filter and verify the pairs of one tile (Xiao et al., 2008)."""
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,8 @@ class Tile:
         self.member = np.repeat(np.arange(len(sets)), lengths_of(sets) // 8)
         self.ends = np.cumsum(lengths_of(sets) // 8)
         self.joined_on = np.zeros(len(self.vocabulary), bool)
-        self.joined_on[np.searchsorted(self.vocabulary, pc.list_flatten(members["tokens"]).to_numpy().view(np.uint64))] = True
+        tokens = pc.list_flatten(members["tokens"]).to_numpy().view(np.uint64)
+        self.joined_on[np.searchsorted(self.vocabulary, tokens)] = True
 
     def pairs(self) -> Columns:
         """Every link that is this tile's to find, with its similarity."""
@@ -97,12 +98,13 @@ class Tile:
         return np.minimum(parts, np.diff(opposite, axis=0, append=[self.ends[right]])).sum(axis=0)
 
     def _verify(self, left: np.ndarray, right: np.ndarray, code: np.ndarray) -> np.ndarray:
-        """The exact overlaps. A pair that shares a rarer token than ``code`` is another group's to verify, and gets 0."""
+        """The exact overlaps. A pair that shares a rarer token than ``code`` is another group's, and gets 0."""
         column = np.cumsum(self.counts > 1) - 1
         shared = np.flatnonzero(self.counts[self.codes] > 1)
         place = column[self.codes[shared]]
         bits = np.zeros((len(self.nodes), column[-1] // 64 + 1), np.uint64)
-        np.add.at(bits.reshape(-1), self.member[shared] * bits.shape[1] + place // 64, 1 << (place % 64).view(np.uint64))
+        cell = self.member[shared] * bits.shape[1] + place // 64
+        np.add.at(bits.reshape(-1), cell, 1 << (place % 64).view(np.uint64))
         heads = bits[:, : column[code].max(initial=0) // 64 + 1]
 
         overlap = np.zeros(len(left), np.int64)

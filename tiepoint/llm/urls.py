@@ -49,7 +49,7 @@ def filter_urls(
     visits = pages.select("page_id", or_empty("url").alias("url"))
     with Stages(pages.sparkSession) as stages:
         urls = stages.hold(_with_roles(apply_rules(visits.select("url").distinct(), rules)))
-        grams = urls.select("number", "teaches", F.explode(_grams(F.col("url"), order))).withColumnRenamed("col", "gram")
+        grams = urls.select("number", "teaches", F.explode(_grams(F.col("url"), order)).alias("gram"))
         tallies = (F.count_if(F.col("teaches") == verdict).alias(verdict) for verdict in VERDICTS)
         ratios = stages.hold(gram_log_ratios(stages.hold(grams.groupBy("gram").agg(*tallies)), order, min_context))
         # Decimals add up to the same total in any order, so a verdict cannot depend on partitioning.
@@ -60,7 +60,13 @@ def filter_urls(
     judged = scored.withColumn("block_probability", _calibrated(scored))
     by_model = F.when(F.col("block_probability") > block_above, BLOCK).otherwise(ALLOW)
     return lookup(visits, judged, ["url"]).select(
-        "page_id", "host", "path", "rule", F.coalesce("verdict", by_model).alias("verdict"), "log_ratio", "block_probability"
+        "page_id",
+        "host",
+        "path",
+        "rule",
+        F.coalesce("verdict", by_model).alias("verdict"),
+        "log_ratio",
+        "block_probability",
     )
 
 
@@ -109,7 +115,8 @@ def gram_log_ratios(counts: DataFrame, order: int, min_context: int) -> DataFram
 
 def _with_roles(urls: DataFrame) -> DataFrame:
     held_back = F.pmod(F.xxhash64("url"), F.lit(CALIBRATION_FOLDS)) == 0
-    return urls.withColumns({"number": F.monotonically_increasing_id(), "teaches": F.when(~held_back, F.col("verdict"))})
+    teaches = F.when(~held_back, F.col("verdict"))
+    return urls.withColumns({"number": F.monotonically_increasing_id(), "teaches": teaches})
 
 
 def _grams(url: Column, order: int) -> Column:
