@@ -12,12 +12,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiepoint.llm.arrays import as_bytes, expand, lengths_of, run_starts, starts_of, stir, window_hashes, window_minima
 from tiepoint.llm.bwt import repeated_spans
-from tiepoint.llm.corpus import IDENTITY, identity, or_empty
+from tiepoint.llm.corpus import IDENTITY, identity, or_empty, shuffle_width
 from tiepoint.llm.stages import Stages, settled
 from tiepoint.llm.tasks import Batches, Columns, map_batches, map_chunks
 from tiepoint.operators.frames import stack
@@ -34,6 +34,8 @@ REMAINDERS = "doc_id bigint, n_bytes bigint, spans array<struct<start: int, stop
 
 # A periodic text has one anchor throughout, so a piece is also cut after this many strings.
 MAX_PIECE_STRINGS = 4096
+# A region of a document has about this many anchors.
+REGION_ANCHORS = 16
 # A task gathers blocks into one suffix array until it has this many bytes.
 SUFFIX_ARRAY_BYTES = 1 << 18
 
@@ -62,13 +64,12 @@ def remove_repeats(docs: DataFrame, min_length: int = 400, max_pieces: int = 128
             distinct = stages.hold(pieces.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), first))
             found.append(lookup(pieces, distinct.where("copies > 1").select("digest"), ["digest"], "left_semi"))
 
-            # Once the anchor is the whole string, only a hash collision puts two pieces under it.
-            crowded = F.col("pieces") > max_pieces if anchor_length < min_length else F.lit(False)
-            wanted = _deal(distinct, crowded, 8 * (min_length - anchor_length + 1))
+            wanted = _deal(distinct, min_length - anchor_length + 1, max_pieces)
             cut_out = partial(_cut_out, min_length=min_length)
             dealt = stages.hold(map_chunks(lookup(excerpts, wanted, EXCERPT, "inner"), "data", cut_out, EXCERPTS))
-            blocks = dealt.where("block IS NOT NULL").repartition("block").sortWithinPartitions("block")
-            found.append(map_batches(blocks, partial(_search, min_length=min_length), SPANS))
+            blocks = dealt.where("block IS NOT NULL").repartition(shuffle_width(docs), "block")
+            search = partial(_search, min_length=min_length)
+            found.append(stages.hold(map_batches(blocks.sortWithinPartitions("block"), search, SPANS)))
 
             excerpts = dealt.where("block IS NULL").drop("block")
             if excerpts.isEmpty():
@@ -87,19 +88,22 @@ def _pieces_with_shared_anchors(excerpts: DataFrame, min_length: int, anchor_len
         return stages.hold(lookup(pieces, shared.select("anchor"), ["anchor"], "left_semi").drop("loops"))
 
 
-def _deal(distinct: DataFrame, crowded: Column, region_bytes: int) -> DataFrame:
+def _deal(distinct: DataFrame, choices: int, max_pieces: int) -> DataFrame:
     """Per excerpt, the ``pieces`` that need a search, each with its ``block``; null under a crowded anchor.
 
-    An anchor's block is the region in which it first occurs. Neighbouring pieces of a near copy thus go to one
-    block, where they join up again instead of each bringing its overlap.
+    An anchor with few pieces joins the block of the region in which it first occurs. Neighbouring pieces of a near
+    copy thus go to one block, where they join up again instead of each bringing its overlap. A string has ``choices``
+    of anchor. With only one, nothing but a hash collision could crowd it.
     """
     anchors = distinct.groupBy("anchor").agg(
         F.count("*").alias("pieces"), F.min("copies").alias("fewest"), F.min("first").alias("home")
     )
-    region = F.xxhash64("home.doc", "home.variant", F.expr(f"home.start div {region_bytes}"))
-    undecided = anchors.where("fewest = 1").select("anchor", F.when(~crowded, region).alias("block"))
-    placed = lookup(distinct, undecided, ["anchor"], "inner").select("first.*", "block")
-    return placed.groupBy(*EXCERPT).agg(F.sort_array(F.collect_list(F.struct("start", "stop", "block"))).alias("pieces"))
+    region = F.xxhash64("home.doc", "home.variant", F.expr(f"home.start div {REGION_ANCHORS * choices // 2}"))
+    is_small, fits = F.col("pieces") * REGION_ANCHORS <= max_pieces, (F.col("pieces") <= max_pieces) | (choices == 1)
+    block = F.when(is_small, region).when(fits, F.col("anchor")).alias("block")
+    placed = lookup(distinct, anchors.where("fewest = 1").select("anchor", block), ["anchor"], "inner")
+    in_order = F.sort_array(F.collect_list(F.struct("start", "stop", "block"))).alias("pieces")
+    return placed.select("first.*", "block").groupBy(*EXCERPT).agg(in_order)
 
 
 def _anchor_changes(data: bytes, min_length: int, anchor_length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -147,7 +151,8 @@ def _cut_out(chunk: pa.RecordBatch, min_length: int) -> Columns:
     for row in chunk.to_pylist():
         joined = []
         for piece in row["pieces"]:
-            if joined and (joined[-1]["block"], joined[-1]["stop"] - min_length + 1) == (piece["block"], piece["start"]):
+            continues = joined and joined[-1]["stop"] - min_length + 1 == piece["start"]
+            if continues and joined[-1]["block"] == piece["block"]:
                 joined[-1]["stop"] = piece["stop"]
             else:
                 joined.append(piece)
