@@ -84,14 +84,17 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def training_sample(rows: DataFrame, label: str, key: Column, limit: int) -> DataFrame:
-    """At most ``limit`` rows of each ``label``: those whose ``key`` has the least hash.
+def training_sample(rows: DataFrame, key: str, limit: int, per: Sequence[str] = ()) -> DataFrame:
+    """At most ``limit`` rows, or that many ``per`` value of some columns: those whose ``key`` has the least hash.
 
-    A threshold on the hash lets about twice the limit reach the shuffle, however many rows a label has.
+    A threshold on the hash lets about twice the limit reach the shuffle, however many rows there are.
     """
-    draw = F.xxhash64(key) / 2.0**64 + 0.5
-    sizes = measured(rows.groupBy(label).agg(F.count("*").alias("_rows")))
-    counted = lookup(rows.withColumn("_draw", draw), sizes, [label])
-    likely = counted.where(F.col("_draw") * F.col("_rows") <= 2 * limit + 20)
-    place = F.row_number().over(Window.partitionBy(label).orderBy("_draw", *rows.columns))
+    # A row without a key draws by its content, so that such rows do not all come or stay away together.
+    draw = F.when(F.isnull(key), F.xxhash64(*rows.columns)).otherwise(F.xxhash64(key)) / 2.0**64 + 0.5
+    if per:
+        counted = lookup(rows, measured(rows.groupBy(*per).agg(F.count("*").alias("_rows"))), per)
+    else:
+        counted = rows.withColumn("_rows", F.lit(rows.count()))
+    likely = counted.withColumn("_draw", draw).where(F.col("_draw") * F.col("_rows") <= 2 * limit + 20)
+    place = F.row_number().over(Window.partitionBy(*per).orderBy("_draw", *rows.columns))
     return likely.withColumn("_place", place).where(F.col("_place") <= limit).select(*rows.columns)

@@ -45,6 +45,7 @@ PRIOR_PAIRWISE = (
 )
 UNTRAINED = TreeField(np.array(list(PRIOR_UNARY.values()), float), np.array(PRIOR_PAIRWISE, float))
 
+POTENTIALS = "unary array<array<double>>, pairwise array<array<array<double>>>"
 EXTRACTS = "page_id bigint, url string, text string, n_chars bigint, n_blocks bigint, confidence double"
 
 
@@ -69,8 +70,8 @@ def train_extractor(labelled: DataFrame, max_pages: int = 300) -> TreeField:
     the model also finds articles that nothing marks. Without usable pages the result is :data:`UNTRAINED`.
     """
     texts = (F.make_valid_utf8(name).alias(name) for name in ("html", "main_text"))
-    sample = training_sample(labelled.select(F.lit(0).alias("all"), "page_id", *texts), "all", F.col("page_id"), max_pages)
-    fitted = map_groups(sample.groupBy("all"), _train, "unary array<array<double>>, pairwise array<array<array<double>>>")
+    sample = training_sample(labelled.select("page_id", *texts), "page_id", max_pages)
+    fitted = map_groups(sample.groupBy(), _train, POTENTIALS)
     return next((TreeField(np.array(unary), np.array(pairwise)) for unary, pairwise in fitted.collect()), UNTRAINED)
 
 

@@ -82,8 +82,8 @@ class LanguageModel:
 
         @F.arrow_udf("lang_pred string, score double")
         def classify(texts: pa.Array) -> pa.Array:
-            parts = [self._classify(chunk["text"]) for chunk in chunks([pa.record_batch({"text": texts})], "text", 1 << 17)]
-            return pa.concat_arrays(parts)
+            parts = chunks([pa.record_batch({"text": texts})], "text", 1 << 17)
+            return pa.concat_arrays([self._classify(part["text"]) for part in parts])
 
         verdict = classify(F.when(_has_letter(), F.make_valid_utf8("text")))
         return docs.drop("lang_pred", "score").select("*", F.inline(F.array(verdict)))
@@ -115,13 +115,13 @@ class LanguageModel:
 def train_languages(
     labelled: DataFrame, per_language: int = 1000, families: Mapping[str, tuple[str, ...]] = FAMILIES
 ) -> LanguageModel:
-    """Learn from ``text`` and ``lang`` of at most ``per_language`` rows of each language, drawn by a hash of the row.
+    """Learn from ``text`` and ``lang`` of at most ``per_language`` rows of each language, drawn by ``doc_id``.
 
     Rows with a null ``lang`` or without a letter teach nothing. Machines are trained in parallel, one per task.
     Languages that would need more than :data:`MAX_MACHINES` are refused; put them into more even families.
     """
     usable = labelled.where(F.col("lang").isNotNull()).select("lang", "doc_id", "text")
-    sample = training_sample(usable, "lang", F.col("doc_id"), per_language).where(_has_letter())
+    sample = training_sample(usable, "doc_id", per_language, ["lang"]).where(_has_letter())
     with Stages(labelled.sparkSession) as stages:
         texts = sample.select("lang", F.xxhash64("text").alias("draw"), F.make_valid_utf8("text").alias("text"))
         examples = stages.hold(map_chunks(texts, "text", _examples, EXAMPLES))
