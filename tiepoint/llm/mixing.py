@@ -3,14 +3,14 @@
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiepoint.llm.corpus import IDENTITY, identity, repeat_documents, shuffle_width, words
 from tiepoint.llm.ordering import by_cell, cell_of, with_shuffled_offset
 from tiepoint.llm.stages import settled
 from tiepoint.operators.joins import lookup
-from tiepoint.operators.sequences import with_position
+from tiepoint.operators.sequences import with_position, with_running_totals
 
 
 @dataclass(frozen=True)
@@ -18,7 +18,7 @@ class Mix:
     """A training order.
 
     Attributes:
-        documents: Each input row's ``doc_id``, ``source`` and ``size``, and its source's ``source_size`` and ``target``.
+        documents: Each input row's ``doc_id``, ``size`` and ``source``, with the ``source_size`` and ``target``.
         pieces: What fills each ``slot``: at ``slot_offset``, ``n_words`` of a document from its ``first_word``.
     """
 
@@ -58,7 +58,8 @@ def mix_sources(
     size = F.size(words("text")).cast("bigint").alias("size")
     sized = settled(docs.select("doc_id", *identity(), "source", size, F.monotonically_increasing_id().alias("row")))
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    weighted = lookup(sources, weights.groupBy("source").agg(F.sum("weight").alias("weight")), ["source"], match_nulls=True)
+    weights = weights.groupBy("source").agg(F.sum("weight").alias("weight"))
+    weighted = lookup(sources, weights, ["source"], match_nulls=True)
     targets = source_targets(weighted, share, max_repeats).withColumn("quota", F.round("target").cast("bigint"))
     targets = settled(targets.withColumn("blocks", cell_of(f"quota + {block_words - 1}", block_words)))
 
@@ -72,7 +73,7 @@ def mix_sources(
     )
 
     turns = settled(source_schedule(targets))
-    blocks = turns.select("source", F.col("turn").alias("cell"), F.xxhash64(F.lit(seed), "source", "turn").alias("draw"))
+    blocks = turns.selectExpr("source", "turn AS cell").withColumn("draw", F.xxhash64(F.lit(seed), "source", "cell"))
     shuffled = with_shuffled_offset(blocks, "source", ["draw", "cell"], "turn").drop("draw")
     slots = lookup(shuffled, turns, ["source", "turn"], "inner", match_nulls=True)
 
@@ -92,18 +93,18 @@ def source_targets(sources: DataFrame, share: float, max_repeats: int) -> DataFr
     """Add each source's ``target``: words by ``weight``, with what exceeds its repeats shared among the others.
 
     Sources fill up in the order of their capacity per weight. Supposing that the first few are full gives a level
-    of words per weight for the rest, and the true level is the greatest of these. The windows see one row a source.
+    of words per weight for the rest, and the true level is the greatest of these.
     """
-    weight = F.greatest(F.col("weight").cast("double"), F.lit(0.0))
-    capacity = F.col("source_size") * max_repeats
-    filling = Window.orderBy(F.try_divide(capacity, weight).asc_nulls_last(), "source")
-    full = F.coalesce(F.sum(capacity).over(filling.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    emptying = Window.orderBy(F.try_divide(capacity, weight).desc_nulls_first(), F.desc("source"))
-    open_weight = F.sum(weight).over(emptying.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    budget = F.sum("source_size").over(Window.partitionBy()) * share
-    levels = sources.withColumn("level", F.try_divide(budget - full, open_weight))
-    level = F.coalesce(F.max("level").over(Window.partitionBy()), F.lit(0.0))
-    return levels.withColumn("target", F.least(capacity.cast("double"), level * weight)).drop("level")
+    weight, capacity = F.greatest(F.col("weight").cast("double"), F.lit(0.0)), F.col("source_size") * max_repeats
+    sources = settled(sources.withColumn("full_at", F.try_divide(capacity, weight)))
+    words_in_all, weight_in_all = sources.agg(F.sum("source_size"), F.sum(weight)).first()
+    filling = with_running_totals(
+        sources.where(weight > 0), [], None, ["full_at", "source"], held=capacity, gone=weight
+    )
+    words_left = F.lit(words_in_all) * share - (F.col("held") - capacity)
+    weight_left = F.greatest(F.lit(weight_in_all) - (F.col("gone") - weight), weight)
+    level = filling.agg(F.max(words_left / weight_left)).first()[0] or 0.0
+    return sources.withColumn("target", F.least(capacity.cast("double"), level * weight)).drop("full_at")
 
 
 def source_schedule(sources: DataFrame) -> DataFrame:
@@ -114,8 +115,8 @@ def source_schedule(sources: DataFrame) -> DataFrame:
     """
     total = sources.agg(F.sum("blocks")).first()[0] or 0
     width = total // (4 * shuffle_width(sources)) + 1
-    stop = F.sum("blocks").over(Window.orderBy(F.asc_nulls_last("source")))
-    stretches = by_cell(sources.select("source", (stop - F.col("blocks")).alias("start"), stop.alias("stop")), width)
+    cumulative = with_running_totals(sources.select("source", "blocks"), [], None, ["source"], stop=F.col("blocks"))
+    stretches = by_cell(cumulative.withColumn("start", F.expr("stop - blocks")), width)
 
     point = F.col("id").cast("decimal(18,0)") * golden_step(total) % max(total, 1)
     points = sources.sparkSession.range(total).select(F.col("id").alias("slot"), point.cast("bigint").alias("point"))
@@ -141,5 +142,6 @@ def golden_step(points: int) -> int:
 
 def cycling_weights(docs: DataFrame, cycle: int = 3) -> DataFrame:
     """The weights 1 to ``cycle``, over and over, for the sources in code point order with null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return docs.select("source").distinct().withColumn("weight", place % cycle + 1)
+    sources = docs.select("source", F.isnull("source").alias("unnamed")).distinct()
+    numbered = with_running_totals(sources, [], None, ["unnamed", "source"], place=F.lit(1))
+    return numbered.select("source", ((F.col("place") - 1) % cycle + 1).alias("weight"))

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiepoint.llm.corpus import shuffle_width
+from tiepoint.operators.sequences import with_running_totals
 
 
 def with_shuffled_offset(
@@ -17,14 +18,9 @@ def with_shuffled_offset(
     sorted in parallel and only their totals meet, so the result does not depend on how many there are.
     """
     amount = F.lit(1) if amount is None else amount
-    place = F.shiftright(order[0], 64 - shuffle_width(rows).bit_length() - 1)
-    sliced = rows.withColumn("_slice", F.struct(F.col(group).alias("group"), place.alias("place")))
-    totals = sliced.groupBy("_slice").agg(F.sum(amount).alias("_total"))
-    through_slice = F.sum("_total").over(Window.partitionBy("_slice.group").orderBy("_slice.place"))
-    starts = totals.select("_slice", (through_slice - F.col("_total")).alias("_start"))
-    so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offset = F.col("_start") + F.sum(amount).over(so_far) - amount
-    return sliced.join(starts, "_slice").withColumn(name, offset).drop("_slice", "_start")
+    leading_bits = F.shiftright(order[0], 63 - shuffle_width(rows).bit_length())
+    through_row = with_running_totals(rows, [group], leading_bits, order, **{name: amount})
+    return through_row.withColumn(name, F.col(name) - amount)
 
 
 def cell_of(position: str, width: int) -> Column:
