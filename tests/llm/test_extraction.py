@@ -29,6 +29,10 @@ LAYOUTS = {
         <div class=sidebar><p>{long}</div></div><div class=comment-list>{comments}</div><div id=footer>{short}</div>""",
     "no names": """<div class=c1>{menu}</div><div class=c2>{short}</div>
         <div class=c3><div class=c4>{article}</div><div class=c5>{menu}</div></div><div class=c6>{short}</div>""",
+    "unmarked discussion": """<div>{menu}</div><div><div>{article}</div>
+        <div><div><p>{long}</div><div><p>{long}</div><div><p>{long}</div></div></div><div>{short}</div>""",
+    "unmarked comments": """<div><h1>{short}</h1>{menu}</div><div>{article}</div>
+        <div><h2>{short}</h2><div><b>{short}</b><p>{long}</div><div><b>{short}</b><p>{long}</div></div>""",
     "table": "<table><tr><td colspan=2>{menu}<tr><td>{menu}<td>{article}<tr><td colspan=2>{short}</table>",
     "page-wide form": "<form id=page><nav>{menu}</nav><article>{article}</article><footer>{long}</footer></form>",
     "teasers": """<main><article>{article}</article>
@@ -116,6 +120,21 @@ def test_unseen_layouts(spark, model, layout):
     assert tuples(extract_text(pages(spark, htmls), model), "page_id", "text") == list(enumerate(wanted))
 
 
+def test_an_unmarked_article_in_sections_is_kept_whole(spark, model):
+    rng = random.Random(2)
+    parts = [(prose(rng, 3), f"{prose(rng, 60)}.", f"{prose(rng, 60)}.") for _ in range(5)]
+    sections = "".join("<div><h2>{}</h2><p>{}<p>{}</div>".format(*part) for part in parts)
+    page = f"<div><a href=/>Home</a></div><div><h1>Title</h1>{sections}</div><div>Imprint</div>"
+    wanted = "\n".join(["Title", *(block for part in parts for block in part)])
+    assert tuples(extract_text(pages(spark, [page]), model), "text") == [(wanted,)]
+
+
+def test_an_article_without_paragraphs_is_told_from_the_lines_around_it(spark, model):
+    text = f"{prose(random.Random(3), 80)}."
+    page = f"<div><a href=/>Home</a></div><div>{text}<br><br>{text}</div><div>Imprint</div>"
+    assert tuples(extract_text(pages(spark, [page]), model), "text") == [(f"{text} {text}",)]
+
+
 def test_hand_labels_override_the_prior(spark):
     rng = random.Random(1)
     examples = [made_up_page(rng, LAYOUTS["landmarks"]) for _ in range(80)]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tiepoint.llm.arrays import lengths_of, starts_of
 from tiepoint.llm.corpus import training_sample
-from tiepoint.llm.dom import FURNITURE, LANDMARK, NAMED_CONTENT, PLAIN, Node, parse
+from tiepoint.llm.dom import FURNITURE, HEADINGS, LANDMARK, NAMED_CONTENT, PLAIN, Node, parse
 from tiepoint.llm.tasks import Columns, map_chunks, map_groups
 from tiepoint.llm.trees import Forest, TreeField
 
@@ -26,6 +26,8 @@ PRIOR_UNARY = {
     "element": (0, 0, 0),
     "furniture element": (0, 0, 4),
     "densest element": (0, 2, 0),
+    "element around the densest": (6, 0, 0),
+    "element in the densest": (0, 1, 0),
     "text": (-20, 0, 0),
     "text in furniture": (0, 0, 14),
     "text in the main landmark": (0, 4, 0),
@@ -34,6 +36,7 @@ PRIOR_UNARY = {
     "text in the densest element": (0, 3, 0),
     "text beside the densest element": (0, 0, 1),
     "linked share": (0, 0, 4),
+    "linked share beside landmarks": (0, 0, 6),
     "log length": (0, 0.5, 0),
     "ends a sentence": (0, 0.5, 0),
     "headline": (0, 4, 0),
@@ -45,6 +48,9 @@ PRIOR_PAIRWISE = (
 )
 UNTRAINED = TreeField(np.array(list(PRIOR_UNARY.values()), float), np.array(PRIOR_PAIRWISE, float))
 
+# How much more prose counts at the headline. It halves with every block.
+HEADLINE_FAVOUR = 16
+
 POTENTIALS = "unary array<array<double>>, pairwise array<array<array<double>>>"
 EXTRACTS = "page_id bigint, url string, text string, n_chars bigint, n_blocks bigint, confidence double"
 
@@ -91,6 +97,7 @@ class _Layout:
         self.forest = Forest(np.where(parent < 0, -1, parent + self.starts[self.page]), np.array(depth))
         self.length = lengths_of(self.texts)
         self.is_text = self.length > 0
+        self.is_paragraph = np.array([tag == "p" or tag in HEADINGS for tag in tags])
         self.headline = self.is_text & (np.array(tags) == "h1")
 
         index = np.arange(len(parent))
@@ -110,18 +117,22 @@ class _Layout:
         """One column for each entry of :data:`PRIOR_UNARY`."""
         text, free = self.is_text, self.is_text & ~self.in_furniture
         in_densest = self.forest.max_above(self.densest)
+        inside, linked = in_densest | self.in_main, self.linked / np.maximum(self.length, 1)
         columns = {
             "element": ~text,
             "furniture element": self.furniture,
             "densest element": self.densest,
+            "element around the densest": (self.forest.sum_below(self.densest) > 0) & ~inside,
+            "element in the densest": ~text & ~self.in_furniture & inside,
             "text": text,
             "text in furniture": text & self.in_furniture,
             "text in the main landmark": free & self.in_main,
             "text beside the main landmark": free & self.has_main & ~self.in_main,
             "text in named content": free & self.forest.max_above(self.hint == NAMED_CONTENT),
             "text in the densest element": free & in_densest,
-            "text beside the densest element": free & ~in_densest & ~self.in_main,
-            "linked share": self.linked / np.maximum(self.length, 1),
+            "text beside the densest element": free & ~inside,
+            "linked share": linked,
+            "linked share beside landmarks": linked * ~self.in_main,
             "log length": free * (np.log1p(self.length) - 4),
             "ends a sentence": free & np.array([block.endswith((".", "!", "?", "。")) for block in self.texts]),
             "headline": free & self.headline,
@@ -149,10 +160,23 @@ class _Layout:
         return has_titled_mark | (has_mark & (share > 0.99)) | around_most
 
     def _densest(self, prose: np.ndarray) -> np.ndarray:
-        """On each page, the element with the most prose in its own text and that of its children."""
-        parent, leaves = self.forest.parent, np.flatnonzero(self.is_text)
-        own = np.bincount(parent[leaves], prose[leaves], len(parent))
-        density = own + np.bincount(parent[parent >= 0], 0.999 * own[parent >= 0], len(parent))
+        """On each page, the element with the most prose in itself and its paragraphs.
+
+        Its other children count half, or nearly in full beside a headline. Prose right after the headline counts most,
+        so that a long discussion cannot outweigh the article above it.
+        """
+        parent, index = self.forest.parent, np.arange(len(prose))
+        last_headline = np.maximum.accumulate(np.where(self.headline & ~self.in_furniture, index, -1))
+        blocks = np.cumsum(self.is_text)
+        blocks_since = np.where(last_headline >= self.starts[self.page], blocks - blocks[last_headline], np.inf)
+        favour = 1 + HEADLINE_FAVOUR * 0.5**blocks_since
+
+        def of_children(values: np.ndarray) -> np.ndarray:
+            return np.bincount(parent[parent >= 0], values[parent >= 0], len(parent))
+
+        own, is_headed = of_children(prose * favour), (of_children(of_children(self.headline)) > 0) & (parent >= 0)
+        direct = (own + of_children(own * self.is_paragraph)) * ~self.is_paragraph
+        density = direct + np.where(is_headed, 0.99, 0.5) * of_children(direct)
         return (density > 0) & (density == np.maximum.reduceat(density, self.starts)[self.page])
 
 
