@@ -4,7 +4,7 @@ import pytest
 
 from tests.support import approval, books_of, deliver, event, line, merchant, tuples, write_tables
 from tiepoint.cli import main
-from tiepoint.plans.close import rebuild, update
+from tiepoint.plans.close import rebuild, store_tieout
 from tiepoint.plans.warehouse import Run
 from tiepoint.schedule import CLOSE
 from tiepoint.sources.schemas import FEEDS
@@ -96,7 +96,7 @@ def test_matching_adds_up_to_the_stored_variance_after_later_lines_land(run, spa
     events = [event("recent", 20), event("old", 35, "2025-01-05")]
     lines = [line("part", 5, "2025-01-05"), line("rest", 30, "2025-01-05", landed_at="2025-04-25")]
     rebuild(books_of(spark, events, lines[:1]), warehouse, Run.daily(CLOSE))
-    update(books_of(spark, events, lines), warehouse, Run.daily(CLOSE))
+    store_tieout(books_of(spark, events, lines), warehouse, Run.daily(CLOSE))
     sources = write_tables(tmp_path / "sources", journal_entries=[*lines, line("recent", 20, landed_at="2025-05-02")])
 
     assert run(f"match --sources {sources} --output {warehouse.root.path} --save {tmp_path}/match") == 0

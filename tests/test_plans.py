@@ -13,7 +13,7 @@ from tiepoint.ledger.books import Books
 from tiepoint.ledger.subledger import to_fact
 from tiepoint.operators.versions import Precedence
 from tiepoint.plans import incremental
-from tiepoint.plans.close import build_fact, close, rebuild, update
+from tiepoint.plans.close import build_fact, close, rebuild, store_fact, store_tieout
 from tiepoint.plans.warehouse import Run, Warehouse
 from tiepoint.schedule import CLOSE, EARLIER_BUILD
 from tiepoint.sources.scratch import Scratch
@@ -87,7 +87,8 @@ def test_the_daily_update_shuffles_no_more_for_ten_times_the_history(spark, tmp_
         books, warehouse = Books.read(spark, folder), Warehouse(place / f"{history}/warehouse")
         rebuild(Books(books.sources.landed_before(EARLIER_BUILD)), warehouse, Run.daily(EARLIER_BUILD))
         with work_done(spark) as work:
-            update(books, warehouse, Run.daily(CLOSE))
+            store_fact(books, warehouse)
+            store_tieout(books, warehouse, Run.daily(CLOSE))
         assert warehouse.fact.read().count() == history + 51
         return work
 

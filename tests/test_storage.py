@@ -60,7 +60,7 @@ def test_the_greatest_stamp_follows_deletions_and_costs_no_scan(spark, table):
 
 
 def test_the_directory_grows_with_the_table_and_is_never_shuffled(spark, table, monkeypatch, configure):
-    monkeypatch.setattr(keyed, "BUCKET_KEYS", 1000)
+    monkeypatch.setattr(keyed, "BUCKET_BYTES", 4000)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     table.amend(spark.range(3000).selectExpr("string(id) AS id", "DATE '2025-02-01' AS day", "0 AS n"))
     keys = spark.sql("VALUES ('b'), ('d'), ('17'), ('unknown') AS t(id)")

@@ -1,5 +1,7 @@
 """The daily close: store the event fact and the tie-out, evaluate the controls, and log the run."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tiepoint.concurrency import together
@@ -44,27 +46,35 @@ def close(books: Books, warehouse: Warehouse, run: Run, *, full_refresh: bool =
     """
     if warehouse.run_log.has(run.invocation_id):
         return
-    store = rebuild if full_refresh or not warehouse.is_built() else update
-    if not controls:
-        store(books, warehouse, run)
-    else:
+    in_full = full_refresh or not warehouse.is_built()
+    if controls:
         with Scratch(warehouse.spark) as scratch:
             # A full build and the controls both need every record's current version, so they share one pass.
-            books = books.held(scratch) if store is rebuild else books
-
-            def store_and_check() -> DataFrame:
-                store(books, warehouse, run)
-                return check_now(stored_outputs(warehouse), books.policy)
-
-            results = together(warehouse.spark, store_and_check, lambda: check_now(_inputs(books), books.policy))
+            books = books.held(scratch) if in_full else books
+            results = together(
+                warehouse.spark,
+                lambda: _store_and_check(books, warehouse, run, in_full),
+                lambda: check_now(_inputs(books), books.policy),
+            )
         record_controls(stack(results), warehouse, run)
+    else:
+        store_fact(books, warehouse, in_full)
+        store_tieout(books, warehouse, run, in_full)
     log_run(warehouse, run)
 
 
-def update(books: Books, warehouse: Warehouse, run: Run) -> None:
-    """Merge the last days into the stored fact and tie-out."""
-    merge_recent_events(books, warehouse.fact)
-    merge_recent_grains(books, warehouse, run)
+def store_fact(books: Books, warehouse: Warehouse, in_full: bool = False) -> None:
+    """Merge the last days into the stored fact; or build it, if it is absent or ``in_full`` is set."""
+    if in_full or not warehouse.fact.exists():
+        build_fact(books, warehouse)
+    else:
+        merge_recent_events(books, warehouse.fact)
+
+
+def store_tieout(books: Books, warehouse: Warehouse, run: Run, in_full: bool = False) -> None:
+    """Merge the last days into the stored tie-out; or build it, if it is absent or ``in_full`` is set."""
+    store = build_tieout if in_full or not warehouse.tieout.exists() else merge_recent_grains
+    store(books, warehouse, run)
 
 
 def rebuild(books: Books, warehouse: Warehouse, run: Run) -> None:
@@ -90,7 +100,9 @@ def check_close(books: Books, warehouse: Warehouse, run: Run) -> DataFrame:
     The stored fact and tie-out are checked if there are any, and otherwise those that a build would store.
     """
     outputs = stored_outputs(warehouse) if warehouse.is_built() else books.by_name("settlement_fact", "tieout")
-    results = check_now(_inputs(books) | outputs, books.policy)
+    # Derived relations are checked in one query, in which they share the choice of current versions.
+    raw, derived = books.sources.by_name(), books.by_name(*STAGING_CHECKS) | outputs
+    results = stack(together(warehouse.spark, *(partial(check_now, part, books.policy) for part in (raw, derived))))
     record_controls(results, warehouse, run)
     return results
 
@@ -110,5 +122,17 @@ def stored_outputs(warehouse: Warehouse) -> dict[str, DataFrame]:
     return {"settlement_fact": warehouse.fact.read(), "tieout": warehouse.tieout.read()}
 
 
+def _store_and_check(books: Books, warehouse: Warehouse, run: Run, in_full: bool) -> DataFrame:
+    """Store both tables and return the results of their controls. The fact is checked while the tie-out is written."""
+
+    def tieout_results() -> DataFrame:
+        store_tieout(books, warehouse, run, in_full)
+        return check_now({"tieout": warehouse.tieout.read()}, books.policy)
+
+    store_fact(books, warehouse, in_full)
+    fact = {"settlement_fact": warehouse.fact.read()}
+    return stack(together(warehouse.spark, tieout_results, lambda: check_now(fact, books.policy)))
+
+
 def _inputs(books: Books) -> dict[str, DataFrame]:
     return books.sources.by_name() | books.by_name(*STAGING_CHECKS)

@@ -10,9 +10,8 @@ from tiepoint.controls.checks import ERROR
 from tiepoint.controls.declared import STAGING_CHECKS
 from tiepoint.ledger.books import Books
 from tiepoint.operators.frames import literal_rows, stack
-from tiepoint.plans.close import build_fact, build_tieout, check_now, record_controls
+from tiepoint.plans.close import check_now, record_controls, store_fact, store_tieout
 from tiepoint.plans.evidence import log_run
-from tiepoint.plans.incremental import merge_recent_events, merge_recent_grains
 from tiepoint.plans.warehouse import Run, Warehouse
 from tiepoint.sources.scratch import Scratch
 from tiepoint.sources.tables import Table
@@ -73,17 +72,13 @@ def _build(books: Books, warehouse: Warehouse, run: Run, full_refresh: bool) ->
     history = view("entity_history_current", merchants.passed, lambda: merchants.row_count)
 
     if signed.passed:
-        if full_refresh or not warehouse.fact.exists():
-            build_fact(books, warehouse)
-        else:
-            merge_recent_events(books, warehouse.fact)
+        store_fact(books, warehouse, full_refresh)
         (fact,) = check(settlement_fact=warehouse.fact.read())
     else:
         fact = _left_as_stored("settlement_fact", warehouse.fact)
 
     if fact.passed and payable.passed:
-        store = build_tieout if full_refresh or not warehouse.tieout.exists() else merge_recent_grains
-        store(books, warehouse, run)
+        store_tieout(books, warehouse, run, full_refresh)
         (tieout,) = check(tieout=warehouse.tieout.read())
     else:
         tieout = _left_as_stored("tieout", warehouse.tieout)

@@ -25,6 +25,10 @@ class Location:
         """Whether there is a file or folder here."""
         return self._system.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes of all files here."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """The folder's entries in order, without hidden ones; none if it does not exist."""
         entries = self._system.listStatus(self._path) if self.exists() else []

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tiepoint.concurrency import together
 from tiepoint.operators.frames import distinct_dates
 from tiepoint.sources.files import Location
 from tiepoint.sources.tables import DatedTable, date_of
 
-# The directory doubles its buckets when they would hold more keys than this.
-BUCKET_KEYS = 1 << 23
+# A bucket of the directory stands for at most this many written bytes, which is some ten million keys.
+BUCKET_BYTES = 2 << 30
 
 
 class KeyedTable(DatedTable):
@@ -22,6 +23,7 @@ class KeyedTable(DatedTable):
     Before a write is published, the greatest stamp of each new folder is noted with the version, and the folder's
     keys are appended to a *directory*: a narrow Spark table of key hash and date, bucketed by the hash. A join with it
     shuffles only the other side. Entries are not removed, so it may name a date too many but never one too few.
+    When it is full it is built anew from the current rows, with room for as many again.
     """
 
     def __init__(
@@ -33,7 +35,7 @@ class KeyedTable(DatedTable):
 
     def greatest_stamp(self) -> str | None:
         """The newest stamp in the table, as text."""
-        return max(filter(None, (folder["stamp"] for folder in self._notes()["folders"].values())), default=None)
+        return max(filter(None, self._notes()["stamps"].values()), default=None)
 
     def dates_holding(self, keys: DataFrame) -> set[str | None]:
         """The dates on which any of ``keys`` may be stored."""
@@ -53,21 +55,30 @@ class KeyedTable(DatedTable):
         return self._listing()["notes"]
 
     def _take_notes(self, base: int, schema: StructType, folders: Iterable[str]) -> dict:
-        before = (base and self._listing(base).get("notes")) or {"folders": {}}
-        kept = {name: before["folders"][name] for name in folders if name in before["folders"]}
-        new = [name for name in folders if name not in kept]
-        per_date = self._scan(schema, new).groupBy(F.col(self.date_column).cast("string"))
-        figures = per_date.agg(F.count("*"), F.max(self.stamp).cast("string")).collect()
-        by_date = {date: {"rows": rows, "stamp": stamp} for date, rows, stamp in figures}
-        notes = before | {"folders": kept | {name: by_date[date_of(name)] for name in new}}
-
-        buckets = 1 << (sum(folder["rows"] for folder in notes["folders"].values()) // BUCKET_KEYS).bit_length()
-        if not kept or buckets > notes["buckets"]:
-            notes, new = notes | {"directory": uuid4().hex, "buckets": buckets}, list(folders)
-        entries = self._scan(schema, new).select(F.xxhash64(self.key).alias("key_hash"), self.date_column)
-        with self._directory(notes) as name:
-            entries.repartition(notes["buckets"], "key_hash").write.insertInto(name)
-        return notes
+        notes = (base and self._listing(base).get("notes")) or {"stamps": {}}
+        kept = {name: notes["stamps"][name] for name in folders if name in notes["stamps"]}
+        new = unlisted = [name for name in folders if name not in kept]
+        written = self._size_of({name.partition("/")[0] for name in new})
+        if kept and notes["bytes"] + written <= notes["buckets"] * BUCKET_BYTES:
+            notes["bytes"] += written
+        else:
+            size, unlisted = self._size_of(kept) + written, list(folders)
+            notes = {"directory": uuid4().hex, "bytes": size, "buckets": 2 * size // BUCKET_BYTES + 1}
+
+        def greatest_stamps() -> dict:
+            per_date = self._scan(schema, new).groupBy(F.col(self.date_column).cast("string"))
+            return dict(per_date.agg(F.max(self.stamp).cast("string")).collect())
+
+        def list_keys() -> None:
+            entries = self._scan(schema, unlisted).select(F.xxhash64(self.key).alias("key_hash"), self.date_column)
+            with self._directory(notes) as name:
+                entries.repartition(notes["buckets"], "key_hash").write.insertInto(name)
+
+        stamps, _ = together(self.location.spark, greatest_stamps, list_keys)
+        return notes | {"stamps": kept | {name: stamps[date_of(name)] for name in new}}
+
+    def _size_of(self, folders: Iterable[str]) -> int:
+        return sum((self.location / name).size() for name in folders)
 
     @contextmanager
     def _directory(self, notes: Mapping) -> Iterator[str]:
