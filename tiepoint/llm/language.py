@@ -85,7 +85,7 @@ class LanguageModel:
             parts = chunks([pa.record_batch({"text": texts})], "text", 1 << 17)
             return pa.concat_arrays([self._classify(part["text"]) for part in parts])
 
-        verdict = classify(F.when(_has_letter(), F.make_valid_utf8("text")))
+        verdict = classify(F.when(has_letter(), F.make_valid_utf8("text")))
         return docs.drop("lang_pred", "score").select("*", F.inline(F.array(verdict)))
 
     def _classify(self, texts: pa.Array) -> pa.StructArray:
@@ -121,7 +121,7 @@ def train_languages(
     Languages that would need more than :data:`MAX_MACHINES` are refused; put them into more even families.
     """
     usable = labelled.where(F.col("lang").isNotNull()).select("lang", "doc_id", "text")
-    sample = training_sample(usable, "doc_id", per_language, ["lang"]).where(_has_letter())
+    sample = training_sample(usable, "doc_id", per_language, ["lang"]).where(has_letter())
     with Stages(labelled.sparkSession) as stages:
         texts = sample.select("lang", F.xxhash64("text").alias("draw"), F.make_valid_utf8("text").alias("text"))
         examples = stages.hold(map_chunks(texts, "text", _examples, EXAMPLES))
@@ -144,6 +144,11 @@ def train_languages(
     return LanguageModel(grouped, {pairs[number]: np.frombuffer(weights, np.float32) for number, weights in trained})
 
 
+def has_letter() -> Column:
+    """Whether there is anything in ``text`` to tell a language by."""
+    return F.col("text").rlike(r"\p{L}")
+
+
 def _by_family(languages: list[str], families: Mapping[str, tuple[str, ...]]) -> tuple[tuple[str, ...], ...]:
     family_of = {lang: members for members in families.values() for lang in members}
     grouped = defaultdict(list)
@@ -152,10 +157,6 @@ def _by_family(languages: list[str], families: Mapping[str, tuple[str, ...]]) ->
     return tuple(map(tuple, grouped.values()))
 
 
-def _has_letter() -> Column:
-    return F.col("text").rlike(r"\p{L}")
-
-
 def _normalized(texts: pa.Array) -> list[bytes]:
     """Lower-case words of letters, with one space before, between and after them."""
     return [b" ".join([b"", *text.translate(BY_NON_LETTERS).split(), b""]) for text in folded(texts)]
