@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tiepoint.llm.corpus import read_corpus, whole_row
 from tiepoint.llm.decontamination import as_completions, drop_leaks
 from tiepoint.llm.jaccard import drop_near_duplicates
-from tiepoint.llm.language import UNDETERMINED, train_languages
+from tiepoint.llm.language import UNDETERMINED, has_letter, train_languages
 from tiepoint.llm.mixing import cycling_weights, mix_sources
 from tiepoint.llm.queries import SHARDS
 from tiepoint.llm.sharding import assign_shards, write_shards
@@ -24,9 +24,12 @@ MIN_LANGUAGE_SCORE = 0.5
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are more likely than not in one of the languages that their labels teach.
 
-    Null and empty texts and texts without a letter go. So does everything if no document has a ``lang``.
+    Null and empty texts and texts without a letter go. If no document has a ``lang``, all others stay.
     """
-    judged = train_languages(docs).predict(docs.select(whole_row(docs).alias("row"), "text"))
+    model = train_languages(docs)
+    if not model.families:
+        return docs.where(has_letter())
+    judged = model.predict(docs.select(whole_row(docs).alias("row"), "text"))
     return judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)).select("row.*")
 
 
