@@ -45,6 +45,11 @@ def test_each_stage_takes_no_rows_and_rows_of_nulls(spark, small, name, kept):
     assert stage(spark, literal_rows(spark, [[None] * 5] * 2, TABLES["documents"]), small).count() == kept
 
 
+def test_an_unlabelled_corpus_loses_only_what_has_no_letter(spark, small):
+    docs = documents(spark, ["some words", "1 2 3"], langs=[None, None])
+    assert tuples(corpus_pipeline.identify_languages(spark, docs, small), "doc_id") == [(0,)]
+
+
 def test_the_sample_corpus_ends_in_even_shards_of_distinct_texts(spark, small):
     shards = corpus_pipeline.run(spark, small)
     sizes = [count for _, count in tuples(shards.groupBy("shard").count())]
