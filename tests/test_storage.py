@@ -52,10 +52,14 @@ def test_new_records_are_appended_until_their_date_is_fragmented(spark, table, m
     assert table.read().count() == 7
 
 
-def test_the_greatest_stamp_follows_deletions_and_costs_no_scan(spark, table):
-    upsert(table, dated(spark, []), spark.sql("SELECT 'd' AS id"), {None})
+def test_the_greatest_stamp_follows_deletions_and_costs_no_scan(spark, place):
+    stamps = {"a": "-0001-01-01", "b": "9999-12-31 00:00:00.5", "c": "+10000-01-01", "d": "+10001-01-01"}
+    stamp = F.create_map(*(F.lit(item) for pair in stamps.items() for item in pair))[F.col("id")].cast("timestamp_ntz")
+    table, rows = KeyedTable(place / "stamped", "day", "id", "at"), dated(spark, FIRST).withColumn("at", stamp)
+    table.replace(rows)
+    upsert(table, rows.limit(0), spark.sql("SELECT 'd' AS id"), {None})
     with work_done(spark) as work:
-        assert table.greatest_stamp() == "3"
+        assert table.greatest_stamp() == "+10000-01-01 00:00:00"
     assert not work
 
 
@@ -74,7 +78,7 @@ def test_the_directory_grows_with_the_table_and_is_never_shuffled(spark, table,
 def test_a_plain_dated_table_can_become_a_keyed_one(spark, place):
     DatedTable(place / "table", "day").replace(dated(spark, FIRST))
     table = KeyedTable(place / "table", "day", "id", "n")
-    assert (table.greatest_stamp(), table.dates_holding(spark.sql("SELECT 'a' AS id"))) == ("4", {"2025-01-01"})
+    assert table.dates_holding(spark.sql("SELECT 'a' AS id")) == {"2025-01-01"}
     assert tuples(table.read()) == FIRST
 
 

@@ -25,6 +25,12 @@ def moment(value: datetime) -> Column:
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def chronological(text: str) -> tuple[int, str]:
+    """A sort key for a date or timestamp as Spark writes it, where a year may have a sign and any length."""
+    year_end = text.index("-", 1)
+    return int(text[:year_end]), text[year_end:]
+
+
 def utc_now() -> Column:
     """The time at which the query starts, in UTC and without a zone."""
     return F.expr("TIMESTAMP_NTZ '1970-01-01' + make_dt_interval(0, 0, 0, unix_micros(now()) * 0.000001)")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tiepoint.concurrency import together
+from tiepoint.functions.clock import chronological
 from tiepoint.operators.frames import distinct_dates
 from tiepoint.sources.files import Location
 from tiepoint.sources.tables import DatedTable, date_of
@@ -35,7 +36,7 @@ class KeyedTable(DatedTable):
 
     def greatest_stamp(self) -> str | None:
         """The newest stamp in the table, as text."""
-        return max(filter(None, self._notes()["stamps"].values()), default=None)
+        return max(filter(None, self._notes()["stamps"].values()), key=chronological, default=None)
 
     def dates_holding(self, keys: DataFrame) -> set[str | None]:
         """The dates on which any of ``keys`` may be stored."""

@@ -22,7 +22,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tiepoint.functions.clock import Dates
+from tiepoint.functions.clock import Dates, chronological
 from tiepoint.operators.frames import literal_rows
 from tiepoint.sources.files import Location
 
@@ -144,8 +144,7 @@ class DatedTable(Table):
     def read_since(self, start: date) -> DataFrame:
         """The current rows from a date on."""
         stored = filter(None, map(date_of, self._listing()["folders"]))
-        # Spark writes years beyond 9999 with a plus sign.
-        return self.read_dates({day for day in stored if day >= start.isoformat() or day.startswith("+")})
+        return self.read_dates({day for day in stored if chronological(day) >= chronological(start.isoformat())})
 
     def fragmented_dates(self) -> set[str | None]:
         """The dates that the next write should rewrite rather than add to."""
