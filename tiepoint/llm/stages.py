@@ -4,20 +4,29 @@ from pyspark.sql import DataFrame
 
 from tiepoint.sources.scratch import Scratch
 
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+STAGE_SETTINGS = {
+    # Once a table is written, nothing can need the shuffles that led to it.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Tasks work on small chunks anyway, and a batch of long texts is held several times on its way to them.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 class Stages(Scratch):
     """A working folder in ``spark.checkpoint.dir`` for the steps of one operator."""
 
     def hold(self, rows: DataFrame) -> DataFrame:
-        """Write ``rows``, then release the shuffles that led to them, which nothing can need again."""
-        before = self.spark.conf.get(SHUFFLE_CLEANUP)
-        self.spark.conf.set(SHUFFLE_CLEANUP, "true")
+        """Write ``rows`` under the :data:`STAGE_SETTINGS`, and give the session its own settings back."""
+        before = {key: self.spark.conf.get(key) for key in STAGE_SETTINGS}
+        self._configure(STAGE_SETTINGS)
         try:
             return super().hold(rows)
         finally:
-            self.spark.conf.set(SHUFFLE_CLEANUP, before)
+            self._configure(before)
+
+    def _configure(self, settings: dict[str, str]) -> None:
+        for key, value in settings.items():
+            self.spark.conf.set(key, value)
 
 
 def settled(rows: DataFrame) -> DataFrame:
