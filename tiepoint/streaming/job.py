@@ -53,12 +53,12 @@ class StreamJob:
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with _STARTING, _unless_set(self.spark, _STATE_SETTINGS):
+        with _STARTING, unless_set(self.spark, _STATE_SETTINGS):
             return writer.option("checkpointLocation", (self.root / "checkpoint").path).trigger(**trigger).start()
 
 
 @contextmanager
-def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the duration of the block, those settings that the session does not state itself."""
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:

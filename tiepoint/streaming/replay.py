@@ -10,23 +10,29 @@ from pyspark.sql import functions as F
 from tiepoint.concurrency import together
 from tiepoint.functions.clock import EPOCH, moment
 from tiepoint.sources.files import Location
-from tiepoint.streaming.job import read_changes
+from tiepoint.streaming.job import read_changes, unless_set
+
+ROWS_PER_STATE_PARTITION = 2_000_000
 
 
 def replay(feeds: Mapping[str, DataFrame], inbox: Location, deliveries: int = 3) -> Iterator[dict[str, DataFrame]]:
     """Deliver all rows of each feed to ``inbox``, unchanged, in landing order and in parts of similar size.
 
-    The change streams are yielded after every delivery, for the job to be started again on them.
+    The change streams are yielded after every delivery, for the job to be started again on them. A replay knows how
+    large that job's state will get, and sizes it accordingly unless the session names a number of shuffle partitions.
     """
     spark = inbox.spark
     stretches = together(spark, *(partial(_split_by_landing, rows, deliveries) for rows in feeds.values()))
+    sizes = together(spark, *(rows.count for rows in feeds.values()))
+    partitions = max(spark.sparkContext.defaultParallelism, sum(sizes) // ROWS_PER_STATE_PARTITION)
 
     def deliver(feed: str, rows: DataFrame) -> None:
         rows.write.mode("append").parquet((inbox / feed).path)
 
     for delivery in zip(*stretches, strict=True):
         together(spark, *(partial(deliver, feed, rows) for feed, rows in zip(feeds, delivery, strict=True)))
-        yield {feed: read_changes(spark, inbox.path, feed) for feed in feeds}
+        with unless_set(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            yield {feed: read_changes(spark, inbox.path, feed) for feed in feeds}
 
 
 def _split_by_landing(rows: DataFrame, parts: int) -> list[DataFrame]:
