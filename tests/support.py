@@ -163,16 +163,16 @@ def collect_scalable(rows: DataFrame) -> list:
 @contextmanager
 def work_done(spark) -> Iterator[Counter]:
     """Count the rows that Spark ``read`` from files, ``shuffled`` and ``wrote`` within the block."""
-    context, work = spark.sparkContext._jsc.sc(), Counter()
+    context, tracker, work = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker(), Counter()
 
     def mark() -> int:
         spark.range(1).collect()
         context.listenerBus().waitUntilEmpty()
-        tracker = spark.sparkContext.statusTracker()
         return max(tracker.getJobInfo(max(tracker.getJobIdsForGroup())).stageIds)
 
     first = mark() + 1
     yield work
-    for number in range(first, mark()):
+    # A long session forgets skipped stages, which did no work, before any other.
+    for number in filter(tracker.getStageInfo, range(first, mark())):
         stage = context.statusStore().lastStageAttempt(number)
         work.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords(), wrote=stage.outputRecords())
