@@ -1,5 +1,6 @@
 """Item matching, symptoms, notes and estimates, which have no exact statement in SQL."""
 
+import random
 from collections import defaultdict
 
 import pytest
@@ -78,6 +79,18 @@ def test_a_line_matches_consecutive_events_of_part_of_a_day(spark):
     assert set(tuples(matched, "match_rule")) == {("CONSECUTIVE_EVENTS",), ("UNMATCHED",)}
 
 
+def test_every_line_is_looked_for_everywhere_among_many_events(spark):
+    rng = random.Random(5)
+    nets = [rng.randrange(10**9, 10**12) for _ in range(3300)]
+    stretches = [*(range(at, at + 3) for at in range(10, 1000, 30)), range(1020, 1030), range(1500, 3200)]
+    events = [event(f"{at:04}", net) for at, net in enumerate(nets)]
+    lines = [payout(f"{stretch[0]:04}", sum(nets[at] for at in stretch)) for stretch in stretches]
+    books = books_of(spark, events, lines)
+    matched = match_items(supporting_records(books.tieout, books.records))
+    found = tuples(matched.where("side = 'SETTLEMENT' AND match_id IS NOT NULL"), "record_id", "match_id")
+    assert found == [(f"{at:04}", f"GL:{stretch[0]:04}") for stretch in stretches for at in stretch]
+
+
 def test_matches_net_to_zero_and_the_rest_is_the_variance(spark, hostile):
     rows = collect_scalable(queries.variance_item_matching(spark, hostile))
     supporting = duck(hostile).sql(f"SELECT side, record_id, amount FROM ({sql.EXCEPTION_SUPPORT_RECORDS})")

@@ -2,8 +2,8 @@
 
 A line names no events. The ledger's nightly run posts, per merchant and posting date, the sum of what the
 payment system wrote on the day before, so that is where the search starts. Looser rules then work on what
-is left. Every rule is an aggregation and an equi-join, so none tries pairs or subsets of records, and
-every match nets to exactly zero. The unmatched records of an exception therefore add up to its variance.
+is left. Every rule works on sums, so none tries subsets of records, and every match nets to exactly zero.
+The unmatched records of an exception therefore add up to its variance.
 
 The rules work on *items*. An item has an ``imbalance``, which is what it adds to the variance, and a
 ``name``, which is that of its least record. A match takes the least name among its items.
@@ -33,8 +33,8 @@ _RUN = (*_MERCHANT, "run_day")
 # Equal amounts written within one hour are spread over this many tasks to be numbered.
 _SPREAD = 256
 
-# This many of a merchant's lines are looked for at every event, which keeps that search linear.
-_ROAMING_LINES = 8
+# The search for stretches holds this many of a merchant's events, or of its lines, in one row.
+_BLOCK = 1024
 
 # A rule adds a match_id to each item, null for those that it cannot match.
 Rule = Callable[[DataFrame], DataFrame]
@@ -152,8 +152,7 @@ def _stretches(running: DataFrame) -> DataFrame:
     """For each ``line``, the ``first`` and ``last`` place of a stretch of events that adds up to it.
 
     A stretch is two running sums that lie the line's amount apart, so it can have any length. In order of preference,
-    a line is looked for where the lines before or after it put it, at either end of the day, and, for the first few
-    lines, everywhere.
+    a line is looked for where the lines before or after it put it, at either end of the day, and then everywhere.
     """
     placed = running.withColumn("start", F.expr("through - amount"))
     events, lines = placed.where("NOT is_line"), placed.where("is_line").withColumnRenamed("name", "line")
@@ -162,16 +161,56 @@ def _stretches(running: DataFrame) -> DataFrame:
         F.expr("sum(amount) FILTER (WHERE is_line) AS posted"),
     )
     guesses = "posexplode(array(start, settled - posted + start, 0, settled - amount)) AS (guess, start)"
-    expected = lookup(lines, totals, ["merchant"]).selectExpr("merchant", "line", "amount", guesses)
-    roaming = lines.where(F.col("place") <= _ROAMING_LINES).selectExpr("merchant", "line", "amount", "4 AS guess")
-    tries = expected.unionByName(lookup(events.select("merchant", "start"), roaming, ["merchant"], "inner")).distinct()
+    tries = lookup(lines, totals, ["merchant"]).selectExpr("merchant", "line", "amount", guesses)
 
     starts = events.groupBy("merchant", "start").agg(F.min("place").alias("first"))
     ends = events.groupBy("merchant", "through").agg(F.max("place").alias("last"))
     ending = lookup(tries.withColumn("through", F.expr("start + amount")), ends, ["merchant", "through"], "inner")
     found = lookup(ending, starts, ["merchant", "start"], "inner").where("first <= last")
-    best = F.min(F.struct("guess", F.expr("last - first"), "first", "last")).alias("best")
-    return found.groupBy("merchant", "line").agg(best).select("merchant", "line", "best.first", "best.last")
+    guessed = checkpoint(found.groupBy("merchant", "line").agg(_best_stretch()))
+
+    unplaced = lines.join(guessed, ["merchant", "line"], "left_anti")
+    searched = lookup(unplaced, _search(events, unplaced), ["merchant", "amount"], "inner").select(*guessed.columns)
+    return guessed.union(searched).select("merchant", "line", "best.first", "best.last")
+
+
+def _search(events: DataFrame, lines: DataFrame) -> DataFrame:
+    """For each ``amount`` of a merchant's lines, the ``best`` stretch anywhere among its events: a short, early one.
+
+    Events and lines are cut into blocks. A stretch opens in one block and closes in the same or a later one, and the
+    range of their running sums says which amounts two blocks can hold between them. Only then are their sums fetched
+    and intersected, so no row is ever made for a line and an event that do not match.
+    """
+    block = F.expr(f"place div {_BLOCK}")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "start", "through")))
+    blocks = checkpoint(events.groupBy("merchant", block.alias("block")).agg(in_order.alias("events")))
+    openings = blocks.selectExpr("merchant", "block AS opening", "events.start AS starts", "events[0].place AS head")
+    closings = blocks.selectExpr(
+        "merchant", "block AS closing", "reverse(events.through) AS ends", "array_max(events.place) AS tail"
+    )
+    reaches = lookup(
+        openings.selectExpr("merchant", "opening", "array_min(starts) AS low", "array_max(starts) AS high"),
+        closings.selectExpr("merchant", "closing", "array_min(ends) AS low_end", "array_max(ends) AS high_end"),
+        ["merchant"],
+        "inner",
+        condition=F.expr("opening <= closing"),
+    )
+    wanted = lines.groupBy("merchant", block).agg(F.collect_set("amount").alias("amounts"))
+    in_reach = "filter(amounts, amount -> amount >= low_end - high AND amount <= high_end - low) AS amounts"
+    tiles = lookup(reaches, wanted, ["merchant"], "inner").selectExpr("merchant", "opening", "closing", in_reach)
+    tiles = lookup(tiles.where("size(amounts) > 0"), openings, ["merchant", "opening"], "inner")
+    tiles = lookup(tiles, closings, ["merchant", "closing"], "inner").withColumn("amount", F.explode("amounts"))
+
+    reached = F.transform("starts", lambda start: (start + F.col("amount")).cast(events.schema["through"].dataType))
+    hits = tiles.withColumn("reached", reached).withColumn("through", F.explode(F.array_intersect("reached", "ends")))
+    first = F.expr("head + array_position(reached, through) - 1")
+    last = F.expr("tail - array_position(ends, through) + 1")
+    stretches = hits.withColumns({"first": first, "last": last, "guess": F.lit(0)}).where("first <= last")
+    return stretches.groupBy("merchant", "amount").agg(_best_stretch())
+
+
+def _best_stretch() -> Column:
+    return F.min(F.struct("guess", F.expr("last - first AS length"), "first", "last")).alias("best")
 
 
 def _attribute_unnamed(items: DataFrame) -> DataFrame:
