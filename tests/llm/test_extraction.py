@@ -37,6 +37,8 @@ LAYOUTS = {
     "page-wide form": "<form id=page><nav>{menu}</nav><article>{article}</article><footer>{long}</footer></form>",
     "teasers": """<main><article>{article}</article>
         <div><article><h2><a href=/>{short}</a></h2><p>{short}</article></div></main>""",
+    "comments under a heading": "<main>{article}<div><h2>12 Comments</h2>{comments}</div></main>",
+    "comments as siblings": "<main>{article}<h3>Kommentare (3)</h3>{long}<h4>{short}</h4>{comments}</main>",
     "articles as comments": "<article>{article}<div class=replies><article>{comments}</article></div></article>",
 }
 
@@ -135,6 +137,13 @@ def test_an_article_without_paragraphs_is_told_from_the_lines_around_it(spark, m
     assert tuples(extract_text(pages(spark, [page]), model), "text") == [(f"{text} {text}",)]
 
 
+def test_the_article_goes_on_after_teasers_and_may_speak_of_comments(spark, model):
+    before, teaser, after = (f"{prose(random.Random(seed), 50)}." for seed in range(3))
+    page = f"<main><h1>Comments</h1><p>{before}<h2>Related posts</h2><p>{teaser}<h2>Comments in code</h2><p>{after}"
+    wanted = "\n".join(["Comments", before, "Comments in code", after])
+    assert tuples(extract_text(pages(spark, [page]), model), "text") == [(wanted,)]
+
+
 def test_hand_labels_override_the_prior(spark):
     rng = random.Random(1)
     examples = [made_up_page(rng, LAYOUTS["landmarks"]) for _ in range(80)]

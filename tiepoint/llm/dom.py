@@ -11,6 +11,7 @@ PLAIN, LANDMARK, NAMED_CONTENT, FURNITURE = range(4)
 
 # Elements of the HTML standard by how they lay out their text.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+SUBHEADINGS = HEADINGS - {"h1"}
 BLOCKS = HEADINGS | frozenset(
     "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer "
     "form header hgroup hr legend li main menu nav ol p pre search section summary table tbody td tfoot th thead tr "
@@ -40,7 +41,16 @@ FURNITURE_WORDS = frozenset(
     "side sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 CONTENT_WORDS = frozenset("article content entry main post story".split())
+# Customary subheadings of reader comments and teasers, in English, German, French and Spanish.
+FURNITURE_HEADINGS = frozenset(
+    "comment, comments, reader comments, leave a comment, leave a reply, related articles, related posts, "
+    "kommentar, kommentare, leserkommentare, ähnliche artikel, "
+    "commentaire, commentaires, laisser un commentaire, articles similaires, "
+    "comentario, comentarios, deja un comentario, artículos relacionados".split(", ")
+)
 
+# The count in "3 comments" or "Comments (3)", and a closing colon.
+HEADING_COUNT = re.compile(r"^\d+ | ?\(\d+\)$| ?:$")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # A name such as "has-sidebar" describes what is next to the element.
 LAYOUT_NAME = re.compile(r"\b(has|no|with|without)[-_]\S+")
@@ -66,7 +76,26 @@ def parse(html: str | None) -> list[Node]:
     builder.feed(ENDLESS_REFERENCE.sub("�", html or ""))
     builder.close()
     builder.end_text()
-    return _without_wrappers(builder.nodes)
+    return _without_wrappers(_with_headed_furniture(builder.nodes))
+
+
+def _with_headed_furniture(nodes: list[Node]) -> list[Node]:
+    """Hint that a subheading such as "3 comments" is furniture, with its siblings up to the next one of its rank."""
+    openers = {
+        node.parent
+        for node in nodes
+        if node.tag in SUBHEADINGS and HEADING_COUNT.sub("", node.text.lower()) in FURNITURE_HEADINGS
+    }
+    if not openers:
+        return nodes
+    hinted, open_rank = [], {}
+    for index, node in enumerate(nodes):
+        if node.tag in HEADINGS and node.tag <= open_rank.get(node.parent, ""):
+            del open_rank[node.parent]
+        if index in openers:
+            open_rank.setdefault(node.parent, node.tag)
+        hinted.append(node._replace(hint=FURNITURE) if node.parent in open_rank else node)
+    return hinted
 
 
 def _without_wrappers(nodes: list[Node]) -> list[Node]:
