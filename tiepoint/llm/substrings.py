@@ -75,7 +75,8 @@ def remove_repeats(docs: DataFrame, min_length: int = 400, max_pieces: int = 128
             if excerpts.isEmpty():
                 break
         spans = stack(part.select(*SPAN) for part in found)
-        in_order = F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans")
+        # Every repeat of a row reports the same spans, and a set holds them once.
+        in_order = F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans")
         by_document = settled(spans.groupBy(*IDENTITY).agg(in_order))
     return map_chunks(lookup(texts, by_document, IDENTITY).drop(*IDENTITY), "data", _remove, REMAINDERS)
 
