@@ -57,17 +57,6 @@ def whole_row(rows: DataFrame) -> Column:
     return F.struct(*(F.col(f"`{name.replace('`', '``')}`") for name in rows.columns))
 
 
-def repeat_documents(docs: DataFrame, counts: DataFrame) -> DataFrame:
-    """Each document that ``counts`` lists by :func:`identity`, ``copies`` times, with all its columns.
-
-    Of several rows with one identity, the same one stands for all in every run.
-    """
-    listed = docs.select(*identity(), whole_row(docs).alias("row")).join(counts.where("copies > 0"), list(IDENTITY))
-    place = F.row_number().over(Window.partitionBy(*IDENTITY).orderBy(F.xxhash64(F.col("row").cast("string"))))
-    single = listed.withColumn("place", place).where("place = 1")
-    return single.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
-
-
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once. Inside a lambda it would be computed for every element."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from tiepoint.llm.arrays import GOLDEN, as_bytes, expand, hash_words, lengths_of, starts_of, stir, window_hashes
 from tiepoint.llm.components import component_roots
-from tiepoint.llm.corpus import IDENTITY, identity, repeat_documents, shuffle_width
+from tiepoint.llm.copies import fold_copies, listed_documents, unfold_copies
+from tiepoint.llm.corpus import IDENTITY, identity, shuffle_width
 from tiepoint.llm.prefixes import Threshold, level_of, rarity_keys, sorted_sets
 from tiepoint.llm.stages import Stages, settled
 from tiepoint.llm.tasks import ROW_BYTES, Columns, map_cogroups, map_groups
@@ -31,7 +32,10 @@ from tiepoint.operators.joins import lookup
 
 TALLIES = "bucket bigint, block bigint, shingles binary, counts binary"
 LEVELS = "block bigint, bucket bigint, levels binary"
-SETS = "doc_id bigint, doc bigint, variant int, n_shingles bigint, digest binary, keys binary, prefix array<bigint>"
+SETS = (
+    "doc_id bigint, doc bigint, variant int, repeats bigint, n_shingles bigint, digest binary, keys binary, "
+    "prefix array<bigint>"
+)
 PAIRS = "node bigint, other bigint, similarity double"
 STARS = "node bigint, other bigint, links bigint"
 
@@ -58,7 +62,8 @@ def near_duplicate_classes(
     ``count_links``, that column is left out and the bulk of such a group is never compared with itself.
     """
     classes = _classes(docs, shingle_words, Threshold.of(similarity), slice_sets, count_links)
-    return classes.select("doc_id", "n_shingles", "component_id", *["n_links"] * count_links)
+    rows = unfold_copies(classes.withColumnRenamed("repeats", "copies"), IDENTITY)
+    return rows.select("doc_id", "n_shingles", "component_id", *["n_links"] * count_links)
 
 
 def drop_near_duplicates(
@@ -66,7 +71,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The row with the least ``doc_id`` of each of the :func:`near_duplicate_classes`, with all its columns."""
     firsts = _classes(docs, shingle_words, Threshold.of(similarity), slice_sets, count_links=False).where("is_first")
-    return repeat_documents(docs, firsts.select(*IDENTITY, F.lit(1).alias("copies")).distinct())
+    return listed_documents(docs, firsts.select(*IDENTITY).distinct()).select("row.*")
 
 
 def similar_pairs(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8, slice_sets: int = 256) -> DataFrame:
@@ -109,12 +114,12 @@ def _classes(docs: DataFrame, width: int, threshold: Threshold, slice_sets: int,
 
 
 def _per_document(sets: DataFrame, classes: DataFrame) -> DataFrame:
-    rows = sets.select("doc_id", *IDENTITY, "n_shingles", "digest")
+    rows = sets.select("doc_id", *IDENTITY, "repeats", "n_shingles", "digest")
     leader = F.coalesce("leader", F.struct(*IDENTITY, "doc_id"))
     return stack([lookup(rows.where("digest IS NOT NULL"), classes, ["digest"]), rows.where("digest IS NULL")]).select(
-        *("doc_id", *IDENTITY, "n_shingles"),
+        *("doc_id", *IDENTITY, "repeats", "n_shingles"),
         leader.doc_id.alias("component_id"),
-        F.expr("coalesce(copies - 1, 0) + coalesce(links, 0)").alias("n_links"),
+        F.expr("coalesce(copies, if(n_shingles > 0, repeats, 1)) - 1 + coalesce(links, 0)").alias("n_links"),
         ((leader.doc == F.col("doc")) & (leader.variant == F.col("variant"))).alias("is_first"),
     )
 
@@ -125,9 +130,8 @@ def _sets_and_nodes(docs: DataFrame, width: int, threshold: Threshold, stages: S
     Each block of documents sends every bucket the tally of its distinct shingles, and gets their levels back in the
     same order. A shingle that a third of all documents have thus arrives once per block, and takes four bytes there.
     """
-    size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + ROW_BYTES)).first()[0] or 0
+    texts, size = _distinct_texts(docs, stages)
     block_count, bucket_count = (max(shuffle_width(docs), size // limit) for limit in (BLOCK_BYTES, BUCKET_BYTES))
-    texts = docs.select("doc_id", *identity(), "text")
     blocks = texts.withColumn("block", F.pmod(F.xxhash64(*IDENTITY), F.lit(block_count))).groupBy("block")
 
     tallies = map_groups(blocks, partial(_tally, width=width, buckets=bucket_count), TALLIES)
@@ -135,11 +139,27 @@ def _sets_and_nodes(docs: DataFrame, width: int, threshold: Threshold, stages: S
     ordered = map_cogroups(blocks, levels.groupBy("block"), partial(_sort_sets, width=width, threshold=threshold), SETS)
     sets = stages.hold(ordered.withColumn("node", F.monotonically_increasing_id()))
     nodes = sets.where("digest IS NOT NULL").groupBy("digest").agg(
-        F.min("node").alias("node"), F.count("*").alias("copies"), F.min(F.struct(*IDENTITY, "doc_id")).alias("first")
+        F.min("node").alias("node"),
+        F.sum("repeats").alias("copies"),
+        F.min(F.struct(*IDENTITY, "doc_id")).alias("first"),
     )
     return sets, stages.hold(nodes)
 
 
+def _distinct_texts(docs: DataFrame, stages: Stages) -> tuple[DataFrame, int]:
+    """Each document once, with the number of rows that are ``repeats`` of it, and the bytes that they all take.
+
+    Repeats would otherwise fill one block. They are found by their identities, so only their own texts are folded.
+    """
+    texts = docs.select("doc_id", *identity(), "text")
+    weight = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + ROW_BYTES
+    census = stages.hold(texts.groupBy(*IDENTITY).agg(F.count("*").alias("rows"), F.max(weight).alias("weight")))
+    repeated = stages.hold(census.where("rows > 1").select(*IDENTITY))
+    single = lookup(texts, repeated, IDENTITY, "left_anti").withColumn("copies", F.lit(1).cast("bigint"))
+    folded = single.unionByName(fold_copies(lookup(texts, repeated, IDENTITY, "left_semi")))
+    return folded.withColumnRenamed("copies", "repeats"), census.agg(F.sum("weight")).first()[0] or 0
+
+
 def _groups(sets: DataFrame, nodes: DataFrame, slice_sets: int) -> DataFrame:
     """Each ``group``'s nodes, with the prefix ``tokens`` that bring them there and their ``load`` on a slice."""
     load = F.least(F.greatest(F.col("n_shingles") / SLICE_SHINGLES, F.lit(1 / slice_sets)), F.lit(1.0))
@@ -241,5 +261,5 @@ def _sort_sets(block: pa.Table, answers: pa.Table, width: int, threshold: Thresh
         digests[index] = hashlib.sha256(ordered).digest()[:16]
         keys[index] = ordered[-shared[index] :].tobytes()
         prefixes[index] = ordered[-shared[index] :][: prefix[index]].view(np.int64)
-    identities = {name: block[name] for name in ("doc_id", *IDENTITY)}
+    identities = {name: block[name] for name in ("doc_id", *IDENTITY, "repeats")}
     return identities | {"n_shingles": sizes, "digest": digests, "keys": keys, "prefix": prefixes}

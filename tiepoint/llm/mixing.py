@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiepoint.llm.corpus import IDENTITY, identity, repeat_documents, shuffle_width, words
+from tiepoint.llm.copies import fold_copies, listed_documents, unfold_copies
+from tiepoint.llm.corpus import IDENTITY, identity, shuffle_width, words
 from tiepoint.llm.ordering import by_cell, cell_of, with_shuffled_offset
 from tiepoint.llm.stages import settled
 from tiepoint.operators.joins import lookup
@@ -34,7 +35,7 @@ class Mix:
         """The mixed rows of ``docs``, once per use. A source's last, partial use counts if it takes half the text."""
         uses = F.expr("(2 * taken + size) div (2 * size)")
         counts = self.usage().where("taken > 0").groupBy(*IDENTITY).agg(F.sum(uses).alias("copies"))
-        return repeat_documents(docs, counts)
+        return unfold_copies(listed_documents(docs, settled(counts)), IDENTITY).select("row.*")
 
 
 def mix_sources(
@@ -52,18 +53,19 @@ def mix_sources(
     n-th slot gets the n-th of its shuffled blocks. Reruns agree. Only sizes are shuffled, never texts.
 
     A null source is a source, and one without a weight gets nothing. Null and empty texts have size 0 and are never
-    taken. Long texts span blocks. Repeated rows each count, other columns are ignored, and an empty corpus gives an
-    empty mix.
+    taken. Long texts span blocks. Repeated rows each count and are shuffled apart, other columns are ignored, and an
+    empty corpus gives an empty mix.
     """
     size = F.size(words("text")).cast("bigint").alias("size")
-    sized = settled(docs.select("doc_id", *identity(), "source", size, F.monotonically_increasing_id().alias("row")))
+    folded = fold_copies(docs.select("doc_id", *identity(), "source", size))
+    sized = settled(unfold_copies(folded, IDENTITY).withColumn("row", F.monotonically_increasing_id()))
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     weights = weights.groupBy("source").agg(F.sum("weight").alias("weight"))
     weighted = lookup(sources, weights, ["source"], match_nulls=True)
     targets = source_targets(weighted, share, max_repeats).withColumn("quota", F.round("target").cast("bigint"))
     targets = settled(targets.withColumn("blocks", cell_of(f"quota + {block_words - 1}", block_words)))
 
-    drawn = sized.where("size > 0").withColumn("draw", F.xxhash64(F.lit(seed), *IDENTITY))
+    drawn = sized.where("size > 0").withColumn("draw", F.xxhash64(F.lit(seed), *IDENTITY, "copy"))
     streams = with_shuffled_offset(drawn, "source", ["draw", *IDENTITY, "row"], "offset", F.col("size"))
     uses = (
         lookup(streams, targets, ["source"], match_nulls=True)

@@ -12,7 +12,6 @@ from tiepoint.llm.lines import remove_similar_lines
 from tiepoint.llm.mixing import cycling_weights, mix_sources
 from tiepoint.llm.quality import judge_by_host
 from tiepoint.llm.sharding import assign_shards
-from tiepoint.llm.stages import settled
 from tiepoint.llm.substrings import remove_repeats
 from tiepoint.llm.urls import ALLOW, BLOCK, filter_urls, rule_table
 
@@ -88,7 +87,7 @@ def shard_placement(spark: SparkSession, folder: str) -> DataFrame:
     manifest = read_corpus(spark, folder, "documents").select(
         "doc_id", (F.length(data).cast("bigint") + 8).alias("size"), F.crc32(data).alias("text_crc32")
     )
-    return assign_shards(settled(manifest), SHARDS).select(
+    return assign_shards(manifest, SHARDS).select(
         *manifest.columns, F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
 
