@@ -2,13 +2,15 @@
 
 import math
 import random
+import re
 from collections import Counter
 
 import pytest
 
 from tests.llm.support import cluttered, pages, prose, runs_no_python
-from tests.support import tuples
+from tests.support import final_plan, tuples
 from tiepoint.llm.queries import URL_RULES
+from tiepoint.llm.stages import Stages
 from tiepoint.llm.urls import ALPHABET, filter_urls, gram_log_ratios, rule_table
 from tiepoint.operators.frames import literal_rows
 
@@ -83,3 +85,11 @@ def test_without_examples_of_both_verdicts_the_unlisted_are_allowed(spark, rules
 
 def test_no_pages(spark):
     assert tuples(filter_urls(pages(spark), rule_table(spark, URL_RULES))) == []
+
+
+def test_only_the_rules_are_broadcast(spark, monkeypatch):
+    plans, hold = [], Stages.hold
+    monkeypatch.setattr(Stages, "hold", lambda stages, rows: plans.append(final_plan(rows)) or hold(stages, rows))
+    urls = [f"http://{host}example.com/en/{number}" for number in range(100) for host in ("", "www.")]
+    plans.append(final_plan(filter_urls(pages(spark, urls=urls), rule_table(spark, URL_RULES))))
+    assert set(re.findall(r"BroadcastHashJoin \[(?:coalesce\()?([a-z_]+)", "".join(plans))) == {"domain"}
