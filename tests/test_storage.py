@@ -52,6 +52,28 @@ def test_new_records_are_appended_until_their_date_is_fragmented(spark, table, m
     assert table.read().count() == 7
 
 
+def test_the_rows_that_stay_on_a_rewritten_date_are_not_shuffled(spark, place):
+    table = DatedTable(place / "table", "day")
+    table.replace(spark.range(3000).selectExpr("string(nullif(id, 0)) AS id", "DATE '2025-01-01' AS day", "0 AS n"))
+    changed = [(None, "2025-01-01", 1), ("7", "2025-01-02", 1)]
+    rows = dated(spark, changed)
+    with work_done(spark) as work:
+        upsert(table, rows, rows.select("id"), {"2025-01-01"})
+    assert work["shuffled"] < 100
+    assert (tuples(table.read().where("n = 1")), table.read().count()) == (changed, 3000)
+
+
+def test_a_date_that_is_corrected_again_and_again_keeps_few_files(spark, place, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FOLDERS_PER_DATE", 3)
+    table = DatedTable(place / "table", "day")
+    table.replace(dated(spark, [(name, None, 0) for name in "wxyz"]))
+    for name in "xyz":
+        rows = dated(spark, [(name, None, 1)])
+        upsert(table, rows, rows.select("id"), {None})
+    assert len(table.read().inputFiles()) == 1
+    assert tuples(table.read(), "id", "n") == [("w", 0), ("x", 1), ("y", 1), ("z", 1)]
+
+
 def test_the_greatest_stamp_follows_deletions_and_costs_no_scan(spark, place):
     stamps = {"a": "-0001-01-01", "b": "9999-12-31 00:00:00.5", "c": "+10000-01-01", "d": "+10001-01-01"}
     stamp = F.create_map(*(F.lit(item) for pair in stamps.items() for item in pair))[F.col("id")].cast("timestamp_ntz")

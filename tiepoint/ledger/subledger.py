@@ -98,6 +98,11 @@ def to_fact(signed_events: DataFrame) -> DataFrame:
     )
 
 
+def without_hashes(events: DataFrame) -> DataFrame:
+    """Signed events or fact rows without the hashes, which are most of their bytes. :func:`to_fact` restores them."""
+    return events.drop("settlement_event_key", "source_record_fingerprint", "record_hash")
+
+
 def fact_by_business_key(staged_events: DataFrame, staged_merchants: DataFrame) -> DataFrame:
     """A fact that counts an event once even if the source sent it under several ids.
 

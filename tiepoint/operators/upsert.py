@@ -1,10 +1,13 @@
 """Merging changed records into a dated table, writing no more than has to change."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiepoint.functions.clock import Dates
 from tiepoint.operators.joins import lookup, pick
+from tiepoint.operators.sieve import Sieve
 from tiepoint.sources.scratch import Scratch
 from tiepoint.sources.tables import DatedTable
 
@@ -14,21 +17,36 @@ def merge_rows(stored: DataFrame, rows: DataFrame, keys: DataFrame) -> DataFrame
     return lookup(stored, keys, keys.columns, "left_anti", match_nulls=True).unionByName(rows)
 
 
-def upsert(table: DatedTable, rows: DataFrame, keys: DataFrame, stored_on: Dates) -> set[str | None]:
+def upsert(
+    table: DatedTable,
+    rows: DataFrame,
+    keys: DataFrame,
+    stored_on: Dates,
+    finish: Callable[[DataFrame], DataFrame] | None = None,
+) -> set[str | None]:
     """Make ``rows`` the table's only records with ``keys``; a key without a row is a deletion.
 
     Only ``stored_on``, the dates where those keys may be, are read. Rows that are already there cause no write,
     new ones are appended, and a date is rewritten only if it loses a row or has grown fragmented. Returns the dates
     that changed. ``rows`` and ``keys`` are read several times; pass them materialized.
+
+    ``finish`` derives the table's other columns from those of ``rows``, row by row. Rows are compared and shuffled
+    without them.
     """
-    standing = pick(table.read_dates(stored_on), keys).withColumn("_copies", F.lit(-1))
+    standing = pick(table.read_dates(stored_on).select(*rows.columns), keys).withColumn("_copies", F.lit(-1))
     netted = standing.unionByName(rows.withColumn("_copies", F.lit(1))).groupBy(*rows.columns)
     with Scratch(rows.sparkSession) as scratch:
         differing = scratch.hold(netted.agg(F.sum("_copies").alias("_copies")).where("_copies <> 0"))
         per_date = differing.groupBy(F.col(table.date_column).cast("string"))
         loses_rows = dict(per_date.agg(F.min("_copies") < 0).collect())
         if loses_rows:
-            rewritten = {date for date, loses in loses_rows.items() if loses} | table.fragmented_dates()
-            leaving, arriving = differing.where("_copies < 0"), differing.where("_copies > 0").drop("_copies")
-            table.amend(merge_rows(table.read_dates(rewritten), arriving, leaving.select(*keys.columns)), rewritten)
+            fragmented = table.fragmented_dates()
+            thinned = {date for date, loses in loses_rows.items() if loses} - fragmented
+            leaving = differing.where("_copies < 0").select(*keys.columns)
+            # Most rows of a date that loses some stay as they are, and only those in doubt are shuffled.
+            sieve, stored = Sieve.of(leaving), table.read_dates(thinned)
+            in_doubt = sieve.suspects(stored).unionByName(table.read_dates(fragmented))
+            gathered = lookup(in_doubt, leaving.hint("merge"), keys.columns, "left_anti", match_nulls=True)
+            arriving = differing.where("_copies > 0").drop("_copies")
+            table.revise(arriving, sieve.cleared(stored), gathered, thinned | fragmented, finish)
     return set(loses_rows)

@@ -13,10 +13,10 @@ from tiepoint.concurrency import together
 from tiepoint.functions.clock import day_of, on_dates
 from tiepoint.ledger.books import Books
 from tiepoint.ledger.staging import STANDARDIZERS, VERSIONS_BY_FEED, with_event_lineage
-from tiepoint.ledger.subledger import sign_events, to_fact
+from tiepoint.ledger.subledger import sign_events, to_fact, without_hashes
 from tiepoint.ledger.tieout import tie_out
 from tiepoint.operators.frames import distinct_dates, stack
-from tiepoint.operators.joins import lookup
+from tiepoint.operators.joins import lookup, pick
 from tiepoint.operators.upsert import upsert
 from tiepoint.plans.certify import keep_certified
 from tiepoint.plans.incremental import payable_entries_where
@@ -45,7 +45,7 @@ def apply_changes(
         events, lines, merchants = together(warehouse.spark, *(partial(replacements, feed) for feed in FEEDS))
         rows = scratch.hold(_new_fact_rows(events, merchants, books, warehouse.fact.read()))
         keys = events.select("event_id").unionByName(rows.select("event_id"))
-        changed = upsert(warehouse.fact, rows, keys, warehouse.fact.dates_holding(keys))
+        changed = upsert(warehouse.fact, rows, keys, warehouse.fact.dates_holding(keys), to_fact)
 
         counted = [
             rows.select(F.col("accounting_date").alias("posting_date")),
@@ -64,7 +64,7 @@ def apply_changes(
 
 
 def _new_fact_rows(events: DataFrame, merchants: DataFrame, books: Books, fact: DataFrame) -> DataFrame:
-    """The fact rows of the winning event versions, and of the other events of merchants that moved."""
+    """The unhashed fact rows of the winning event versions, and of the other events of merchants that moved."""
     entity = F.col("legal_entity")
     moves = (
         merchants.groupBy("merchant_id")
@@ -74,7 +74,8 @@ def _new_fact_rows(events: DataFrame, merchants: DataFrame, books: Books, fact:
         )
         .where(~F.equal_null("legal_entity", "former_entity"))
     )
-    moved = lookup(fact.drop("legal_entity"), moves, ["merchant_id"], "inner")
+    of_movers = pick(without_hashes(fact).drop("legal_entity"), moves.select("merchant_id"))
+    moved = lookup(of_movers, moves.drop("former_entity"), ["merchant_id"], "inner")
     only_moved = lookup(moved, events.select("event_id"), ["event_id"], "left_anti", match_nulls=True)
     winners = sign_events(with_event_lineage(events.where("is_new")), books.staged_merchants)
-    return to_fact(winners).unionByName(to_fact(only_moved))
+    return without_hashes(winners).unionByName(only_moved)

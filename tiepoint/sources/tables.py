@@ -22,8 +22,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tiepoint.functions.clock import Dates, chronological
-from tiepoint.operators.frames import literal_rows
+from tiepoint.functions.clock import Dates, chronological, on_dates
+from tiepoint.operators.frames import literal_rows, stack
 from tiepoint.sources.files import Location
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -31,7 +31,7 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Most stored bytes are hex digests, which Snappy cannot shrink and Zstandard halves.
 COMPRESSION = "zstd"
 
-# A date that has been appended to until it has this many folders is due to be rewritten as one.
+# A date whose files stem from this many folders is due to be rewritten as one.
 MAX_FOLDERS_PER_DATE = 16
 
 
@@ -93,10 +93,12 @@ class Table:
             raise FileNotFoundError(f"no table has been written at {self.location.path}")
         return json.loads(self._version_file(version).read_text())
 
-    def _publish(self, version: int, schema: StructType, folders: Sequence[str], label: str | None) -> None:
+    def _publish(
+        self, version: int, schema: StructType, folders: Sequence[str], label: str | None, layers: dict | None = None
+    ) -> None:
         notes = self._take_notes(version - 1, schema, folders)
         listing = {"schema": schema.jsonValue(), "folders": sorted(folders), "label": label, "notes": notes}
-        self._version_file(version).create_text(json.dumps(listing))
+        self._version_file(version).create_text(json.dumps(listing | {"layers": layers or {}}))
 
     def _take_notes(self, base: int, schema: StructType, folders: Iterable[str]) -> dict:
         """What a subclass wants to publish together with the version after ``base``."""
@@ -148,8 +150,7 @@ class DatedTable(Table):
 
     def fragmented_dates(self) -> set[str | None]:
         """The dates that the next write should rewrite rather than add to."""
-        folders = Counter(map(date_of, self._listing()["folders"]))
-        return {day for day, count in folders.items() if count >= MAX_FOLDERS_PER_DATE}
+        return {day for day, count in _layers_by_date(self._listing()).items() if count >= MAX_FOLDERS_PER_DATE}
 
     def replace(
         self,
@@ -175,6 +176,38 @@ class DatedTable(Table):
         """Empty some dates and add ``rows`` to what remains, creating the table if it is absent."""
         self._add(rows, lambda _: emptied, label)
 
+    def revise(
+        self,
+        rows: DataFrame,
+        carried: DataFrame,
+        gathered: DataFrame,
+        emptied: Dates,
+        finish: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
+        """Empty some dates, put back what stays of them, and add ``rows``, with ``finish`` as in :meth:`replace`.
+
+        The ``carried`` rows come straight from the files of their dates, and are written back without a shuffle. The
+        ``gathered`` ones, which must include all that stays of a fragmented date, are shuffled to their dates first.
+        """
+        base, fragmented = self.version(), self.fragmented_dates()
+        listing = self._listing(base)
+        schema, finish = _schema_of(listing).toNullable(), finish or (lambda same: same)
+        if self.one_file_per_date:
+            self.amend(stack([carried, gathered, finish(rows)]), emptied)
+            return
+        if fragmented:
+            joins_in = on_dates(self.date_column, fragmented).eqNullSafe(True)
+            rows, gathered = rows.where(~joins_in), gathered.unionByName(finish(rows.where(joins_in)).to(schema))
+        parts = carried, gathered.hint("rebalance", self.date_column), finish(rows.hint("rebalance", self.date_column))
+        stacked = stack(part.to(schema) for part in parts)
+        finished = self._describe(stacked.sortWithinPartitions(self.date_column, *self.sort_columns))
+        written = self._write(finished)
+
+        kept = [name for name in listing["folders"] if date_of(name) not in emptied]
+        before, copied = _layers_by_date(listing), set(emptied) - fragmented
+        layers = {name: before[date_of(name)] + 1 for name in written if date_of(name) in copied}
+        self._publish(base + 1, finished.schema, kept + written, None, _layers(listing, kept) | layers)
+
     def _add(self, rows: DataFrame, emptied_by: Callable[[Dates], Dates], label: str | None) -> None:
         base = self.version()
         listing = self._listing(base) if base else {"schema": rows.schema.jsonValue(), "folders": []}
@@ -182,7 +215,7 @@ class DatedTable(Table):
         written = self._write(finished)
         emptied = emptied_by([date_of(name) for name in written])
         kept = [name for name in listing["folders"] if date_of(name) not in emptied]
-        self._publish(base + 1, finished.schema, kept + written, label)
+        self._publish(base + 1, finished.schema, kept + written, label, _layers(listing, kept))
 
     def _describe(self, rows: DataFrame) -> DataFrame:
         notes = {name: {"comment": text} for name, text in self.descriptions.items()}
@@ -252,6 +285,17 @@ def date_of(folder: str) -> str | None:
     return None if value == NULL_PARTITION else value
 
 
+def _layers(listing: dict, folders: Iterable[str]) -> dict[str, int]:
+    """For those ``folders`` that took over files from earlier ones, how many folders their files stem from."""
+    noted = listing.get("layers", {})
+    return {name: noted[name] for name in folders if name in noted}
+
+
+def _layers_by_date(listing: dict) -> Counter:
+    noted = listing.get("layers", {})
+    return Counter(date_of(name) for name in listing["folders"] for _ in range(noted.get(name, 1)))
+
+
 def _new_folder() -> str:
     return f"write=w{uuid4().hex}"
 
