@@ -162,7 +162,7 @@ def collect_scalable(rows: DataFrame) -> list:
 
 @contextmanager
 def work_done(spark) -> Iterator[Counter]:
-    """Count the rows that Spark ``read`` from files, ``shuffled`` and ``wrote`` within the block."""
+    """Count the rows that Spark ``read``, ``shuffled`` and ``wrote`` in the block, and ``shuffled_bytes``."""
     context, tracker, work = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker(), Counter()
 
     def mark() -> int:
@@ -176,3 +176,4 @@ def work_done(spark) -> Iterator[Counter]:
     for number in filter(tracker.getStageInfo, range(first, mark())):
         stage = context.statusStore().lastStageAttempt(number)
         work.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords(), wrote=stage.outputRecords())
+        work.update(shuffled_bytes=stage.shuffleWriteBytes())

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tiepoint.ledger.staging import with_event_lineage
-from tiepoint.ledger.subledger import sign_events, to_fact
+from tiepoint.ledger.subledger import sign_events, to_fact, without_hashes
 from tiepoint.operators.upsert import upsert
 from tiepoint.sources.scratch import Scratch
 from tiepoint.sources.tables import DatedTable
@@ -37,6 +37,6 @@ class LiveFact(StreamJob):
             winners = winners_of(batch, "settlement_events")
             signed = sign_events(with_event_lineage(winners), staged_merchants)
             if self.fact.exists():
-                upsert(self.fact, to_fact(signed), winners.select("event_id"), affected_dates(batch))
+                upsert(self.fact, without_hashes(signed), winners.select("event_id"), affected_dates(batch), to_fact)
             else:
                 self.fact.replace(signed, finish=to_fact)
