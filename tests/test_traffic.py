@@ -2,8 +2,9 @@
 
 import random
 
-from tests.support import books_of, deliver, event, tuples, work_done
+from tests.support import books_of, deliver, event, line, tuples, work_done
 from tiepoint.sources.schemas import EVENTS
+from tiepoint.sources.scratch import Scratch
 from tiepoint.streaming.fact import LiveFact
 from tiepoint.streaming.job import read_changes
 
@@ -26,3 +27,15 @@ def test_a_stream_batch_shuffles_no_hashes(spark, place, tmp_path):
             job.start(read_changes(spark, str(tmp_path / "inbox"), EVENTS), merchants).awaitTermination()
     assert 0 < work["shuffled_bytes"] < ROWS * HASH_BYTES
     assert tuples(job.fact.read()) == tuples(books_of(spark, batches[1]).settlement_fact)
+
+
+def test_only_records_with_several_versions_are_ranked_and_held(spark):
+    events = [event(str(number), settlement_id=noise(number)) for number in range(ROWS)]
+    events += [events[0], event("1", day="2025-04-21"), event(None, 1), event(None, 2)]
+    books = books_of(spark, events, [line("a"), line("b", 1), line("b", 2)])
+    with Scratch(spark) as scratch:
+        with work_done(spark) as work:
+            held = books.held(scratch)
+        assert work["wrote"] < 100 and work["shuffled_bytes"] < ROWS * LONG / 10
+        assert tuples(held.staged_events) == tuples(books.staged_events)
+        assert tuples(held.staged_journal) == tuples(books.staged_journal)

@@ -1,5 +1,6 @@
 """All relations of the close as lazy DataFrames over one set of sources."""
 
+from collections.abc import Collection
 from functools import cached_property, partial
 from typing import Self
 
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tiepoint.concurrency import together
 from tiepoint.ledger import history, staging, subledger
 from tiepoint.ledger.tieout import tie_out
+from tiepoint.operators.sieve import Sieve
 from tiepoint.policy import STANDARD, Policy
 from tiepoint.sources.raw import Sources
 from tiepoint.sources.schemas import EVENTS, FEEDS, JOURNAL, MERCHANTS
@@ -27,14 +29,25 @@ class Books:
         """The books over the landed Parquet tables in ``folder``."""
         return cls(Sources.read(spark, folder), policy)
 
-    def held(self, scratch: Scratch) -> "Books":
-        """The same books with each record's current version chosen now, once for all the actions that follow."""
+    def held(self, scratch: Scratch, feeds: Collection[str] = tuple(FEEDS)) -> "Books":
+        """The same books with the current versions in ``feeds`` chosen now, once for all the actions that follow.
+
+        An event or a journal line with a single version is current as it stands. It is neither shuffled nor copied,
+        but read from its source. Merchants are copied whole, so that the joins with them know their size.
+        """
 
         def hold(feed: str) -> DataFrame:
-            return scratch.hold(self._current(feed))
+            if feed in self._held:
+                return self._held[feed]
+            if feed == MERCHANTS:
+                return scratch.hold(self._current(feed))
+            precedence, versions = staging.VERSIONS_BY_FEED[feed], self._versions(feed)
+            repeats = Sieve.of_repeats(versions.select(precedence.key), scratch)
+            return repeats.cleared(versions).unionByName(scratch.hold(precedence.latest(repeats.suspects(versions))))
 
         books = Books(self.sources, self.policy)
-        books._held = dict(zip(FEEDS, together(scratch.spark, *(partial(hold, feed) for feed in FEEDS)), strict=True))
+        chosen = together(scratch.spark, *(partial(hold, feed) for feed in feeds))
+        books._held = self._held | dict(zip(feeds, chosen, strict=True))
         return books
 
     def by_name(self, *names: str) -> dict[str, DataFrame]:
@@ -99,6 +112,8 @@ class Books:
     def _current(self, feed: str) -> DataFrame:
         if feed in self._held:
             return self._held[feed]
+        return staging.VERSIONS_BY_FEED[feed].latest(self._versions(feed))
+
+    def _versions(self, feed: str) -> DataFrame:
         precedence = staging.VERSIONS_BY_FEED[feed]
-        versions = staging.STANDARDIZERS[feed](self.sources.feed(feed))
-        return precedence.latest(versions).select(precedence.key, *precedence.columns)
+        return staging.STANDARDIZERS[feed](self.sources.feed(feed)).select(precedence.key, *precedence.columns)

@@ -49,8 +49,8 @@ def close(books: Books, warehouse: Warehouse, run: Run, *, full_refresh: bool =
     in_full = full_refresh or not warehouse.is_built()
     if controls:
         with Scratch(warehouse.spark) as scratch:
-            # A full build and the controls both need every record's current version, so they share one pass.
-            books = books.held(scratch) if in_full else books
+            # The controls need every record's current version, and a full build shares that pass with them.
+            books = books.held(scratch)
             results = together(
                 warehouse.spark,
                 lambda: _store_and_check(books, warehouse, run, in_full),
@@ -79,8 +79,10 @@ def store_tieout(books: Books, warehouse: Warehouse, run: Run, in_full: bool = F
 
 def rebuild(books: Books, warehouse: Warehouse, run: Run) -> None:
     """Replace the fact and the tie-out with a build from all source rows."""
-    build_fact(books, warehouse)
-    build_tieout(books, warehouse, run)
+    with Scratch(warehouse.spark) as scratch:
+        books = books.held(scratch)
+        build_fact(books, warehouse)
+        build_tieout(books, warehouse, run)
 
 
 def build_fact(books: Books, warehouse: Warehouse) -> None:
