@@ -3,6 +3,7 @@
 import random
 
 from tests.support import books_of, deliver, event, line, tuples, work_done
+from tiepoint.controls.checks import accepted_values, evaluate, unique
 from tiepoint.sources.schemas import EVENTS
 from tiepoint.sources.scratch import Scratch
 from tiepoint.streaming.fact import LiveFact
@@ -39,3 +40,13 @@ def test_only_records_with_several_versions_are_ranked_and_held(spark):
         assert work["wrote"] < 100 and work["shuffled_bytes"] < ROWS * LONG / 10
         assert tuples(held.staged_events) == tuples(books.staged_events)
         assert tuples(held.staged_journal) == tuples(books.staged_journal)
+
+
+def test_long_keys_are_checked_by_their_hashes_first(spark):
+    key = f"sha2(string(nullif(id % {ROWS}, 0)), 256) AS key"
+    rows = spark.range(ROWS + 5).selectExpr(key, "string(id % 3) AS code")
+    checks = {"rows": [unique("key"), accepted_values("code", ["0"])]}
+    with Scratch(spark) as scratch, work_done(spark) as work:
+        failures = tuples(evaluate({"rows": rows}, checks, scratch), "check_name", "failures")
+    assert failures == [("accepted_values", 2), ("unique", 4)]
+    assert work["shuffled_bytes"] < ROWS * 32

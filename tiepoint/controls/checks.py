@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiepoint.operators.frames import stack
+from tiepoint.operators.sieve import Sieve
+from tiepoint.sources.scratch import Scratch
 
 PASS, WARN, ERROR = "pass", "warn", "error"
 WHOLE_ROW = "*"
@@ -77,11 +79,16 @@ def at_most_pct(name: str, condition: str, max_pct: float, severity: str = ERROR
     return Check(name, WHOLE_ROW, _flag(condition), Tally.EXCESS_SHARE, severity, max_pct)
 
 
-def evaluate(relations: Mapping[str, DataFrame], checks: Mapping[str, Sequence[Check]]) -> DataFrame:
+def evaluate(
+    relations: Mapping[str, DataFrame], checks: Mapping[str, Sequence[Check]], scratch: Scratch | None = None
+) -> DataFrame:
     """One row per check declared for one of ``relations``: the rows checked, the failures and the status.
 
     All checks that count rows are one conditional aggregate per relation. Only keys and codes are grouped, and they
     are counted before the shuffle, so a very frequent value travels as one row.
+
+    Give a ``scratch`` for relations that have long keys and are cheap to read again. The keys' hashes are then counted
+    first, and only the keys that may repeat are shuffled and counted as text.
     """
     counted = [_count_rows(name, rows, checks[name]) for name, rows in relations.items()]
     values = [
@@ -90,7 +97,12 @@ def evaluate(relations: Mapping[str, DataFrame], checks: Mapping[str, Sequence[C
         if not all(check.counts_rows for check in checks[name])
     ]
     if values:
-        occurrences = stack(values).groupBy("relation_name", "check_no", "allowed", "finding").count()
+        found = stack(values)
+        if scratch is not None:
+            keys = found.where("allowed > 0")
+            repeats = Sieve.of_repeats(keys.drop("allowed"), scratch)
+            found = found.where("allowed = 0").unionByName(repeats.suspects(keys))
+        occurrences = found.groupBy("relation_name", "check_no", "allowed", "finding").count()
         counted.append(occurrences.where("count > allowed").selectExpr("relation_name", "check_no", "1L AS failures"))
 
     failures = F.col("failures")

@@ -131,9 +131,13 @@ def _store_and_check(books: Books, warehouse: Warehouse, run: Run, in_full: bool
         store_tieout(books, warehouse, run, in_full)
         return check_now({"tieout": warehouse.tieout.read()}, books.policy)
 
+    def fact_results() -> DataFrame:
+        with Scratch(warehouse.spark) as scratch:
+            fact = {"settlement_fact": warehouse.fact.read()}
+            return checkpoint(evaluate(fact, declared_checks(books.policy), scratch))
+
     store_fact(books, warehouse, in_full)
-    fact = {"settlement_fact": warehouse.fact.read()}
-    return stack(together(warehouse.spark, tieout_results, lambda: check_now(fact, books.policy)))
+    return stack(together(warehouse.spark, tieout_results, fact_results))
 
 
 def _inputs(books: Books) -> dict[str, DataFrame]:
