@@ -4,6 +4,8 @@ import random
 
 from tests.support import books_of, deliver, event, line, tuples, work_done
 from tiepoint.controls.checks import accepted_values, evaluate, unique
+from tiepoint.plans.close import build_fact
+from tiepoint.plans.incremental import merge_recent_events
 from tiepoint.sources.schemas import EVENTS
 from tiepoint.sources.scratch import Scratch
 from tiepoint.streaming.fact import LiveFact
@@ -50,3 +52,12 @@ def test_long_keys_are_checked_by_their_hashes_first(spark):
         failures = tuples(evaluate({"rows": rows}, checks, scratch), "check_name", "failures")
     assert failures == [("accepted_values", 2), ("unique", 4)]
     assert work["shuffled_bytes"] < ROWS * 32
+
+
+def test_the_daily_merge_shuffles_no_hashes(spark, warehouse):
+    build_fact(books_of(spark, [event("0", day="2025-04-19")]), warehouse)
+    books = books_of(spark, [event(str(number)) for number in range(ROWS)])
+    with work_done(spark) as work:
+        merge_recent_events(books, warehouse.fact)
+    assert work["shuffled_bytes"] < ROWS * HASH_BYTES
+    assert tuples(warehouse.fact.read()) == tuples(books.settlement_fact)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tiepoint.ledger.books import Books
 from tiepoint.ledger.staging import JOURNAL_VERSIONS, stage_events, stage_journal
-from tiepoint.ledger.subledger import select_payable_entries, sign_events, to_fact
+from tiepoint.ledger.subledger import select_payable_entries, sign_events, to_fact, without_hashes
 from tiepoint.ledger.tieout import tie_out
 from tiepoint.operators.upsert import merge_rows, upsert
 from tiepoint.plans.certify import keep_certified
@@ -38,9 +38,9 @@ def events_since_watermark(books: Books, watermark: str | None) -> DataFrame:
 def merge_recent_events(books: Books, fact: KeyedTable) -> None:
     """Upsert :func:`events_since_watermark` into the stored fact, by event id."""
     with Scratch(fact.location.spark) as scratch:
-        rows = scratch.hold(events_since_watermark(books, fact.greatest_stamp()))
+        rows = scratch.hold(without_hashes(events_since_watermark(books, fact.greatest_stamp())))
         keys = rows.select("event_id")
-        upsert(fact, rows, keys, fact.dates_holding(keys))
+        upsert(fact, rows, keys, fact.dates_holding(keys), to_fact)
 
 
 def payable_entries_where(books: Books, on_posting_date: Column, since: date | None = None) -> DataFrame:
