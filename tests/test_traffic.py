@@ -61,3 +61,11 @@ def test_the_daily_merge_shuffles_no_hashes(spark, warehouse):
         merge_recent_events(books, warehouse.fact)
     assert work["shuffled_bytes"] < ROWS * HASH_BYTES
     assert tuples(warehouse.fact.read()) == tuples(books.settlement_fact)
+
+
+def test_a_build_shuffles_an_event_with_one_version_once(spark, warehouse):
+    books = books_of(spark, [event(str(number), settlement_id=noise(number)) for number in range(ROWS)])
+    with work_done(spark) as work:
+        build_fact(books, warehouse)
+    assert work["shuffled_bytes"] < 1.5 * ROWS * LONG
+    assert tuples(warehouse.fact.read()) == tuples(books.settlement_fact)

@@ -11,8 +11,9 @@ from tiepoint.functions.clock import EPOCH, moment
 from tiepoint.functions.hashing import evidence_hash
 from tiepoint.functions.money import ledger_amount, signed_amount
 from tiepoint.ledger.staging import event_fingerprint
-from tiepoint.operators.joins import lookup
+from tiepoint.operators.joins import MAX_BROADCAST_BYTES, can_broadcast, lookup
 from tiepoint.policy import STANDARD
+from tiepoint.sources.scratch import Scratch
 
 SETTLEMENT_SIDE, GL_SIDE = "SETTLEMENT", "GL"
 
@@ -48,6 +49,15 @@ def with_current_entity(rows: DataFrame, merchants: DataFrame) -> DataFrame:
     return lookup(rows, merchants.select("merchant_id", "legal_entity"), ["merchant_id"])
 
 
+def held_entities(staged_merchants: DataFrame, scratch: Scratch) -> DataFrame:
+    """Just each merchant's legal entity, computed now, so that events need no shuffle to meet it while it is small.
+
+    Its files are far smaller than its hash table, so it is weighed, and beyond the limit it is never broadcast.
+    """
+    entities = scratch.hold(staged_merchants.select("merchant_id", "legal_entity"))
+    return entities if can_broadcast(entities, MAX_BROADCAST_BYTES) else entities.hint("merge")
+
+
 def sign_events(staged_events: DataFrame, staged_merchants: DataFrame) -> DataFrame:
     """The finalized events, each with its current legal entity and its accounting sign."""
     return with_current_entity(book_events(staged_events), staged_merchants).select(

@@ -8,7 +8,7 @@ from tiepoint.concurrency import together
 from tiepoint.controls.checks import evaluate
 from tiepoint.controls.declared import STAGING_CHECKS, declared_checks
 from tiepoint.ledger.books import Books
-from tiepoint.ledger.subledger import to_fact
+from tiepoint.ledger.subledger import held_entities, sign_events, to_fact
 from tiepoint.ledger.tieout import tie_out
 from tiepoint.operators.frames import stack
 from tiepoint.plans.certify import keep_certified
@@ -17,7 +17,7 @@ from tiepoint.plans.incremental import merge_recent_events, merge_recent_grains
 from tiepoint.plans.warehouse import Run, Warehouse
 from tiepoint.policy import STANDARD, Policy
 from tiepoint.sources.files import Location
-from tiepoint.sources.schemas import JOURNAL
+from tiepoint.sources.schemas import EVENTS, JOURNAL
 from tiepoint.sources.scratch import Scratch, checkpoint
 
 
@@ -87,7 +87,13 @@ def rebuild(books: Books, warehouse: Warehouse, run: Run) -> None:
 
 def build_fact(books: Books, warehouse: Warehouse) -> None:
     """Replace the stored fact."""
-    warehouse.fact.replace(books.signed_events, finish=to_fact)
+    with Scratch(warehouse.spark) as scratch:
+        warehouse.fact.replace(all_signed_events(books, scratch), finish=to_fact)
+
+
+def all_signed_events(books: Books, scratch: Scratch) -> DataFrame:
+    """The books' signed events, prepared in ``scratch`` so that few of them have to be shuffled."""
+    return sign_events(books.held(scratch, [EVENTS]).staged_events, held_entities(books.staged_merchants, scratch))
 
 
 def build_tieout(books: Books, warehouse: Warehouse, run: Run) -> None:
