@@ -3,7 +3,9 @@
 import random
 
 from tests.support import books_of, deliver, event, line, tuples, work_done
+from tiepoint.audit.comparison import fact_drift
 from tiepoint.controls.checks import accepted_values, evaluate, unique
+from tiepoint.functions.hashing import packed
 from tiepoint.plans.close import build_fact
 from tiepoint.plans.incremental import merge_recent_events
 from tiepoint.sources.schemas import EVENTS
@@ -69,3 +71,17 @@ def test_a_build_shuffles_an_event_with_one_version_once(spark, warehouse):
         build_fact(books, warehouse)
     assert work["shuffled_bytes"] < 1.5 * ROWS * LONG
     assert tuples(warehouse.fact.read()) == tuples(books.settlement_fact)
+
+
+def test_drift_is_found_on_packed_fingerprints(spark):
+    def fact(version: str):
+        columns = "DATE '2025-01-01' AS accounting_date", "'North' AS legal_entity", "1 AS signed_net_amount"
+        fingerprint = f"sha2(string({version}), 256) AS source_record_fingerprint"
+        return spark.range(ROWS).selectExpr("id AS event_id", fingerprint, *columns)
+
+    with work_done(spark) as work:
+        drift = tuples(fact_drift(fact("id"), fact("if(id = 7, -1, id)")), "event_id", "drift")
+    assert drift == [(7, "OLD_VERSION")] and work["shuffled_bytes"] < 2 * ROWS * 64
+
+    texts = spark.createDataFrame(["ab" * 32, "AB" * 32, "61" * 32, "a" * 32, "zz" * 32, "", None], "string")
+    assert texts.select(packed("value")).distinct().count() == 7

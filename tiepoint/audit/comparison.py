@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tiepoint.functions.hashing import packed
 from tiepoint.functions.money import TOTAL, total, total_or_zero
 from tiepoint.ledger.tieout import GRAIN
 from tiepoint.operators.frames import stack_labelled
@@ -65,7 +66,7 @@ def fact_drift(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     def side(fact: DataFrame, name: str) -> DataFrame:
         return fact.select(
             "event_id",
-            F.col("source_record_fingerprint").alias(f"{name}_version"),
+            packed("source_record_fingerprint").alias(f"{name}_version"),
             F.col("accounting_date").alias(f"{name}_date"),
             F.col("legal_entity").alias(f"{name}_entity"),
             F.col("signed_net_amount").alias(f"{name}_amount"),

@@ -16,3 +16,10 @@ def evidence_hash(*columns: str) -> Column:
     """
     parts = ", ".join(f"coalesce(trim(upper(CAST(`{name}` AS STRING))), '{NULL_MARKER}')" for name in columns)
     return F.expr(f"sha2(concat_ws('{SEPARATOR}', {parts}), 256)")
+
+
+def packed(digest: str) -> Column:
+    """A column of hex digests as 32 bytes each, for a shuffle. Other text gets longer, so unequal values stay so."""
+    data = F.try_to_binary(digest, F.lit("hex"))
+    is_digest = (F.octet_length(digest) == 64) & (F.lower(F.hex(data)) == F.col(digest))
+    return F.when(is_digest, data).otherwise(F.concat(F.lit(bytes(33)), F.col(digest).cast("binary")))

@@ -16,11 +16,12 @@ from tiepoint.audit.dictionary import describe_tables
 from tiepoint.audit.summary import replay_fingerprint
 from tiepoint.controls.checks import summarize_results
 from tiepoint.ledger.books import Books
+from tiepoint.ledger.subledger import to_fact
 from tiepoint.ledger.tieout import GRAIN
 from tiepoint.operators.frames import stack, stack_labelled
 from tiepoint.plans import incremental
 from tiepoint.plans.certify import certify
-from tiepoint.plans.close import build_fact, check_close, close, rebuild, run_close, stored_outputs
+from tiepoint.plans.close import all_signed_events, build_fact, check_close, close, rebuild, run_close, stored_outputs
 from tiepoint.plans.drills import close_and_stop, stored_state
 from tiepoint.plans.evidence import read_extract, write_extract
 from tiepoint.plans.gated import FAILED, PASSED, SKIPPED, gated_close
@@ -174,7 +175,8 @@ def reprocess_window_slice(spark: SparkSession, folder: str, *, run_date: date =
 
 def fact_drift_audit(spark: SparkSession, folder: str, *, earlier: datetime = EARLIER_BUILD) -> DataFrame:
     """Where the fact that was stored at ``earlier`` and merged into since differs from a full rebuild."""
-    return fact_drift(incremental_fact_merge(spark, folder, earlier=earlier), Books.read(spark, folder).settlement_fact)
+    stored = incremental_fact_merge(spark, folder, earlier=earlier)
+    return fact_drift(stored, to_fact(all_signed_events(Books.read(spark, folder), Scratch(spark))))
 
 
 def changed_grain_refresh(
