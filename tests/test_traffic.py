@@ -6,8 +6,10 @@ from tests.support import books_of, deliver, event, line, tuples, work_done
 from tiepoint.audit.comparison import fact_drift
 from tiepoint.controls.checks import accepted_values, evaluate, unique
 from tiepoint.functions.hashing import packed
-from tiepoint.plans.close import build_fact
+from tiepoint.plans.close import build_fact, close
 from tiepoint.plans.incremental import merge_recent_events
+from tiepoint.plans.warehouse import Run
+from tiepoint.schedule import CLOSE
 from tiepoint.sources.schemas import EVENTS
 from tiepoint.sources.scratch import Scratch
 from tiepoint.streaming.fact import LiveFact
@@ -85,3 +87,11 @@ def test_drift_is_found_on_packed_fingerprints(spark):
 
     texts = spark.createDataFrame(["ab" * 32, "AB" * 32, "61" * 32, "a" * 32, "zz" * 32, "", None], "string")
     assert texts.select(packed("value")).distinct().count() == 7
+
+
+def test_a_full_refresh_shuffles_an_event_with_one_version_once(spark, warehouse):
+    books = books_of(spark, [event(str(number), settlement_id=noise(number)) for number in range(ROWS)], [line("a")])
+    with work_done(spark) as work:
+        close(books, warehouse, Run.daily(CLOSE), full_refresh=True)
+    assert work["shuffled_bytes"] < 1.5 * ROWS * LONG
+    assert tuples(warehouse.tieout.read(), "settlement_event_count", "gl_entry_count") == [(ROWS, 1)]
