@@ -2,12 +2,13 @@
 
 import random
 
-from tests.support import books_of, deliver, event, line, tuples, work_done
+from tests.support import approval, books_of, deliver, event, line, merchant, tuples, work_done, write_tables
 from tiepoint.audit.comparison import fact_drift
 from tiepoint.controls.checks import accepted_values, evaluate, unique
 from tiepoint.functions.hashing import packed
 from tiepoint.plans.close import build_fact, close
 from tiepoint.plans.incremental import merge_recent_events
+from tiepoint.plans.queries import withheld_changes
 from tiepoint.plans.warehouse import Run
 from tiepoint.schedule import CLOSE
 from tiepoint.sources.schemas import EVENTS
@@ -95,3 +96,18 @@ def test_a_full_refresh_shuffles_an_event_with_one_version_once(spark, warehouse
         close(books, warehouse, Run.daily(CLOSE), full_refresh=True)
     assert work["shuffled_bytes"] < 1.5 * ROWS * LONG
     assert tuples(warehouse.tieout.read(), "settlement_event_count", "gl_entry_count") == [(ROWS, 1)]
+
+
+def test_changes_are_withheld_without_shuffling_the_journal(spark, tmp_path):
+    day = "2025-01-10"
+    lines = [line(str(number), 1, day, memo=noise(number)) for number in range(ROWS)]
+    folder = write_tables(
+        tmp_path,
+        settlement_events=[event("a", ROWS, day)],
+        journal_entries=[*lines, line("late", 5, day, landed_at="2025-04-30")],
+        merchants=[merchant()],
+        period_approvals=[approval("2025-01-01")],
+    )
+    with work_done(spark) as work:
+        withheld = tuples(withheld_changes(spark, folder), "posting_date", "legal_entity")
+    assert withheld == [(day, "North")] and work["shuffled_bytes"] < ROWS * LONG / 2
