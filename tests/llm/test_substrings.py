@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 
 from tests.llm.support import ODD_TEXTS, cluttered, documents, edited, prose, texts_in
 from tests.support import tuples
+from tiepoint.llm import substrings
 from tiepoint.llm.bwt import common_prefixes, repeated_spans, sort_rotations
 from tiepoint.llm.queries import repeated_substrings
 from tiepoint.llm.substrings import remove_repeats
@@ -89,6 +90,21 @@ def test_repeated_rows_and_null_or_reused_ids_are_documents_of_their_own(spark):
     assert removed(documents(spark, texts, ids=[None, None, 1, 1, 2, 2]), 30) == brute_force(texts, 30)
 
 
+def test_the_copies_of_a_common_passage_are_not_joined_piece_by_piece(spark, monkeypatch):
+    rng, joined, lookup = random.Random(3), [], substrings.lookup
+    passage = prose(rng, 150)
+    texts = [f"{prose(rng, 60)} {rng.random()} {passage} {rng.random()} {prose(rng, 60)}" for _ in range(200)]
+
+    def counted(*arguments):
+        rows = lookup(*arguments)
+        joined.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(substrings, "lookup", counted)
+    assert removed(documents(spark, texts), 400, 16) == brute_force(texts, 400)
+    assert max(joined) == joined[0]
+
+
 def test_no_documents(spark):
     assert removed(documents(spark, [])) == []
 
