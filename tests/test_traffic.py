@@ -2,10 +2,14 @@
 
 import random
 
+import pytest
+
 from tests.support import approval, books_of, deliver, event, line, merchant, tuples, work_done, write_tables
 from tiepoint.audit.comparison import fact_drift
 from tiepoint.controls.checks import accepted_values, evaluate, unique
 from tiepoint.functions.hashing import packed
+from tiepoint.ledger import subledger
+from tiepoint.operators import joins
 from tiepoint.plans.close import build_fact, close
 from tiepoint.plans.incremental import merge_recent_events
 from tiepoint.plans.queries import withheld_changes
@@ -76,6 +80,37 @@ def test_a_build_shuffles_an_event_with_one_version_once(spark, warehouse):
     assert tuples(warehouse.fact.read()) == tuples(books.settlement_fact)
 
 
+@pytest.mark.parametrize("max_broadcast_bytes", [joins.MAX_BROADCAST_BYTES, 0])
+def test_a_build_shuffles_an_event_once_for_any_number_of_merchants(
+    spark, warehouse, configure, monkeypatch, max_broadcast_bytes
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(subledger, "MAX_BROADCAST_BYTES", max_broadcast_bytes)
+    events = [
+        event(str(n), day=f"2025-04-0{n % 3 + 1}", merchant_id=f"mer_{n % 50}", settlement_id=noise(n))
+        for n in range(ROWS)
+    ]
+    events += [events[0], event("1"), event(None), event("undated", event_ts=None), event("stray", merchant_id=None)]
+    merchants = [merchant(f"mer_{number}", f"Entity {number % 7}") for number in range(40)]
+    merchants += [merchants[0], merchant("mer_2", "South", "2025-02-01"), merchant("mer_40", None), merchant(None)]
+    books = books_of(spark, events, merchants=merchants)
+    with work_done(spark) as work:
+        build_fact(books, warehouse)
+    assert work["shuffled_bytes"] < 1.5 * ROWS * LONG
+    assert tuples(warehouse.fact.read()) == tuples(books.settlement_fact)
+
+
+def test_a_lookup_by_date_splits_a_hot_key_on_a_heavy_date(spark):
+    day = "if(id < 1000, DATE '2025-01-01', date_add(DATE '2025-01-01', int(nullif(id % 3, 0)))) AS day"
+    rows = spark.range(1200).selectExpr("id", day, "if(id < 900, 1, nullif(id % 8, 0)) AS key")
+    table = spark.range(6).selectExpr("nullif(id, 0) AS key", "string(id) AS value")
+    joined = joins.lookup_by_date(rows, table, "key", "day", "id", slice_rows=100)
+    assert tuples(joined) == tuples(joins.lookup(rows, table, ["key"]))
+    slices = joined.selectExpr("spark_partition_id() AS task", "day").groupBy("task", "day").count().collect()
+    assert sorted(row.task for row in slices) == list(range(13)) and max(row["count"] for row in slices) < 150
+    assert joins.lookup_by_date(rows.limit(0), table, "key", "day", "id").isEmpty()
+
+
 def test_drift_is_found_on_packed_fingerprints(spark):
     def fact(version: str):
         columns = "DATE '2025-01-01' AS accounting_date", "'North' AS legal_entity", "1 AS signed_net_amount"

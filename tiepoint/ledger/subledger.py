@@ -11,7 +11,7 @@ from tiepoint.functions.clock import EPOCH, moment
 from tiepoint.functions.hashing import evidence_hash
 from tiepoint.functions.money import ledger_amount, signed_amount
 from tiepoint.ledger.staging import event_fingerprint
-from tiepoint.operators.joins import MAX_BROADCAST_BYTES, can_broadcast, lookup
+from tiepoint.operators.joins import MAX_BROADCAST_BYTES, can_broadcast, lookup, lookup_by_date
 from tiepoint.policy import STANDARD
 from tiepoint.sources.scratch import Scratch
 
@@ -60,7 +60,23 @@ def held_entities(staged_merchants: DataFrame, scratch: Scratch) -> DataFrame:
 
 def sign_events(staged_events: DataFrame, staged_merchants: DataFrame) -> DataFrame:
     """The finalized events, each with its current legal entity and its accounting sign."""
-    return with_current_entity(book_events(staged_events), staged_merchants).select(
+    return _as_signed(with_current_entity(book_events(staged_events), staged_merchants))
+
+
+def sign_events_by_date(staged_events: DataFrame, staged_merchants: DataFrame, scratch: Scratch) -> DataFrame:
+    """The rows of :func:`sign_events`, brought to their accounting dates by one shuffle, for any number of merchants.
+
+    The events may be read several times; pass them with their current versions already chosen.
+    """
+    entities = scratch.hold(staged_merchants.select("merchant_id", "legal_entity"))
+    if can_broadcast(entities, MAX_BROADCAST_BYTES):
+        return sign_events(staged_events, F.broadcast(entities)).hint("rebalance", "accounting_date")
+    booked = book_events(staged_events)
+    return _as_signed(lookup_by_date(booked, entities, "merchant_id", "accounting_date", "event_id"))
+
+
+def _as_signed(attributed_events: DataFrame) -> DataFrame:
+    return attributed_events.select(
         "event_id",
         "settlement_id",
         "merchant_id",

@@ -8,7 +8,7 @@ from tiepoint.concurrency import together
 from tiepoint.controls.checks import evaluate
 from tiepoint.controls.declared import STAGING_CHECKS, declared_checks
 from tiepoint.ledger.books import Books
-from tiepoint.ledger.subledger import held_entities, sign_events, to_fact
+from tiepoint.ledger.subledger import held_entities, sign_events, sign_events_by_date, to_fact
 from tiepoint.ledger.tieout import tie_out
 from tiepoint.operators.frames import stack
 from tiepoint.plans.certify import keep_certified
@@ -88,7 +88,8 @@ def rebuild(books: Books, warehouse: Warehouse, run: Run) -> None:
 def build_fact(books: Books, warehouse: Warehouse) -> None:
     """Replace the stored fact."""
     with Scratch(warehouse.spark) as scratch:
-        warehouse.fact.replace(all_signed_events(books, scratch), finish=to_fact)
+        signed = sign_events_by_date(books.held(scratch, [EVENTS]).staged_events, books.staged_merchants, scratch)
+        warehouse.fact.replace(signed, finish=to_fact, shuffle=False)
 
 
 def all_signed_events(books: Books, scratch: Scratch) -> DataFrame:

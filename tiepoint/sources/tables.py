@@ -158,13 +158,14 @@ class DatedTable(Table):
         *,
         label: str | None = None,
         finish: Callable[[DataFrame], DataFrame] | None = None,
+        shuffle: bool = True,
     ) -> None:
         """Make ``rows`` the table's content.
 
         ``finish`` is a row-by-row step that runs after the rows were shuffled to their dates, so that
-        the bulky columns it adds do not cross the network.
+        the bulky columns it adds do not cross the network. Turn ``shuffle`` off for rows that are there already.
         """
-        base, arranged = self.version(), self._arrange(rows)
+        base, arranged = self.version(), self._arrange(rows) if shuffle else self._sort(rows)
         finished = self._describe(finish(arranged) if finish else arranged)
         self._publish(base + 1, finished.schema, self._write(finished), label)
 
@@ -226,7 +227,10 @@ class DatedTable(Table):
             spread = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, self.date_column)
         else:
             spread = rows.hint("rebalance", self.date_column)
-        return spread.sortWithinPartitions(self.date_column, *self.sort_columns)
+        return self._sort(spread)
+
+    def _sort(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(self.date_column, *self.sort_columns)
 
     def _write(self, arranged: DataFrame) -> list[str]:
         folder = _new_folder()

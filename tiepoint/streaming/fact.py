@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tiepoint.ledger.staging import with_event_lineage
-from tiepoint.ledger.subledger import sign_events, to_fact, without_hashes
+from tiepoint.ledger.subledger import sign_events, sign_events_by_date, to_fact, without_hashes
 from tiepoint.operators.upsert import upsert
 from tiepoint.sources.scratch import Scratch
 from tiepoint.sources.tables import DatedTable
@@ -35,8 +35,9 @@ class LiveFact(StreamJob):
         with Scratch(self.spark) as scratch:
             batch = scratch.hold(batch)
             winners = winners_of(batch, "settlement_events")
-            signed = sign_events(with_event_lineage(winners), staged_merchants)
+            staged = with_event_lineage(winners)
             if self.fact.exists():
+                signed = sign_events(staged, staged_merchants)
                 upsert(self.fact, without_hashes(signed), winners.select("event_id"), affected_dates(batch), to_fact)
             else:
-                self.fact.replace(signed, finish=to_fact)
+                self.fact.replace(sign_events_by_date(staged, staged_merchants, scratch), finish=to_fact, shuffle=False)
