@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -112,5 +113,20 @@ def test_no_documents(spark):
 def test_the_query_digests_the_sample_corpus(spark, small):
     results = brute_force(texts_in(pq.read_table(f"{small}/documents.parquet")), 400)
     assert [row[1:] for row in tuples(repeated_substrings(spark, small))] == [
-        (size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()) for size, spans, kept in results
+        (size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), kept.decode(errors="replace"))
+        for size, spans, kept in results
+    ]
+
+
+def test_the_query_returns_the_text_without_the_shared_passage(spark, tmp_path):
+    # The passage is made up for the test. The letters after it share their first byte, which goes with it.
+    passage = random.Random(5).randbytes(200).hex()
+    texts = [f"one<{passage}é!", f"two>{passage}è?", passage[:399], "café", None]
+    pq.write_table(pa.table({"doc_id": range(len(texts)), "text": texts}), tmp_path / "documents.parquet")
+    assert tuples(repeated_substrings(spark, str(tmp_path)), "doc_id", "n_bytes", "n_removed", "text") == [
+        (0, 407, 401, "one<\ufffd!"),
+        (1, 407, 401, "two>\ufffd?"),
+        (2, 399, 0, passage[:399]),
+        (3, 5, 0, "café"),
+        (4, 0, 0, ""),
     ]
