@@ -146,3 +146,18 @@ def test_changes_are_withheld_without_shuffling_the_journal(spark, tmp_path):
     with work_done(spark) as work:
         withheld = tuples(withheld_changes(spark, folder), "posting_date", "legal_entity")
     assert withheld == [(day, "North")] and work["shuffled_bytes"] < ROWS * LONG / 2
+
+
+def test_a_merchant_move_is_withheld_with_one_shuffle_of_the_events_per_build(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(subledger, "MAX_BROADCAST_BYTES", 0)
+    day = "2025-01-10"
+    folder = write_tables(
+        tmp_path,
+        settlement_events=[event(str(number), 1, day, settlement_id=noise(number)) for number in range(ROWS)],
+        journal_entries=[line("a", ROWS, day)],
+        merchants=[merchant(), merchant(legal_entity="South", updated_at="2025-04-30")],
+        period_approvals=[approval("2025-01-01")],
+    )
+    with work_done(spark) as work:
+        withheld = tuples(withheld_changes(spark, folder), "posting_date", "legal_entity")
+    assert withheld == [(day, "North")] and work["shuffled_bytes"] < 3 * ROWS * LONG
