@@ -12,11 +12,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import ODD_TEXTS, cluttered, documents, edited, prose, texts_in
-from tests.support import tuples
+from tests.support import final_plan, tuples
 from tiepoint.llm import substrings
 from tiepoint.llm.bwt import common_prefixes, repeated_spans, sort_rotations
 from tiepoint.llm.queries import repeated_substrings
 from tiepoint.llm.substrings import remove_repeats
+from tiepoint.sources.scratch import Scratch
 
 FEW_LETTERS = st.lists(st.sampled_from([0, 97, 98, 255]), min_size=1, max_size=60).map(bytes)
 
@@ -106,6 +107,29 @@ def test_the_copies_of_a_common_passage_are_not_joined_piece_by_piece(spark, mon
     assert max(joined) == joined[0]
 
 
+def test_texts_are_read_in_small_batches_and_the_session_keeps_its_settings(spark, configure, monkeypatch):
+    batch_rows, seen, hold = "spark.sql.parquet.columnarReaderBatchSize", [], Scratch.hold
+
+    def noted(scratch, rows):
+        seen.append(int(spark.conf.get(batch_rows)))
+        return hold(scratch, rows)
+
+    configure({batch_rows: "5000"})
+    monkeypatch.setattr(Scratch, "hold", noted)
+    before = spark.conf.getAll
+    remove_repeats(documents(spark, ["abcd", "abce"]), 3)
+    assert seen[0] <= 128 and spark.conf.getAll == before
+
+
+def test_spans_are_joined_up_and_cut_out_without_copying_texts_to_python(spark):
+    rng = random.Random(7)
+    texts = ["".join(rng.choices("abéè€", k=size)) for size in (3000, 200, 200, 3, 0)]
+    result = remove_repeats(documents(spark, texts), 12).orderBy("doc_id")
+    rows = [(row.n_bytes, list(map(tuple, row.spans)), bytes(row.kept)) for row in result.collect()]
+    assert rows == brute_force(texts, 12) and len(rows[0][1]) > 50
+    assert "MapInArrow" not in final_plan(result)
+
+
 def test_no_documents(spark):
     assert removed(documents(spark, [])) == []
 
