@@ -10,6 +10,7 @@ from tiepoint.controls.checks import accepted_values, evaluate, unique
 from tiepoint.functions.hashing import packed
 from tiepoint.ledger import subledger
 from tiepoint.operators import joins
+from tiepoint.operators.sieve import Sieve
 from tiepoint.plans.close import build_fact, close
 from tiepoint.plans.incremental import merge_recent_events
 from tiepoint.plans.queries import withheld_changes
@@ -100,6 +101,35 @@ def test_a_build_shuffles_an_event_once_for_any_number_of_merchants(
     assert tuples(warehouse.fact.read()) == tuples(books.settlement_fact)
 
 
+def test_a_build_adds_broadcast_entities_after_the_shuffle(spark, warehouse):
+    events = [event(str(n), day=f"2025-04-0{n // 1000 + 1}", merchant_id=f"mer_{n % 200}") for n in range(ROWS)]
+    books = books_of(spark, events, merchants=[merchant(f"mer_{number}", noise(number)) for number in range(200)])
+    with work_done(spark) as work:
+        build_fact(books, warehouse)
+    assert work["shuffled_bytes"] < ROWS * LONG / 4
+    assert len(warehouse.fact.read().inputFiles()) == 3
+    assert tuples(warehouse.fact.read()) == tuples(books.settlement_fact)
+
+
+def test_repeats_are_found_with_under_ten_shuffled_bytes_a_key(spark):
+    count = 100_000
+    keys = spark.range(count + 1, numPartitions=2).selectExpr(f"string(id % {count}) AS key")
+    with Scratch(spark) as scratch:
+        with work_done(spark) as work:
+            repeats = Sieve.of_repeats(keys, scratch)
+        assert work["shuffled_bytes"] < 10 * count
+        assert repeats.suspects(keys).where("key = '0'").count() == 2
+
+
+def test_keys_that_share_a_hash_stay_apart(spark, monkeypatch):
+    monkeypatch.setattr("tiepoint.operators.sieve.HASH_BITS", 4)
+    books = books_of(spark, [*(event(str(number)) for number in range(20)), event("1", day="2025-04-21")])
+    with Scratch(spark) as scratch:
+        assert tuples(books.held(scratch, [EVENTS]).staged_events) == tuples(books.staged_events)
+        results = evaluate({"raw": books.sources.settlement_events}, {"raw": [unique("event_id")]}, scratch)
+        assert tuples(results, "failures") == [(1,)]
+
+
 def test_a_lookup_by_date_splits_a_hot_key_on_a_heavy_date(spark):
     day = "if(id < 1000, DATE '2025-01-01', date_add(DATE '2025-01-01', int(nullif(id % 3, 0)))) AS day"
     rows = spark.range(1200).selectExpr("id", day, "if(id < 900, 1, nullif(id % 8, 0)) AS key")

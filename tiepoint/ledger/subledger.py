@@ -69,10 +69,13 @@ def sign_events_by_date(staged_events: DataFrame, staged_merchants: DataFrame, s
     The events may be read several times; pass them with their current versions already chosen.
     """
     entities = scratch.hold(staged_merchants.select("merchant_id", "legal_entity"))
+    booked = book_events(staged_events, "FINAL")
     if can_broadcast(entities, MAX_BROADCAST_BYTES):
-        return sign_events(staged_events, F.broadcast(entities)).hint("rebalance", "accounting_date")
-    booked = book_events(staged_events)
-    return _as_signed(lookup_by_date(booked, entities, "merchant_id", "accounting_date", "event_id"))
+        dated = with_current_entity(booked.hint("rebalance", "accounting_date"), F.broadcast(entities))
+    else:
+        dated = lookup_by_date(booked, entities, "merchant_id", "accounting_date", "event_id")
+    # Stated again, these columns are pruned from the shuffle and computed after it.
+    return _as_signed(dated.withColumns({"status": F.lit("FINAL"), "signed_net_amount": signed_amount()}))
 
 
 def _as_signed(attributed_events: DataFrame) -> DataFrame:

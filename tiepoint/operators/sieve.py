@@ -13,6 +13,9 @@ from tiepoint.sources.scratch import Scratch
 BLOCK_WORDS, BLOCK_KEYS, BLOCK_BYTES = 16, 64, 256
 MAX_SIEVE_BYTES = 48 << 20
 
+# Each bit of a hash has to be shuffled. With this many, one in a thousand of a billion keys shares its hash by chance.
+HASH_BITS = 40
+
 
 @dataclass(frozen=True)
 class Sieve:
@@ -30,12 +33,12 @@ class Sieve:
     @classmethod
     def of(cls, keys: DataFrame) -> Self:
         """A sieve for ``keys``, which holds just the key columns and is read twice."""
-        return cls._of_hashes(keys.columns, keys.select(F.xxhash64(*keys.columns).alias("hash")))
+        return cls._of_hashes(keys.columns, keys.select(_hash(keys.columns).alias("hash")))
 
     @classmethod
     def of_repeats(cls, keys: DataFrame, scratch: Scratch) -> Self:
         """A sieve for the ``keys`` that occur more than once, found now by shuffling only their hashes."""
-        counted = keys.groupBy(F.xxhash64(*keys.columns).alias("hash")).count()
+        counted = keys.groupBy(_hash(keys.columns).alias("hash")).count()
         sieve = cls._of_hashes(keys.columns, scratch.hold(counted.where("count > 1").select("hash")))
         return replace(sieve, blocks=scratch.hold(sieve.blocks))
 
@@ -50,7 +53,7 @@ class Sieve:
     @classmethod
     def _of_hashes(cls, columns: Sequence[str], hashes: DataFrame) -> Self:
         size = min(hashes.count() // BLOCK_KEYS + 1, MAX_SIEVE_BYTES // BLOCK_BYTES)
-        block, word, mask = _place(F.col("hash"), size)
+        block, word, mask = _place(F.xxhash64("hash"), size)
         # A block that no key falls into needs a row as well, for the rows that it clears.
         every_block = hashes.sparkSession.range(size, numPartitions=1).toDF("_block")
         placed = hashes.withColumn("_block", block).unionByName(every_block, allowMissingColumns=True)
@@ -61,12 +64,16 @@ class Sieve:
         block, word, mask = _place(F.col("_hash"), self.size)
         is_set = F.get("_words", word).bitwiseAND(mask) == mask
         fits = (block == F.col("_block")) & (is_set if suspect else ~is_set)
-        hashed = rows.withColumn("_hash", F.xxhash64(*self.columns))
+        hashed = rows.withColumn("_hash", F.xxhash64(_hash(self.columns)))
         return hashed.join(F.broadcast(self.blocks), fits, "left_semi").drop("_hash")
 
 
+def _hash(columns: Sequence[str]) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(*columns), 64 - HASH_BITS)
+
+
 def _place(key_hash: Column, size: int) -> tuple[Column, Column, Column]:
-    """A key's block, its word in the block and its four bits in the word, each from other bits of its hash."""
+    """A key's block, its word in the block and its four bits in the word, each from other bits of a 64-bit hash."""
 
     def bits(start: int, count: int) -> Column:
         return F.shiftrightunsigned(key_hash, start).bitwiseAND((1 << count) - 1).cast("int")

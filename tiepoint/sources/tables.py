@@ -30,6 +30,8 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # Most stored bytes are hex digests, which Snappy cannot shrink and Zstandard halves.
 COMPRESSION = "zstd"
+# Its higher levels find short matches in digests by chance, which cost more than they save.
+DIGEST_OPTIONS = {"parquet.compression.codec.zstd.level": "1"}
 
 # A date whose files stem from this many folders is due to be rewritten as one.
 MAX_FOLDERS_PER_DATE = 16
@@ -234,7 +236,8 @@ class DatedTable(Table):
 
     def _write(self, arranged: DataFrame) -> list[str]:
         folder = _new_folder()
-        arranged.write.partitionBy(self.date_column).parquet((self.location / folder).path, compression=COMPRESSION)
+        writer = arranged.write.options(**DIGEST_OPTIONS).partitionBy(self.date_column)
+        writer.parquet((self.location / folder).path, compression=COMPRESSION)
         return self._folders_of(folder)
 
     def _folders_of(self, write: str) -> list[str]:
