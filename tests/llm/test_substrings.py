@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.support import ODD_TEXTS, cluttered, documents, edited, prose, texts_in
+from tests.llm.support import ODD_TEXTS, cluttered, documents, edited, prose, texts_in, words_of
 from tests.support import final_plan, tuples
 from tiepoint.llm import substrings
 from tiepoint.llm.bwt import common_prefixes, repeated_spans, sort_rotations
@@ -47,6 +47,26 @@ def removed(docs, *settings) -> list[tuple]:
     return [(row.n_bytes, list(map(tuple, row.spans)), bytes(row.kept)) for row in rows]
 
 
+def shared_runs(texts: list[str | None], length: int) -> list[list[tuple]]:
+    split = [words_of(text) for text in texts]
+    windows = [[tuple(words[start : start + length]) for start in range(len(words) - length + 1)] for words in split]
+    holders, results = Counter(window for own in windows for window in set(own)), []
+    for words, own in zip(split, windows, strict=True):
+        mask = np.zeros(len(words), bool)
+        for start, window in enumerate(own):
+            if holders[window] > 1:
+                mask[start : start + length] = True
+        edges = np.flatnonzero(np.diff(mask, prepend=False, append=False)).tolist()
+        results.append(list(zip(edges[::2], edges[1::2], strict=True)))
+    return results
+
+
+def removed_and_shared(docs, min_length: int, passage_words: int) -> tuple[list[tuple], list[list[tuple]]]:
+    rows = remove_repeats(docs, min_length, passage_words=passage_words).orderBy("doc_id", "n_bytes").collect()
+    cleaned = [(row.n_bytes, list(map(tuple, row.spans)), bytes(row.kept)) for row in rows]
+    return cleaned, [list(map(tuple, row.passages)) for row in rows]
+
+
 @given(FEW_LETTERS, st.integers(1, 20))
 @settings(deadline=None, database=None)
 def test_expansion_finds_the_common_prefixes_up_to_the_limit(text, limit):
@@ -135,10 +155,11 @@ def test_no_documents(spark):
 
 
 def test_the_query_digests_the_sample_corpus(spark, small):
-    results = brute_force(texts_in(pq.read_table(f"{small}/documents.parquet")), 400)
+    texts = texts_in(pq.read_table(f"{small}/documents.parquet"))
+    shared = [sum(stop - start for start, stop in runs) for runs in shared_runs(texts, 51)]
     assert [row[1:] for row in tuples(repeated_substrings(spark, small))] == [
-        (size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), kept.decode(errors="replace"))
-        for size, spans, kept in results
+        (size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), kept.decode(errors="replace"), words)
+        for (size, spans, kept), words in zip(brute_force(texts, 400), shared, strict=True)
     ]
 
 
@@ -154,3 +175,46 @@ def test_the_query_returns_the_text_without_the_shared_passage(spark, tmp_path):
         (3, 5, 0, "café"),
         (4, 0, 0, ""),
     ]
+
+
+def test_the_query_counts_a_shared_passage_that_is_too_short_to_remove(spark, tmp_path):
+    # The passages are made up for the test. Each has fewer than 400 bytes.
+    long, short, refrain = (" ".join(f"{size}w{n}" for n in range(size)) for size in (51, 50, 60))
+    texts = [f"a {long} b", long.replace(" ", "\n"), f"c {short}", f"d {short}", f"{refrain} {refrain}", None]
+    pq.write_table(pa.table({"doc_id": range(len(texts)), "text": texts}), tmp_path / "documents.parquet")
+    assert tuples(repeated_substrings(spark, str(tmp_path)), "doc_id", "n_removed", "text", "n_shared_words") == [
+        (doc_id, 0, text or "", 51 if doc_id < 2 else 0) for doc_id, text in enumerate(texts)
+    ]
+
+
+@pytest.mark.parametrize("length", [51, 8, 1])
+def test_shared_passages_among_copies_quotations_loops_and_odd_texts(spark, length):
+    rng = random.Random(length)
+    originals = [prose(rng, rng.randint(5, 600)) for _ in range(12)]
+    common, refrain, halves = prose(rng, length + 9), prose(rng, 3 * length), prose(rng, length).split()
+    texts = [
+        *originals,
+        *originals[:3],
+        *(edited(rng, text, rng.randint(1, 8)) for text in originals * 3),
+        *(f"{prose(rng, 30)} {common} {prose(rng, 30)}" for _ in range(150)),
+        *(" ".join(rng.choices("xyz", k=200)) for _ in range(8)),
+        *(common.upper(), common.replace(" ", " \t\r\n"), f"{refrain} {prose(rng, 5)} {refrain}"),
+        *("a " * length, "a " * 900, "b " * 900, "c d é " * 400, f"{prose(rng, 20_000)} {originals[5]}"),
+        *(" ".join(words) for words in (halves, halves[: length // 2], halves[length // 2 :])),
+        *ODD_TEXTS,
+    ]
+    expected = brute_force(texts, 400), shared_runs(texts, length)
+    assert removed_and_shared(cluttered(documents(spark, texts)), 400, length) == expected
+
+
+def test_repeated_rows_and_null_or_reused_ids_share_passages(spark):
+    rng = random.Random(0)
+    first, second, third = (prose(rng, count) for count in (10, 20, 30))
+    texts = [first, f"{first} {prose(rng, 5)}", second, second, third, f"{prose(rng, 60)} {third}", prose(rng, 200)]
+    docs = documents(spark, texts, ids=[None, None, 1, 1, 2, 2, 2])
+    assert removed_and_shared(docs, 30, 10) == (brute_force(texts, 30), shared_runs(texts, 10))
+
+
+@pytest.mark.parametrize("texts", [[], [None, "", "too short", "too short"]])
+def test_no_document_is_as_long_as_a_passage(spark, texts):
+    assert removed_and_shared(documents(spark, texts), 400, 51) == (brute_force(texts, 400), [[]] * len(texts))
