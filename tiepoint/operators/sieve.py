@@ -42,9 +42,9 @@ class Sieve:
         sieve = cls._of_hashes(keys.columns, scratch.hold(counted.where("count > 1").select("hash")))
         return replace(sieve, blocks=scratch.hold(sieve.blocks))
 
-    def suspects(self, rows: DataFrame) -> DataFrame:
-        """The rows whose key may be listed."""
-        return self._sift(rows, True)
+    def suspects(self, rows: DataFrame, also: Column | None = None) -> DataFrame:
+        """The rows whose key may be listed, and those on which ``also`` is true."""
+        return self._sift(rows, True, also)
 
     def cleared(self, rows: DataFrame) -> DataFrame:
         """All other rows; their key is certainly not listed."""
@@ -60,10 +60,11 @@ class Sieve:
         words = F.array(*(F.bit_or(F.when(word == number, mask).otherwise(0)) for number in range(BLOCK_WORDS)))
         return cls(columns, placed.repartition("_block").groupBy("_block").agg(words.alias("_words")), size)
 
-    def _sift(self, rows: DataFrame, suspect: bool) -> DataFrame:
+    def _sift(self, rows: DataFrame, suspect: bool, also: Column | None = None) -> DataFrame:
         block, word, mask = _place(F.col("_hash"), self.size)
         is_set = F.get("_words", word).bitwiseAND(mask) == mask
-        fits = (block == F.col("_block")) & (is_set if suspect else ~is_set)
+        passes = is_set if suspect else ~is_set
+        fits = (block == F.col("_block")) & (passes if also is None else also | passes)
         hashed = rows.withColumn("_hash", F.xxhash64(_hash(self.columns)))
         return hashed.join(F.broadcast(self.blocks), fits, "left_semi").drop("_hash")
 
