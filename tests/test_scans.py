@@ -2,8 +2,13 @@
 
 import pytest
 
-from tests.support import tuples, work_done
+from tests.support import event, line, merchant, tuples, work_done, write_tables
 from tiepoint.controls.checks import WARN, accepted_values, at_most_pct, evaluate, never, not_null, unique
+from tiepoint.ledger.books import Books
+from tiepoint.plans.close import close, rebuild
+from tiepoint.plans.drills import close_and_stop
+from tiepoint.plans.warehouse import Run
+from tiepoint.schedule import CLOSE, EARLIER_BUILD
 from tiepoint.sources.scratch import Scratch
 
 ROWS = 3000
@@ -52,3 +57,31 @@ def test_checks_count_nulls_repeats_and_empty_relations(spark, by_hashes):
         ("odd", "unique", "key", 7, 2, "error"),
         ("single", "accepted_values", "code", 1, 1, "error"),
     ]
+
+
+def test_a_stopped_close_leaves_the_controls_to_its_retry(spark, tmp_path, warehouse):
+    day = "2025-04-28"
+    history = [event(str(number), day="2025-01-10") for number in range(ROWS)] + [event("newest")]
+    arrivals = [event("twice", day=day), event("twice", day=day), event(None, day=day, merchant_id=None)]
+    lines = [line("twice", day=day), line("twice", day=day)]
+    tables = {"settlement_events": history + arrivals, "journal_entries": lines, "merchants": [merchant()]}
+    books = Books.read(spark, write_tables(tmp_path / "sources", **tables))
+    rebuild(Books(books.sources.landed_before(EARLIER_BUILD)), warehouse, Run.daily(EARLIER_BUILD))
+
+    with work_done(spark) as work:
+        close_and_stop(books, warehouse, Run.daily(CLOSE))
+    # The merge reads the one file of events and the fact's key directory.
+    assert work["read"] // ROWS == 2
+    assert not warehouse.control_results.exists() and not warehouse.run_log.exists()
+
+    close(books, warehouse, Run.daily(CLOSE))
+    assert tuples(warehouse.tieout.read()) == tuples(books.tieout)
+    results = warehouse.control_results.read()
+    assert results.count() == 102
+    on_ids = results.where("status = 'error' AND column_name IN ('event_id', 'je_id')")
+    assert tuples(on_ids, "relation_name", "check_name", "checked_rows", "failures") == [
+        ("journal_entries", "unique", 2, 1),
+        ("settlement_events", "not_null", ROWS + 4, 1),
+        ("settlement_fact", "not_null", ROWS + 3, 1),
+        ("staged_events", "not_null", ROWS + 3, 1),
+    ]

restart_after_stop: evaluate controls after the writes

Symptom: A close that stopped during a write still read the whole history for its controls, and its retry did so again.
Evidence: The controls ran beside the writes but were recorded only after them; on 0.01 GB the stopped run spent 1.4 million rows read and 37 stages on results it discarded.
Fix: A close stores both tables first and then evaluates all controls; a daily update chooses the history's current versions only at that point.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2289 -> 1883 s, shuffle 4.91 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 22.94 -> 14.80 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 437 -> 436 MB; at 6 GB of input CPU 10195 -> 8252 s, shuffle 31.15 -> 24.74 GB, spill 1.69 -> 2.78 GB, read 143.25 -> 95.37 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 908 -> 873 MB; with hot keys, at 1 GB of input CPU 2382 -> 1866 s, shuffle 4.90 -> 3.83 GB, spill 0.00 -> 0.00 GB, read 22.89 -> 14.78 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 437 -> 436 MB.

@@ -17,7 +17,7 @@ from tiepoint.plans.incremental import merge_recent_events, merge_recent_grains
 from tiepoint.plans.warehouse import Run, Warehouse
 from tiepoint.policy import STANDARD, Policy
 from tiepoint.sources.files import Location
-from tiepoint.sources.schemas import EVENTS, JOURNAL
+from tiepoint.sources.schemas import EVENTS, FEEDS, JOURNAL, MERCHANTS
 from tiepoint.sources.scratch import Scratch, checkpoint
 
 
@@ -48,15 +48,7 @@ def close(books: Books, warehouse: Warehouse, run: Run, *, full_refresh: bool =
         return
     in_full = full_refresh or not warehouse.is_built()
     if controls:
-        with Scratch(warehouse.spark) as scratch:
-            # The controls need every record's current version, and a full build shares that pass with them.
-            books = books.held(scratch)
-            results = together(
-                warehouse.spark,
-                lambda: _store_and_check(books, warehouse, run, in_full),
-                lambda: check_now(_inputs(books), books.policy),
-            )
-        record_controls(stack(results), warehouse, run)
+        record_controls(_store_and_check(books, warehouse, run, in_full), warehouse, run)
     else:
         store_fact(books, warehouse, in_full)
         store_tieout(books, warehouse, run, in_full)
@@ -132,19 +124,27 @@ def stored_outputs(warehouse: Warehouse) -> dict[str, DataFrame]:
 
 
 def _store_and_check(books: Books, warehouse: Warehouse, run: Run, in_full: bool) -> DataFrame:
-    """Store both tables and return the results of their controls. The fact is checked while the tie-out is written."""
+    """Store both tables, and then return the results of all controls.
+
+    The controls read the whole history and are recorded only for a run that gets through its writes, so they come last.
+    """
 
     def tieout_results() -> DataFrame:
-        store_tieout(books, warehouse, run, in_full)
         return check_now({"tieout": warehouse.tieout.read()}, books.policy)
 
     def fact_results() -> DataFrame:
-        with Scratch(warehouse.spark) as scratch:
-            fact = {"settlement_fact": warehouse.fact.read()}
-            return checkpoint(evaluate(fact, declared_checks(books.policy), scratch))
+        fact = {"settlement_fact": warehouse.fact.read()}
+        return checkpoint(evaluate(fact, declared_checks(books.policy), scratch))
+
+    def input_results() -> DataFrame:
+        return check_now(_inputs(books.held(scratch)), books.policy)
 
-    store_fact(books, warehouse, in_full)
-    return stack(together(warehouse.spark, tieout_results, fact_results))
+    with Scratch(warehouse.spark) as scratch:
+        # The writes share current versions with the controls: a full build needs all, an update only the merchants'.
+        books = books.held(scratch, FEEDS if in_full else [MERCHANTS])
+        store_fact(books, warehouse, in_full)
+        store_tieout(books, warehouse, run, in_full)
+        return stack(together(warehouse.spark, tieout_results, fact_results, input_results))
 
 
 def _inputs(books: Books) -> dict[str, DataFrame]:
