@@ -77,6 +77,39 @@ def test_merchant_changes_do_not_read_the_movements(spark, place, inbox):
     assert set(tuples(job.tieout.read(), "legal_entity", "settlement_event_count")) == {("South", 400)}
 
 
+def test_a_batch_is_totalled_once_for_all_later_steps(spark, place, inbox):
+    job, count = LiveTieout(place / "job"), 2000
+    deliver(inbox, EVENTS, [event(str(number)) for number in range(count)])
+    deliver(inbox, MERCHANTS, [merchant(f"mer_{number}") for number in range(40)])
+    streams = {feed: read_changes(spark, str(inbox), feed) for feed in (EVENTS, MERCHANTS)}
+    with work_done(spark) as work:
+        job.start(streams).awaitTermination()
+    # An event is shuffled to its state, to its earlier movements and to its date.
+    assert work["shuffled"] < 4 * count
+    assert work["read"] < 9 * count
+    assert tuples(job.tieout.read(), "legal_entity", "settlement_event_count") == [("North", count)]
+
+
+def test_totals_keep_null_keys_missing_amounts_and_corrections_that_cancel(spark, place, inbox):
+    # These records are made up, and damaged on purpose.
+    odd = [event("blank", None, "2025-04-21"), event(None, 7, merchant_id=None, event_ts=None, currency=None)]
+    first = [event("a", 10), event("a", 10), event("b", 20), *odd]
+    corrections = [event("a", 20, **LATER), event("b", 10, **LATER)]
+    lines = [line("j", 30), line("j", 30), line("k", entity=None), line("blank", day="2025-04-22", debit=None)]
+    job = LiveTieout(place / "job")
+    for delivery in ({EVENTS: first, JOURNAL: lines}, {EVENTS: corrections, MERCHANTS: [merchant()]}, {EVENTS: []}):
+        for feed, rows in delivery.items():
+            deliver(inbox, feed, rows)
+        job.start({feed: read_changes(spark, str(inbox), feed) for feed in FEEDS}).awaitTermination()
+    live = job.tieout.read()
+    assert tuples(live) == tuples(books_of(spark, first + corrections, lines).tieout, *live.columns)
+    assert tuples(job.merchant_totals.table.read()) == [
+        (None, None, None, 7, 1),
+        ("2025-04-20", "mer_1", "USD", 30, 2),
+        ("2025-04-21", "mer_1", "USD", None, 1),
+    ]
+
+
 def test_old_movements_are_folded_and_a_late_correction_still_counts(spark, place, inbox, monkeypatch):
     monkeypatch.setattr(tables, "MAX_FOLDERS_PER_DATE", 2)
     job = LiveTieout(place / "job")

@@ -22,14 +22,22 @@ class RunningLedger:
 
     def before(self, batch: str, dates: Dates) -> DataFrame:
         """The entries of some dates without those of ``batch``, which an earlier attempt may have posted."""
-        version = self.table.version() - self._has(batch)
+        version = self._version_before(batch)
         return self.table.read_dates(dates, version) if version else self._no_entries
 
-    def post(self, batch: str, entries: DataFrame) -> None:
-        """Add a batch's entries, unless an earlier attempt at the batch did."""
+    def starts_with(self, batch: str) -> bool:
+        """Whether nothing was posted before ``batch``, so that there are no earlier entries to look for."""
+        return not self._version_before(batch)
+
+    def post(self, batch: str, entries: DataFrame, *, summed: bool = False) -> None:
+        """Add a batch's entries, unless an earlier attempt at the batch did.
+
+        Entries that are ``summed`` already, as by :meth:`balances`, are added up again only when a date is folded.
+        """
         if not self._has(batch):
             folded = self.table.fragmented_dates() if self.table.exists() else set()
-            self.table.amend(self.balances(stack([self.before(batch, folded), entries])), folded, batch)
+            rows = stack([self.before(batch, folded), entries]).select(*self._no_entries.columns)
+            self.table.amend(rows if summed and not folded else self.balances(rows), folded, batch)
 
     def balances(self, entries: DataFrame) -> DataFrame:
         """``entries`` added up, without those that cancel."""
@@ -39,5 +47,8 @@ class RunningLedger:
         summed = grouped.agg(*(F.sum(name).cast(types[name]).alias(name) for name in amounts))
         return summed.where(" OR ".join(f"{name} <> 0" for name in amounts))
 
+    def _version_before(self, batch: str) -> int:
+        return self.table.version() - self._has(batch)
+
     def _has(self, batch: str) -> bool:
         return self.table.exists() and self.table.label() == batch

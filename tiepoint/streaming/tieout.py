@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tiepoint.concurrency import together
 from tiepoint.functions.clock import day_of
-from tiepoint.functions.money import AMOUNT, TOTAL, ledger_amount, signed_amount, total_or_zero
+from tiepoint.functions.money import AMOUNT, TOTAL, ledger_amount, signed_amount, total, total_or_zero
 from tiepoint.ledger.subledger import with_current_entity
 from tiepoint.ledger.tieout import GRAIN, classify, has_whole_grain, triage, with_activity_flags, with_hashes
 from tiepoint.operators.frames import literal_rows, stack, stack_labelled
@@ -34,6 +34,9 @@ _MOVEMENT_SCHEMA = (
     f"currency string, amount {AMOUNT}, records bigint"
 )
 _TOTAL_SCHEMA = f"posting_date date, merchant_id string, currency string, net {TOTAL}, records bigint"
+_ADJUSTMENT_SCHEMA = (
+    f"feed string, posting_date date, legal_entity string, currency string, net {TOTAL}, records bigint"
+)
 _ASSIGNMENT_SCHEMA = "posting_date date, merchant_id string, legal_entity string, records bigint"
 
 # An assignment holds for all dates and is filed under none.
@@ -81,10 +84,10 @@ class LiveTieout(StreamJob):
     def _open(self, payable_entries: DataFrame | None, staged_merchants: DataFrame | None) -> None:
         if staged_merchants is not None:
             self.assignments.post("opening", staged_merchants.selectExpr("merchant_id", "legal_entity", "1 AS records"))
-        postings = literal_rows(self.spark, [], _MOVEMENT_SCHEMA).withColumnRenamed("posted_entity", "legal_entity")
+        postings = literal_rows(self.spark, [], _ADJUSTMENT_SCHEMA)
         if payable_entries is not None:
             postings = payable_entries.withColumns(
-                {"feed": F.lit(JOURNAL), "amount": F.col("gl_net_amount"), "records": F.lit(1)}
+                {"feed": F.lit(JOURNAL), "net": F.col("gl_net_amount"), "records": F.lit(1)}
             )
         self.tieout.replace(self._tie_out(_adjustments(postings)))
 
@@ -98,19 +101,21 @@ class LiveTieout(StreamJob):
             movements, moves = together(
                 self.spark,
                 lambda: scratch.hold(self._new_movements(batch, label)),
-                lambda: scratch.hold(self._merchant_moves(batch, label)) if MERCHANTS in batch.columns else None,
+                lambda: self._merchant_moves(batch, label, scratch) if MERCHANTS in batch.columns else None,
             )
-            event_movements = movements.where(F.col("feed") == EVENTS).withColumn("net", F.expr("amount * records"))
-            adjustments, *_ = together(
+            # Only the ledger of movements needs single records. All other steps work on their totals.
+            totals = scratch.hold(_totals(movements))
+            adjustments, _ = together(
                 self.spark,
-                lambda: self._attribute(movements, moves, label),
-                lambda: self.movements.post(label, movements),
-                lambda: self.merchant_totals.post(label, event_movements),
+                lambda: self._attribute(totals, moves, label),
+                lambda: self.movements.post(label, movements, summed=True),
             )
+            # Attributing looks up this ledger's previous version, so a new one must not appear meanwhile.
+            self.merchant_totals.post(label, totals.where(F.col("feed") == EVENTS), summed=True)
             self.tieout.replace(self._tie_out(stack([_balances(self.tieout.read()), adjustments])), label=label)
 
-    def _attribute(self, movements: DataFrame, moves: DataFrame | None, label: str) -> DataFrame:
-        """Record the merchants' moves, and return what they and the movements do to each side and grain."""
+    def _attribute(self, totals: DataFrame, moves: DataFrame | None, label: str) -> DataFrame:
+        """Record the merchants' moves, and return what they and the batch's ``totals`` do to each side and grain."""
         assignments, adjustments = self.assignments.before(label, _UNDATED), []
         if moves is not None and not moves.isEmpty():
             out_and_in = "stack(2, former_entity, -1, legal_entity, 1) AS (legal_entity, sign)"
@@ -118,17 +123,21 @@ class LiveTieout(StreamJob):
             entries = both_ends.withColumnRenamed("sign", "records")
             self.assignments.post(label, entries)
             assignments = stack([assignments, entries])
-            totals = self.merchant_totals.before(label, affected_dates(moves))
-            adjustments.append(_transfers(totals, both_ends))
-        attributed = with_current_entity(movements, self._entities_of(movements, assignments))
+            if not self.merchant_totals.starts_with(label):
+                earlier = self.merchant_totals.before(label, affected_dates(moves))
+                adjustments.append(_transfers(earlier, both_ends))
+        merchants = totals.select("merchant_id").distinct()
+        attributed = with_current_entity(totals, self._entities_of(merchants, assignments))
         entity = F.coalesce("posted_entity", "legal_entity")
         return stack([*adjustments, _adjustments(attributed.withColumn("legal_entity", entity))])
 
     def _new_movements(self, batch: DataFrame, label: str) -> DataFrame:
         """What the batch's records should contribute, less what they have contributed so far."""
+        due = self._contributions(batch).withColumn("records", F.lit(1))
+        if self.movements.starts_with(label):
+            return self.movements.balances(due)
         records = batch.where(F.col("feed") != MERCHANTS)
         contributed = pick(self.movements.before(label, affected_dates(records)), records.select("record_id", "feed"))
-        due = self._contributions(batch).withColumn("records", F.lit(1))
         return self.movements.balances(stack([due, contributed.withColumn("records", -F.col("records"))]))
 
     def _contributions(self, batch: DataFrame) -> DataFrame:
@@ -154,18 +163,17 @@ class LiveTieout(StreamJob):
             )
         return stack_labelled(sides, "feed")
 
-    def _merchant_moves(self, batch: DataFrame, label: str) -> DataFrame:
+    def _merchant_moves(self, batch: DataFrame, label: str, scratch: Scratch) -> DataFrame:
         """The merchants whose entity the batch changes, with the dates of their events. An unknown one had none."""
-        current = batch.where(F.col("feed") == MERCHANTS).select(
-            F.col("record_id").alias("merchant_id"), f"{MERCHANTS}.legal_entity", "bookings"
-        )
+        columns = F.col("record_id").alias("merchant_id"), f"{MERCHANTS}.legal_entity", "bookings"
+        current = scratch.hold(batch.where(F.col("feed") == MERCHANTS).select(*columns))
         known = self._entities_of(current, self.assignments.before(label, _UNDATED))
         compared = lookup(current, known.withColumnRenamed("legal_entity", "former_entity"), ["merchant_id"])
-        return compared.where(~F.equal_null("legal_entity", "former_entity"))
+        return scratch.hold(compared.where(~F.equal_null("legal_entity", "former_entity")))
 
-    def _entities_of(self, rows: DataFrame, assignments: DataFrame) -> DataFrame:
-        """The entity of each merchant that occurs in ``rows``."""
-        standing = self.assignments.balances(pick(assignments, rows.select("merchant_id").distinct()))
+    def _entities_of(self, merchants: DataFrame, assignments: DataFrame) -> DataFrame:
+        """The entity of each of ``merchants``, which have one row each."""
+        standing = self.assignments.balances(pick(assignments, merchants.select("merchant_id")))
         return standing.where("records > 0 AND legal_entity IS NOT NULL").select("merchant_id", "legal_entity")
 
     def _tie_out(self, adjustments: DataFrame) -> DataFrame:
@@ -189,18 +197,22 @@ class LiveTieout(StreamJob):
         return with_hashes(triaged, "tieout_key", "evidence_hash")
 
 
-def _adjustments(movements: DataFrame) -> DataFrame:
-    """What movements, each with its legal entity, add to the net and the count of their side and grain."""
-    return movements.select("feed", *GRAIN, (F.col("amount") * F.col("records")).alias("net"), "records")
+def _totals(movements: DataFrame) -> DataFrame:
+    """Movements added up per side, date, currency and merchant or posted entity, without those that cancel."""
+    grouped = movements.groupBy("feed", "posting_date", "merchant_id", "posted_entity", "currency")
+    summed = grouped.agg(total(F.expr("amount * records")).alias("net"), F.sum("records").alias("records"))
+    return summed.where("net <> 0 OR records <> 0")
+
+
+def _adjustments(totals: DataFrame) -> DataFrame:
+    """What totals, each with its legal entity, add to the net and the count of their side and grain."""
+    return totals.select("feed", *GRAIN, "net", "records")
 
 
 def _balances(tieout: DataFrame) -> DataFrame:
     """The stored totals, in the form of adjustments."""
-    sides = {
-        feed: tieout.select(*GRAIN, F.col(net).alias("net"), F.col(count).alias("records"))
-        for feed, (net, count) in _MEASURES.items()
-    }
-    return stack_labelled(sides, "feed")
+    sides = ", ".join(f"'{feed}', {net}, {count}" for feed, (net, count) in _MEASURES.items())
+    return tieout.selectExpr(*GRAIN, f"stack({len(_MEASURES)}, {sides}) AS (feed, net, records)")
 
 
 def _transfers(merchant_totals: DataFrame, both_ends: DataFrame) -> DataFrame:
